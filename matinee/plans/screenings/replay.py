@@ -121,7 +121,7 @@ def _places_after(applied: DataFrame) -> DataFrame:
 
 def _counts_after(stored: DataFrame, applied: DataFrame) -> DataFrame:
     """The count of each cinema day from ``block`` on: at most one row per day and block."""
-    arrivals = applied.select("cinema_id", "day", F.lit(1), "block")
+    arrivals = applied.filter(F.col("op") != DELETE).select("cinema_id", "day", F.lit(1), "block")
     departures = applied.select("cinema_id", "left_day", F.lit(-1), "block")
     so_far = Window.partitionBy("cinema_id", "day").orderBy("block")
     return (
