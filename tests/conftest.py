@@ -45,11 +45,6 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
-@pytest.fixture(params=["delivered_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def root(tmp_path) -> str:
     """A place for a warehouse."""

@@ -11,11 +11,14 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.session import ROWS_PER_TASK_SETTING
+from matinee.sources import files
 from matinee.sources.schemas import EXTRACTS
-from matinee.specs import spec_sql
+from matinee.specs import has_spec, spec_sql
+from tests import serial_models
 
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -27,10 +30,10 @@ ARROW_TYPES = {
 }
 
 
-def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
-    """Rows of an extract, given by column name or by position; omitted columns are null."""
-    columns = (column.split() for column in EXTRACTS[name].split(","))
-    schema = pa.schema((words[0], ARROW_TYPES[words[1]]) for words in columns)
+def arrow_table(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    """Rows given by column name or by position; omitted columns are null."""
+    declarations = (column.split() for column in columns.split(","))
+    schema = pa.schema((words[0], ARROW_TYPES[words[1]]) for words in declarations)
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 
@@ -38,8 +41,8 @@ def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write a data folder; the extracts that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in EXTRACTS:
-        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    for name, columns in EXTRACTS.items():
+        pq.write_table(arrow_table(columns, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -83,14 +86,23 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
-def assert_meets_spec(result: DataFrame, job, data_dir: str) -> None:
-    """The result has the columns, types and rows that the job's SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, spec_sql(job))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+def assert_right_result(result: DataFrame | pa.Table, job, data_dir: str) -> None:
+    """The result is what the job's SQL gives, or else what its brute-force model does."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    if has_spec(job):
+        expected = run_sql(data_dir, spec_sql(job))
+        assert actual.schema.names == expected.schema.names
+        assert actual.schema.types == expected.schema.types
+    else:
+        expected = getattr(serial_models, job.__name__)(read_tables(data_dir))
     assert_same_rows(actual, expected)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame from a few rows and their columns as DDL text."""
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of the block."""
@@ -110,3 +122,15 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 def small_tasks(spark: SparkSession, rows: int):
     """Treat every group above ``rows`` rows as too large for one task."""
     return configured(spark, {ROWS_PER_TASK_SETTING: rows})
+
+
+@contextmanager
+def stopped_before_publishing() -> Iterator[None]:
+    """Expect the job in the block to die with all its files written, just before they count."""
+
+    def crash(*_) -> None:
+        raise ConnectionError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "create_text", crash)
+        yield
