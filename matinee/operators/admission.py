@@ -68,7 +68,7 @@ def _heads(claims: DataFrame, limit: int) -> DataFrame:
     """All claims of the requests that start within the first ``limit`` claims of their lane."""
     requests = claims.groupBy("lane", "request").count()
     queue = look_back(requests, "lane", "request", sums={"ahead": F.col("count")})
-    return matched(claims, queue.filter(F.col("ahead") < limit), "request")
+    return matched(claims, queue.filter(F.col("ahead") < limit), "request", unique=True)
 
 
 def _surely_granted(claims: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from matinee.functions.rules import first_match, holds
 from matinee.operators.groups import last_per_key
-from matinee.operators.joins import Keys, key_list, unmatched
+from matinee.operators.joins import Keys, key_list, narrowed, unmatched
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 OPERATIONS = (INSERT, UPDATE, DELETE)
@@ -70,14 +70,15 @@ def net_changes(feed: DataFrame, key: str, applied: DataFrame) -> DataFrame:
     ``applied`` has one ``last_seq`` per key that was changed before, deleted keys included, so
     neither a repeated nor a late change can undo a newer one.
     """
-    latest = last_per_key(changes_of(feed), key, "seq").join(applied, key, "left")
+    latest = last_per_key(changes_of(feed), key, "seq")
+    latest = latest.join(narrowed(applied, feed, key), key, "left")
     return delete_where(latest, F.col("seq") <= F.col("last_seq")).drop("last_seq")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
     """The table after one change per key: a delete removes the row, the others put theirs."""
     written = changes.filter(F.col("op") != DELETE).select(*rows.columns)
-    return unmatched(rows, changes, on).unionByName(written)
+    return unmatched(rows, changes, on, unique=True).unionByName(written)
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.changes import stack
-from matinee.operators.folds import walk_groups
+from matinee.operators.folds import Walk, walk_groups
 from matinee.operators.joins import attach, flag_matches, matched
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
@@ -28,25 +29,48 @@ def components(memberships: DataFrame) -> DataFrame:
 
     The label is one of the component's members. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): every pass merges each node into the neighbour that a fresh hash ranks
-    first, which shrinks the graph by a constant factor however long its chains are.
+    first, which shrinks the graph by a constant factor however long its chains are. When what is
+    left of the graph fits one task, that task merges the rest.
     """
+    limit = rows_per_task(memberships.sparkSession)
     hubs = memberships.groupBy("group").agg(F.min("member").alias("a"))
     edges = _distinct_edges(attach(memberships, hubs, "group", "inner"), "a", "member")
     levels = []
-    while not levels or not edges.isEmpty():
+    while not levels or edges.count() > limit:
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
         for end in ("a", "b"):
             edges = attach(edges, leaders.toDF(end, f"leader_{end}"), end, "inner")
         edges = _distinct_edges(edges, "leader_a", "leader_b")
 
-    labels = levels.pop()
+    labels = _in_one_task(edges, _merge_all, "node BIGINT, leader BIGINT")
     for leaders in reversed(levels):
         onward = attach(leaders, labels.toDF("leader", "final"), "leader")
         labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
     return labels.toDF("member", "component")
 
 
+def _in_one_task(remainder: DataFrame, walk: Walk, returns: str) -> DataFrame:
+    """Walk rows that have been counted and found to fit one task."""
+    as_group = remainder.withColumn("_all", F.lit(0))
+    columns = remainder.columns
+    return walk_groups(as_group, "_all", columns, columns, walk, returns).drop("_all")
+
+
+def _merge_all(edges: Iterator[tuple]) -> list[tuple[int, int]]:
+    leaders = {}
+
+    def leader_of(node: int) -> int:
+        while leaders.setdefault(node, node) != node:
+            leaders[node] = leaders[leaders[node]]
+            node = leaders[node]
+        return node
+
+    for a, b in edges:
+        leaders[leader_of(a)] = leader_of(b)
+    return [(node, leader_of(node)) for node in leaders]
+
+
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     return materialize(ends.filter(F.col("a") != F.col("b")).distinct())
@@ -55,7 +79,7 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``leader``: itself or the neighbour with the lowest hash."""
 
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     neighbours = edges.toDF("node", "other").union(edges.select("b", "a"))
@@ -84,7 +108,8 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
         if width in (0, total):
             break
         if width <= previous_width and total <= limit:
-            found.append(_finish(links, hops))
+            remainder = links.select("member", "group", "reached")
+            found.append(_in_one_task(remainder, partial(_spread, hops), "member BIGINT, hops INT"))
             break
         if len(found) >= HOPS_PER_RESULT:
             found = [materialize(stack(found))]
@@ -94,26 +119,13 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     return stack(found)
 
 
-def _finish(links: DataFrame, hops: int) -> DataFrame:
-    further = walk_groups(
-        links.withColumn("base", F.lit(hops)),
-        "base",
-        "member",
-        ["member", "group", "reached"],
-        _spread,
-        "member BIGINT, further INT",
-    )
-    return further.select("member", (F.col("base") + F.col("further")).alias("hops"))
-
-
-def _spread(links: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+def _spread(hops: int, links: Iterator[tuple]) -> Iterator[tuple[int, int]]:
     groups_of, members_of, frontier = defaultdict(list), defaultdict(list), set()
     for member, group, reached in links:
         groups_of[member].append(group)
         members_of[group].append(member)
         if reached:
             frontier.add(member)
-    hops = 0
     while frontier:
         hops += 1
         groups = {group for member in frontier for group in groups_of.pop(member)}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.session import rows_per_task, shuffle_partitions
+from matinee.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -37,24 +38,51 @@ def attach(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") ->
     return _own_shuffle(_own_shuffle(rows).join(_own_shuffle(details), key_list(on), how))
 
 
-def matched(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in ``others``. A null key matches nothing."""
-    keys = others.select(*key_list(on)).distinct()
-    return attach(rows, keys, on, "left_semi").select(*rows.columns)
+def _keys_of(others: DataFrame, on: Keys, unique: bool) -> DataFrame:
+    keys = others.select(*key_list(on))
+    return keys if unique else keys.distinct()
 
 
-def unmatched(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+def matched(rows: DataFrame, others: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``others``. A null key matches nothing.
+
+    Here and below, ``unique`` says that no key repeats in ``others``, which saves a shuffle.
+    """
+    return attach(rows, _keys_of(others, on, unique), on, "left_semi").select(*rows.columns)
+
+
+def unmatched(rows: DataFrame, others: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``others``, those with a null key included."""
-    keys = others.select(*key_list(on)).distinct()
-    return attach(rows, keys, on, "left_anti").select(*rows.columns)
+    return attach(rows, _keys_of(others, on, unique), on, "left_anti").select(*rows.columns)
 
 
-def flag_matches(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, others: DataFrame, on: Keys, flag: str, *, unique: bool = False
+) -> DataFrame:
     """All rows, with a true or false column ``flag``: does their key occur in ``others``?"""
-    keys = others.select(*key_list(on)).distinct().withColumn(flag, F.lit(True))
+    keys = _keys_of(others, on, unique).withColumn(flag, F.lit(True))
     return attach(rows, keys, on).withColumn(flag, F.col(flag).isNotNull())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind the rows, would broadcast them."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """A part of ``table`` that has at least the rows whose key occurs in ``batch``.
+
+    An outer join or an aggregate shuffles a whole table even to serve a handful of requests. If
+    the batch can be broadcast and the table cannot, one scan picks out the rows that matter and
+    writes them aside. In every other case that would only add work, and the table is returned.
+    """
+    keys = batch.select(*key_list(on))
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return materialize(table.join(keys, key_list(on), "left_semi").select(*table.columns))
+
+
 def grid(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
     """The cells of a two-way report that also shows empty combinations.
 

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import holds
 from matinee.sources.scratch import materialize
 
@@ -17,9 +18,9 @@ from matinee.sources.scratch import materialize
 _POSITION_BITS = 33
 
 
-def highest_id(rows: DataFrame, column: str) -> int:
+def highest_id(rows: DataFrame, column: str) -> Column:
     """The id after which new ones continue: the highest in use, or 0 in an empty table."""
-    return rows.agg(F.max(column)).first()[0] or 0
+    return or_zero(rows.agg(F.max(column)).scalar())
 
 
 def number_rows(
@@ -27,7 +28,7 @@ def number_rows(
     order: Sequence[Column | str],
     name: str,
     *,
-    after: int = 0,
+    after: Column | int = 0,
     where: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: ``after + 1``, ``after + 2`` and so on in ``order``, which must have no ties.
@@ -42,7 +43,7 @@ def number_rows(
         rows.withColumn("_skip", F.lit(False) if where is None else ~holds(where))
         .repartitionByRange(*order)
         .sortWithinPartitions("_skip", *order)
-        .withColumn("_spot", F.monotonically_increasing_id())
+        .withColumns({"_spot": F.monotonically_increasing_id(), "_after": F.lit(after)})
     )
     numbered = ~F.col("_skip")
     part = F.shiftright("_spot", _POSITION_BITS).cast("int")
@@ -50,6 +51,7 @@ def number_rows(
 
     sizes = dict(placed.filter(numbered).groupBy(part).count().collect())
     ahead = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = list(accumulate(ahead, initial=after + 1))
+    starts = list(accumulate(ahead, initial=1))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), part)
-    return placed.withColumn(name, F.when(numbered, start + position)).drop("_skip", "_spot")
+    number = F.when(numbered, F.col("_after") + start + position)
+    return placed.withColumn(name, number).drop("_skip", "_spot", "_after")

@@ -86,6 +86,6 @@ def delete_films_set_null(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     feed = warehouse.table("film_change")
     with warehouse.release() as release:
-        release.delete("film", changes_of(feed, DELETE).select("film_id"))
+        release.delete("film", changes_of(feed, DELETE).select("film_id").distinct())
         release.replace("cost_log", log_after(warehouse, feed))
     return warehouse.table("cost_log")

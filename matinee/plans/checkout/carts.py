@@ -11,12 +11,10 @@ from matinee.operators.groups import repeat_rows
 from matinee.operators.joins import attach
 from matinee.operators.overlap import overlapping_pairs
 from matinee.operators.running import look_back
-from matinee.plans.menus import DISH, entries_of
+from matinee.plans.menus import DISH, DISH_ENTRY, entries_of
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-DISH_ENTRY = ["menu_id", "dish_id"]
-
 
 def cart_menus(warehouse: Warehouse) -> DataFrame:
     """``cart_id``, ``restaurant_id`` and ``menu_id`` of the carts whose restaurant has a menu."""
@@ -25,20 +23,6 @@ def cart_menus(warehouse: Warehouse) -> DataFrame:
     return carts.select("cart_id", "restaurant_id", "menu_id")
 
 
-def ordered_dishes(cart_item: DataFrame) -> DataFrame:
-    """The distinct ``cart_id`` and ``dish_id`` of the lines that order at least one portion."""
-    return cart_item.filter(F.col("quantity") > 0).select("cart_id", "dish_id").dropna().distinct()
-
-
-def dish_pairs(orders: DataFrame, min_carts: int) -> DataFrame:
-    """The pairs of dishes that share at least ``min_carts`` carts, with the carts of each."""
-    links = orders.select(F.col("dish_id").alias("member"), F.col("cart_id").alias("group"))
-    pairs = overlapping_pairs(links, lambda _: F.lit(min_carts))
-    return pairs.selectExpr(
-        "a AS dish_a", "b AS dish_b", "shared AS carts", "size_a AS carts_a", "size_b AS carts_b"
-    )
-
-
 def _on_menu(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """The lines whose dish is on their cart's menu, with its ``price`` and ``units``."""
     placed = attach(lines, cart_menus(warehouse), "cart_id", "inner")
@@ -127,7 +111,11 @@ def dishes_ordered_together(
 
     ``lift`` says how many times more often that happens than if they were chosen independently.
     """
-    orders = ordered_dishes(Warehouse(spark, data_dir, warehouse_dir).table("cart_item"))
-    all_carts = orders.agg(F.countDistinct("cart_id").cast("double")).scalar()
-    lift = F.col("carts") * all_carts / (F.col("carts_a").cast("double") * F.col("carts_b"))
-    return dish_pairs(orders, min_carts).withColumn("lift", lift)
+    lines = Warehouse(spark, data_dir, warehouse_dir).table("cart_item").dropna()
+    orders = lines.filter(F.col("quantity") > 0).selectExpr("dish_id AS member", "cart_id AS group")
+    all_carts = orders.agg(F.countDistinct("group").cast("double")).scalar()
+    by_chance = F.col("size_a").cast("double") * F.col("size_b")
+    pairs = overlapping_pairs(orders.distinct(), lambda _: F.lit(min_carts))
+    return pairs.select(
+        "a", "b", "shared", "size_a", "size_b", F.col("shared") * all_carts / by_chance
+    ).toDF("dish_a", "dish_b", "carts", "carts_a", "carts_b", "lift")

@@ -29,10 +29,9 @@ from matinee.functions.rules import first_match, holds
 from matinee.operators.admission import refused_requests
 from matinee.operators.constraints import orphan_keys, require_none
 from matinee.operators.groups import first_per_key
-from matinee.operators.joins import attach, flag_matches, matched, unmatched
+from matinee.operators.joins import attach, flag_matches, matched, narrowed, unmatched
 from matinee.operators.numbering import highest_id, number_rows
-from matinee.plans.checkout.carts import DISH_ENTRY
-from matinee.plans.menus import DISH, ENTRY_KEY, as_menu_entries, entries_of
+from matinee.plans.menus import DISH, DISH_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
@@ -91,9 +90,10 @@ def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) ->
     if served is None:
         firsts = firsts.withColumn("served", F.lit(False))
     else:
+        served = narrowed(served.select("person_id"), named, "person_id")
         firsts = flag_matches(firsts, served, "person_id", "served")
     carts = (
-        table("cart")
+        narrowed(table("cart"), named, "person_id")
         .groupBy("person_id")
         .agg(
             F.count("*").alias("carts"),
@@ -102,6 +102,7 @@ def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) ->
         )
     )
     clients = table("client").select("person_id", F.lit(True).alias("is_client"))
+    clients = narrowed(clients, named, "person_id")
     people = firsts.join(clients, "person_id", "left").join(carts, "person_id", "left")
     refusal = first_match(
         {
@@ -121,62 +122,62 @@ def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) ->
 def _demand(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     dishes = (
-        warehouse.table("cart_item")
+        narrowed(warehouse.table("cart_item"), orders, "cart_id")
         .groupBy("cart_id", "dish_id")
         .agg(F.sum(quantity).alias("quantity"), F.bool_or(~holds(quantity >= 0)).alias("invalid"))
     )
     wanted = attach(dishes, orders.select("cart_id", "call_id", "menu_id"), "cart_id", "inner")
-    return attach(wanted, entries_of(warehouse.table("menu_entry"), DISH), DISH_ENTRY)
+    menus = narrowed(entries_of(warehouse.table("menu_entry"), DISH), orders, "menu_id")
+    return attach(wanted, menus, DISH_ENTRY)
 
 
 def publish(warehouse: Warehouse, release: Release, calls: DataFrame, checkout: Checkout) -> None:
     """Write everything that a decided batch changes into one release."""
-    decisions, outcome = checkout.decisions, F.col("outcome")
-    invoices = decisions.dropna(subset="invoice_id")
-    headers = release.append("invoice", invoices)
+    invoices = checkout.decisions.dropna(subset="invoice_id")
     carts = invoices.select("cart_id", "invoice_id", "restaurant_id")
-    lines = release.append(
-        "invoice_line", attach(warehouse.table("cart_item"), carts, "cart_id", "inner")
-    )
     sales = (
-        matched(checkout.demand, invoices, "call_id")
+        matched(checkout.demand, invoices, "call_id", unique=True)
         .groupBy(*DISH_ENTRY, "price", "units")
         .agg(F.sum("quantity").alias("sold"))
     )
+    release.append("stock_movement", sales.withColumn("units", F.col("units") - F.col("sold")))
+    release.append("invoice", invoices)
+    release.append("invoice_line", attach(warehouse.table("cart_item"), carts, "cart_id", "inner"))
     release.delete("cart", carts.select("cart_id"))
     release.delete("cart_item", carts.select("cart_id"))
-    registrations = decisions.filter(outcome == "registered")
-    release.append("client", matched(calls, registrations, "call_id").distinct())
+    registered = checkout.decisions.filter(F.col("outcome") == "registered")
+    release.append("client", matched(calls, registered, "call_id", unique=True).distinct())
+    release.append(JOURNAL, _outcomes(calls, checkout.decisions))
+    release.upsert("menu_entry", as_menu_entries(release.added("stock_movement"), DISH), ENTRY_KEY)
+    require_none(
+        orphan_keys(release.added("invoice_line"), release.added("invoice"), "invoice_id"),
+        "An invoice line was written without its header",
+    )
+
 
-    results = (F.when(outcome == "invoiced", F.col(name)).alias(name) for name in ("cart_id", "total"))
+def _outcomes(calls: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per call, also for those that were not their person's first."""
+    invoiced = F.isnotnull("invoice_id")
+    results = (F.when(invoiced, F.col(name)).alias(name) for name in ("cart_id", "total"))
     passed_over = first_match({"invalid": F.isnull("person_id")}, "duplicate_request")
-    release.append(
-        JOURNAL,
+    return (
         calls.select("call_id", "person_id")
         .distinct()
         .join(decisions.select("call_id", "outcome", "invoice_id", *results), "call_id", "left")
-        .withColumn("outcome", F.coalesce(outcome, passed_over)),
-    )
-    sales = materialize(sales)
-    release.append("stock_movement", sales)
-    remaining = sales.withColumn("units", F.col("units") - F.col("sold"))
-    release.upsert("menu_entry", as_menu_entries(remaining, DISH), ENTRY_KEY)
-    require_none(
-        orphan_keys(lines.result(), headers.result(), "invoice_id"),
-        "An invoice line was written without its header",
+        .withColumn("outcome", F.coalesce("outcome", passed_over))
     )
 
 
-def check_out(warehouse: Warehouse, log: DataFrame) -> None:
-    """Serve the log's open checkout calls; a person whom an earlier batch served gets no turn."""
-    calls = unhandled(calls_of(log, "checkout"), warehouse, JOURNAL, "call_id")
+def check_out(warehouse: Warehouse, calls: DataFrame) -> None:
+    """Serve the open checkout calls; a person whom an earlier batch served gets no turn."""
+    calls = unhandled(calls, warehouse, JOURNAL, "call_id")
     with warehouse.release() as release:
         publish(warehouse, release, calls, decide(warehouse, calls, warehouse.table(JOURNAL)))
 
 
 def _checked_out(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    check_out(warehouse, warehouse.table("routine_call"))
+    check_out(warehouse, calls_of(warehouse.table("routine_call"), "checkout"))
     return warehouse
 
 

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from matinee.functions.rules import first_match, holds
 from matinee.operators.constraints import any_null
 from matinee.operators.groups import first_per_key
-from matinee.operators.joins import attach, flag_matches, matched, unmatched
+from matinee.operators.joins import attach, flag_matches, matched, narrowed, unmatched
 from matinee.operators.names import resolve
 from matinee.operators.numbering import highest_id, number_rows
-from matinee.plans.menus import DRINK, ENTRY_KEY, as_menu_entries, entries_of
+from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.scratch import materialize
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.warehouse import Release, Warehouse
 
 JOURNAL = "add_drink_outcome"
-LINK = ["menu_id", "drink_id"]
 REPORT = ["call_id", "outcome", "drink_id", "new_drink", "new_menu"]
 
 
@@ -30,7 +29,7 @@ def add_drinks_to_menus(
 ) -> DataFrame:
     """Put drinks on menus, all or nothing per call: a refused call leaves no drink or menu."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    add_drinks(warehouse, warehouse.table("routine_call"))
+    add_drinks(warehouse, calls_of(warehouse.table("routine_call"), "add_drink"))
     return warehouse.table(JOURNAL).select(*REPORT)
 
 
@@ -39,33 +38,23 @@ def add_drinks_keep_parents(
 ) -> DataFrame:
     """Put drinks on menus in stages: a new drink or menu stays even if the link is refused."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    add_drinks(warehouse, warehouse.table("routine_call"), keep_parents=True)
+    add_drinks(warehouse, calls_of(warehouse.table("routine_call"), "add_drink"), keep_parents=True)
     return warehouse.table(JOURNAL).select(*REPORT)
 
 
-def add_drinks(warehouse: Warehouse, log: DataFrame, *, keep_parents: bool = False) -> None:
-    """Serve the log's open add_drink calls, publishing drinks, menus and entries together."""
-    table = warehouse.table
-    calls = unhandled(calls_of(log, "add_drink"), warehouse, JOURNAL, "call_id").distinct()
+def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = False) -> None:
+    """Serve the open add_drink calls, publishing drinks, menus and entries together."""
+    calls = unhandled(calls, warehouse, JOURNAL, "call_id").distinct()
     added = F.col("outcome") == "added"
-    creates = (F.col("drink_name").isNotNull() & (F.col("matches") <= 1)) if keep_parents else added
+    creates = (F.isnotnull("drink_name") & (F.col("matches") <= 1)) if keep_parents else added
     with warehouse.release() as release:
-        judged = materialize(_judge(calls, table("drink"), _links(warehouse)))
-        menu_calls = judged.filter(creates).dropna(subset="menu_id").select("menu_id", "call_id")
-        menus = first_per_key(unmatched(menu_calls, table("menu"), "menu_id"), "menu_id", "call_id")
-        release.append("menu", menus)
-
-        unknown = judged.filter(creates & (F.col("matches") == 0))
-        drinks = number_rows(
-            first_per_key(unknown.drop("drink_id"), "drink_name", "call_id"),
-            ["call_id"],
-            "drink_id",
-            after=highest_id(table("drink"), "drink_id"),
-        )
-        release.append("drink", drinks)
+        named = narrowed(warehouse.table("drink"), calls, "drink_name")
+        entries = narrowed(entries_of(warehouse.table("menu_entry"), DRINK), calls, "menu_id")
+        judged = materialize(_judge(calls, named, _links(warehouse, entries)))
+        release.append("refused_drink_call", judged.filter(~added).select(*calls.columns, "outcome"))
 
-        drinks = drinks.selectExpr("drink_name", "drink_id AS new_id", "call_id AS drink_call")
-        menus = menus.selectExpr("menu_id", "call_id AS menu_call")
+        menus = _create_menus(release, judged.filter(creates))
+        drinks = _create_drinks(release, judged.filter(creates))
         outcomes = attach(attach(judged, drinks, "drink_name"), menus, "menu_id").withColumns(
             {
                 "drink_id": F.when(creates, F.coalesce("drink_id", "new_id")),
@@ -73,26 +62,45 @@ def add_drinks(warehouse: Warehouse, log: DataFrame, *, keep_parents: bool = Fal
                 "new_menu": holds(F.col("call_id") == F.col("menu_call")),
             }
         )
-        release.append("refused_drink_call", judged.filter(~added).select(*calls.columns, "outcome"))
-        entries = as_menu_entries(release.append(JOURNAL, outcomes).result().filter(added), DRINK)
+        release.append(JOURNAL, outcomes)
+        links = release.added(JOURNAL).filter(added)
         # A new drink's id may already stand in an orphan entry, which then has to give way.
-        if matched(table("menu_entry"), entries, ENTRY_KEY).isEmpty():
-            release.append("menu_entry", entries)
+        if entries.join(links, DRINK_ENTRY).isEmpty():
+            release.append("menu_entry", as_menu_entries(links, DRINK))
         else:
-            release.upsert("menu_entry", entries, ENTRY_KEY)
+            release.upsert("menu_entry", as_menu_entries(links, DRINK), ENTRY_KEY)
+
+
+def _create_menus(release: Release, calls: DataFrame) -> DataFrame:
+    """Append the unknown menus; returns each with the ``menu_call`` that creates it."""
+    firsts = calls.dropna(subset="menu_id").groupBy("menu_id").agg(F.min("call_id").alias("menu_call"))
+    menus = firsts.join(narrowed(release.table("menu"), calls, "menu_id"), "menu_id", "left_anti")
+    release.append("menu", menus)
+    return menus
+
+
+def _create_drinks(release: Release, calls: DataFrame) -> DataFrame:
+    """Append the unknown drinks; returns each name with its ``new_id`` and ``drink_call``."""
+    unknown = calls.filter(F.col("matches") == 0).drop("drink_id")
+    firsts = first_per_key(unknown, "drink_name", "call_id")
+    after = highest_id(release.table("drink"), "drink_id")
+    drinks = number_rows(firsts, ["call_id"], "drink_id", after=after)
+    release.append("drink", drinks)
+    return drinks.selectExpr("drink_name", "drink_id AS new_id", "call_id AS drink_call")
 
 
-def _links(warehouse: Warehouse) -> DataFrame:
-    """Which drinks are on which menus.
+def _links(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """The entries that put a drink on a menu.
 
-    An orphan entry does not become a link because a drink created later happens to get its id.
+    An orphan entry does not become one because a drink created later happens to get its id.
     """
-    entries = entries_of(warehouse.table("menu_entry"), DRINK).select(*LINK)
     if JOURNAL not in warehouse.stored:
         return entries
-    journal = warehouse.table(JOURNAL)
-    older = unmatched(entries, journal.filter("new_drink"), "drink_id")
-    return older.union(matched(entries, journal.filter(F.col("outcome") == "added"), LINK))
+    journal = warehouse.table(JOURNAL).select(*DRINK_ENTRY, "outcome", "new_drink")
+    journal = narrowed(journal, entries, "drink_id")
+    entries = flag_matches(entries, journal.filter("new_drink"), "drink_id", "created")
+    entries = flag_matches(entries, journal.filter("outcome = 'added'"), DRINK_ENTRY, "added")
+    return entries.filter(F.col("added") | ~F.col("created"))
 
 
 def _judge(calls: DataFrame, drink: DataFrame, links: DataFrame) -> DataFrame:
@@ -108,6 +116,6 @@ def _judge(calls: DataFrame, drink: DataFrame, links: DataFrame) -> DataFrame:
         },
         "added",
     )
-    return flag_matches(named, links, LINK, "linked").select(
+    return flag_matches(named, links, DRINK_ENTRY, "linked", unique=True).select(
         *calls.columns, "matches", "drink_id", outcome.alias("outcome")
     )

@@ -9,9 +9,8 @@ from matinee.functions.rules import holds
 from matinee.operators.groups import first_per_key, top_per_key
 from matinee.operators.joins import attach, matched, unmatched
 from matinee.operators.numbering import highest_id, number_rows
-from matinee.plans.drinks.additions import LINK
 from matinee.plans.drinks.prices import apply_rises, menu_rises
-from matinee.plans.menus import DRINK, entries_of, with_entries
+from matinee.plans.menus import DRINK, DRINK_ENTRY, entries_of, with_entries
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
@@ -75,7 +74,7 @@ def maintain_drink_menus(
         release.merge("drink", deleted, created)
 
         opened = additions.groupBy("menu_id").agg(F.min("call_id").alias("opened"))
-        new_menus = unmatched(opened, table("menu"), "menu_id")
+        new_menus = opened.join(table("menu"), "menu_id", "left_anti")
         release.append("menu", new_menus)
         menus = new_menus.unionByName(table("menu"), allowMissingColumns=True)
         rises = menu_rises(calls_of(log, "raise_drinks"), table("restaurant"))
@@ -123,4 +122,5 @@ def _effective_additions(calls: DataFrame, drinks: DataFrame, stored: DataFrame)
         .filter(~ambiguous)
         .select(*calls.columns, F.when(~is_new, F.col("bearer")).alias("drink_id"))
     )
-    return unmatched(first_per_key(named, ["drink_name", *LINK], "call_id"), stored, LINK)
+    firsts = first_per_key(named, ["drink_name", *DRINK_ENTRY], "call_id")
+    return unmatched(firsts, stored, DRINK_ENTRY, unique=True)

@@ -11,7 +11,7 @@ from matinee.operators.changes import stack
 from matinee.operators.groups import largest_group
 from matinee.operators.joins import attach, fan_out, matched, unmatched
 from matinee.operators.running import as_of_join, with_block
-from matinee.plans.menus import DRINK, entries_of, with_entries
+from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
@@ -25,9 +25,10 @@ def restaurant_drink_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give every restaurant the drink price list of its menu; a shared menu is listed for each."""
-    table = Warehouse(spark, data_dir, warehouse_dir).table
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    table = warehouse.table
     entries = attach(entries_of(table("menu_entry"), DRINK), table("drink"), "drink_id")
-    restaurants = matched(table("restaurant"), table("menu"), "menu_id")
+    restaurants = _with_existing_menu(warehouse)
     return fan_out(restaurants, entries, "menu_id", "restaurant_id").select(
         "restaurant_id", "drink_id", "restaurant_name", "menu_id", "drink_name", "price"
     )
@@ -39,7 +40,8 @@ def raise_drink_prices(
     """Apply, in order, the calls that add 1 to a restaurant's drink prices below a limit.
 
     Prices belong to the menu, so restaurants that share it are affected alike. A call is applied
-    once, however often the job runs. Returns every drink entry with its price before and after.
+    once, however often the job runs. Returns every drink entry with its price before any rise
+    and now.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     table = warehouse.table
@@ -47,13 +49,25 @@ def raise_drink_prices(
     calls = unhandled(calls, warehouse, "applied_price_rise", "call_id")
     with warehouse.release() as release:
         release.append("applied_price_rise", calls.distinct())
-        rises = matched(menu_rises(calls, table("restaurant")), table("menu"), "menu_id")
+        rises = menu_rises(calls, _with_existing_menu(warehouse))
         entries = entries_of(table("menu_entry"), DRINK).withColumns(
             {"old_price": F.col("price"), "since": F.lit(None).cast("long")}
         )
-        changes = release.replace("drink_price_change", apply_rises(entries, rises)).result()
-        release.replace("menu_entry", with_entries(table("menu_entry"), DRINK, changes))
-    return table("drink_price_change").select("menu_id", "drink_id", "old_price", "price")
+        risen = apply_rises(entries, rises).filter(F.col("price") > F.col("old_price"))
+        release.append("drink_price_change", risen)
+        changed = as_menu_entries(release.added("drink_price_change"), DRINK)
+        release.upsert("menu_entry", changed, ENTRY_KEY)
+
+    earliest = table("drink_price_change").groupBy(*DRINK_ENTRY).agg(F.min("old_price").alias("was"))
+    return (
+        entries_of(table("menu_entry"), DRINK)
+        .join(earliest, DRINK_ENTRY, "left")
+        .select(*DRINK_ENTRY, F.coalesce("was", "price").alias("old_price"), "price")
+    )
+
+
+def _with_existing_menu(warehouse: Warehouse) -> DataFrame:
+    return matched(warehouse.table("restaurant"), warehouse.table("menu"), "menu_id", unique=True)
 
 
 def menu_rises(calls: DataFrame, restaurant: DataFrame) -> DataFrame:

@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.functions.rules import first_match
-from matinee.operators.changes import (
-    DELETE,
-    INSERT,
-    apply_changes,
-    changes_of,
-    diff_snapshots,
-    net_changes,
-)
-from matinee.operators.joins import attach, flag_matches, unmatched
+from matinee.operators.changes import DELETE, INSERT, changes_of, diff_snapshots, net_changes
+from matinee.operators.joins import attach, flag_matches, narrowed, unmatched
 from matinee.plans.requests import unhandled
 from matinee.sources.schemas import POPULARITY_RULE, UNRATED, declared_schema
 from matinee.sources.scratch import materialize
@@ -36,8 +29,8 @@ def take_film_changes(warehouse: Warehouse, release: Release, feed: DataFrame) -
 
     A film keeps its popularity unless it is new or was deleted along the way.
     """
-    survivors = unmatched(warehouse.table("film"), changes_of(feed, DELETE), "film_id")
-    ratings = survivors.select("film_id", "popularity", F.lit(True).alias("kept"))
+    stored = narrowed(warehouse.table("film").select("film_id", "popularity"), feed, "film_id")
+    ratings = unmatched(stored, changes_of(feed, DELETE), "film_id").withColumn("kept", F.lit(True))
     changes = materialize(
         pending_film_changes(warehouse, feed)
         .join(ratings, "film_id", "left")
@@ -74,7 +67,7 @@ def film_snapshot_diff(
     changes = pending_film_changes(warehouse, warehouse.table("film_change"))
     # A film without a change cannot differ, so only the changed ones are compared.
     old = warehouse.table("film").drop("popularity").join(changes, "film_id", "left_semi")
-    new = apply_changes(old.limit(0), changes, "film_id")
+    new = changes.filter(F.col("op") != DELETE).select(*old.columns)
     values = (
         F.col(side)[name].alias(f"{side}_{name}")
         for name in CHANGED_COLUMNS
@@ -94,7 +87,7 @@ def append_films(warehouse: Warehouse, inserts: DataFrame) -> None:
     inserts = unhandled(inserts, warehouse, "film_insert", "seq").distinct()
     out_of_range = ~F.coalesce(F.expr(POPULARITY_RULE), F.lit(True))
     firsts = inserts.filter(~out_of_range).groupBy("film_id").agg(F.min("seq").alias("first_seq"))
-    ids = flag_matches(firsts, warehouse.table("film"), "film_id", "stored")
+    ids = flag_matches(firsts, warehouse.table("film"), "film_id", "stored", unique=True)
     reason = first_match(
         {
             "popularity_out_of_range": out_of_range,

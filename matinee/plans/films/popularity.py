@@ -45,8 +45,8 @@ def rerated(film: DataFrame, touched: DataFrame, screening: DataFrame) -> DataFr
 
 def publish_ratings(release: Release, film: DataFrame, screening: DataFrame) -> None:
     """Replace the film table by its rated rows, and screening_count by the counts behind them."""
-    counts = release.replace("screening_count", screening_counts(screening)).result()
-    release.replace("film", rated(film, counts))
+    release.replace("screening_count", screening_counts(screening))
+    release.replace("film", rated(film, release.table("screening_count")))
 
 
 def stored_ratings(warehouse: Warehouse) -> DataFrame:
@@ -80,9 +80,9 @@ def popularity_on_insert(
     inserts = changes_of(warehouse.table("screening_change"), INSERT)
     firsts = first_per_key(inserts.select("seq", *screening.columns), "screening_id", "seq")
     with warehouse.release() as release:
-        new_rows = unmatched(firsts, screening, "screening_id")
-        added = release.append("screening", new_rows).result()
-        _refresh_tiers(warehouse, release, added, screening.unionByName(added))
+        taken = matched(screening, firsts, "screening_id", unique=True)
+        release.append("screening", unmatched(firsts, taken, "screening_id"))
+        _refresh_tiers(release, release.added("screening"))
     return _refresh_report(warehouse)
 
 
@@ -95,23 +95,22 @@ def popularity_on_delete(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     screening = warehouse.table("screening")
-    deletes = changes_of(warehouse.table("screening_change"), DELETE)
+    deletes = changes_of(warehouse.table("screening_change"), DELETE).select("screening_id")
     with warehouse.release() as release:
-        remaining = release.replace("screening", unmatched(screening, deletes, "screening_id"))
-        losers = materialize(matched(screening, deletes, "screening_id").select("film_id").distinct())
-        _refresh_tiers(warehouse, release, losers, remaining.result())
+        release.delete("screening", deletes.distinct())
+        losers = matched(screening, deletes, "screening_id").select("film_id").distinct()
+        _refresh_tiers(release, materialize(losers))
     return _refresh_report(warehouse)
 
 
-def _refresh_tiers(
-    warehouse: Warehouse, release: Release, touched: DataFrame, screening: DataFrame
-) -> None:
-    films = release.replace("rerated_film", rerated(warehouse.table("film"), touched, screening))
-    release.upsert("film", films.result(), ["film_id"])
+def _refresh_tiers(release: Release, touched: DataFrame) -> None:
+    films = rerated(release.table("film"), touched, release.table("screening"))
+    release.replace("rerated_film", films)
+    release.upsert("film", release.table("rerated_film"), ["film_id"])
 
 
 def _refresh_report(warehouse: Warehouse) -> DataFrame:
     film, touched = warehouse.table("film"), warehouse.table("rerated_film")
-    return flag_matches(film, touched, "film_id", "touched").select(
+    return flag_matches(film, touched, "film_id", "touched", unique=True).select(
         "film_id", "touched", "popularity"
     )

@@ -31,13 +31,13 @@ def refresh_film_catalog(
     table = warehouse.table
     with warehouse.release() as release:
         screening_changes = take_screening_changes(warehouse, release, table("screening_change"))
-        screening = release.replace(
+        release.replace(
             "screening", apply_changes(table("screening"), screening_changes, "screening_id")
         )
         release.replace("cost_log", log_after(warehouse, table("film_change")))
         film_changes = take_film_changes(warehouse, release, table("film_change"))
         film = apply_changes(table("film"), film_changes, "film_id")
-        publish_ratings(release, film, screening.result())
+        publish_ratings(release, film, release.table("screening"))
 
     log_rows = table("cost_log").groupBy("film_id").agg(F.count("*").alias("log_rows"))
     return (

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 DISH, DRINK = "dish", "drink"
 
 ENTRY_KEY = ["menu_id", "kind", "item_id"]
+DISH_ENTRY = ["menu_id", "dish_id"]
+DRINK_ENTRY = ["menu_id", "drink_id"]
 
 
 def entries_of(menu_entry: DataFrame, kind: str) -> DataFrame:

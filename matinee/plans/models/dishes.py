@@ -1,4 +1,9 @@
-"""Suggesting further dishes for open carts."""
+"""Suggesting further dishes for open carts.
+
+What is learnt is ranked lists of dishes. Each menu has one, scored by the share of its carts that
+order the dish. Each dish on a menu has another, of the dishes that accompany it more often than
+that share explains. A cart takes the best from its menu's list and from those of its dishes.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +14,21 @@ from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import holds
 from matinee.operators.groups import repeat_rows, top_per_key
 from matinee.operators.joins import attach, unmatched
+from matinee.operators.overlap import overlapping_pairs
 from matinee.operators.running import look_back
-from matinee.plans.checkout.carts import DISH_ENTRY, cart_menus, dish_pairs, ordered_dishes
-from matinee.plans.menus import DISH, entries_of
+from matinee.plans.checkout.carts import cart_menus
+from matinee.plans.menus import DISH, DISH_ENTRY, entries_of
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
+# Every dish starts out with one order in this many carts, which steadies the shares of small menus.
+PRIOR_CARTS = 8
+
+# The power of a pair's lift in the score, fitted on dishes that were held out of their carts.
+LIFT_POWER = 1.5
+
+CART_DISH = ["cart_id", "dish_id"]
+
 
 def recommend_dishes(
     spark: SparkSession,
@@ -22,84 +36,84 @@ def recommend_dishes(
     warehouse_dir: str | None = None,
     *,
     count: int = 3,
-    min_carts: int = 3,
+    min_carts: int = 2,
 ) -> DataFrame:
     """Suggest, for each cart, the ``count`` likeliest further dishes of its menu.
 
-    Only priced dishes that are in stock and not yet in the cart are suggested. Every dish in the
-    cart puts forward its companion: the dish on the menu that it is most strongly tied to, over
-    at least ``min_carts`` shared carts. ``because_of`` then names the dish in the cart. All
-    other dishes compete with their share of the menu's carts, so an empty cart is served too.
+    Only priced dishes that are in stock and not yet in the cart are suggested. ``because_of``
+    names the dish in the cart that a suggestion accompanies in at least ``min_carts`` carts, and
+    is null for a plain favourite of the menu, which is what an empty cart gets.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    cart_item = warehouse.table("cart_item")
     carts = cart_menus(warehouse).select("cart_id", "menu_id")
-    held = cart_item.dropna(subset="dish_id").groupBy("cart_id", "dish_id")
-    held = held.agg(F.bool_or(F.col("quantity") > 0).alias("ordered"))
+    lines = warehouse.table("cart_item").dropna(subset="dish_id")
+    held = lines.groupBy(*CART_DISH).agg(F.bool_or(F.col("quantity") > 0).alias("ordered"))
     held = materialize(attach(held, carts, "cart_id", "inner"))
-    offers = _offers(entries_of(warehouse.table("menu_entry"), DISH), carts, held)
-
-    companions = _companions(dish_pairs(ordered_dishes(cart_item), min_carts), held, offers)
-    paired = attach(
-        held.filter("ordered").withColumnRenamed("dish_id", "because_of"),
-        companions,
-        ["menu_id", "because_of"],
-        "inner",
-    )
-    columns = ["cart_id", "dish_id", "score", "because_of"]
-    candidates = paired.select(*columns).unionByName(
-        _favourites(carts, held, offers, count), allowMissingColumns=True
-    )
+    orders = held.filter("ordered")
+
+    shares = _shares(entries_of(warehouse.table("menu_entry"), DISH), carts, orders)
+    scores = _companions(orders, shares, min_carts).unionByName(shares, allowMissingColumns=True)
+    reasons = orders.selectExpr("cart_id", "menu_id", "dish_id AS because_of")
+    reasons = reasons.unionByName(carts, allowMissingColumns=True)
     best = (
-        unmatched(candidates, held, ["cart_id", "dish_id"])
-        .groupBy("cart_id", "dish_id")
+        unmatched(_list_heads(reasons, held, scores, count), held, CART_DISH, unique=True)
+        .groupBy(*CART_DISH)
         .agg(F.max(F.struct("score", "because_of")).alias("best"))
-        .select("cart_id", "dish_id", "best.*")
+        .select(*CART_DISH, "best.*")
     )
     return top_per_key(best, "cart_id", [F.desc("score"), "dish_id"], count).select(
         "cart_id", "place", "dish_id", "score", "because_of"
     )
 
 
-def _offers(dishes: DataFrame, carts: DataFrame, held: DataFrame) -> DataFrame:
-    """The dishes that can be sold, with their ``share`` of the menu's carts and ``rank`` by it."""
+def _shares(dishes: DataFrame, carts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The dishes that can be sold, with the share of their menu's carts as ``score``."""
     for_sale = dishes.filter(F.isnotnull("price") & ~holds(F.col("units") <= 0))
-    orders = held.filter("ordered").groupBy(*DISH_ENTRY).agg(F.count("*").alias("orders"))
+    counts = orders.groupBy(*DISH_ENTRY).agg(F.count("*").alias("orders"))
     menus = carts.groupBy("menu_id").agg(F.count("*").alias("carts"))
-    offers = materialize(
-        attach(for_sale.join(orders, DISH_ENTRY, "left"), menus, "menu_id", "inner").select(
-            *DISH_ENTRY,
-            (or_zero("orders") / F.col("carts")).alias("share"),
-            (-or_zero("orders")).alias("rarity"),
-        )
-    )
-    return look_back(offers, "menu_id", ["rarity", "dish_id"], sums={"rank": F.lit(1)})
+    counted = attach(for_sale.join(counts, DISH_ENTRY, "left"), menus, "menu_id", "inner")
+    share = (or_zero("orders") + 1) / (F.col("carts") + PRIOR_CARTS)
+    return counted.select(*DISH_ENTRY, share.alias("score"))
 
 
-def _favourites(carts: DataFrame, held: DataFrame, offers: DataFrame, count: int) -> DataFrame:
-    """For each cart, enough of its menu's favourites to leave ``count`` that it doesn't hold."""
-    sizes = held.groupBy("cart_id").agg(F.count("*").alias("dishes"))
-    depths = carts.join(sizes, "cart_id", "left").withColumn("depth", or_zero("dishes") + count)
-    ranks = repeat_rows(materialize(depths), "depth", "place").withColumn("rank", F.col("place") - 1)
-    return attach(ranks, offers, ["menu_id", "rank"], "inner").select(
-        "cart_id", "dish_id", F.col("share").alias("score")
+def _companions(orders: DataFrame, shares: DataFrame, min_carts: int) -> DataFrame:
+    """The higher ``score`` of sellable dishes in carts that hold the dish ``because_of``."""
+    links = orders.select(F.struct(*DISH_ENTRY).alias("member"), F.col("cart_id").alias("group"))
+    directions = (
+        F.struct(
+            F.col(f"{cause}.dish_id").alias("because_of"),
+            F.col(f"size_{cause}").alias("carts"),
+            F.col(f"{effect}.dish_id").alias("dish_id"),
+        )
+        for cause, effect in (("a", "b"), ("b", "a"))
+    )
+    pairs = overlapping_pairs(links, lambda _: F.lit(min_carts))
+    rules = pairs.select("a.menu_id", "shared", F.inline(F.array(*directions)))
+    # One cart more on both sides keeps a pair that was seen twice from looking like a law.
+    lift = (F.col("shared") + 1) / (F.col("carts") * F.col("score") + 1)
+    score = F.col("score") * F.pow(lift, LIFT_POWER)
+    return (
+        attach(rules, shares, DISH_ENTRY, "inner")
+        .filter(lift > 1)
+        .select(*DISH_ENTRY, score.alias("score"), "because_of")
     )
 
 
-def _companions(pairs: DataFrame, held: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per menu and ordered dish (``because_of``): the ``dish_id`` tied to it most, and a score."""
-    tie = F.col("carts") / F.sqrt(F.col("carts_a").cast("double") * F.col("carts_b"))
-    pairs = materialize(pairs.select("dish_a", "dish_b", tie.alias("tie")))
-    rules = pairs.toDF("because_of", "dish_id", "tie").union(pairs.select("dish_b", "dish_a", "tie"))
-    causes = held.filter("ordered").select("menu_id", F.col("dish_id").alias("because_of"))
-    options = attach(attach(causes.distinct(), rules, "because_of", "inner"), offers, DISH_ENTRY, "inner")
-    return (
-        options.groupBy("menu_id", "because_of")
-        .agg(F.max(F.struct("tie", "share", "dish_id")).alias("best"))
-        .select(
-            "menu_id",
-            "because_of",
-            "best.dish_id",
-            (F.col("best.tie") + F.col("best.share")).alias("score"),
-        )
+def _list_heads(reasons: DataFrame, held: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """The scored dishes that can be among a cart's best ``count``.
+
+    A cart that holds n dishes needs the first n + ``count`` of each of its lists. Any dish
+    further down is beaten by ``count`` others that the cart lacks, so nothing is lost.
+    """
+    which_list = F.struct("menu_id", "because_of").alias("list")
+    lists = materialize(scores.select(which_list, "dish_id", (-F.col("score")).alias("penalty")))
+    lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
+    sizes = held.groupBy("cart_id").agg(F.count("*").alias("dishes"))
+    asked = attach(reasons, sizes, "cart_id").select("cart_id", which_list, "dishes")
+    depth = F.least("length", or_zero("dishes") + count).alias("depth")
+    depths = materialize(attach(asked, lengths, "list", "inner").select("cart_id", "list", depth))
+    wanted = repeat_rows(depths, "depth", "place").withColumn("better", F.col("place") - 1)
+    ranked = look_back(lists, "list", ["penalty", "dish_id"], sums={"better": F.lit(1)})
+    return attach(wanted, ranked, ["list", "better"], "inner").select(
+        *CART_DISH, (0 - F.col("penalty")).alias("score"), "list.because_of"
     )

@@ -65,7 +65,7 @@ class _Load:
             rows = rows.withColumn(column, F.expr(expression))
         orphan = F.lit(False)
         for column, parent in (parents or {}).items():
-            rows = flag_matches(rows, parent, column, f"has_{column}")
+            rows = flag_matches(rows, parent, column, f"has_{column}", unique=True)
             orphan |= F.col(column).isNotNull() & ~F.col(f"has_{column}")
         judged = materialize(rows.withColumn("reason", first_match({**rules, "orphan": orphan})))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
@@ -12,7 +12,7 @@ from matinee.functions.dates import wall_clock_literal
 from matinee.functions.rules import first_match, holds
 from matinee.operators.changes import DELETE, INSERT, UPDATE, changes_of
 from matinee.operators.groups import last_per_key, top_per_key
-from matinee.operators.joins import attach, flag_matches, unmatched
+from matinee.operators.joins import attach, flag_matches, matched
 from matinee.plans.audit.cost_log import log_entries
 from matinee.plans.films.popularity import rerated
 from matinee.plans.requests import unhandled
@@ -49,7 +49,7 @@ def judge_deletes(requests: DataFrame, screening: DataFrame, min_per_day: int) -
     last_ones = top_per_key(dated, CINEMA_DAY, [F.desc("first_seq")], min_per_day)
     protected = (
         last_ones.join(days, CINEMA_DAY)
-        .join(day_counts(screening), CINEMA_DAY)
+        .join(day_counts(matched(screening, days, CINEMA_DAY, unique=True)), CINEMA_DAY)
         .filter(F.col("day_count") - F.col("wanted") + F.col("place") <= min_per_day)
     )
     outcome = first_match(
@@ -60,7 +60,7 @@ def judge_deletes(requests: DataFrame, screening: DataFrame, min_per_day: int) -
         },
         "not_found",
     )
-    stored = flag_matches(wanted, protected, "screening_id", "protected")
+    stored = flag_matches(wanted, protected, "screening_id", "protected", unique=True)
     return attach(requests.distinct(), stored, "screening_id").select(
         "seq", "screening_id", outcome.alias("outcome"), "film_id"
     )
@@ -72,12 +72,14 @@ def judge_placements(requests: DataFrame, screening: DataFrame, max_per_day: int
     All are judged against the stored schedule: arrivals take a day's free slots in ``seq``
     order, and a slot that the batch frees is not handed out again.
     """
-    placed = flag_matches(requests.distinct(), screening, ["screening_id", *CINEMA_DAY], "there")
+    slot = ["screening_id", *CINEMA_DAY]
+    targets = matched(screening.select(*slot), requests, CINEMA_DAY).distinct()
+    placed = flag_matches(requests.distinct(), targets, slot, "there")
     kind = first_match(
         {"undated": F.col("screening_date").isNull(), "same_day": F.col("there")}, "arrival"
     )
     known = materialize(
-        attach(placed, day_counts(screening), CINEMA_DAY).select(
+        attach(placed, day_counts(targets), CINEMA_DAY).select(
             *requests.columns, kind.alias("request_kind"), or_zero("day_count").alias("day_count")
         )
     )
@@ -92,14 +94,15 @@ def judge_placements(requests: DataFrame, screening: DataFrame, max_per_day: int
     return known.join(admitted, "seq", "left").select(*known.columns, accepted.alias("accepted"))
 
 
-def _take_deletes(warehouse: Warehouse, release: Release, min_per_day: int) -> DataFrame:
-    """Judge and record the open delete requests; returns those that go through."""
+def _serve_deletes(warehouse: Warehouse, release: Release, min_per_day: int) -> DataFrame:
+    """Judge, record and apply the open delete requests; returns those that go through."""
     requests = changes_of(warehouse.table("screening_change"), DELETE).select("seq", "screening_id")
     requests = unhandled(requests, warehouse, DELETE_JOURNAL, "seq")
     judged = judge_deletes(requests, warehouse.table("screening"), min_per_day)
-    judged = release.append(DELETE_JOURNAL, judged).result()
-    deleted = F.col("outcome") == "deleted"
+    release.append(DELETE_JOURNAL, judged)
+    judged, deleted = release.added(DELETE_JOURNAL), F.col("outcome") == "deleted"
     release.append("refused_screening_delete", judged.filter(~deleted))
+    release.delete("screening", judged.filter(deleted).select("screening_id"))
     return judged.filter(deleted)
 
 
@@ -117,8 +120,7 @@ def guard_screening_delete(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     with warehouse.release() as release:
-        deleted = _take_deletes(warehouse, release, min_per_day)
-        release.delete("screening", deleted.select("screening_id"))
+        _serve_deletes(warehouse, release, min_per_day)
     return warehouse.table(DELETE_JOURNAL).select("seq", "screening_id", "outcome")
 
 
@@ -139,8 +141,8 @@ def guard_screening_update(
     requests = changes_of(warehouse.table("screening_change"), INSERT, UPDATE)
     requests = unhandled(requests.select("seq", *screening.columns), warehouse, UPDATE_JOURNAL, "seq")
     with warehouse.release() as release:
-        judged = judge_placements(requests, screening, max_per_day)
-        judged = release.append(UPDATE_JOURNAL, judged).result()
+        release.append(UPDATE_JOURNAL, judge_placements(requests, screening, max_per_day))
+        judged = release.added(UPDATE_JOURNAL)
         release.append("refused_screening_update", judged.filter(~F.col("accepted")))
         final = last_per_key(judged.filter("accepted"), "screening_id", "seq")
         release.upsert("screening", final, ["screening_id"])
@@ -166,8 +168,7 @@ def guarded_delete_rerate_audit(
     table = warehouse.table
     report = ["film_id", "removed", "screenings", "old_popularity", "popularity", "log_id"]
     with warehouse.release() as release:
-        deleted = _take_deletes(warehouse, release, min_per_day)
-        left = release.replace("screening", unmatched(table("screening"), deleted, "screening_id"))
+        deleted = _serve_deletes(warehouse, release, min_per_day)
         losses = deleted.groupBy("film_id").agg(F.count("*").alias("removed"))
         before = table("film").withColumns(
             {
@@ -177,7 +178,7 @@ def guarded_delete_rerate_audit(
                 "changed_at": wall_clock_literal(run_at),
             }
         )
-        updates = rerated(before, losses, left.result()).join(losses, "film_id")
+        updates = rerated(before, losses, release.table("screening")).join(losses, "film_id")
         entries = log_entries(updates, table("cost_log"), ["film_id"])
         release.upsert("film", entries, ["film_id"])
         release.append("cost_log", entries)
@@ -201,7 +202,7 @@ def check_daily_capacity(
     # After counting, a cinema has at most one row per calendar day, however busy it is.
     previous = F.lag(day).over(Window.partitionBy("cinema_id").orderBy(day))
 
-    def breach(problem: str, first, last, screenings):
+    def breach(problem: str, first: Column, last: Column, screenings: Column) -> Column:
         return F.struct(
             first.alias("from_date"),
             last.alias("to_date"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from matinee.functions.dates import date_literal
 from matinee.operators.changes import DELETE, apply_changes, delete_where, net_changes
 from matinee.operators.joins import attach, matched
+from matinee.sources.layout import month_folder
 from matinee.sources.scratch import materialize
-from matinee.sources.warehouse import Release, Warehouse, month_folder
+from matinee.sources.warehouse import Release, Warehouse
 
 
 def take_screening_changes(warehouse: Warehouse, release: Release, feed: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def screenings_between(warehouse: Warehouse, first_day: dt.date, last_day: dt.da
     """The screenings of a period, read from just its month folders if the table has them."""
     first, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
     months = [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in range(first, last + 1)]
-    rows = warehouse.table("screening", months if _kept_by_month(warehouse) else None)
-    return rows.filter(
+    by_month = warehouse.is_kept_by_month("screening")
+    return warehouse.table("screening", months if by_month else None).filter(
         F.col("screening_date").between(date_literal(first_day), date_literal(last_day))
     )
 
@@ -49,9 +50,10 @@ def merge_screening_changes(
     screening = warehouse.table("screening")
     with warehouse.release() as release:
         changes = take_screening_changes(warehouse, release, warehouse.table("screening_change"))
-        if _kept_by_month(warehouse):
+        if warehouse.is_kept_by_month("screening"):
             entering = changes.filter(F.col("op") != DELETE).select(*screening.columns)
-            months = _months(matched(screening, changes, "screening_id").union(entering))
+            leaving = matched(screening, changes, "screening_id", unique=True)
+            months = _months(leaving.union(entering))
             affected = warehouse.table("screening", months)
             release.replace_months(
                 "screening", months, apply_changes(affected, changes, "screening_id")
@@ -78,7 +80,7 @@ def purge_old_screenings(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     old = F.col("screening_date") < date_literal(before)
     with warehouse.release() as release:
-        if _kept_by_month(warehouse):
+        if warehouse.is_kept_by_month("screening"):
             months = _months(warehouse.table("screening").filter(old))
             remaining = delete_where(warehouse.table("screening", months), old)
             release.replace_months("screening", months, remaining)
@@ -87,10 +89,6 @@ def purge_old_screenings(
     return warehouse.table("screening")
 
 
-def _kept_by_month(warehouse: Warehouse) -> bool:
-    return "screening" in warehouse.stored and warehouse.stored["screening"].month_of is not None
-
-
 def _months(screenings: DataFrame) -> list[str]:
     """The month folders that these screenings belong in: one short value per calendar month."""
     return [row[0] for row in screenings.select(month_folder("screening_date")).distinct().collect()]

@@ -21,7 +21,7 @@ from matinee.functions.rules import holds
 from matinee.operators.changes import DELETE, apply_changes, changes_of, stack
 from matinee.operators.folds import walk_groups
 from matinee.operators.groups import last_per_key
-from matinee.operators.joins import attach, matched, unmatched
+from matinee.operators.joins import attach, matched, narrowed, unmatched
 from matinee.operators.running import as_of_join, slices_needed, with_block
 from matinee.plans.requests import unhandled
 from matinee.plans.screenings.guards import MAX_PER_DAY, MIN_PER_DAY, day_counts
@@ -53,9 +53,9 @@ def replay_screening_changes(
     changes = changes_of(warehouse.table("screening_change")).select("seq", "op", *screening.columns)
     with warehouse.release() as release:
         changes = unhandled(changes, warehouse, JOURNAL, "seq").distinct()
-        judged = replay(changes, screening, min_per_day, max_per_day)
-        judged = release.append(JOURNAL, judged).result()
-        applied = F.col("outcome") == "applied"
+        schedules = narrowed(screening, changes, "cinema_id")
+        release.append(JOURNAL, replay(changes, schedules, min_per_day, max_per_day))
+        judged, applied = release.added(JOURNAL), F.col("outcome") == "applied"
         release.append("refused_screening_change", judged.filter(~applied))
         final = last_per_key(judged.filter(applied), SCREENING, "seq")
         release.replace("screening", apply_changes(screening.distinct(), final, SCREENING))

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily runs, streams and iterative jobs repeat more generated code than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -56,7 +56,8 @@ LEDGERS = {
         restaurant_id BIGINT NOT NULL, total BIGINT NOT NULL""",
     "invoice_line": """invoice_id BIGINT NOT NULL, dish_id BIGINT NOT NULL,
         restaurant_id BIGINT NOT NULL, quantity BIGINT NOT NULL""",
-    "stock_movement": "menu_id BIGINT NOT NULL, dish_id BIGINT NOT NULL, sold BIGINT NOT NULL",
+    "stock_movement": """menu_id BIGINT NOT NULL, dish_id BIGINT NOT NULL, price BIGINT,
+        sold BIGINT NOT NULL, units BIGINT""",
     "checkout_run": """run_date DATE NOT NULL, new_clients BIGINT, invoices BIGINT,
         revenue BIGINT, invoices_so_far BIGINT, carts_left BIGINT""",
     "film_version": "film_id BIGINT NOT NULL, last_seq BIGINT NOT NULL",

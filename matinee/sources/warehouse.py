@@ -13,68 +13,34 @@ A table that no job has written yet is read from the extracts.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.operators.changes import conform, stack
+from matinee.operators.changes import conform
 from matinee.operators.constraints import enforce
-from matinee.operators.joins import unmatched
-from matinee.sources import files
+from matinee.operators.joins import fits_broadcast, unmatched
+from matinee.sources import files, schemas
 from matinee.sources.extracts import extract_path, opening_table
-from matinee.sources.schemas import (
-    APPEND_RULES,
-    DECLARED,
-    DEFAULTS,
-    DELIVERED,
-    EXTRACTS,
-    declared_schema,
-)
+from matinee.sources.layout import DATA_FOLDER, MONTH, Layer, StoredTable, month_folder
 from matinee.sources.scratch import scratch_scope, trial_path
 
 # A table that has gathered this many layers is rewritten as one by its next change.
-MAX_LAYERS = 16
+MAX_LAYERS = 32
 CONCURRENT_WRITES = 8
 
-MONTH = "month"
-UNDATED = "undated"
-
 
 class ReleaseConflict(RuntimeError):
     """Another job published first. Nothing was changed; the job can simply be run again."""
 
 
-@dataclass(frozen=True)
-class Layer:
-    """What one release did to a table: the keys it removed, then the rows it added."""
-
-    rows: str | None = None
-    removed: str | None = None
-    superseded_months: list[str] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """A published table: its schema and its layers, oldest first."""
-
-    schema: dict
-    layers: list[Layer]
-    removal_key: list[str] | None = None
-    month_of: str | None = None
-
-
-def month_folder(date: Column | str) -> Column:
-    """The month folder, such as 2018-12, that holds rows with this date."""
-    first_day = F.trunc(date, "month").cast("string")
-    return F.coalesce(F.left(first_day, F.length(first_day) - 3), F.lit(UNDATED))
-
-
 class Warehouse:
     """The extracts in ``data_dir``, overlaid with the tables published under ``root``.
 
@@ -96,10 +62,10 @@ class Warehouse:
         self.defer_rewrites = defer_rewrites
         self.version = 0
         self.stored: dict[str, StoredTable] = {}
+        self.changed_in: dict[str, int] = {}
         self.finished_steps: list[str] = []
         self._root = files.qualified(spark, str(root)) if root else None
-        if self._root and (newest := files.last_match(spark, f"{self._root}/releases/*.json")):
-            self._adopt(json.loads(files.read_text(spark, newest)))
+        self.refresh()
 
     @property
     def root(self) -> str:
@@ -107,43 +73,25 @@ class Warehouse:
         self._root = self._root or trial_path(self.spark)
         return self._root
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published."""
+        if self._root and (newest := files.last_match(self.spark, f"{self._root}/releases/*.json")):
+            self._adopt(json.loads(files.read_text(self.spark, newest)))
+
     def table(self, name: str, months: Sequence[str] | None = None) -> DataFrame:
         """The current rows of a table; later releases don't change the returned DataFrame.
 
         ``months`` limits the read to these folders of a table that is kept by month.
         """
-        stored = self.stored.get(name)
-        if months is not None and not (stored and stored.month_of):
+        if months is not None and not self.is_kept_by_month(name):
             raise ValueError(f"{name} is not kept by month")
-        if stored is None:
-            return opening_table(self.spark, self.data_dir, name)
-        added = {
-            number: self.read_layer(stored, layer, months)
-            for number, layer in enumerate(stored.layers)
-            if layer.rows
-        }
-        if stored.removal_key is None:
-            return stack(added.values())
-        rows = stack(part.withColumn("_layer", F.lit(number)) for number, part in added.items())
-        removals = stack(
-            self._read(stored, layer.removed).select(*stored.removal_key, F.lit(number).alias("_by"))
-            for number, layer in enumerate(stored.layers)
-            if layer.removed
-        )
-        same_key = [rows[column] == removals[column] for column in stored.removal_key]
-        removed_later = removals["_by"] > rows["_layer"]
-        return rows.join(removals, [*same_key, removed_later], "left_anti").drop("_layer")
-
-    def read_layer(
-        self, stored: StoredTable, layer: Layer, months: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows that one layer adds to its table."""
-        rows = self._read(stored, layer.rows)
-        if stored.month_of is None:
-            return rows
-        if months is not None:
-            rows = rows.filter(F.col(MONTH).isin(list(months)))
-        return rows.filter(~F.col(MONTH).isin(layer.superseded_months)).drop(MONTH)
+        if name in self.stored:
+            return self.stored[name].rows(self.spark, self.root, months)
+        return opening_table(self.spark, self.data_dir, name)
+
+    def is_kept_by_month(self, name: str) -> bool:
+        """Whether the table is published in one folder per month."""
+        return name in self.stored and self.stored[name].month_of is not None
 
     @contextmanager
     def release(self, step: str | None = None) -> Iterator[Release]:
@@ -154,12 +102,12 @@ class Warehouse:
         so a job can tell reliably whether it has run before.
         """
         version = self.version + 1
-        folder = files.OwnFolder(self.spark, f"{self.root}/data", f"{version:010d}")
+        folder = files.OwnFolder(self.spark, f"{self.root}/{DATA_FOLDER}", f"{version:010d}")
         try:
             with scratch_scope(self.spark), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-                release = Release(self, f"data/{folder.name}", pool)
+                release = Release(self, f"{DATA_FOLDER}/{folder.name}", pool)
                 yield release
-                release.wait()
+                release.wait(*release.changed)
         except BaseException:
             folder.remove()
             raise
@@ -167,6 +115,7 @@ class Warehouse:
         state = {
             "version": version,
             "steps": self.finished_steps + ([step] if step else []),
+            "changed_in": self.changed_in | dict.fromkeys(release.changed, version),
             "tables": {name: asdict(table) for name, table in tables.items() if table},
         }
         path = f"{self.root}/releases/{version:010d}.json"
@@ -180,25 +129,15 @@ class Warehouse:
     def _adopt(self, state: dict) -> None:
         self.version = state["version"]
         self.finished_steps = state["steps"]
-        self.stored = {
-            name: StoredTable(**{**table, "layers": [Layer(**layer) for layer in table["layers"]]})
-            for name, table in state["tables"].items()
-        }
-
-    def _read(self, stored: StoredTable, path: str) -> DataFrame:
-        schema = StructType.fromJson(stored.schema)
-        if stored.month_of:
-            schema = schema.add(MONTH, "string")
-        # Own folders are named relative to the root, so that a warehouse can be moved.
-        location = f"{self.root}/{path}" if path.startswith("data/") else path
-        return self.spark.read.schema(schema).parquet(location)
+        self.changed_in = state["changed_in"]
+        self.stored = {name: StoredTable.from_json(t) for name, t in state["tables"].items()}
 
 
 class Release:
     """The changes of one ``Warehouse.release`` block, at most one per table.
 
-    Writes run side by side in the background. ``replace`` and ``append`` return a future of the
-    rows as written, for building further tables on exactly those rows.
+    Writes run side by side in the background. ``table`` and ``added`` wait for one and read it
+    back, so that further tables can be built on exactly the rows that were written.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, pool: ThreadPoolExecutor) -> None:
@@ -206,7 +145,7 @@ class Release:
         self._warehouse = warehouse
         self._folder = folder
         self._pool = pool
-        self._writes: list[Future] = []
+        self._writes: dict[str, list[Future]] = defaultdict(list)
 
     def replace(
         self,
@@ -215,21 +154,23 @@ class Release:
         *,
         schema: StructType | None = None,
         month_of: str | None = None,
-    ) -> Future[DataFrame]:
+    ) -> None:
         """Make ``rows`` the whole table, under ``schema`` or else its declared one.
 
         ``month_of`` names a date column by whose month the table is kept from now on.
         """
-        previous = self._warehouse.stored.get(name)
-        schema = schema or (declared_schema(name) if name in DECLARED else rows.schema.toNullable())
-        month_of = month_of or (previous.month_of if previous else None)
+        if schema is None:
+            is_declared = name in schemas.DECLARED
+            schema = schemas.declared_schema(name) if is_declared else rows.schema.toNullable()
+        if month_of is None and name in self._warehouse.stored:
+            month_of = self._warehouse.stored[name].month_of
         self._start(name, StoredTable(schema.jsonValue(), [], month_of=month_of))
-        return self._add_rows(name, rows)
+        self._add_rows(name, rows)
 
     def replace_months(self, name: str, months: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these month folders, leaving the others in place."""
         stored = self._warehouse.stored[name]
-        if len(stored.layers) >= MAX_LAYERS:
+        if self._is_due_for_rewrite(stored):
             elsewhere = ~month_folder(stored.month_of).isin(list(months))
             self.replace(name, self._warehouse.table(name).filter(elsewhere).unionByName(rows))
             return
@@ -240,33 +181,36 @@ class Release:
         self._start(name, replace(stored, layers=layers))
         self._add_rows(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. Omitted columns take their default; breaking the table's rule fails."""
         if self._is_new(name):
-            return self.replace(name, rows)
-        self._continue(name)
-        return self._add_rows(name, rows, APPEND_RULES.get(name))
+            self.replace(name, rows)
+        else:
+            self._continue(name)
+            self._add_rows(name, rows, schemas.APPEND_RULES.get(name))
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove every row that equals a row of ``keys`` in the columns of ``keys``."""
+        """Remove every row that has the values of one of the distinct rows of ``keys``."""
         self.merge(name, keys, None)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add whole rows, in place of any stored rows with the same key."""
+        """Add whole rows, one per key, in place of any stored rows with the same key."""
         self.merge(name, rows.select(*key), rows)
 
     def merge(self, name: str, keys: DataFrame, rows: DataFrame | None) -> None:
-        """Remove the rows named by ``keys``, then add ``rows``."""
-        stored = self._warehouse.stored.get(name)
+        """Remove the rows named by the distinct ``keys``, then add the whole ``rows``."""
+        warehouse = self._warehouse
+        stored = warehouse.stored.get(name)
+        if stored and keys.isEmpty() and (rows is None or rows.isEmpty()):
+            return
         same_key = stored is None or stored.removal_key in (None, keys.columns)
-        if self._is_new(name) or not (self._warehouse.defer_rewrites and same_key):
-            kept = unmatched(self._warehouse.table(name), keys, keys.columns)
-            self.replace(name, kept if rows is None else stack([kept, rows.select(*kept.columns)]))
+        if self._is_new(name) or not (warehouse.defer_rewrites and same_key):
+            kept = unmatched(warehouse.table(name), keys, keys.columns, unique=True)
+            self.replace(name, kept if rows is None else kept.union(rows.select(*kept.columns)))
             return
         self._continue(name)
-        path = self._next_path(name)
-        self._add_layer(name, Layer(removed=path), removal_key=keys.columns)
-        self._submit(lambda: keys.write.parquet(f"{self._warehouse.root}/{path}"))
+        self.changed[name] = replace(self.changed[name], removal_key=keys.columns)
+        self._write_layer(name, keys.write.parquet, removes=True)
         if rows is not None:
             self._add_rows(name, rows)
 
@@ -275,13 +219,33 @@ class Release:
         for name in names:
             self._start(name, None)
 
-    def wait(self) -> None:
-        """Block until all writes so far are done, raising the first failure."""
-        for write in self._writes:
-            write.result()
+    def table(self, name: str) -> DataFrame:
+        """A table as this release will publish it."""
+        if name not in self.changed:
+            return self._warehouse.table(name)
+        self.wait(name)
+        return self.changed[name].rows(self._warehouse.spark, self._warehouse.root)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that this release appended to a table, as they were written."""
+        self.wait(name)
+        table = self.changed[name]
+        return table.read(self._warehouse.spark, self._warehouse.root, table.layers[-1])
+
+    def wait(self, *names: str) -> None:
+        """Block until these tables are written, raising the first failure."""
+        for name in names:
+            for write in self._writes[name]:
+                write.result()
 
     def _is_new(self, name: str) -> bool:
-        return name not in self._warehouse.stored and name not in DELIVERED
+        return name not in self._warehouse.stored and name not in schemas.DELIVERED
+
+    def _is_due_for_rewrite(self, stored: StoredTable) -> bool:
+        """Too many layers, or so many removed keys that every read would need a shuffle."""
+        spark, root = self._warehouse.spark, self._warehouse.root
+        costly_reads = stored.removal_key and not fits_broadcast(stored.removals(spark, root))
+        return costly_reads or len(stored.layers) >= MAX_LAYERS
 
     def _start(self, name: str, table: StoredTable | None) -> None:
         if name in self.changed:
@@ -292,42 +256,35 @@ class Release:
         """Start from the table's current rows, copying them only when there is no other way."""
         warehouse = self._warehouse
         stored = warehouse.stored.get(name)
-        if stored and len(stored.layers) < MAX_LAYERS:
+        if stored and not self._is_due_for_rewrite(stored):
             self._start(name, stored)
-        elif stored is None and name in EXTRACTS:
-            extract = files.qualified(warehouse.spark, extract_path(warehouse.data_dir, name))
-            self._start(name, StoredTable(declared_schema(name).jsonValue(), [Layer(extract)]))
+        elif stored is None and name in schemas.EXTRACTS:
+            path = files.qualified(warehouse.spark, extract_path(warehouse.data_dir, name))
+            self._start(name, StoredTable(schemas.declared_schema(name).jsonValue(), [Layer(path)]))
         else:
             self.replace(name, warehouse.table(name))
 
-    def _next_path(self, name: str) -> str:
-        position = len(self.changed[name].layers)
-        return f"{self._folder}/{name}" + (f".{position}" if position else "")
-
-    def _add_layer(self, name: str, layer: Layer, **properties) -> None:
+    def _add_rows(self, name: str, rows: DataFrame, rule: str | None = None) -> None:
         table = self.changed[name]
-        self.changed[name] = replace(table, layers=[*table.layers, layer], **properties)
 
-    def _add_rows(self, name: str, rows: DataFrame, rule: str | None = None) -> Future[DataFrame]:
-        table = self.changed[name]
-        layer = Layer(self._next_path(name))
-        self._add_layer(name, layer)
-
-        def write() -> DataFrame:
-            shaped = conform(rows, StructType.fromJson(table.schema), DEFAULTS.get(name, {}))
+        def write(path: str) -> None:
+            schema = StructType.fromJson(table.schema)
+            shaped = conform(rows, schema, schemas.DEFAULTS.get(name, {}))
             if rule:
                 shaped = enforce(shaped, F.expr(rule), f"{name} requires {rule}")
-            writer = shaped.write
             if table.month_of:
                 # Rebalancing gives few files per month, yet splits a month that is too large.
                 by_month = shaped.withColumn(MONTH, month_folder(table.month_of))
-                writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)
-            writer.parquet(f"{self._warehouse.root}/{layer.rows}")
-            return self._warehouse.read_layer(table, layer)
+                by_month.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+            else:
+                shaped.write.parquet(path)
 
-        return self._submit(write)
+        self._write_layer(name, write)
 
-    def _submit(self, write: Callable[[], DataFrame | None]) -> Future:
-        future = self._pool.submit(inheritable_thread_target(self._warehouse.spark)(write))
-        self._writes.append(future)
-        return future
+    def _write_layer(self, name: str, write: Callable[[str], None], removes: bool = False) -> None:
+        table = self.changed[name]
+        suffix = f".{len(table.layers)}" if table.layers else ""
+        layer = Layer(f"{self._folder}/{name}{suffix}", removes)
+        self.changed[name] = replace(table, layers=[*table.layers, layer])
+        task = inheritable_thread_target(self._warehouse.spark)(write)
+        self._writes[name].append(self._pool.submit(task, f"{self._warehouse.root}/{layer.path}"))

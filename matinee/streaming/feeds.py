@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.extracts import extract_path
 from matinee.sources.schemas import declared_schema
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.warehouse import ReleaseConflict, Warehouse
+
+# How often a batch is started over because another job published while it ran.
+CONFLICT_RETRIES = 5
 
 
 def read_feed(
@@ -19,31 +22,39 @@ def read_feed(
     reader = spark.readStream.schema(declared_schema(feed))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; as a pattern it also matches a single file.
-    return reader.parquet(re.sub(r"t$", "[t]", extract_path(data_dir, feed)))
+    # The file source takes a plain path for a folder; a pattern also matches a single file.
+    return reader.parquet(extract_path(data_dir, "{" + feed + "}"))
 
 
 def follow(
+    stream: DataFrame,
     warehouse: Warehouse,
-    feed: str,
     name: str,
     handle: Callable[[Warehouse, DataFrame], None],
-    files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> None:
-    """Pass each new batch of a feed to ``handle``, continuing where stream ``name`` stopped.
+    """Pass each new batch to ``handle``, continuing where the stream called ``name`` stopped.
 
     Returns when the files that are there have been handled. With ``poll_seconds`` it keeps
     looking for new files until it is interrupted.
     """
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    query = (
-        read_feed(warehouse.spark, warehouse.data_dir, feed, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, _: handle(warehouse, batch))
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+
+    def handle_on_current_tables(batch: DataFrame) -> None:
+        warehouse.refresh()
+        handle(warehouse, batch)
+
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+        for _ in range(CONFLICT_RETRIES):
+            with suppress(ReleaseConflict):
+                return handle_on_current_tables(batch)
+        return handle_on_current_tables(batch)
+
+    writer = stream.writeStream.foreachBatch(handle_batch)
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
     try:
         query.awaitTermination()
     finally:

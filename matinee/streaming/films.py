@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.operators.changes import UPDATE, changes_of
 from matinee.plans.audit.cost_log import log_updates
 from matinee.plans.films.maintenance import merge_films
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.feeds import follow
+from matinee.streaming.feeds import follow, read_feed
 
 
 def stream_cost_audit(
@@ -20,7 +21,8 @@ def stream_cost_audit(
 ) -> DataFrame:
     """Append film updates to the cost log as they arrive, each exactly once; returns the log."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    follow(warehouse, "film_change", "cost_audit", log_updates, files_per_batch, poll_seconds)
+    updates = changes_of(read_feed(spark, data_dir, "film_change", files_per_batch), UPDATE)
+    follow(updates, warehouse, "cost_audit", log_updates, poll_seconds)
     return warehouse.table("cost_log").select(
         "seq", "log_id", "film_id", "title", "changed_at", "action", "old_cost", "new_cost"
     )
@@ -39,5 +41,6 @@ def stream_film_merge(
     A late change never overrides a newer one, and so cannot bring a deleted film back.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    follow(warehouse, "film_change", "film_merge", merge_films, files_per_batch, poll_seconds)
+    changes = read_feed(spark, data_dir, "film_change", files_per_batch)
+    follow(changes, warehouse, "film_merge", merge_films, poll_seconds)
     return warehouse.table("film").drop("popularity")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from matinee.plans.checkout import invoicing
 from matinee.plans.drinks import additions
+from matinee.plans.requests import calls_of
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.feeds import follow
+from matinee.streaming.feeds import follow, read_feed
 
 
 def stream_checkout(
@@ -28,8 +29,8 @@ def stream_checkout(
     Stock, carts, clients and invoice numbers carry over from batch to batch.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    serve = invoicing.check_out
-    follow(warehouse, "routine_call", "checkout", serve, files_per_batch, poll_seconds)
+    calls = calls_of(read_feed(spark, data_dir, "routine_call", files_per_batch), "checkout")
+    follow(calls, warehouse, "checkout", invoicing.check_out, poll_seconds)
     invoiced = warehouse.table(invoicing.JOURNAL).dropna(subset="invoice_id")
     return invoiced.select("invoice_id", "call_id", "person_id", "cart_id", "total")
 
@@ -44,7 +45,7 @@ def stream_add_drinks(
 ) -> DataFrame:
     """Put drinks on menus as calls arrive, creating each drink and menu once; returns the added."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    serve = additions.add_drinks
-    follow(warehouse, "routine_call", "add_drinks", serve, files_per_batch, poll_seconds)
+    calls = calls_of(read_feed(spark, data_dir, "routine_call", files_per_batch), "add_drink")
+    follow(calls, warehouse, "add_drinks", additions.add_drinks, poll_seconds)
     added = warehouse.table(additions.JOURNAL).filter(F.col("outcome") == "added")
     return added.select("call_id", "menu_id", "drink_id", "drink_name", "price", "units")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero
 from matinee.operators.changes import DELETE, INSERT, changes_of
 from matinee.operators.counters import bounded_counts
-from matinee.operators.joins import attach, matched
+from matinee.operators.joins import attach, matched, narrowed
 from matinee.plans.films.popularity import publish_ratings, rated, stored_ratings
 from matinee.plans.requests import unhandled
 from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts
 from matinee.plans.screenings.maintenance import take_screening_changes
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.feeds import follow
+from matinee.streaming.feeds import follow, read_feed
 
 DECISIONS = "capacity_decision"
 
@@ -32,37 +32,47 @@ def stream_popularity(
 ) -> DataFrame:
     """Keep every film's popularity tier current as screening changes arrive, in any order.
 
-    All films are rated when the stream starts. After that a batch only adjusts the counts of the
-    films that gain or lose a screening; a late change never overrides a newer one.
+    All films are rated once. After that a batch only adjusts the counts of the films that
+    gain or lose a screening; a late change never overrides a newer one.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    with warehouse.release() as release:
-        publish_ratings(release, warehouse.table("film"), warehouse.table("screening"))
-    follow(warehouse, "screening_change", "popularity", adjust_tiers, files_per_batch, poll_seconds)
+    _rate_all_if_stale(warehouse)
+    changes = read_feed(spark, data_dir, "screening_change", files_per_batch)
+    follow(changes, warehouse, "popularity", adjust_tiers, poll_seconds)
     return stored_ratings(warehouse).select("film_id", "screenings", "popularity")
 
 
+def _rate_all_if_stale(warehouse: Warehouse) -> None:
+    """Count from scratch unless the stored counts are as recent as the films and screenings."""
+    changed_in = warehouse.changed_in
+    newest = max(changed_in.get("film", 0), changed_in.get("screening", 0))
+    if "screening_count" not in warehouse.stored or changed_in["screening_count"] < newest:
+        with warehouse.release() as release:
+            publish_ratings(release, warehouse.table("film"), warehouse.table("screening"))
+
+
 def adjust_tiers(warehouse: Warehouse, feed: DataFrame) -> None:
     """Apply a batch of screening changes to the screenings, their counts and the films' tiers."""
+    _rate_all_if_stale(warehouse)
     table = warehouse.table
     with warehouse.release() as release:
         changes = take_screening_changes(warehouse, release, feed)
         entering = changes.filter(F.col("op") != DELETE)
         release.merge("screening", changes.select("screening_id"), entering)
 
-        leaving = matched(table("screening"), changes, "screening_id").distinct()
-        net = (
+        leaving = matched(table("screening"), changes, "screening_id", unique=True).distinct()
+        net = materialize(
             entering.select("film_id", F.lit(1).alias("net"))
             .union(leaving.select("film_id", F.lit(-1)))
             .groupBy("film_id")
             .agg(F.sum("net").alias("net"))
-            .filter(F.isnotnull("film_id") & (F.col("net") != 0))
         )
         screenings = (or_zero("screenings") + F.col("net")).alias("screenings")
-        counts = net.join(table("screening_count"), "film_id", "left").select("film_id", screenings)
-        counts = materialize(counts)
-        release.upsert("screening_count", counts, ["film_id"])
-        release.upsert("film", rated(matched(table("film"), counts, "film_id"), counts), ["film_id"])
+        before = narrowed(table("screening_count"), net, "film_id")
+        counts = net.join(before, "film_id", "left").select("film_id", screenings).dropna()
+        release.merge("screening_count", net.select("film_id"), counts)
+        affected = matched(table("film"), net, "film_id", unique=True)
+        release.upsert("film", rated(affected, counts), ["film_id"])
 
 
 def stream_daily_capacity(
@@ -86,20 +96,22 @@ def stream_daily_capacity(
         with warehouse.release() as release:
             release.replace("day_capacity", day_counts(warehouse.table("screening")))
     decide = partial(decide_requests, min_per_day=min_per_day, max_per_day=max_per_day)
-    follow(warehouse, "screening_change", "daily_capacity", decide, files_per_batch, poll_seconds)
+    feed = read_feed(spark, data_dir, "screening_change", files_per_batch)
+    requests = changes_of(feed, INSERT, DELETE).select("seq", "op", *CINEMA_DAY)
+    follow(requests, warehouse, "daily_capacity", decide, poll_seconds)
     return warehouse.table(DECISIONS)
 
 
 def decide_requests(
-    warehouse: Warehouse, feed: DataFrame, *, min_per_day: int, max_per_day: int
+    warehouse: Warehouse, requests: DataFrame, *, min_per_day: int, max_per_day: int
 ) -> None:
     """Append the decisions on a batch of requests and store the counts that they leave."""
-    requests = changes_of(feed, INSERT, DELETE).select("seq", "op", *CINEMA_DAY)
     is_insert, undated = F.col("op") == INSERT, F.isnull("screening_date")
     with warehouse.release() as release:
         requests = unhandled(requests, warehouse, DECISIONS, "seq").distinct()
+        openings = narrowed(warehouse.table("day_capacity"), requests, CINEMA_DAY)
         steps = materialize(
-            attach(requests, warehouse.table("day_capacity"), CINEMA_DAY).select(
+            attach(requests, openings, CINEMA_DAY).select(
                 *requests.columns,
                 F.when(is_insert, 1).otherwise(-1).alias("step"),
                 or_zero("day_count").alias("opening"),
@@ -108,9 +120,10 @@ def decide_requests(
         counted = bounded_counts(steps.filter(~undated), CINEMA_DAY, min_per_day, max_per_day)
         counted = counted.withColumn("op", F.when(F.col("step") > 0, INSERT).otherwise(DELETE))
         waived = steps.filter(undated).withColumns({"accepted": is_insert, "count_after": F.lit(0)})
-        decisions = release.append(DECISIONS, counted.unionByName(waived.drop("opening"))).result()
+        release.append(DECISIONS, counted.unionByName(waived.drop("opening")))
         counts = (
-            decisions.filter(~undated)
+            release.added(DECISIONS)
+            .filter(~undated)
             .groupBy(*CINEMA_DAY)
             .agg(F.max_by("count_after", "seq").alias("day_count"))
         )

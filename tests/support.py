@@ -46,14 +46,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
-def read_tables(data_dir: str) -> SimpleNamespace:
-    """All extracts as lists of plain Python rows."""
+def read_tables(data_dir: str, names: Iterable[str] = tuple(EXTRACTS)) -> SimpleNamespace:
+    """The extracts as lists of plain Python rows."""
 
     def rows(name: str) -> list[SimpleNamespace]:
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         return [SimpleNamespace(**row) for row in table.to_pylist()]
 
-    return SimpleNamespace(**{name: rows(name) for name in EXTRACTS})
+    return SimpleNamespace(**{name: rows(name) for name in names})
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -100,7 +100,7 @@ def assert_right_result(result: DataFrame | pa.Table, job, data_dir: str) -> Non
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame from a few rows and their columns as DDL text."""
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), columns)
 
 
 @contextmanager

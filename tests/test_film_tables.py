@@ -146,7 +146,7 @@ def catalogue(folder, calls):
     born = dt.date(1990, 1, 1)
     return write_tables(
         folder,
-        film=[*films, (7, "Epic", 5_000_000, 1999, 49, 1, 1)],
+        film=[*films, (7, "Epic", 5_000_000, 1999, None, 1, 1)],
         lookup_entry=[(1, "genre", "Drama"), *((n, "studio", f"S{n}") for n in (49, 50, 51))],
         actor=[(1, "Ann", born), (2, "Star", born), (3, "Kid", dt.date(2005, 1, 1))],
         film_cast=[(2, 7)],
