@@ -41,7 +41,7 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     Claims on resources that cannot run short are dropped, and lanes that fit a task are then
     replayed side by side. A longer lane is worn down in passes. Each pass replays only its head,
     and decides in parallel every later request whose fate is the same however the open ones
-    before it end.
+    before it end. That always includes the lane's first request, so every pass makes progress.
     """
     limit = rows_per_task(claims.sparkSession)
     claims = materialize(_contested(claims))
@@ -65,10 +65,11 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _heads(claims: DataFrame, limit: int) -> DataFrame:
-    """All claims of the requests that start within the first ``limit`` claims of their lane."""
+    """The first requests of each lane, as many whole ones as ``limit`` claims hold."""
     requests = claims.groupBy("lane", "request").count()
     queue = look_back(requests, "lane", "request", sums={"ahead": F.col("count")})
-    return matched(claims, queue.filter(F.col("ahead") < limit), "request", unique=True)
+    first = queue.filter(F.col("ahead") + F.col("count") <= limit)
+    return matched(claims, first, "request", unique=True)
 
 
 def _surely_granted(claims: DataFrame) -> DataFrame:

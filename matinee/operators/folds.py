@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee.operators.joins import Keys, key_list
-from matinee.session import shuffle_partitions
 
 OUTPUT_BATCH_ROWS = 10_000
 
@@ -48,7 +47,7 @@ def walk_groups(
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 
     return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        rows.repartition(*keys)
         .sortWithinPartitions(*keys, *key_list(order))
         .select(*keys, *columns)
         .mapInArrow(walk_partition, schema)

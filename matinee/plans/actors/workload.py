@@ -108,9 +108,11 @@ def actors_youngest_first(
     """Export all actors, youngest first and undated last, as files that follow that order."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     actor = warehouse.table("actor")
-    files = min(shuffle_partitions(spark), MAX_ORDERED_FILES)
     with warehouse.release() as release:
         placed = number_rows(actor, _youngest_first(), "place").select("place", *actor.columns)
-        in_order = placed.repartitionByRange(files, "place").sortWithinPartitions("place")
-        release.replace("actor_by_age", in_order)
+        if shuffle_partitions(spark) > MAX_ORDERED_FILES:
+            ranges = placed.repartitionByRange(MAX_ORDERED_FILES, "place")
+        else:
+            ranges = placed.repartitionByRange("place")
+        release.replace("actor_by_age", ranges.sortWithinPartitions("place"))
     return warehouse.table("actor_by_age")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import tier
-from matinee.operators.changes import DELETE, INSERT, changes_of
+from matinee.operators.changes import DELETE, INSERT, changes_of, update_from
 from matinee.operators.constraints import enforce
 from matinee.operators.groups import first_per_key
 from matinee.operators.joins import flag_matches, matched, unmatched
@@ -104,9 +104,10 @@ def popularity_on_delete(
 
 
 def _refresh_tiers(release: Release, touched: DataFrame) -> None:
-    films = rerated(release.table("film"), touched, release.table("screening"))
-    release.replace("rerated_film", films)
-    release.upsert("film", release.table("rerated_film"), ["film_id"])
+    film = release.table("film")
+    tiers = rerated(film.select("film_id"), touched, release.table("screening"))
+    release.replace("rerated_film", tiers.select("film_id", "popularity"))
+    release.replace("film", update_from(film, release.table("rerated_film"), "film_id"))
 
 
 def _refresh_report(warehouse: Warehouse) -> DataFrame:

@@ -83,7 +83,7 @@ def replay(
 
 def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Callable) -> DataFrame:
     """Walk the cinemas with several blocks again until their decisions no longer change."""
-    unsettled = materialize(judged.filter(F.col("block") > 0).select("cinema_id").distinct())
+    unsettled = materialize(_cinemas(judged.filter(F.col("block") > 0)))
     places, counts = (
         materialize(matched(stored, unsettled, "cinema_id")).withColumn("block", F.lit(0))
         for stored in (places, counts)
@@ -107,10 +107,14 @@ def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Calla
         )
         changed = judged.select(*decision).subtract(guess.select(*decision))
         uncertain = judged.filter(F.col("block") > last_certain_block)
-        unsettled = materialize(changed.select("cinema_id").intersect(uncertain.select("cinema_id")))
+        unsettled = materialize(matched(_cinemas(changed), uncertain, "cinema_id"))
     return stack([*settled, judged])
 
 
+def _cinemas(rows: DataFrame) -> DataFrame:
+    return rows.select("cinema_id").distinct()
+
+
 def _places_after(applied: DataFrame) -> DataFrame:
     """Where each changed screening is from ``block`` on."""
     last = last_per_key(applied, [*SCREENING, "block"], "seq")
