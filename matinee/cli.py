@@ -62,10 +62,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             (kind,) = set(typing.get_args(kind)) - {NoneType}
         if typing.get_origin(kind) is Sequence:
             (kind,), nargs = typing.get_args(kind), "+"
-        read, metavar = _reader(kind)
-        parser.add_argument(
-            flag, type=read, nargs=nargs, default=default, metavar=metavar, help=f"default: {default}"
-        )
+        read, label = _reader(kind)
+        hint = f"default: {default}"
+        parser.add_argument(flag, type=read, nargs=nargs, default=default, metavar=label, help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:

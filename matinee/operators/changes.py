@@ -84,7 +84,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The net change of each key that differs: ``op`` and the row images ``old`` and ``new``."""
     image = F.struct(*(name for name in old.columns if name != key))
-    both = old.select(key, image.alias("old")).join(new.select(key, image.alias("new")), key, "full")
+    before, after = old.select(key, image.alias("old")), new.select(key, image.alias("new"))
     op = first_match({INSERT: F.col("old").isNull(), DELETE: F.col("new").isNull()}, UPDATE)
-    differing = both.filter(~F.col("old").eqNullSafe(F.col("new")))
+    differing = before.join(after, key, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(key, op.alias("op"), "old", "new")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.changes import stack
 from matinee.operators.folds import Walk, walk_groups
-from matinee.operators.joins import attach, flag_matches, matched
+from matinee.operators.joins import attach, matched, unmatched
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
 
@@ -91,40 +91,50 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     """``member`` and its least number of ``hops`` from any member of ``starts``, if reachable.
 
-    Each hop writes only the memberships that are still unexplored, so the work shrinks as the
-    search spreads. Once the frontier is past its peak and the remainder fits one task, that task
-    follows the last chains to their end, instead of a Spark job for each step along them.
+    A hop only has to know the last two frontiers, and writes only the next. Whenever half of the
+    members have been passed, their memberships are dropped, so the work shrinks as the search
+    spreads. Once the frontier is past its peak and the remainder fits one task, that task follows
+    the last chains to their end, instead of a Spark job for each step along them.
     """
     limit = rows_per_task(memberships.sparkSession)
-    frontier = starts.select("member").distinct()
+    links, rows, members = _measured(memberships)
+    frontier = behind = starts.select("member").distinct()
     found = [frontier.withColumn("hops", F.lit(0))]
-    previous_width = 0
-    for hops in count():
-        links = materialize(flag_matches(memberships, frontier, "member", "reached"))
-        if hops:
-            arrived = links.filter("reached").select("member").distinct()
-            found.append(arrived.withColumn("hops", F.lit(hops)))
-        width, total = links.agg(F.count_if("reached"), F.count("*")).first()
-        if width in (0, total):
+    passed = width = 0
+    for hops in count(1):
+        groups = matched(links, frontier, "member", unique=True).select("group").distinct()
+        around = matched(links, materialize(groups), "group", unique=True).select("member")
+        ahead = around.distinct().join(frontier.union(behind), "member", "left_anti")
+        frontier, behind = materialize(ahead), frontier
+        width, previous_width = frontier.count(), width
+        if width == 0:
             break
-        if width <= previous_width and total <= limit:
-            remainder = links.select("member", "group", "reached")
+        passed += previous_width
+        if 2 * passed >= members:
+            links, rows, members = _measured(unmatched(links, stack(found), "member", unique=True))
+            passed = 0
+        found.append(frontier.withColumn("hops", F.lit(hops)))
+        if width <= previous_width and rows <= limit:
+            remainder = links.join(stack(found), "member", "left")
             found.append(_in_one_task(remainder, partial(_spread, hops), "member BIGINT, hops INT"))
             break
         if len(found) >= HOPS_PER_RESULT:
             found = [materialize(stack(found))]
-        previous_width = width
-        memberships = links.filter(~F.col("reached")).drop("reached")
-        frontier = matched(memberships, links.filter("reached"), "group")
     return stack(found)
 
 
+def _measured(memberships: DataFrame) -> tuple[DataFrame, int, int]:
+    """The memberships as written, their number, and about how many members they have."""
+    links = materialize(memberships.select("member", "group"))
+    return links, *links.agg(F.count("*"), F.approx_count_distinct("member")).first()
+
+
 def _spread(hops: int, links: Iterator[tuple]) -> Iterator[tuple[int, int]]:
     groups_of, members_of, frontier = defaultdict(list), defaultdict(list), set()
-    for member, group, reached in links:
+    for member, group, known_hops in links:
         groups_of[member].append(group)
         members_of[group].append(member)
-        if reached:
+        if known_hops is not None:
             frontier.add(member)
     while frontier:
         hops += 1

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import attach
-from matinee.operators.running import look_back
+from matinee.operators.running import look_back, slices_needed
 from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialize
 
@@ -54,20 +54,20 @@ def _set_largest_aside(links: DataFrame, required: Callable[[Column], Column]) -
     groups = links.groupBy("group").agg(F.count("*").alias("crowd")).filter(F.col("crowd") > 1)
     sized = attach(attach(links, members, "member", "inner"), groups, "group", "inner")
     ranked = look_back(
-        materialize(sized.withColumn("rarity", -F.col("crowd"))),
+        sized.withColumn("rarity", -F.col("crowd")),
         "member",
         ["rarity", "group"],
         sums={"larger": F.lit(1)},
+        slices=slices_needed(links, "member", "group"),
     )
     aside = F.col("larger") < required(size) - 1
-    return materialize(ranked.select("member", "group", "weight", "size", aside.alias("aside")))
+    return materialize(ranked.withColumn("aside", aside).drop("rarity", "larger"))
 
 
 def _candidates(links: DataFrame, required: Callable[[Column], Column]) -> DataFrame:
     """The pairs that meet in these links, with what they share there."""
-    tiles = links.groupBy("group").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("tiles"))
-    tiled = attach(links, tiles, "group", "inner")
     tasks = shuffle_partitions(links.sparkSession)
+    tiled = links.withColumn("tiles", F.least(F.ceil(F.col("crowd") / TILE_MEMBERS), F.lit(tasks)))
     in_one_tile = tiled.select(
         "group",
         F.pmod(F.xxhash64("member"), F.col("tiles")).alias("tile"),

@@ -87,15 +87,18 @@ def look_back(
     *,
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add new columns that describe the strictly earlier rows of the same key.
 
     Each entry of ``sums`` gives the total of its expression over those rows, 0 if there are
     none. Each entry of ``lasts`` gives its latest non-null value among them. ``order`` is
-    ascending with nulls first, and must have no ties within a key.
+    ascending with nulls first, and must have no ties within a key. ``slices`` may give
+    ``slices_needed`` where that is known from rows that are cheaper to read.
     """
     keys, order, sums, lasts = key_list(keys), key_list(order), sums or {}, lasts or {}
-    slices = slices_needed(rows, keys, order)
+    if slices is None:
+        slices = slices_needed(rows, keys, order)
     if not slices:
         return rows.withColumns(_over_earlier_rows(keys, order, sums, lasts))
 
@@ -134,7 +137,9 @@ def with_block(rows: DataFrame, keys: Keys, order: Keys, size: int) -> DataFrame
     return counted.withColumn("block", F.expr(f"_earlier div {size:d}")).drop("_earlier")
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, on: Keys, time: str, row_id: Keys) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, on: Keys, time: str, row_id: Keys
+) -> DataFrame:
     """Give each row the other columns of its key's latest version at or before its ``time``.
 
     They are null if there is no such version. A version with a null ``time`` holds from the

@@ -64,7 +64,9 @@ def actors_with_similar_films(
     return _as_actor_pairs(similar, similarity.alias("similarity"))
 
 
-def actor_circles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def actor_circles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Split the actors into circles connected by chains of shared films.
 
     A circle is named after its lowest actor id; an actor without links is a circle of one.

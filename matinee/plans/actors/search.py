@@ -19,7 +19,7 @@ from matinee.functions.arithmetic import or_zero, quotient, wide
 from matinee.operators.changes import stack
 from matinee.operators.groups import lowest_with_ties
 from matinee.operators.joins import attach, flag_matches, matched
-from matinee.plans.actors.workload import known_roles, roles
+from matinee.plans.actors.workload import known_roles
 from matinee.plans.films.popularity import screening_counts
 from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.warehouse import Warehouse
@@ -78,36 +78,46 @@ def _with_other_film_means(credits: DataFrame, film: DataFrame, *more: Column) -
     )
 
 
-def actor_profiles(warehouse: Warehouse, actor_name: str) -> DataFrame:
-    """For each actor with a role, all the figures that the four tests look at."""
+def actor_profiles(warehouse: Warehouse, actor_name: str, studio_limit: int) -> DataFrame:
+    """The actors who share a genre with the named one, with the figures that the tests look at.
+
+    Counting studios is cheap and rules out the actors with the most roles, so the other figures
+    are worked out only below ``studio_limit`` and are null elsewhere.
+    """
     actor, film_cast, film = (warehouse.table(name) for name in ("actor", "film_cast", "film"))
-    named_roles = matched(film_cast, actor.filter(F.col("actor_name") == actor_name), "actor_id")
+    named = actor.filter(F.col("actor_name") == actor_name)
+    named_roles = matched(film_cast, named, "actor_id", unique=True)
     wanted = matched(film, named_roles, "film_id").select("genre_id").dropna().distinct()
     # Written first, so that Spark knows its size and need not shuffle all films by genre.
     wanted = materialize(wanted)
-
-    credits = _credits(film_cast, flag_matches(film, wanted, "genre_id", "wanted"))
-    careers = _with_other_film_means(
-        credits,
-        film,
-        F.bool_or("wanted").alias("shares_genre"),
-        F.countDistinct(F.when(F.col("wanted"), F.col("genre_id"))).alias("shared_genres"),
-        F.countDistinct("studio_id").alias("studios"),
+    marked = flag_matches(film, wanted, "genre_id", "wanted", unique=True)
+    candidates = materialize(
+        attach(film_cast, marked, "film_id", "inner")
+        .groupBy("actor_id")
+        .agg(
+            F.bool_or("wanted").alias("shares_genre"),
+            F.countDistinct("studio_id").alias("studios"),
+        )
+        .filter("shares_genre")
+        .join(actor, "actor_id", "left_semi")
     )
+
+    shortlist = candidates.filter(F.col("studios") < studio_limit)
     counts = screening_counts(warehouse.table("screening"))
-    screened = film.dropna(subset="cost").join(counts, "film_id", "left")
+    credits = _credits(matched(film_cast, shortlist, "actor_id", unique=True), marked)
+    shared_genres = F.countDistinct(F.when(F.col("wanted"), F.col("genre_id")))
+    careers = _with_other_film_means(credits, film, shared_genres.alias("shared_genres"))
     cheapest = (
-        attach(roles(film_cast), screened, "film_id", "inner")
+        attach(credits.dropna(subset="cost"), counts, "film_id")
         .groupBy("actor_id", "cost")
         .agg(or_zero(F.sum("screenings")).alias("screenings"))
         .groupBy("actor_id")
         .agg(F.min_by("screenings", "cost").alias("cheapest_screenings"))
     )
-    wanted_genres = wanted.agg(F.count("*")).scalar()
     return (
-        careers.join(actor, "actor_id", "left_semi")
+        candidates.join(careers, "actor_id", "left")
         .join(cheapest, "actor_id", "left")
-        .withColumn("wanted_genres", wanted_genres)
+        .withColumn("wanted_genres", wanted.agg(F.count("*")).scalar())
     )
 
 
@@ -124,7 +134,10 @@ def _tests(limits: SearchLimits, strict: bool) -> list[Column]:
     ]
 
 
-def _matches(profiles: DataFrame, limit_sets: Sequence[SearchLimits], strict: bool) -> DataFrame:
+def _matches(
+    warehouse: Warehouse, actor_name: str, limit_sets: Sequence[SearchLimits], strict: bool
+) -> DataFrame:
+    profiles = actor_profiles(warehouse, actor_name, max(studios for studios, _, _ in limit_sets))
     passed = (
         F.when(reduce(and_, _tests(limits, strict)), number)
         for number, limits in enumerate(limit_sets, start=1)
@@ -144,8 +157,7 @@ def similar_actors(
 
     One shared genre is enough, and the mean cost of other films is weighted by role.
     """
-    profiles = actor_profiles(Warehouse(spark, data_dir, warehouse_dir), actor_name)
-    return _matches(profiles, limits, strict=False)
+    return _matches(Warehouse(spark, data_dir, warehouse_dir), actor_name, limits, strict=False)
 
 
 def similar_actors_all_genres(
@@ -160,8 +172,7 @@ def similar_actors_all_genres(
 
     The mean cost covers only the films they were not in.
     """
-    profiles = actor_profiles(Warehouse(spark, data_dir, warehouse_dir), actor_name)
-    return _matches(profiles, limits, strict=True)
+    return _matches(Warehouse(spark, data_dir, warehouse_dir), actor_name, limits, strict=True)
 
 
 @contextmanager
@@ -169,7 +180,7 @@ def search_stages(warehouse: Warehouse, actor_name: str, limits: SearchLimits) -
     """Offer the survivors of each test as the views ``STAGE_VIEWS`` while the block runs."""
     spark = warehouse.spark
     with scratch_scope(spark), ExitStack() as cleanup:
-        survivors = materialize(actor_profiles(warehouse, actor_name).filter("shares_genre"))
+        survivors = materialize(actor_profiles(warehouse, actor_name, limits.studios))
         for view, test in zip(STAGE_VIEWS, _tests(limits, strict=False)):
             survivors = survivors.filter(test)
             survivors.createTempView(view)

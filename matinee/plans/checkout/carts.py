@@ -96,11 +96,11 @@ def stock_shortfall(
         )
     )
     stock = entries_of(warehouse.table("menu_entry"), DISH).withColumnRenamed("units", "stock")
-    shortfall = F.col("demand") - F.col("stock")
     return (
         demand.join(stock, DISH_ENTRY)
-        .filter(shortfall > 0)
-        .select(*DISH_ENTRY, "stock", "demand", shortfall.alias("shortfall"), "carts", "restaurants")
+        .withColumn("shortfall", F.col("demand") - F.col("stock"))
+        .filter(F.col("shortfall") > 0)
+        .select(*DISH_ENTRY, "stock", "demand", "shortfall", "carts", "restaurants")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.rules import first_match, holds
 from matinee.operators.constraints import any_null
 from matinee.operators.groups import first_per_key
-from matinee.operators.joins import attach, flag_matches, matched, narrowed, unmatched
+from matinee.operators.joins import attach, flag_matches, narrowed
 from matinee.operators.names import resolve
 from matinee.operators.numbering import highest_id, number_rows
 from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
@@ -51,7 +51,7 @@ def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = F
         named = narrowed(warehouse.table("drink"), calls, "drink_name")
         entries = narrowed(entries_of(warehouse.table("menu_entry"), DRINK), calls, "menu_id")
         judged = materialize(_judge(calls, named, _links(warehouse, entries)))
-        release.append("refused_drink_call", judged.filter(~added).select(*calls.columns, "outcome"))
+        release.append("refused_drink_call", judged.filter(~added).drop("matches", "drink_id"))
 
         menus = _create_menus(release, judged.filter(creates))
         drinks = _create_drinks(release, judged.filter(creates))
@@ -73,7 +73,7 @@ def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = F
 
 def _create_menus(release: Release, calls: DataFrame) -> DataFrame:
     """Append the unknown menus; returns each with the ``menu_call`` that creates it."""
-    firsts = calls.dropna(subset="menu_id").groupBy("menu_id").agg(F.min("call_id").alias("menu_call"))
+    firsts = calls.groupBy("menu_id").agg(F.min("call_id").alias("menu_call")).dropna()
     menus = firsts.join(narrowed(release.table("menu"), calls, "menu_id"), "menu_id", "left_anti")
     release.append("menu", menus)
     return menus

@@ -85,7 +85,8 @@ def maintain_drink_menus(
         added = attach(additions, new_ids, "drink_name").withColumns(
             {"drink_id": F.coalesce("drink_id", "new_id"), "since": F.col("call_id")}
         )
-        entries = added.select(*stored.columns, "since").unionByName(stored, allowMissingColumns=True)
+        added = added.select(*stored.columns, "since")
+        entries = added.unionByName(stored, allowMissingColumns=True)
         final = apply_rises(unmatched(entries, deleted, "drink_id"), rises)
         release.replace("menu_entry", with_entries(table("menu_entry"), DRINK, final))
 

@@ -58,10 +58,10 @@ def raise_drink_prices(
         changed = as_menu_entries(release.added("drink_price_change"), DRINK)
         release.upsert("menu_entry", changed, ENTRY_KEY)
 
-    earliest = table("drink_price_change").groupBy(*DRINK_ENTRY).agg(F.min("old_price").alias("was"))
+    first = table("drink_price_change").groupBy(*DRINK_ENTRY).agg(F.min("old_price").alias("was"))
     return (
         entries_of(table("menu_entry"), DRINK)
-        .join(earliest, DRINK_ENTRY, "left")
+        .join(first, DRINK_ENTRY, "left")
         .select(*DRINK_ENTRY, F.coalesce("was", "price").alias("old_price"), "price")
     )
 
@@ -71,7 +71,7 @@ def _with_existing_menu(warehouse: Warehouse) -> DataFrame:
 
 
 def menu_rises(calls: DataFrame, restaurant: DataFrame) -> DataFrame:
-    """``menu_id``, ``call_id`` and ``below``, once per call and menu of the restaurants it names."""
+    """``menu_id``, ``call_id`` and ``below``, once for each menu that a call reaches."""
     menus = restaurant.select("restaurant_name", "menu_id").dropna().distinct()
     reached = attach(calls.dropna().distinct(), menus, "restaurant_name", "inner")
     return reached.select("menu_id", "call_id", F.col("price").alias("below"))

@@ -130,7 +130,8 @@ def add_popularity_column(
         first_layout = StructType([f for f in declared_schema("film") if f.name != "popularity"])
         with warehouse.release() as release:
             release.replace("film", warehouse.table("film"), schema=first_layout)
-    if "popularity" not in warehouse.table("film").columns:
+    stored = warehouse.table("film")
+    if "popularity" not in stored.columns:
         with warehouse.release() as release:
-            release.replace("film", warehouse.table("film").withColumn("popularity", F.lit(UNRATED)))
+            release.replace("film", stored.withColumn("popularity", F.lit(UNRATED)))
     return warehouse.table("film")

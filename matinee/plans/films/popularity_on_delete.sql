@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, screening_id IN (SELECT screening_id FROM screening_change WHERE op = 'delete') AS gone
+    SELECT *,
+           screening_id IN (SELECT screening_id FROM screening_change WHERE op = 'delete') AS gone
     FROM screening
 ), counted AS (
     SELECT film_id, count(DISTINCT screening_id) FILTER (NOT gone) AS screenings

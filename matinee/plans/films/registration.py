@@ -40,6 +40,9 @@ from matinee.sources.warehouse import Release, Warehouse
 CODES = {"registered": 0, "actor_busy": 2, "quota": 3, "duplicate": 4}
 
 JOURNAL = "registration_outcome"
+JOURNAL_COLUMNS = ["call_id", "outcome", "code", "studio_id", "genre_id", "film_id"]
+
+NAMED_KINDS = ["studio", "genre"]
 FILM_KEY = ["title", "release_year"]
 PAIR = ["studio_name", "genre_name"]
 
@@ -115,11 +118,9 @@ def register_films_serial(
         calls = materialize(flag_matches(calls, refused, "call_id", "refused"))
 
         # A pair's output only grows, so one call id tells which calls found it full.
-        filled = (
-            calls.filter(contends & ~F.col("refused") & recent)
-            .groupBy(*PAIR)
-            .agg(F.when(F.max("output") + F.count("*") > quota, F.max("call_id")).alias("filled_by"))
-        )
+        filled_by = F.when(F.max("output") + F.count("*") > quota, F.max("call_id"))
+        counted = calls.filter(contends & ~F.col("refused") & recent)
+        filled = counted.groupBy(*PAIR).agg(filled_by.alias("filled_by"))
         full = full_at_start | (F.col("call_id") > F.col("filled_by"))
         _publish(warehouse, release, _judge(attach(calls, filled, PAIR), full, F.col("refused")))
     return warehouse.table(JOURNAL).select("call_id", "outcome")
@@ -196,43 +197,43 @@ def _claims(calls: DataFrame, recent: Column, quota: int, load_limit: int) -> Da
     )
 
 
-def _create_names(warehouse: Warehouse, release: Release, calls: DataFrame, kind: str) -> DataFrame:
-    """Append the unknown studios or genres of these calls; returns the name and ``new_id``."""
-    name, id_column = f"{kind}_name", f"{kind}_id"
-    unknown = calls.filter(F.col(id_column).isNull())
-    firsts = unknown.groupBy(name).agg(F.min("call_id").alias("first_call"))
-    after = highest_id(warehouse.table(kind), id_column)
-    created = number_rows(firsts, ["first_call"], id_column, after=after)
-    release.append(kind, created)
-    return created.select(name, F.col(id_column).alias("new_id"))
-
-
 def _publish(warehouse: Warehouse, release: Release, judged: DataFrame) -> None:
-    table, outcome = warehouse.table, F.col("outcome")
-    registered, busy = outcome == "registered", outcome == "actor_busy"
-    after = highest_id(table("film"), "film_id")
-    calls = numbered = number_rows(judged, ["call_id"], "film_id", after=after, where=registered)
-    needed = numbered.filter(registered | busy).agg(
-        F.bool_or(F.col("studio_id").isNull()).alias("studio"),
-        F.bool_or(F.col("genre_id").isNull()).alias("genre"),
-        F.bool_or(busy).alias("suggestions"),
-    ).first()
-
+    """Write the films, cast rows, new names, suggestions and outcomes into one release."""
+    registered, busy = F.col("outcome") == "registered", F.col("outcome") == "actor_busy"
+    after = highest_id(warehouse.table("film"), "film_id")
+    calls = number_rows(judged, ["call_id"], "film_id", after=after, where=registered)
+    release.append("film_cast", calls.filter(registered))
+
+    naming = calls.filter(registered | busy)
+    unknown = (F.bool_or(F.isnull(f"{kind}_id")).alias(kind) for kind in NAMED_KINDS)
+    needed = naming.agg(F.bool_or(busy).alias("suggestions"), *unknown).first()
     if needed["suggestions"]:
-        actors = available_young_actors(table("actor"), table("film_cast"), table("film"))
-        shortlist = actors.agg(F.collect_list(F.struct("place", "actor_id", "actor_name"))).scalar()
-        offers = numbered.filter(busy).select("call_id", shortlist.alias("shortlist"))
-        release.append("actor_suggestion", offers.select("call_id", F.inline("shortlist")))
-    for kind in ("studio", "genre"):
-        id_column = f"{kind}_id"
+        release.append("actor_suggestion", _suggestions(warehouse, calls.filter(busy)))
+    for kind in NAMED_KINDS:
+        entry_id = F.col(f"{kind}_id")
         if needed[kind]:
-            created = _create_names(warehouse, release, numbered.filter(registered | busy), kind)
-            calls = attach(calls, created, f"{kind}_name")
-            calls = calls.withColumn(id_column, F.coalesce(id_column, "new_id")).drop("new_id")
-        calls = calls.withColumn(id_column, F.when(registered | busy, F.col(id_column)))
+            calls = attach(calls, _create_names(release, naming, kind), f"{kind}_name")
+            entry_id = F.coalesce(entry_id, f"new_{kind}_id")
+        calls = calls.withColumn(f"{kind}_id", F.when(registered | busy, entry_id))
+    release.append("film", calls.filter(registered))
 
     codes = F.map_from_arrays(F.lit(list(CODES)), F.lit(list(CODES.values())))
-    code = F.try_element_at(codes, outcome).alias("code")
-    release.append("film", calls.filter(registered))
-    release.append("film_cast", numbered.filter(registered))
-    release.append(JOURNAL, calls.select("call_id", outcome, code, "studio_id", "genre_id", "film_id"))
+    outcomes = calls.withColumn("code", F.try_element_at(codes, "outcome"))
+    release.append(JOURNAL, outcomes.select(*JOURNAL_COLUMNS))
+
+
+def _create_names(release: Release, calls: DataFrame, kind: str) -> DataFrame:
+    """Append the unknown studios or genres of these calls; returns each name with its new id."""
+    name, id_column = f"{kind}_name", f"{kind}_id"
+    firsts = calls.filter(F.isnull(id_column)).groupBy(name).agg(F.min("call_id").alias("call_id"))
+    after = highest_id(release.table(kind), id_column)
+    created = number_rows(firsts, ["call_id"], id_column, after=after)
+    release.append(kind, created)
+    return created.select(name, F.col(id_column).alias(f"new_{id_column}"))
+
+
+def _suggestions(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
+    """For each call, the same few young actors who have room for another film."""
+    actors = available_young_actors(*map(warehouse.table, ("actor", "film_cast", "film")))
+    shortlist = actors.agg(F.collect_list(F.struct("place", "actor_id", "actor_name"))).scalar()
+    return calls.withColumn("shortlist", shortlist).select("call_id", F.inline("shortlist"))

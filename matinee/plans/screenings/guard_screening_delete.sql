@@ -6,7 +6,9 @@ WITH days AS (
     SELECT screening_id, screening_date, min(seq) AS first_seq,
            row_number() OVER (PARTITION BY cinema_id, screening_date ORDER BY min(seq))
                < screenings AS leaves_one
-    FROM requests JOIN screening USING (screening_id) LEFT JOIN days USING (cinema_id, screening_date)
+    FROM requests
+    JOIN screening USING (screening_id)
+    LEFT JOIN days USING (cinema_id, screening_date)
     GROUP BY screening_id, cinema_id, screening_date, screenings
 )
 SELECT seq, screening_id,

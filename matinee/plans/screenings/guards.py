@@ -138,8 +138,8 @@ def guard_screening_update(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     screening = warehouse.table("screening")
-    requests = changes_of(warehouse.table("screening_change"), INSERT, UPDATE)
-    requests = unhandled(requests.select("seq", *screening.columns), warehouse, UPDATE_JOURNAL, "seq")
+    feed = changes_of(warehouse.table("screening_change"), INSERT, UPDATE)
+    requests = unhandled(feed.select("seq", *screening.columns), warehouse, UPDATE_JOURNAL, "seq")
     with warehouse.release() as release:
         release.append(UPDATE_JOURNAL, judge_placements(requests, screening, max_per_day))
         judged = release.added(UPDATE_JOURNAL)

@@ -91,4 +91,5 @@ def purge_old_screenings(
 
 def _months(screenings: DataFrame) -> list[str]:
     """The month folders that these screenings belong in: one short value per calendar month."""
-    return [row[0] for row in screenings.select(month_folder("screening_date")).distinct().collect()]
+    months = screenings.select(month_folder("screening_date")).distinct()
+    return [month for (month,) in months.collect()]

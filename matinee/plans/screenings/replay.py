@@ -50,7 +50,7 @@ def replay_screening_changes(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     screening = warehouse.table("screening")
-    changes = changes_of(warehouse.table("screening_change")).select("seq", "op", *screening.columns)
+    changes = changes_of(warehouse.table("screening_change")).drop("changed_at")
     with warehouse.release() as release:
         changes = unhandled(changes, warehouse, JOURNAL, "seq").distinct()
         schedules = narrowed(screening, changes, "cinema_id")
@@ -69,14 +69,15 @@ def replay(
     walk = partial(_walk_blocks, min_per_day=min_per_day, max_per_day=max_per_day)
     day = F.unix_date("screening_date")
     steps = changes.withColumn("day", day).drop("screening_date")
-    places = screening.select(*SCREENING, F.lit(True).alias("exists"), day.alias("from_day"))
+    changed = matched(screening, changes, SCREENING).drop("film_id").distinct()
+    places = changed.select(*SCREENING, F.lit(True).alias("exists"), day.alias("from_day"))
     counts = day_counts(screening).select("cinema_id", day.alias("day"), "day_count")
     if slices_needed(steps, "cinema_id", "seq"):
         steps = with_block(steps, "cinema_id", "seq", rows_per_task(steps.sparkSession))
-        judged = materialize(walk(steps, places.distinct(), counts, attach))
-        judged = _settle(judged, places.distinct(), counts, walk)
+        judged = materialize(walk(steps, places, counts, attach))
+        judged = _settle(judged, places, counts, walk)
     else:
-        judged = walk(steps.withColumn("block", F.lit(0)), places.distinct(), counts, attach)
+        judged = walk(steps.withColumn("block", F.lit(0)), places, counts, attach)
     judged = judged.withColumn("screening_date", F.date_from_unix_date("day"))
     return judged.select(*changes.columns, "outcome", "day_count")
 
@@ -88,7 +89,6 @@ def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Calla
         materialize(matched(stored, unsettled, "cinema_id")).withColumn("block", F.lit(0))
         for stored in (places, counts)
     )
-    at_block_start = partial(as_of_join, time="block", row_id="seq")
     decision = ["cinema_id", "block", "seq", "outcome", "left_day"]
     settled = []
     for last_certain_block in count(1):
@@ -96,13 +96,14 @@ def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Calla
             break
         settled.append(unmatched(judged, unsettled, "cinema_id"))
         guess = materialize(matched(judged, unsettled, "cinema_id"))
-        applied = guess.filter(F.col("outcome") == "applied").withColumn("block", F.col("block") + 1)
+        # What a block did is part of the schedule from the next block on.
+        applied = guess.filter("outcome = 'applied'").withColumn("block", F.col("block") + 1)
         judged = materialize(
             walk(
                 guess.drop("outcome", "day_count", "left_day"),
                 materialize(places.unionByName(_places_after(applied))),
                 materialize(_counts_after(counts, applied)),
-                lambda *arguments: materialize(at_block_start(*arguments)),
+                _at_block_start,
             )
         )
         changed = judged.select(*decision).subtract(guess.select(*decision))
@@ -111,6 +112,10 @@ def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Calla
     return stack([*settled, judged])
 
 
+def _at_block_start(steps: DataFrame, versions: DataFrame, on: list[str]) -> DataFrame:
+    return materialize(as_of_join(steps, versions, on, "block", "seq"))
+
+
 def _cinemas(rows: DataFrame) -> DataFrame:
     return rows.select("cinema_id").distinct()
 

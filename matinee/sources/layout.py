@@ -48,7 +48,9 @@ class StoredTable:
         """The reverse of ``dataclasses.asdict``."""
         return cls(**{**values, "layers": [Layer(**layer) for layer in values["layers"]]})
 
-    def rows(self, spark: SparkSession, root: str, months: Sequence[str] | None = None) -> DataFrame:
+    def rows(
+        self, spark: SparkSession, root: str, months: Sequence[str] | None = None
+    ) -> DataFrame:
         """The table's rows, or just those in some of its month folders."""
         rows = stack(
             self.read(spark, root, layer, months).withColumn("_added_by", F.lit(number))

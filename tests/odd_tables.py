@@ -122,7 +122,8 @@ class _Maker:
         entries = []
         for menu in range(1, 5):
             stocks = [6, 9, 14, 30] if menu == 1 else [-1, 0, 3, 5, 8]
-            entries += [(menu, "dish", n, pick([-2, 0, 7, 11], 0.04), pick(stocks)) for n in range(8)]
+            for dish in range(8):
+                entries.append((menu, "dish", dish, pick([-2, 0, 7, 11], 0.04), pick(stocks)))
             drinks = self.random.sample(range(1, 15), 6)
             entries += [(menu, "drink", n, pick(range(-3, 12)), pick([6])) for n in drinks]
         person = [
@@ -140,11 +141,9 @@ class _Maker:
         ]
         owners = [f"{n:03d}" for n in [*range(4, 72), 5, 6]] + [None, "7", "0" * 16]
         cart = [(BIG_ID + n, owner, hot(1, range(1, 10))) for n, owner in enumerate(owners)]
+        cart_ids, dishes = range(BIG_ID, BIG_ID + 75), [*range(8)] * 4 + [9]
         quantities = [0, 1, 1, 1, 2, 2, 3, 5] * 4 + [-1]
-        lines = [
-            (pick(range(BIG_ID, BIG_ID + 75)), pick([*range(8)] * 4 + [9], 0.01), pick(quantities, 0.01))
-            for _ in range(170)
-        ]
+        lines = [(pick(cart_ids), pick(dishes, 0.01), pick(quantities, 0.01)) for _ in range(170)]
         return {
             "lookup_entry": lookups,
             "menu_entry": entries,
@@ -154,7 +153,7 @@ class _Maker:
         }
 
     def arguments(self, call_type: str, actors: list[tuple]) -> dict:
-        pick, hot = self.pick, self.hot
+        pick = self.pick
         genre, studio = pick([*GENRES, "Noir", "Epic"]), pick([*STUDIOS, "Upstart", "Indie"])
         if self.random.random() < 0.4:
             studio, genre = pick([(STUDIOS[0], "Drama")] * 2 + [(STUDIOS[1], "Farce")], 0)

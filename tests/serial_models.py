@@ -208,7 +208,9 @@ def register_films_serial(tables):
     for actor, film in {(role.actor_id, role.film_id) for role in tables.film_cast}:
         loads[actor] += costs.get(film, 0)
     titles = {(film.title, film.release_year) for film in tables.film}
-    recent = Counter((f.studio_id, f.genre_id) for f in tables.film if (f.release_year or 0) >= 2017)
+    recent = Counter(
+        (film.studio_id, film.genre_id) for film in tables.film if (film.release_year or 0) >= 2017
+    )
 
     def register(call):
         if None in (call.title, call.studio_name, call.genre_name):

@@ -42,7 +42,8 @@ def rewritten(folder, tables):
 
 
 def test_monthly_counts_are_within_three_percent(spark, data_dir):
-    estimates = {row.month_start: row for row in approx_monthly_distinct_films(spark, data_dir).collect()}
+    rows = approx_monthly_distinct_films(spark, data_dir).collect()
+    estimates = {row.month_start: row for row in rows}
     months = run_sql(data_dir, EXACT_MONTHS).to_pylist()
     assert len(estimates) == len(months)
     for exact in months:
@@ -152,7 +153,8 @@ def test_every_cart_gets_as_many_sellable_new_dishes_as_there_are(spark, odd_dir
     suggested, allowed = suggestions(spark, odd_dir), dishes_on_offer(read_tables(odd_dir))
     assert set(suggested) <= set(allowed)
     for cart, dishes in allowed.items():
-        assert len(set(suggested[cart]) & set(dishes)) == len(suggested[cart]) == min(3, len(dishes))
+        assert set(suggested[cart]) <= set(dishes)
+        assert len(set(suggested[cart])) == len(suggested[cart]) == min(3, len(dishes))
 
 
 @pytest.fixture(scope="module")

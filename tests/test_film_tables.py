@@ -16,7 +16,11 @@ from matinee.plans.films.maintenance import (
     insert_new_films,
     merge_film_changes,
 )
-from matinee.plans.films.popularity import popularity_on_delete, popularity_on_insert, rate_popularity
+from matinee.plans.films.popularity import (
+    popularity_on_delete,
+    popularity_on_insert,
+    rate_popularity,
+)
 from matinee.plans.films.raises import raise_cost_by_cast_size, raise_cost_with_audit
 from matinee.plans.films.refresh import refresh_film_catalog
 from matinee.plans.films.registration import (

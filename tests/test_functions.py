@@ -24,7 +24,8 @@ def assert_maps(spark, value_type, expression, expected):
 def test_mean_truncates_toward_zero_and_never_overflows(spark):
     groups = {"up": [1, 2], "down": [-3, -4], "unknown": [None], "huge": [LARGEST, LARGEST - 1]}
     rows = [(name, value) for name, values in groups.items() for value in values]
-    means = frame(spark, "name STRING, cost BIGINT", rows).groupBy("name").agg(truncated_mean("cost"))
+    costs = frame(spark, "name STRING, cost BIGINT", rows)
+    means = costs.groupBy("name").agg(truncated_mean("cost"))
     assert dict(means.collect()) == {"up": 1, "down": -3, "unknown": None, "huge": LARGEST - 1}
 
 

@@ -59,6 +59,6 @@ def test_names_are_created_once(spark, odd_dir, root):
     first = get_or_create_names(spark, odd_dir, root)
     second = get_or_create_names(spark, odd_dir, root)
     assert_same_rows(second, first.replace("created", "found", "status"))
-    created = first.filter("kind = 'studio' AND status = 'created'").select("entry_id", "entry_name")
-    stored = Warehouse(spark, odd_dir).table("studio")
-    assert_same_rows(Warehouse(spark, odd_dir, root).table("studio"), stored.union(created))
+    created = first.filter("kind = 'studio' AND status = 'created'")
+    both = Warehouse(spark, odd_dir).table("studio").union(created.select("entry_id", "entry_name"))
+    assert_same_rows(Warehouse(spark, odd_dir, root).table("studio"), both)

@@ -76,14 +76,16 @@ def test_bounded_counts(spark, any_task_size):
         accepted = counts[key] < 10 if step == 1 else counts[key] > 1
         counts[key] += step * accepted
         expected.append((key, seq, step, accepted, counts[key]))
-    rows = frame(spark, "key BIGINT, seq BIGINT, step INT", steps).withColumn("opening", F.col("key"))
-    assert_same_rows(bounded_counts(rows, "key", 1, 10), expected)
+    rows = frame(spark, "key BIGINT, seq BIGINT, step INT", steps)
+    counted = bounded_counts(rows.withColumn("opening", F.col("key")), "key", 1, 10)
+    assert_same_rows(counted, expected)
 
 
 @pytest.mark.parametrize("uses", [[0, 1, 2, 5], [-3, 1, 2, 5]], ids=["taking", "giving back"])
 def test_refused_requests(spark, any_task_size, uses):
     chance = random.Random(3)
-    available = {(lane, n): chance.choice([-1, 8, 20, 40, 999]) for lane in (1, 2) for n in range(9)}
+    amounts = [-1, 8, 20, 40, 999]
+    available = {(lane, n): chance.choice(amounts) for lane in (1, 2) for n in range(9)}
     left, claims, refused = dict(available), [], []
     for request in range(150):
         lane = chance.choice([1, 1, 1, 2])

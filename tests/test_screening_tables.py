@@ -38,7 +38,7 @@ def test_deletes_stop_at_the_daily_minimum(spark, tmp_path, root):
     stored = [(n, 1, 1, MAY) for n in (1, 1, 2, 3)] + [(4, 1, 1, None)]
     requests = [change(seq, "delete", n) for seq, n in enumerate([1, 1, 3, 2, 3, 4, 9])]
     data = write_tables(tmp_path, screening=stored, screening_change=requests)
-    refused = {1: "not_found", 5: "no_date", 6: "not_found"} | dict.fromkeys([2, 3, 4], "last_of_day")
+    refused = dict(enumerate(["not_found", *["last_of_day"] * 3, "no_date", "not_found"], start=1))
     for _ in range(2):
         guard_screening_delete(spark, data, root, min_per_day=2)
     table = Warehouse(spark, data, root).table
@@ -99,7 +99,8 @@ def months_written(root, version):
 
 def test_later_merges_and_purges_rewrite_only_their_months(spark, tmp_path, root):
     stored = [(1, 1, 1, MAY), (1, 1, 1, MAY), (2, 1, 1, JUNE), (3, 1, 1, JULY), (4, 1, 1, None)]
-    first = write_tables(tmp_path / "a", screening=stored, screening_change=[change(5, "delete", 9)])
+    feed = [change(5, "delete", 9)]
+    first = write_tables(tmp_path / "a", screening=stored, screening_change=feed)
     merge_screening_changes(spark, first, root)
     assert len(months_written(root, 1)) == 4
 
