@@ -223,27 +223,3 @@ def checkout_stock_levels(
         or_zero("sold").alias("sold"),
         F.col("units").alias("stock"),
     )
-
-
-def restaurant_daily_revenue(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Report what the logged checkout calls earn, per restaurant and invoice date.
-
-    Calls that are still open count with the invoices they would get; nothing is published.
-    """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    table = warehouse.table
-    calls = unhandled(calls_of(table("routine_call"), "checkout"), warehouse, JOURNAL, "call_id")
-    expected = decide(warehouse, calls, table(JOURNAL)).decisions.dropna(subset="invoice_id")
-    portions = table("invoice_line").groupBy("invoice_id").agg(F.sum("quantity").alias("portions"))
-    written = table("invoice").join(portions, "invoice_id", "left")
-    return (
-        written.unionByName(expected.select(*written.columns))
-        .groupBy("restaurant_id", "invoice_date")
-        .agg(
-            F.count("*").alias("invoices"),
-            or_zero(F.sum("portions")).alias("portions"),
-            F.sum("total").alias("revenue"),
-        )
-    )

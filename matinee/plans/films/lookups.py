@@ -105,6 +105,16 @@ def sql_table_function(
     return spark.sql(FILMS_IN_EVERY_GENRE, args={"actor_name": actor_name})
 
 
+def mean_cost(warehouse: Warehouse, *, genre_name: str, studio_name: str) -> DataFrame:
+    """One row with ``avg_cost`` and ``status``; entries that share a name are pooled.
+
+    The names are bound to ``MEAN_COST_STATEMENT`` as values and never become SQL text.
+    """
+    register_views(warehouse, ["film", "genre", "studio"])
+    arguments = {"genre_name": genre_name, "studio_name": studio_name}
+    return warehouse.spark.sql(MEAN_COST_STATEMENT, args=arguments)
+
+
 def sql_parameterised(
     spark: SparkSession,
     data_dir: str,
@@ -112,15 +122,14 @@ def sql_parameterised(
     *,
     questions: Sequence[CostQuestion] = COST_QUESTIONS,
 ) -> DataFrame:
-    """Run the mean-cost SQL statement for a few genre and studio names.
+    """Run the mean-cost SQL statement for a few genre and studio names, numbered in ``call_no``.
 
-    The names are bound as values and never become SQL text. Entries that share a name are
-    pooled. For many questions use ``avg_cost_by_genre_studio``, which reads the films once.
+    For many questions use ``avg_cost_by_genre_studio``, which reads the films once.
     """
-    register_views(Warehouse(spark, data_dir, warehouse_dir), ["film", "genre", "studio"])
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return stack(
-        spark.sql(MEAN_COST_STATEMENT, args=CostQuestion(*question)._asdict()).select(
+        mean_cost(warehouse, genre_name=genre, studio_name=studio).select(
             F.lit(number).alias("call_no"), "avg_cost", "status"
         )
-        for number, question in enumerate(questions, start=1)
+        for number, (genre, studio) in enumerate(questions, start=1)
     )

@@ -18,6 +18,8 @@ from matinee.sources.warehouse import Release, Warehouse
 # The numbers of screenings at which tiers 2, 3, 4 and 5 begin.
 TIER_STARTS = (3, 4, 6, 7)
 
+COUNTS = "screening_count"
+
 
 def popularity_tier(screenings: str = "screenings") -> Column:
     """The tier, 1 to 5, for a number of screenings."""
@@ -45,13 +47,13 @@ def rerated(film: DataFrame, touched: DataFrame, screening: DataFrame) -> DataFr
 
 def publish_ratings(release: Release, film: DataFrame, screening: DataFrame) -> None:
     """Replace the film table by its rated rows, and screening_count by the counts behind them."""
-    release.replace("screening_count", screening_counts(screening))
-    release.replace("film", rated(film, release.table("screening_count")))
+    release.replace(COUNTS, screening_counts(screening))
+    release.replace("film", rated(film, release.table(COUNTS)))
 
 
 def stored_ratings(warehouse: Warehouse) -> DataFrame:
     """The published films with the number of ``screenings`` they were last rated by."""
-    films = warehouse.table("film").join(warehouse.table("screening_count"), "film_id", "left")
+    films = warehouse.table("film").join(warehouse.table(COUNTS), "film_id", "left")
     return films.withColumn("screenings", or_zero("screenings"))
 
 

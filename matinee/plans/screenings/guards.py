@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
@@ -66,6 +66,12 @@ def judge_deletes(requests: DataFrame, screening: DataFrame, min_per_day: int) -
     )
 
 
+def open_placements(warehouse: Warehouse) -> DataFrame:
+    """The requests to add or move a screening that have not been served yet."""
+    feed = changes_of(warehouse.table("screening_change"), INSERT, UPDATE)
+    return unhandled(feed.drop("changed_at", "op"), warehouse, UPDATE_JOURNAL, "seq")
+
+
 def judge_placements(requests: DataFrame, screening: DataFrame, max_per_day: int) -> DataFrame:
     """Add ``request_kind``, ``day_count`` and ``accepted`` to requests to add or move screenings.
 
@@ -137,9 +143,7 @@ def guard_screening_update(
     for a screening, the last is stored.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    screening = warehouse.table("screening")
-    feed = changes_of(warehouse.table("screening_change"), INSERT, UPDATE)
-    requests = unhandled(feed.select("seq", *screening.columns), warehouse, UPDATE_JOURNAL, "seq")
+    requests, screening = open_placements(warehouse), warehouse.table("screening")
     with warehouse.release() as release:
         release.append(UPDATE_JOURNAL, judge_placements(requests, screening, max_per_day))
         judged = release.added(UPDATE_JOURNAL)
@@ -184,40 +188,3 @@ def guarded_delete_rerate_audit(
         release.append("cost_log", entries)
         release.append("rerating", entries.select(*report))
     return table("rerating")
-
-
-def check_daily_capacity(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    *,
-    max_per_day: int = MAX_PER_DAY,
-) -> DataFrame:
-    """Find where the stored schedule breaks the daily limits.
-
-    Each overfull day is a row, and so is each run of empty days between two screened ones.
-    """
-    days = day_counts(Warehouse(spark, data_dir, warehouse_dir).table("screening"))
-    day = F.col("screening_date")
-    # After counting, a cinema has at most one row per calendar day, however busy it is.
-    previous = F.lag(day).over(Window.partitionBy("cinema_id").orderBy(day))
-
-    def breach(problem: str, first: Column, last: Column, screenings: Column) -> Column:
-        return F.struct(
-            first.alias("from_date"),
-            last.alias("to_date"),
-            F.lit(problem).alias("problem"),
-            screenings.cast("long").alias("screenings"),
-        )
-
-    overfull = breach("overfull", day, day, F.col("day_count"))
-    empty = breach("empty", F.date_add("previous", 1), F.date_sub(day, 1), F.lit(0))
-    found = F.array(
-        F.when(F.col("day_count") > max_per_day, overfull),
-        F.when(F.datediff(day, "previous") > 1, empty),
-    )
-    return (
-        days.withColumn("previous", previous)
-        .select("cinema_id", F.inline(found))
-        .dropna(subset="problem")
-    )

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily runs, streams and iterative jobs repeat more generated code than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a stream's batches share generated code and Python workers with the rest of the job.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

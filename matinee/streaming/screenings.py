@@ -11,7 +11,7 @@ from matinee.functions.arithmetic import or_zero
 from matinee.operators.changes import DELETE, INSERT, changes_of
 from matinee.operators.counters import bounded_counts
 from matinee.operators.joins import attach, matched, narrowed
-from matinee.plans.films.popularity import publish_ratings, rated, stored_ratings
+from matinee.plans.films.popularity import COUNTS, publish_ratings, rated, stored_ratings
 from matinee.plans.requests import unhandled
 from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts
 from matinee.plans.screenings.maintenance import take_screening_changes
@@ -36,30 +36,27 @@ def stream_popularity(
     gain or lose a screening; a late change never overrides a newer one.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    _rate_all_if_stale(warehouse)
+    _rate_all_if_changed(warehouse, "film", "screening")
     changes = read_feed(spark, data_dir, "screening_change", files_per_batch)
     follow(changes, warehouse, "popularity", adjust_tiers, poll_seconds)
     return stored_ratings(warehouse).select("film_id", "screenings", "popularity")
 
 
-def _rate_all_if_stale(warehouse: Warehouse) -> None:
-    """Count from scratch unless the stored counts are as recent as the films and screenings."""
-    changed_in = warehouse.changed_in
-    newest = max(changed_in.get("film", 0), changed_in.get("screening", 0))
-    if "screening_count" not in warehouse.stored or changed_in["screening_count"] < newest:
+def _rate_all_if_changed(warehouse: Warehouse, *tables: str) -> None:
+    """Count from scratch if another job has changed one of these tables since the last count."""
+    newest = max(warehouse.changed_in.get(name, 0) for name in tables)
+    if COUNTS not in warehouse.stored or warehouse.changed_in[COUNTS] < newest:
         with warehouse.release() as release:
             publish_ratings(release, warehouse.table("film"), warehouse.table("screening"))
 
 
 def adjust_tiers(warehouse: Warehouse, feed: DataFrame) -> None:
     """Apply a batch of screening changes to the screenings, their counts and the films' tiers."""
-    _rate_all_if_stale(warehouse)
+    _rate_all_if_changed(warehouse, "screening")
     table = warehouse.table
     with warehouse.release() as release:
         changes = take_screening_changes(warehouse, release, feed)
         entering = changes.filter(F.col("op") != DELETE)
-        release.merge("screening", changes.select("screening_id"), entering)
-
         leaving = matched(table("screening"), changes, "screening_id", unique=True).distinct()
         net = materialize(
             entering.select("film_id", F.lit(1).alias("net"))
@@ -67,12 +64,15 @@ def adjust_tiers(warehouse: Warehouse, feed: DataFrame) -> None:
             .groupBy("film_id")
             .agg(F.sum("net").alias("net"))
         )
+        if net.isEmpty():
+            return
+        release.merge("screening", changes.select("screening_id"), entering)
         screenings = (or_zero("screenings") + F.col("net")).alias("screenings")
-        before = narrowed(table("screening_count"), net, "film_id")
+        before = narrowed(table(COUNTS), net, "film_id")
         counts = net.join(before, "film_id", "left").select("film_id", screenings).dropna()
-        release.merge("screening_count", net.select("film_id"), counts)
+        release.merge(COUNTS, net.select("film_id"), counts)
         affected = matched(table("film"), net, "film_id", unique=True)
-        release.upsert("film", rated(affected, counts), ["film_id"])
+        release.merge("film", net.select("film_id"), rated(affected, counts))
 
 
 def stream_daily_capacity(

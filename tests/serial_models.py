@@ -44,6 +44,7 @@ class Shop:
         self.sold = Counter()
         self.invoices = {}
         self.outcomes = []
+        self.shortages = []
 
     def serve(self, calls):
         seen = set()
@@ -72,19 +73,23 @@ class Shop:
             return "invalid_quantity"
         if any(self.prices.get((menu, line.dish_id)) is None for line in lines):
             return "unpriced"
-        taken = Counter()
+        taken, short = Counter(), set()
         for line in lines:
             dish = menu, line.dish_id
             taken[dish] += line.quantity
             if self.stock[dish] is not None and self.sold[dish] + taken[dish] > self.stock[dish]:
-                return "out_of_stock"
+                short.add(dish)
+        total = sum(quantity * self.prices[dish] for dish, quantity in taken.items())
+        if short:
+            self.shortages += [(dish, (call.call_id, total)) for dish in short]
+            return "out_of_stock"
         self.sold.update(taken)
         self.invoices[call.call_id] = SimpleNamespace(
             number=len(self.invoices) + 1,
             call=call,
             cart=carts.pop(),
             lines=lines,
-            total=sum(quantity * self.prices[dish] for dish, quantity in taken.items()),
+            total=total,
         )
         return "invoiced"
 
@@ -123,6 +128,12 @@ def restaurant_daily_revenue(tables):
         yield *day, len(written), portions, sum(invoice.total for invoice in written)
 
 
+def checkout_lost_sales(tables):
+    for dish, carts in _grouped(checked_out(tables).shortages).items():
+        call_ids, totals = zip(*carts)
+        yield *dish, call_ids[0], len(carts), sum(totals)
+
+
 def stream_checkout(tables):
     for call_id, invoice in checked_out(tables).invoices.items():
         yield invoice.number, call_id, invoice.call.person_id, invoice.cart.cart_id, invoice.total
