@@ -98,7 +98,7 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     """
     limit = rows_per_task(memberships.sparkSession)
     links, rows, members = _measured(memberships)
-    frontier = behind = starts.select("member").distinct()
+    frontier = behind = materialize(starts.select("member").distinct())
     found = [frontier.withColumn("hops", F.lit(0))]
     passed = width = 0
     for hops in count(1):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import narrowed
 from matinee.sources.warehouse import Warehouse
 
 # The arguments that each type of call takes.
@@ -42,4 +43,4 @@ def unhandled(requests: DataFrame, warehouse: Warehouse, journal: str, key: str)
         return requests
     oldest = requests.agg(F.min(key)).scalar()
     handled = warehouse.table(journal).filter(F.col(key) >= oldest).select(key)
-    return requests.distinct().join(handled, key, "left_anti")
+    return requests.distinct().join(narrowed(handled, requests, key), key, "left_anti")

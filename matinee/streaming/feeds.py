@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.extracts import extract_path
 from matinee.sources.schemas import declared_schema
+from matinee.sources.scratch import scratch_scope
 from matinee.sources.warehouse import ReleaseConflict, Warehouse
 
 # How often a batch is started over because another job published while it ran.
@@ -41,7 +42,8 @@ def follow(
 
     def handle_on_current_tables(batch: DataFrame) -> None:
         warehouse.refresh()
-        handle(warehouse, batch)
+        with scratch_scope(warehouse.spark):
+            handle(warehouse, batch)
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         for _ in range(CONFLICT_RETRIES):

@@ -65,7 +65,8 @@ def test_changes_appear_together_when_the_release_ends(spark, extracts, root):
     before = warehouse.table("cart")
     with warehouse.release("first step") as release:
         release.delete("cart", frame(spark, "cart_id BIGINT", [(1,)]))
-        release.append("genre", frame(spark, "genre_id BIGINT", [(2,)])).result()
+        release.append("genre", frame(spark, "genre_id BIGINT", [(2,)]))
+        assert release.table("genre").count() == 2
         assert Warehouse(spark, extracts, root).table("genre").count() == 1
     reader = Warehouse(spark, extracts, root)
     assert_same_rows(reader.table("cart"), [(2, "b", 7)])
@@ -77,7 +78,8 @@ def test_changes_appear_together_when_the_release_ends(spark, extracts, root):
 def test_one_failed_write_publishes_nothing_and_leaves_nothing(spark, extracts, root):
     warehouse = Warehouse(spark, extracts, root)
     with pytest.raises(SparkRuntimeException, match="popularity"), warehouse.release() as release:
-        release.append("genre", frame(spark, "genre_id BIGINT", [(2,)])).result()
+        release.append("genre", frame(spark, "genre_id BIGINT", [(2,)]))
+        assert release.table("genre").count() == 2
         release.append("film", frame(spark, "film_id BIGINT, popularity INT", [(2, 6)]))
     assert Warehouse(spark, extracts, root).version == warehouse.version == 0
     assert not list(Path(root).rglob("*.parquet"))
