@@ -23,6 +23,9 @@ SAMPLES_PER_SLICE = 16
 # The most cut points that are ever broadcast. Larger inputs get longer slices, not more cuts.
 MAX_CUTS = 1 << 17
 
+# A page of cut points holds fewer than two to this power.
+PAGE_BITS = 6
+
 
 def _sample(rows: DataFrame, columns: list[str], slice_rows: int) -> tuple[DataFrame, int]:
     """A repeatable sample for measuring groups, and how many of its rows stand for one slice."""
@@ -42,30 +45,47 @@ def slices_needed(rows: DataFrame, keys: Keys, order: Keys) -> int:
     return math.ceil((oversized.agg(F.sum("count")).first()[0] or 0) / per_slice)
 
 
-def _with_slice(rows: DataFrame, keys: list[str], order: list[str], slices: int) -> DataFrame:
-    """Add ``_group`` and ``_slice``, which rises along the order and is null in uncut groups."""
+def _cuts(rows: DataFrame, keys: list[str], order: list[str], slices: int) -> DataFrame:
+    """At most ``MAX_CUTS`` rows: in ``_group``, slice ``number`` starts at the order ``cut``."""
     slice_rows = rows_per_task(rows.sparkSession) * math.ceil(2 * slices / MAX_CUTS)
     sample, per_slice = _sample(rows, keys + order, slice_rows)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    most_cuts = min(slices, MAX_CUTS)
-    cuts = materialize(
-        sample.withColumn("_rank", rank)
-        .filter((F.col("_rank") > 0) & (F.col("_rank") % per_slice == 0))
-        .limit(most_cuts)
-        .groupBy(F.struct(*keys).alias("_group"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
-    sliced = (
-        rows.withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(cuts), "_group", "left")
-        .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    return materialize(
+        sample.select(F.struct(*keys), F.struct(*order), rank)
+        .toDF("_group", "cut", "rank")
+        .filter(f"rank > 0 AND rank % {per_slice} = 0")
+        .selectExpr("_group", "cut", f"rank div {per_slice} AS number")
+        .orderBy("number")
+        .limit(min(slices, MAX_CUTS))
     )
-    # Binary search for the number of cuts at or before the row, one bit per step.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+
+
+def _with_slice(rows: DataFrame, keys: list[str], order: list[str], slices: int) -> DataFrame:
+    """Add ``_group``, whether that ``_is_cut``, and ``_slice``, which rises along its order.
+
+    A row finds its slice as in an index, coarse cuts first, and so meets one short page of cuts
+    per level instead of all of them.
+    """
+    cuts = _cuts(rows, keys, order, slices)
+    halves = F.lit([1 << bit for bit in reversed(range(PAGE_BITS))])
+
+    def advance(passed: Column, half: Column) -> Column:
+        reached = F.get("_page", passed + half - 1) <= F.struct(*order)
+        return F.when(reached, passed + half).otherwise(passed)
+
+    passed = F.when(F.isnotnull("_page"), F.aggregate(halves, F.lit(0), advance)).otherwise(0)
+    sliced = rows.withColumns({"_group": F.struct(*keys), "_slice": F.lit(0)})
+    for shift in reversed(range(0, min(slices, MAX_CUTS).bit_length(), PAGE_BITS)):
+        offset = F.col("number") % (1 << (shift + PAGE_BITS))
+        pages = (
+            cuts.filter((offset > 0) & (offset % (1 << shift) == 0))
+            .groupBy("_group", (F.col("number") - offset).alias("_slice"))
+            .agg(F.sort_array(F.collect_list("cut")).alias("_page"))
+        )
+        sliced = sliced.join(F.broadcast(pages), ["_group", "_slice"], "left")
+        sliced = sliced.withColumn("_slice", F.col("_slice") + passed * (1 << shift)).drop("_page")
+    cut_groups = cuts.select("_group", F.lit(True).alias("_is_cut")).distinct()
+    return sliced.join(F.broadcast(cut_groups), "_group", "left")
 
 
 def _over_earlier_rows(
@@ -104,7 +124,7 @@ def look_back(
 
     sliced = _with_slice(rows, keys, order, slices)
     summaries = (
-        sliced.filter(F.col("_slice").isNotNull())
+        sliced.filter("_is_cut")
         .groupBy("_group", "_slice")
         .agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),

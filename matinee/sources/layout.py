@@ -24,15 +24,17 @@ def month_folder(date: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Layer:
-    """One folder: rows added to a table or, if it ``removes``, keys taken from earlier layers.
-
-    The path is relative to the warehouse, so that this can be moved, unless it is an extract's.
-    """
+    """One folder: rows added to a table or, if it ``removes``, keys taken from earlier layers."""
 
     path: str
     removes: bool = False
     superseded_months: list[str] = field(default_factory=list)
 
+    @property
+    def is_own(self) -> bool:
+        """Whether the path is relative to the warehouse, which can so be moved, or an extract's."""
+        return self.path.startswith(f"{DATA_FOLDER}/")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -52,6 +54,8 @@ class StoredTable:
         self, spark: SparkSession, root: str, months: Sequence[str] | None = None
     ) -> DataFrame:
         """The table's rows, or just those in some of its month folders."""
+        if not (self.removal_key or self.month_of) and all(layer.is_own for layer in self.layers):
+            return self._scan(spark, root, *self.layers)
         rows = stack(
             self.read(spark, root, layer, months).withColumn("_added_by", F.lit(number))
             for number, layer in enumerate(self.layers)
@@ -83,9 +87,9 @@ class StoredTable:
             rows = rows.filter(F.col(MONTH).isin(list(months)))
         return rows.filter(~F.col(MONTH).isin(layer.superseded_months)).drop(MONTH)
 
-    def _scan(self, spark: SparkSession, root: str, layer: Layer) -> DataFrame:
+    def _scan(self, spark: SparkSession, root: str, *layers: Layer) -> DataFrame:
         schema = StructType.fromJson(self.schema)
         if self.month_of:
             schema = schema.add(MONTH, "string")
-        is_own = layer.path.startswith(f"{DATA_FOLDER}/")
-        return spark.read.schema(schema).parquet(f"{root}/{layer.path}" if is_own else layer.path)
+        paths = (f"{root}/{layer.path}" if layer.is_own else layer.path for layer in layers)
+        return spark.read.schema(schema).parquet(*paths)

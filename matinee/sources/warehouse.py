@@ -64,6 +64,7 @@ class Warehouse:
         self.stored: dict[str, StoredTable] = {}
         self.changed_in: dict[str, int] = {}
         self.finished_steps: list[str] = []
+        self._opened: dict[str, DataFrame] = {}
         self._root = files.qualified(spark, str(root)) if root else None
         self.refresh()
 
@@ -83,11 +84,18 @@ class Warehouse:
 
         ``months`` limits the read to these folders of a table that is kept by month.
         """
-        if months is not None and not self.is_kept_by_month(name):
-            raise ValueError(f"{name} is not kept by month")
-        if name in self.stored:
+        if months is not None:
+            if not self.is_kept_by_month(name):
+                raise ValueError(f"{name} is not kept by month")
             return self.stored[name].rows(self.spark, self.root, months)
-        return opening_table(self.spark, self.data_dir, name)
+        # Files are listed once, so all steps of a job see the same rows of a growing feed.
+        if name not in self._opened:
+            self._opened[name] = (
+                self.stored[name].rows(self.spark, self.root)
+                if name in self.stored
+                else opening_table(self.spark, self.data_dir, name)
+            )
+        return self._opened[name]
 
     def is_kept_by_month(self, name: str) -> bool:
         """Whether the table is published in one folder per month."""
@@ -127,6 +135,9 @@ class Warehouse:
         self._adopt(state)
 
     def _adopt(self, state: dict) -> None:
+        for name, version in state["changed_in"].items():
+            if version > self.version:
+                self._opened.pop(name, None)
         self.version = state["version"]
         self.finished_steps = state["steps"]
         self.changed_in = state["changed_in"]

@@ -43,9 +43,11 @@ def test_a_giant_group_counts_without_being_paired(spark):
     assert_same_rows(pairs.select("a", "b", "shared"), [(5, 6, 2)])
 
 
-def test_components_follow_long_chains(spark):
+@pytest.mark.parametrize("task_rows", [100_000, 10])
+def test_components_follow_long_chains(spark, task_rows):
     links = chain(range(300)) + chain(range(400, 403)) + [(999, 999)]
-    labels = graph.components(frame(spark, LINKS, links))
+    with small_tasks(spark, task_rows):
+        labels = graph.components(frame(spark, LINKS, links))
     found = labels.groupBy("component").agg(F.min("member"), F.max("member"), F.count("*"))
     assert_same_rows(found.drop("component"), [(0, 299, 300), (400, 402, 3)])
 

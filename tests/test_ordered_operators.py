@@ -14,6 +14,8 @@ from matinee.operators.running import as_of_join, look_back, slices_needed
 from matinee.plans.drinks.prices import apply_rises
 from tests.support import assert_same_rows, frame, small_tasks
 
+CLAIMS = "lane INT, resource INT, request BIGINT, available BIGINT, need BIGINT, use BIGINT"
+
 
 @pytest.fixture(params=[100_000, 40], ids=["whole groups", "cut groups"])
 def any_task_size(request, spark):
@@ -48,6 +50,13 @@ def test_look_back(spark, any_task_size):
     assert_same_rows(result, expected)
 
 
+def test_look_back_over_tens_of_thousands_of_slices(spark):
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 2)
+    with small_tasks(spark, 2):
+        counted = look_back(rows, "key", "id", sums={"earlier": F.lit(1)})
+    assert counted.filter("earlier = id div 2").count() == 100_000
+
+
 def test_as_of_join(spark, any_task_size):
     rows = [(n, 1 if n % 3 else n % 4, n % 10) for n in range(300)]
     versions = [(1, None, 5), (1, 3, None), (1, 7, 6), (2, 4, 8)]
@@ -95,9 +104,14 @@ def test_refused_requests(spark, any_task_size, uses):
             left.update({key: left[key] - use for key, use in wanted.items()})
         else:
             refused.append((request,))
-    columns = "lane INT, resource INT, request BIGINT, available BIGINT, need BIGINT, use BIGINT"
     assert 20 < len(refused) < 130
-    assert_same_rows(refused_requests(frame(spark, columns, claims)), refused)
+    assert_same_rows(refused_requests(frame(spark, CLAIMS, claims)), refused)
+
+
+def test_requests_larger_than_a_task_are_decided_without_replay(spark):
+    claims = [(1, n, turn, 5, use, use) for turn, use in enumerate([4, 3, 1]) for n in range(9)]
+    with small_tasks(spark, 4):
+        assert_same_rows(refused_requests(frame(spark, CLAIMS, claims)), [(1,)])
 
 
 def test_apply_rises(spark, any_task_size):

@@ -12,8 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.plans.audit.cost_log import audit_cost_changes
+from matinee.plans.screenings.maintenance import merge_screening_changes
 from matinee.sources import files
+from matinee.sources.warehouse import Warehouse
 from matinee.specs import spec_sql
+from matinee.streaming.feeds import follow, read_feed
 from matinee.streaming.films import stream_cost_audit, stream_film_merge
 from matinee.streaming.restaurants import stream_add_drinks, stream_checkout
 from matinee.streaming.screenings import stream_daily_capacity, stream_popularity
@@ -76,6 +79,34 @@ def test_a_stream_resumes_to_the_batch_result(spark, odd_dir, tmp_path, root, jo
     assert_right_result(job(spark, delivery.data_dir, root, files_per_batch=1), job, odd_dir)
 
 
+def test_a_batch_starts_over_when_another_job_publishes_first(spark, odd_dir, root):
+    versions_seen = []
+
+    def count_rows(warehouse, batch):
+        versions_seen.append(warehouse.version)
+        with warehouse.release() as release:
+            release.append("batch_size", batch.groupBy().count())
+            if warehouse.version == 0:
+                with Warehouse(spark, odd_dir, root).release() as rival:
+                    rival.replace("notes", spark.range(1))
+
+    follow(read_feed(spark, odd_dir, "cart"), Warehouse(spark, odd_dir, root), "sizes", count_rows)
+    table = Warehouse(spark, odd_dir, root).table
+    assert versions_seen == [0, 1]
+    assert_same_rows(table("batch_size"), [(table("cart").count(),)])
+    assert table("notes").count() == 1
+
+
+def test_a_stream_and_batch_merges_take_turns_on_month_folders(spark, odd_dir, tmp_path, root):
+    delivery = Delivery(odd_dir, tmp_path / "extracts", "screening_change")
+    for job in (merge_screening_changes, stream_popularity, merge_screening_changes):
+        delivery.next_file()
+        result = job(spark, delivery.data_dir, root)
+    assert_right_result(result, merge_screening_changes, odd_dir)
+    tiers = stream_popularity(spark, delivery.data_dir, root)
+    assert_right_result(tiers, stream_popularity, odd_dir)
+
+
 def test_logged_rows_keep_their_ids_and_appear_once(spark, odd_dir, tmp_path, root):
     delivery = Delivery(odd_dir, tmp_path / "extracts", "film_change")
     delivery.next_file()

@@ -31,6 +31,14 @@ def test_null_keys_match_nothing_and_repeats_multiply_nothing(spark, rows):
     )
 
 
+def test_a_table_is_narrowed_only_for_a_batch_that_can_be_broadcast(spark, rows):
+    table = spark.range(100_000).toDF("key")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert_same_rows(joins.narrowed(table, rows, "key"), [(1,), (2,)])
+        assert joins.narrowed(table, table, "key") is table
+        assert joins.narrowed(rows, rows, "key") is rows
+
+
 def test_grid_has_every_cell_once(spark):
     cells = joins.grid(spark.range(20).toDF("a"), spark.range(3).toDF("b"))
     assert_same_rows(cells, [(a, b) for a in range(20) for b in range(3)])
