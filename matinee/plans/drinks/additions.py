@@ -71,6 +71,12 @@ def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = F
             release.upsert("menu_entry", as_menu_entries(links, DRINK), ENTRY_KEY)
 
 
+def numbered_drinks(calls: DataFrame, used: DataFrame) -> DataFrame:
+    """The first call for each name, with a new ``drink_id`` that follows those in ``used``."""
+    firsts = first_per_key(calls.drop("drink_id"), "drink_name", "call_id")
+    return number_rows(firsts, ["call_id"], "drink_id", after=highest_id(used, "drink_id"))
+
+
 def _create_menus(release: Release, calls: DataFrame) -> DataFrame:
     """Append the unknown menus; returns each with the ``menu_call`` that creates it."""
     firsts = calls.groupBy("menu_id").agg(F.min("call_id").alias("menu_call")).dropna()
@@ -81,10 +87,7 @@ def _create_menus(release: Release, calls: DataFrame) -> DataFrame:
 
 def _create_drinks(release: Release, calls: DataFrame) -> DataFrame:
     """Append the unknown drinks; returns each name with its ``new_id`` and ``drink_call``."""
-    unknown = calls.filter(F.col("matches") == 0).drop("drink_id")
-    firsts = first_per_key(unknown, "drink_name", "call_id")
-    after = highest_id(release.table("drink"), "drink_id")
-    drinks = number_rows(firsts, ["call_id"], "drink_id", after=after)
+    drinks = numbered_drinks(calls.filter(F.col("matches") == 0), release.table("drink"))
     release.append("drink", drinks)
     return drinks.selectExpr("drink_name", "drink_id AS new_id", "call_id AS drink_call")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matinee.functions.rules import holds
 from matinee.operators.groups import first_per_key, top_per_key
 from matinee.operators.joins import attach, matched, unmatched
-from matinee.operators.numbering import highest_id, number_rows
-from matinee.plans.drinks.prices import apply_rises, menu_rises
+from matinee.plans.drinks.additions import numbered_drinks
+from matinee.plans.drinks.rises import apply_rises, menu_rises
 from matinee.plans.menus import DRINK, DRINK_ENTRY, entries_of, with_entries
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.scratch import materialize
@@ -17,6 +17,8 @@ from matinee.sources.warehouse import Warehouse
 
 DRINK_CALLS = ["add_drink", "raise_drinks", "delete_drink"]
 
+JOURNAL = "replayed_drink_call"
+
 
 def delete_drinks_cascade(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -51,52 +53,57 @@ def maintain_drink_menus(
     for drinks that the log created.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    _replay_drink_calls(warehouse)
+    names = warehouse.table("drink").join(warehouse.table("created_drink"), "drink_id", "left")
+    stored_id = F.when(F.isnull("call_id"), F.col("drink_id")).alias("stored_drink_id")
+    return attach(entries_of(warehouse.table("menu_entry"), DRINK), names, "drink_id").select(
+        "menu_id", stored_id, "drink_name", "price", "units"
+    )
+
+
+def _replay_drink_calls(warehouse: Warehouse) -> None:
     table = warehouse.table
     log = table("routine_call").filter(F.col("call_type").isin(DRINK_CALLS))
-    log = unhandled(log, warehouse, "replayed_drink_call", "call_id")
+    log = unhandled(log, warehouse, JOURNAL, "call_id")
     stored = entries_of(table("menu_entry"), DRINK)
     deletes = calls_of(log, "delete_drink").groupBy("drink_id").agg(F.min("call_id").alias("ended"))
     drinks = table("drink").join(deletes, "drink_id", "left")
+    deleted = drinks.dropna(subset="ended").select("drink_id")
     with warehouse.release() as release:
-        release.append("replayed_drink_call", log.select("call_id").distinct())
+        release.append(JOURNAL, log.select("call_id").distinct())
         additions = materialize(_effective_additions(calls_of(log, "add_drink"), drinks, stored))
+        opened = additions.groupBy("menu_id").agg(F.min("call_id").alias("opened"))
+        new_menus = opened.join(table("menu"), "menu_id", "left_anti")
+        release.append("menu", new_menus)
 
+        # Orphan entries count as using their id, or a created drink would inherit them.
         used_ids = table("drink").select("drink_id").union(stored.select("drink_id"))
-        unknown = additions.filter(F.col("drink_id").isNull()).drop("drink_id")
-        created = number_rows(
-            first_per_key(unknown, "drink_name", "call_id"),
-            ["call_id"],
-            "drink_id",
-            after=highest_id(used_ids, "drink_id"),
-        )
+        created = numbered_drinks(additions.filter(F.isnull("drink_id")), used_ids)
         release.append("created_drink", created.select("drink_id", "call_id"))
-        deleted = drinks.dropna(subset="ended").select("drink_id")
         release.merge("drink", deleted, created)
 
-        opened = additions.groupBy("menu_id").agg(F.min("call_id").alias("opened"))
-        new_menus = opened.join(table("menu"), "menu_id", "left_anti")
-        release.append("menu", new_menus)
-        menus = new_menus.unionByName(table("menu"), allowMissingColumns=True)
+        entries = _added_entries(additions, created).unionByName(stored, allowMissingColumns=True)
         rises = menu_rises(calls_of(log, "raise_drinks"), table("restaurant"))
-        rises = attach(rises, menus, "menu_id", "inner")
-        rises = rises.filter(~holds(F.col("call_id") < F.col("opened"))).drop("opened")
-
-        new_ids = created.select("drink_name", F.col("drink_id").alias("new_id"))
-        added = attach(additions, new_ids, "drink_name").withColumns(
-            {"drink_id": F.coalesce("drink_id", "new_id"), "since": F.col("call_id")}
-        )
-        added = added.select(*stored.columns, "since")
-        entries = added.unionByName(stored, allowMissingColumns=True)
-        final = apply_rises(unmatched(entries, deleted, "drink_id"), rises)
+        rises = _while_menu_exists(rises, table("menu"), new_menus)
+        final = apply_rises(unmatched(entries, deleted, "drink_id", unique=True), rises)
         release.replace("menu_entry", with_entries(table("menu_entry"), DRINK, final))
 
-    names = table("drink").join(table("created_drink"), "drink_id", "left")
-    stored_id = F.when(F.col("call_id").isNull(), F.col("drink_id")).alias("stored_drink_id")
-    return attach(entries_of(table("menu_entry"), DRINK), names, "drink_id").select(
-        "menu_id", stored_id, "drink_name", "price", "units"
+
+def _added_entries(additions: DataFrame, created: DataFrame) -> DataFrame:
+    """The menu entry of each addition, with the call ``since`` which it exists."""
+    new_ids = created.selectExpr("drink_name", "drink_id AS new_id")
+    return attach(additions, new_ids, "drink_name").selectExpr(
+        "menu_id", "coalesce(drink_id, new_id) AS drink_id", "price", "units", "call_id AS since"
     )
 
 
+def _while_menu_exists(rises: DataFrame, menu: DataFrame, new_menus: DataFrame) -> DataFrame:
+    """The rises on stored menus, and on new ones after the call that ``opened`` them."""
+    menus = new_menus.unionByName(menu, allowMissingColumns=True)
+    too_early = holds(F.col("call_id") < F.col("opened"))
+    return attach(rises, menus, "menu_id", "inner").filter(~too_early).drop("opened")
+
+
 def _effective_additions(calls: DataFrame, drinks: DataFrame, stored: DataFrame) -> DataFrame:
     """The add_drink calls that add an entry, with the stored ``drink_id`` or null for a new drink.
 

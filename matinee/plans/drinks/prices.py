@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.arithmetic import or_zero
-from matinee.functions.rules import holds
-from matinee.operators.changes import stack
-from matinee.operators.groups import largest_group
-from matinee.operators.joins import attach, fan_out, matched, unmatched
-from matinee.operators.running import as_of_join, with_block
+from matinee.operators.joins import attach, fan_out, matched
+from matinee.plans.drinks.rises import apply_rises, menu_rises
 from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
-from matinee.session import rows_per_task
-from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-# A menu with up to this many rises gets them all in one step, as an array beside each entry.
-FIRST_BLOCK_RISES = 512
+JOURNAL = "applied_price_rise"
+PRICE_CHANGES = "drink_price_change"
 
 
 def restaurant_drink_prices(
@@ -46,19 +40,19 @@ def raise_drink_prices(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     table = warehouse.table
     calls = calls_of(table("routine_call"), "raise_drinks")
-    calls = unhandled(calls, warehouse, "applied_price_rise", "call_id")
+    calls = unhandled(calls, warehouse, JOURNAL, "call_id")
     with warehouse.release() as release:
-        release.append("applied_price_rise", calls.distinct())
+        release.append(JOURNAL, calls.distinct())
         rises = menu_rises(calls, _with_existing_menu(warehouse))
         entries = entries_of(table("menu_entry"), DRINK).withColumns(
             {"old_price": F.col("price"), "since": F.lit(None).cast("long")}
         )
         risen = apply_rises(entries, rises).filter(F.col("price") > F.col("old_price"))
-        release.append("drink_price_change", risen)
-        changed = as_menu_entries(release.added("drink_price_change"), DRINK)
+        release.append(PRICE_CHANGES, risen)
+        changed = as_menu_entries(release.added(PRICE_CHANGES), DRINK)
         release.upsert("menu_entry", changed, ENTRY_KEY)
 
-    first = table("drink_price_change").groupBy(*DRINK_ENTRY).agg(F.min("old_price").alias("was"))
+    first = table(PRICE_CHANGES).groupBy(*DRINK_ENTRY).agg(F.min("old_price").alias("was"))
     return (
         entries_of(table("menu_entry"), DRINK)
         .join(first, DRINK_ENTRY, "left")
@@ -68,76 +62,3 @@ def raise_drink_prices(
 
 def _with_existing_menu(warehouse: Warehouse) -> DataFrame:
     return matched(warehouse.table("restaurant"), warehouse.table("menu"), "menu_id", unique=True)
-
-
-def menu_rises(calls: DataFrame, restaurant: DataFrame) -> DataFrame:
-    """``menu_id``, ``call_id`` and ``below``, once for each menu that a call reaches."""
-    menus = restaurant.select("restaurant_name", "menu_id").dropna().distinct()
-    reached = attach(calls.dropna().distinct(), menus, "restaurant_name", "inner")
-    return reached.select("menu_id", "call_id", F.col("price").alias("below"))
-
-
-def apply_rises(entries: DataFrame, rises: DataFrame) -> DataFrame:
-    """The entries with their ``price`` after the rises of their menu, taken in call order.
-
-    An entry is subject to the calls after its ``since``, or to all if that is null; the column
-    is dropped. Order matters: limits 6 then 7 take a price from 5 to 7, but 7 then 6 only to 6.
-    """
-    block = min(FIRST_BLOCK_RISES, rows_per_task(entries.sparkSession))
-    rises = materialize(rises)
-    if largest_group(rises, "menu_id") > block:
-        busy = rises.groupBy("menu_id").count().filter(F.col("count") > block)
-        entries = materialize(entries).withColumn("start", F.struct("since", "price"))
-        starts = matched(entries.dropna(subset="price"), busy, "menu_id")
-        finals = _follow_blocks(starts, materialize(matched(rises, busy, "menu_id")), block)
-        entries = attach(entries, finals, ["menu_id", "start"])
-        entries = entries.withColumn("price", F.coalesce("final", "price")).drop("start", "final")
-        rises = unmatched(rises, busy, "menu_id")
-    with_rises = attach(entries, rises.groupBy("menu_id").agg(_in_call_order()), "menu_id")
-    return with_rises.withColumn("price", _risen_price()).drop("rises", "since")
-
-
-def _in_call_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct("call_id", "below"))).alias("rises")
-
-
-def _risen_price() -> Column:
-    def step(price: Column, rise: Column) -> Column:
-        too_early = holds(rise["call_id"] <= F.col("since"))
-        return F.when((price < rise["below"]) & ~too_early, price + 1).otherwise(price)
-
-    return F.coalesce(F.aggregate("rises", "price", step), "price")
-
-
-def _follow_blocks(entries: DataFrame, rises: DataFrame, block: int) -> DataFrame:
-    """The ``final`` price for each distinct ``start`` on menus with very many rises.
-
-    Every pass takes each price through its next block of rises. Prices soon climb to the limits,
-    so before each pass those that no limit exceeds are finished, and the rises that exceed no
-    remaining price are dropped. Blocks grow as the prices that are left get fewer.
-    """
-    prices = materialize(entries.select("menu_id", "start", "since", "price").distinct())
-    finished = [prices.limit(0)]
-    while not prices.isEmpty():
-        lowest = prices.groupBy("menu_id").agg(F.min("price").alias("lowest"))
-        useful = attach(rises, lowest, "menu_id", "inner").filter(F.col("below") > F.col("lowest"))
-        rises = materialize(useful.drop("lowest"))
-        blocks = materialize(
-            with_block(rises, "menu_id", "call_id", block)
-            .groupBy("menu_id", "block")
-            .agg(_in_call_order(), F.max("call_id").alias("until"), F.max("below").alias("highest"))
-        )
-        follow_ups = blocks.select(
-            "menu_id", F.col("until").alias("since"), (F.col("block") + 1).alias("block")
-        )
-        due = as_of_join(prices, follow_ups, "menu_id", "since", "start")
-        due = attach(due, blocks.groupBy("menu_id").agg(F.max("highest").alias("top")), "menu_id")
-        due = attach(due.withColumn("block", or_zero("block")), blocks, ["menu_id", "block"])
-        stepped = materialize(
-            due.select("menu_id", "start", "until", "top", _risen_price().alias("price"))
-        ).withColumnRenamed("until", "since")
-        can_rise = holds(F.col("since").isNotNull() & (F.col("price") < F.col("top")))
-        finished.append(stepped.filter(~can_rise).drop("top"))
-        prices = stepped.filter(can_rise).drop("top")
-        block = min(block * 4, rows_per_task(entries.sparkSession))
-    return stack(finished).select("menu_id", "start", F.col("price").alias("final"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matinee.operators.admission import refused_requests
 from matinee.operators.counters import bounded_counts
 from matinee.operators.running import as_of_join, look_back, slices_needed
-from matinee.plans.drinks.prices import apply_rises
+from matinee.plans.drinks.rises import apply_rises
 from tests.support import assert_same_rows, frame, small_tasks
 
 CLAIMS = "lane INT, resource INT, request BIGINT, available BIGINT, need BIGINT, use BIGINT"
