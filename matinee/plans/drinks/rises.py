@@ -95,7 +95,7 @@ def _through_next_block(prices: DataFrame, rises: DataFrame, size: int) -> DataF
     due = as_of_join(prices, follow_ups, "menu_id", "since", "start")
     due = attach(due, blocks.groupBy("menu_id").agg(F.max("highest").alias("top")), "menu_id")
     due = attach(due.withColumn("block", or_zero("block")), blocks, ["menu_id", "block"])
-    can_rise = holds(F.isnotnull("since") & (F.col("price") < F.col("top")))
-    return due.withColumns({"price": _risen_price(), "since": F.col("until")}).select(
-        *prices.columns, can_rise.alias("can_rise")
+    can_rise = holds(F.isnotnull("until") & (F.col("price") < F.col("top")))
+    return due.withColumn("price", _risen_price()).select(
+        "menu_id", "start", F.col("until").alias("since"), "price", can_rise.alias("can_rise")
     )
