@@ -97,7 +97,7 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     the last chains to their end, instead of a Spark job for each step along them.
     """
     limit = rows_per_task(memberships.sparkSession)
-    links, rows, members = _measured(memberships)
+    links, rows, members = _counted(memberships)
     frontier = behind = materialize(starts.select("member").distinct())
     found = [frontier.withColumn("hops", F.lit(0))]
     passed = width = 0
@@ -111,7 +111,7 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
             break
         passed += previous_width
         if 2 * passed >= members:
-            links, rows, members = _measured(unmatched(links, stack(found), "member", unique=True))
+            links, rows, members = _counted(unmatched(links, stack(found), "member", unique=True))
             passed = 0
         found.append(frontier.withColumn("hops", F.lit(hops)))
         if width <= previous_width and rows <= limit:
@@ -123,7 +123,7 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     return stack(found)
 
 
-def _measured(memberships: DataFrame) -> tuple[DataFrame, int, int]:
+def _counted(memberships: DataFrame) -> tuple[DataFrame, int, int]:
     """The memberships as written, their number, and about how many members they have."""
     links = materialize(memberships.select("member", "group"))
     return links, *links.agg(F.count("*"), F.approx_count_distinct("member")).first()

@@ -70,6 +70,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that were picked from a large table, in a form whose true size Spark knows.
+
+    Spark takes a filter's result to be as large as its input, and would shuffle the other side
+    of a join before it finds out better.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     """A part of ``table`` that has at least the rows whose key occurs in ``batch``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero, quotient, wide
 from matinee.operators.changes import stack
 from matinee.operators.groups import lowest_with_ties
-from matinee.operators.joins import attach, flag_matches, matched
+from matinee.operators.joins import attach, flag_matches, matched, measured
 from matinee.plans.actors.workload import known_roles
 from matinee.plans.films.popularity import screening_counts
 from matinee.sources.scratch import materialize, scratch_scope
@@ -78,6 +78,12 @@ def _with_other_film_means(credits: DataFrame, film: DataFrame, *more: Column) -
     )
 
 
+def _genres_of(actors: DataFrame, film_cast: DataFrame, film: DataFrame) -> DataFrame:
+    their_roles = matched(film_cast, measured(actors), "actor_id", unique=True)
+    their_films = matched(film, measured(their_roles), "film_id")
+    return materialize(their_films.select("genre_id").dropna().distinct())
+
+
 def actor_profiles(warehouse: Warehouse, actor_name: str, studio_limit: int) -> DataFrame:
     """The actors who share a genre with the named one, with the figures that the tests look at.
 
@@ -85,11 +91,7 @@ def actor_profiles(warehouse: Warehouse, actor_name: str, studio_limit: int) ->
     are worked out only below ``studio_limit`` and are null elsewhere.
     """
     actor, film_cast, film = (warehouse.table(name) for name in ("actor", "film_cast", "film"))
-    named = actor.filter(F.col("actor_name") == actor_name)
-    named_roles = matched(film_cast, named, "actor_id", unique=True)
-    wanted = matched(film, named_roles, "film_id").select("genre_id").dropna().distinct()
-    # Written first, so that Spark knows its size and need not shuffle all films by genre.
-    wanted = materialize(wanted)
+    wanted = _genres_of(actor.filter(F.col("actor_name") == actor_name), film_cast, film)
     marked = flag_matches(film, wanted, "genre_id", "wanted", unique=True)
     candidates = materialize(
         attach(film_cast, marked, "film_id", "inner")

@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.arithmetic import or_zero
+from matinee.functions.arithmetic import or_zero, wide
 from matinee.functions.rules import first_match, holds
 from matinee.operators.admission import refused_requests
 from matinee.operators.constraints import orphan_keys, require_none
@@ -51,27 +51,18 @@ class Checkout(NamedTuple):
 def decide(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None = None) -> Checkout:
     """Decide a batch of checkout calls. ``served`` names people whose turn has already passed."""
     orders = materialize(_orders(warehouse, calls, served))
-    demand = materialize(_demand(warehouse, orders.filter(F.col("refusal").isNull())))
+    demand = materialize(_demand(warehouse, orders.filter(F.isnull("refusal"))))
     faults = {"invalid_quantity": F.bool_or("invalid"), "unpriced": F.bool_or(F.isnull("price"))}
+    # Sums are wide, so that an absurd quantity in a refused cart cannot fail the whole batch.
     carts = demand.groupBy("call_id").agg(
         first_match(faults).alias("fault"),
-        F.sum("quantity").alias("portions"),
-        F.sum(F.col("quantity") * F.col("price")).alias("total"),
+        F.sum(wide("quantity")).alias("portions"),
+        F.sum(wide("quantity") * F.col("price")).alias("total"),
     )
-    faulty = demand.filter(F.col("invalid") | F.isnull("price"))
-    # Stock belongs to the menu, so menus don't compete; a dish without a stock is unlimited.
-    claims = unmatched(demand.dropna(subset="units"), faulty, "call_id").selectExpr(
-        "menu_id AS lane",
-        "call_id AS request",
-        "dish_id AS resource",
-        "units AS available",
-        "quantity AS need",
-        "quantity AS use",
-    )
-    short = refused_requests(claims).selectExpr("request AS call_id", "'out_of_stock' AS shortage")
+    short = refused_requests(_claims(demand)).withColumn("shortage", F.lit("out_of_stock"))
     decisions = (
         orders.join(carts, "call_id", "left")
-        .join(short, "call_id", "left")
+        .join(short.withColumnRenamed("request", "call_id"), "call_id", "left")
         .withColumns({name: or_zero(name) for name in ("portions", "total")})
         .withColumn("outcome", F.coalesce("refusal", "fault", "shortage", F.lit("invoiced")))
         .drop("refusal", "fault", "shortage")
@@ -82,6 +73,19 @@ def decide(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None = No
     return Checkout(numbered, demand)
 
 
+def _claims(demand: DataFrame) -> DataFrame:
+    """What sound carts want of limited dishes. Stock belongs to the menu, so menus don't meet."""
+    faulty = demand.filter(F.col("invalid") | F.isnull("price"))
+    return unmatched(demand.dropna(subset="units"), faulty, "call_id").selectExpr(
+        "menu_id AS lane",
+        "call_id AS request",
+        "dish_id AS resource",
+        "units AS available",
+        "quantity AS need",
+        "if(quantity <= units, quantity, 0) AS use",
+    )
+
+
 def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) -> DataFrame:
     """Each person's first call with their cart and its menu, or else the ``refusal``."""
     table = warehouse.table

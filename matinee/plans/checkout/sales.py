@@ -37,8 +37,8 @@ def restaurant_daily_revenue(
         .groupBy("restaurant_id", "invoice_date")
         .agg(
             F.count("*").alias("invoices"),
-            or_zero(F.sum("portions")).alias("portions"),
-            F.sum("total").alias("revenue"),
+            or_zero(F.sum("portions")).cast("long").alias("portions"),
+            F.sum("total").cast("long").alias("revenue"),
         )
     )
 
@@ -50,7 +50,7 @@ def checkout_lost_sales(
 
     A dish is blamed for the ``carts`` that find too little of it at their turn, starting with
     ``first_call_id``. ``lost_revenue`` is the total of those whole carts, so a cart that lacks
-    two dishes counts under both.
+    two dishes counts under both; it is null if absurd quantities take it beyond 64 bits.
     """
     decisions, demand = _decide_open_calls(Warehouse(spark, data_dir, warehouse_dir))
     invoiced = F.col("outcome") == "invoiced"
@@ -68,6 +68,6 @@ def checkout_lost_sales(
         .agg(
             F.min("call_id").alias("first_call_id"),
             F.count("*").alias("carts"),
-            F.sum("total").alias("lost_revenue"),
+            F.sum("total").try_cast("long").alias("lost_revenue"),
         )
     )

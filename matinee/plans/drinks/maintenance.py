@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.rules import holds
 from matinee.operators.groups import first_per_key, top_per_key
-from matinee.operators.joins import attach, matched, unmatched
+from matinee.operators.joins import attach, matched, measured, unmatched
 from matinee.plans.drinks.additions import numbered_drinks
 from matinee.plans.drinks.rises import apply_rises, menu_rises
 from matinee.plans.menus import DRINK, DRINK_ENTRY, entries_of, with_entries
@@ -30,9 +30,10 @@ def delete_drinks_cascade(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     table = warehouse.table
-    doomed = matched(table("drink"), calls_of(table("routine_call"), "delete_drink"), "drink_id")
+    calls = calls_of(table("routine_call"), "delete_drink")
     with warehouse.release() as release:
-        release.delete("drink", doomed.select("drink_id"))
+        doomed = measured(matched(table("drink").select("drink_id"), calls, "drink_id"))
+        release.delete("drink", doomed)
         items = doomed.select(F.lit(DRINK).alias("kind"), F.col("drink_id").alias("item_id"))
         release.delete("menu_entry", items)
     drinks = table("drink").withColumn("table_name", F.lit("drink"))

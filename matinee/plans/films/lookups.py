@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.changes import stack
-from matinee.operators.joins import attach, matched
+from matinee.operators.joins import attach, matched, measured
 from matinee.plans.films.costs import ANSWERED, NO_FILMS
 from matinee.plans.requests import calls_of
 from matinee.sources.warehouse import Warehouse
@@ -67,14 +67,14 @@ def films_by_actor_genre(
     There is one row per cast row, so repeats stay. Namesakes are pooled.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).table
-    asked = calls_of(table("routine_call"), "actor_films")
+    asked = measured(calls_of(table("routine_call"), "actor_films").drop("call_id").distinct())
     # Genres are matched last: an actor asked about in many genres is still followed only once.
-    actors = matched(table("actor"), asked, "actor_name")
+    actors = measured(matched(table("actor"), asked, "actor_name"))
     roles = attach(table("film_cast"), actors, "actor_id", "inner")
     films = attach(roles, table("film"), "film_id", "inner")
     named = attach(films, table("genre"), "genre_id", "inner")
     answers = named.select("actor_name", "genre_name", "title", "cost", "studio_id")
-    return matched(answers, asked, ["actor_name", "genre_name"])
+    return matched(answers, asked, ["actor_name", "genre_name"], unique=True)
 
 
 def register_views(warehouse: Warehouse, tables: Sequence[str]) -> None:

@@ -19,7 +19,7 @@ from matinee.plans.films.costs import CostWindow
 from matinee.plans.films.lookups import register_actor_films, sql_parameterised
 from matinee.plans.screenings.reports import least_screened_films, least_screened_films_on_day
 from matinee.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_right_result, assert_same_rows, write_tables
 
 MAY, JUNE = dt.date(2018, 5, 1), dt.date(2018, 6, 1)
 
@@ -41,6 +41,12 @@ def test_other_films_weighted_by_role_and_exclusive(spark, three_films):
     assert_same_rows(actor_other_films_cost(spark, three_films), [(1, 2, 52, 90)])
 
 
+def test_other_film_means_stay_exact_beyond_64_bit_totals(spark, tmp_path):
+    films = [(n, "Vast", 2**63 - n) for n in range(1, 6)]
+    data = write_tables(tmp_path, film=films, actor=[(1,)], film_cast=[(1, 1), (1, 1), (1, 5)])
+    assert_right_result(actor_other_films_cost(spark, data), actor_other_films_cost, data)
+
+
 def test_a_day_that_screens_every_film_reports_the_mean_cost(spark, three_films):
     all_time = [(MAY, 2, "B", 1, 20, 20), (JUNE, 1, "A", 3, 10, -1)]
     assert_same_rows(least_screened_films(spark, three_films), all_time)

@@ -137,6 +137,20 @@ def test_checkout_publishes_consistent_tables_once(spark, odd_dir, root):
     assert tables_with_passwords(warehouse) == ["client"]
 
 
+def test_absurd_quantities_are_refused_without_failing_the_batch(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        person=[{"person_id": name, "is_client": True} for name in "abc"],
+        lookup_entry=[(1, "restaurant", "Inn", 1)],
+        menu_entry=[(1, "dish", 1, 10, 5)],
+        cart=[(1, "a", 1), (2, "b", 1), (3, "c", 1)],
+        cart_item=[(1, 1, 2**63 - 1), (2, 1, 2**63 - 1), (3, 1, 5)],
+        routine_call=[call(n, "checkout", person_id=name) for n, name in enumerate("abc")],
+    )
+    outcomes = checkout_carts(spark, data).select("outcome", "total")
+    assert_same_rows(outcomes, [("out_of_stock", None)] * 2 + [("invoiced", 50)])
+
+
 def test_daily_runs_carry_stock_clients_and_numbers_across_a_stop(spark, tmp_path, root):
     # Five portions are in stock, and the carts of a, b and c want 4, 3 and 1.
     data = write_tables(
