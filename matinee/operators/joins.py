@@ -23,6 +23,12 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind the rows, would broadcast them."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
+
+
 def _own_shuffle(rows: DataFrame) -> DataFrame:
     """Make Spark forget how the rows are partitioned, without moving any of them.
 
@@ -35,6 +41,8 @@ def _own_shuffle(rows: DataFrame) -> DataFrame:
 
 def attach(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join ``details``, such as a dimension or an aggregate, to rows whose keys may be skewed."""
+    if fits_broadcast(details):
+        return rows.join(details, key_list(on), how)
     return _own_shuffle(_own_shuffle(rows).join(_own_shuffle(details), key_list(on), how))
 
 
@@ -64,12 +72,6 @@ def flag_matches(
     return attach(rows, keys, on).withColumn(flag, F.col(flag).isNotNull())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind the rows, would broadcast them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def measured(rows: DataFrame) -> DataFrame:
     """Rows that were picked from a large table, in a form whose true size Spark knows.
 

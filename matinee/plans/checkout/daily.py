@@ -61,7 +61,7 @@ def checkout_in_daily_runs(
 
     Everyone gets one turn per day, so a client registered on one day can be invoiced on the
     next. A day that has run is skipped, which is how the job resumes after a stop. A day cannot
-    run ahead of an earlier open one.
+    run ahead of an earlier open one, and should run only when its calls are complete.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     days = open_days(warehouse)

@@ -119,7 +119,7 @@ def load_film_catalog(
             unique=True,
         )
         # These describe the tables that were just replaced.
-        release.forget("film_version", "screening_version", "screening_count")
+        release.forget("film_version", "screening_version", "screening_count", "day_capacity")
     return _row_counts(warehouse, tables)
 
 

@@ -102,6 +102,16 @@ def test_models_answer_without_any_training_film(spark, tmp_path):
     assert_same_rows(predict_film_popularity(spark, data), [(1, 1, 1)])
 
 
+def test_models_answer_when_no_feature_tells_films_apart(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        film=[(1, "Dawn", 10, 2000, 1, 1), (2, "Dusk", 1000, 2000, 2, 2), (3, "New", 5, 2018)],
+        screening=[(n, 1, 1) for n in range(9)],
+    )
+    assert_same_rows(estimate_film_cost(spark, data), [(3, 100.0)])
+    assert predict_film_popularity(spark, data).first().predicted_tier in range(1, 6)
+
+
 def test_predicted_tiers_beat_the_best_constant(spark, larger_dir):
     rows = predict_film_popularity(spark, larger_dir).collect()
     rated = run_sql(larger_dir, spec_sql(rate_popularity)).to_pylist()
