@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arithmetic import or_zero
+from matinee.functions.arithmetic import or_zero, wide
 from matinee.functions.rules import holds
 from matinee.operators.changes import stack
 from matinee.operators.groups import largest_group
 from matinee.operators.joins import attach, matched, unmatched
-from matinee.operators.running import as_of_join, with_block
+from matinee.operators.running import as_of_join, look_back, with_block
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
 
@@ -25,6 +25,19 @@ FIRST_BLOCK_RISES = 512
 BLOCK_GROWTH = 4
 
 
+def effective_calls(calls: DataFrame, entries: DataFrame) -> DataFrame:
+    """The calls that can raise any of these entries, all of which must predate them.
+
+    After n calls with one name and limit, every price that they reach is at the limit or at
+    least n above the lowest of all. So however often a chain is called, few of its calls have to
+    be multiplied by its menus.
+    """
+    same_call = ["restaurant_name", "price"]
+    counted = look_back(calls.dropna().distinct(), same_call, "call_id", sums={"n": F.lit(1)})
+    lowest = entries.agg(F.min("price")).scalar()
+    return counted.filter(wide(lowest) + F.col("n") < F.col("price")).drop("n")
+
+
 def menu_rises(calls: DataFrame, restaurant: DataFrame) -> DataFrame:
     """``menu_id``, ``call_id`` and ``below``, once for each menu that a call reaches."""
     menus = restaurant.select("restaurant_name", "menu_id").dropna().distinct()

@@ -84,6 +84,19 @@ def test_drink_jobs_apply_calls_once_and_leave_dishes_alone(spark, odd_dir, root
     assert_same_rows(entries.filter("kind = 'dish'"), dishes)
 
 
+def test_a_chain_with_many_menus_and_calls_is_not_multiplied_out(spark, tmp_path):
+    # Every call on every menu would be 2.5 billion rises.
+    many = range(50_000)
+    data = write_tables(
+        tmp_path,
+        lookup_entry=[row for n in many for row in ((n, "menu"), (n, "restaurant", "Chain", n))],
+        menu_entry=[(n, "drink", 1, n % 3 * 5) for n in many],
+        routine_call=[call(n, "raise_drinks", restaurant_name="Chain", price=7) for n in many],
+    )
+    prices = raise_drink_prices(spark, data).select("old_price", "price").distinct()
+    assert_same_rows(prices, [(0, 7), (5, 7), (10, 10)])
+
+
 def tables_with_passwords(warehouse):
     return [name for name in warehouse.stored if "password" in warehouse.table(name).columns]
 
