@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from matinee.functions.rules import first_match
 from matinee.operators.changes import DELETE, INSERT, changes_of, diff_snapshots, net_changes
-from matinee.operators.joins import attach, flag_matches, narrowed, unmatched
+from matinee.operators.joins import attach, flag_matches, matched, narrowed, unmatched
 from matinee.plans.requests import unhandled
 from matinee.sources.schemas import POPULARITY_RULE, UNRATED, declared_schema
 from matinee.sources.scratch import materialize
@@ -66,7 +66,7 @@ def film_snapshot_diff(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     changes = pending_film_changes(warehouse, warehouse.table("film_change"))
     # A film without a change cannot differ, so only the changed ones are compared.
-    old = warehouse.table("film").drop("popularity").join(changes, "film_id", "left_semi")
+    old = matched(warehouse.table("film").drop("popularity"), changes, "film_id", unique=True)
     new = changes.filter(F.col("op") != DELETE).select(*old.columns)
     values = (
         F.col(side)[name].alias(f"{side}_{name}")

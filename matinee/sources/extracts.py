@@ -37,18 +37,27 @@ def verify_extract(spark: SparkSession, data_dir: str, table: str) -> None:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
-def opening_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A declared table as it stands before any job has changed it."""
+def opening_table(
+    spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
+) -> DataFrame:
+    """A declared table as it stands before any job has changed it.
+
+    Without ``verify``, a column that its extract lacks reads as null.
+    """
+
+    def read(extract: str) -> DataFrame:
+        if verify:
+            verify_extract(spark, data_dir, extract)
+        return read_extract(spark, data_dir, extract)
+
     if table in EXTRACTS:
-        return read_extract(spark, data_dir, table)
+        return read(table)
     if table in LOOKUPS:
         source = {f"{table}_id": "entry_id", f"{table}_name": "entry_name"}
         columns = [f"{source.get(name, name)} AS {name}" for name in declared_schema(table).names]
-        entries = read_extract(spark, data_dir, "lookup_entry")
-        return entries.filter(F.col("kind") == table).selectExpr(*columns)
+        return read("lookup_entry").filter(F.col("kind") == table).selectExpr(*columns)
     if table == "client":
-        people = read_extract(spark, data_dir, "person")
-        return people.filter("is_client").select(*declared_schema(table).names)
+        return read("person").filter("is_client").select(*declared_schema(table).names)
     if table in LEDGERS:
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared_schema(table)]
         return spark.range(1).select(*nulls).limit(0)

@@ -44,9 +44,12 @@ class ReleaseConflict(RuntimeError):
 class Warehouse:
     """The extracts in ``data_dir``, overlaid with the tables published under ``root``.
 
-    Without a ``root`` this is a trial run: output goes to the shared scratch folder and is gone
-    when the application ends. With ``defer_rewrites``, updates and deletes are stored as small
-    layers instead of rewriting their table, which suits the frequent small changes of a stream.
+    Extracts are checked against their declared columns first, so that a broken delivery is not
+    published. Without a ``root`` this is a trial run: that check is left out, and output goes to
+    the shared scratch folder until the application ends.
+
+    With ``defer_rewrites``, updates and deletes are stored as small layers instead of rewriting
+    their table, which suits the frequent small changes of a stream.
     """
 
     def __init__(
@@ -65,6 +68,7 @@ class Warehouse:
         self.changed_in: dict[str, int] = {}
         self.finished_steps: list[str] = []
         self._opened: dict[str, DataFrame] = {}
+        self._is_trial = not root
         self._root = files.qualified(spark, str(root)) if root else None
         self.refresh()
 
@@ -93,7 +97,7 @@ class Warehouse:
             self._opened[name] = (
                 self.stored[name].rows(self.spark, self.root)
                 if name in self.stored
-                else opening_table(self.spark, self.data_dir, name)
+                else opening_table(self.spark, self.data_dir, name, verify=not self._is_trial)
             )
         return self._opened[name]
 
