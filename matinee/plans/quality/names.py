@@ -86,7 +86,8 @@ def get_or_create_names(
 ) -> DataFrame:
     """Resolve the studio, genre and drink names in calls to ids, adding those that are unknown.
 
-    New names get consecutive ids in the order in which they were first given.
+    New names get consecutive ids in the order in which they were first given. A new drink takes
+    that call's description and volume.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     log = warehouse.table("routine_call")
@@ -94,8 +95,9 @@ def get_or_create_names(
     with warehouse.release() as release:
         for kind, call_type in CREATED_BY.items():
             name, id_column = f"{kind}_name", f"{kind}_id"
-            requests = calls_of(log, call_type).select(name, "call_id")
-            resolved = get_or_create(requests, warehouse.table(kind), name, id_column, "call_id")
+            entries = warehouse.table(kind)
+            requests = calls_of(log, call_type).select("call_id", *entries.drop(id_column).columns)
+            resolved = get_or_create(requests, entries, name, id_column, "call_id")
             release.append(kind, resolved.filter(F.col("status") == "created"))
             report = resolved.select(F.lit(kind), name, "call_id", "status", id_column)
             reports.append(report.toDF("kind", "entry_name", "first_call_id", "status", "entry_id"))

@@ -12,6 +12,7 @@ from matinee.plans.checkout.people import register_clients
 from matinee.plans.drinks.additions import add_drinks_keep_parents, add_drinks_to_menus
 from matinee.plans.drinks.maintenance import delete_drinks_cascade, maintain_drink_menus
 from matinee.plans.drinks.prices import raise_drink_prices
+from matinee.plans.quality.names import get_or_create_names
 from matinee.sources.warehouse import Warehouse
 from tests.serial_models import checked_out
 from tests.support import (
@@ -74,6 +75,14 @@ def test_a_staged_addition_keeps_the_drink_of_a_refused_link(spark, bar, root):
     )
 
 
+def test_a_drink_created_from_its_name_keeps_its_first_description(spark, bar, root):
+    get_or_create_names(spark, bar, root)
+    assert_same_rows(
+        Warehouse(spark, bar, root).table("drink"),
+        [(5, "Tea", "stored", 100), (6, "Mead", "no menu", 250), (7, "Ale", "first", 250)],
+    )
+
+
 @pytest.mark.parametrize("job", [raise_drink_prices, delete_drinks_cascade, maintain_drink_menus])
 def test_drink_jobs_apply_calls_once_and_leave_dishes_alone(spark, odd_dir, root, job):
     job(spark, odd_dir, root)
