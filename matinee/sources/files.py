@@ -25,6 +25,16 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files in a folder whose names end in ``old`` to end in ``new``."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        renamed = location.suffix(f"/{name.removesuffix(old)}{new}")
+        if name.endswith(old) and not file_system.rename(status.getPath(), renamed):
+            raise OSError(f"Could not rename {name} in {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
