@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +20,12 @@ from matinee.llm.corpus import clean_text
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 512
+# How a byte-level BPE splits text before it merges.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# A far longer run of white space overflows the stack of tiktoken's pattern matcher.
+_LONGEST_QUICK_WORD = 10_000
+
 _DOCUMENTS_PER_BATCH = 256
 
 
@@ -73,10 +79,11 @@ def _pieces(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.Reco
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word of a batch only once, where that is exact.
+    """The ids that the ``tokenizers`` library gives, found faster for a plain byte-level BPE.
 
-    A plain byte-level BPE never merges across a space that has a visible character on either
-    side, so texts can be cut there. Any other tokenizer is given whole texts.
+    Such a BPE never merges across a space that has a visible character on either side. So texts
+    are cut there, and each distinct word of a batch is encoded once, by ``tiktoken`` with the same
+    vocabulary. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -84,35 +91,34 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        ranks = _merge_ranks(json.loads(definition))
+        self._by_word = ranks and tiktoken.Encoding(
+            "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
-        if self._token_bytes is None:
-            return (self._ids(text.as_py(), words=False).tobytes() for text in texts)
+        if not self._by_word:
+            return (np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts)
         words, firsts = _cut_into_words(texts)
         words = words.dictionary_encode()
         known, numbers = self._encode_words(words.dictionary), words.indices.to_numpy()
         return (known.take(numbers[a:b]).buffers()[2].to_pybytes() for a, b in pairwise(firsts))
 
-    def _ids(self, text: str | list[str], *, words: bool) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=words, add_special_tokens=False
-        )
-        return np.array(encoding.ids, ID_TYPE)
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        calls = (words.slice(i, _WORDS_PER_CALL) for i in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate(
-            [np.empty(0, ID_TYPE), *(self._ids(call.to_pylist(), words=True) for call in calls)]
-        )
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
-        tokens_so_far = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        return _slices(pa.large_binary(), ids, np.append(0, tokens_so_far) * ID_TYPE.itemsize)
+        ids, ends = array("L"), array("q", [0])
+        quick_ids = self._by_word.encode_ordinary
+        for word in words.to_numpy(zero_copy_only=False):
+            ids.fromlist(quick_ids(word) if len(word) <= _LONGEST_QUICK_WORD else self._ids(word))
+            ends.append(len(ids))
+        return _slices(pa.large_binary(), np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize)
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """The bytes of text that each id stands for, if this is a plain byte-level BPE."""
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is a plain byte-level BPE with ids in merge order."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     if (
         (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
@@ -120,12 +126,17 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or definition.get("normalizer")
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         or not all(token["special"] for token in definition["added_tokens"])
-        or sum(len(token) == 1 for token in model["vocab"]) != 256
     ):
         return None
-    sizes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
-    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
-    return sizes
+    # The vocabulary writes a visible byte as itself, and the others as characters from 256 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    as_bytes = dict(enumerate(hidden, 256))
+    single = [token for token in model["vocab"] if len(token) == 1]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in single + merged]
+    if len(single) != 256 or any(one >= other for one, other in pairwise(ids[256:])):
+        return None
+    return dict(zip((name.translate(as_bytes).encode("latin-1") for name in single + merged), ids))
 
 
 def _slices(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) -> pa.Array:

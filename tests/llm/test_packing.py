@@ -62,6 +62,7 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(name):
     luck, path = random.Random(0), os.path.join(os.environ["TOKENIZER_DIR"], name)
     bits = [*"    \n\t\r'sa1.!é😀\0\x1c\x7f\x85\xa0 ", "the", "ll", "<|endoftext|>"]
     texts = ["".join(luck.choices(bits, k=luck.randrange(14))) for _ in range(5000)]
+    texts.append("\n" * 1_100_000 + "x")
     encoder = Encoder(Path(path).read_text())
     assert list(encoder.encode(pa.array(texts))) == plain_ids(texts, path)
     assert list(encoder.encode(pa.array(texts)[50:60])) == plain_ids(texts[50:60], path)
