@@ -9,10 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that sends Python a few megabytes at a time.
+
+    A Python worker needs several times its batch, outside of the executor's heap, and keeps that
+    memory for later tasks. A size that the session has set itself is left alone.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return texts
+
+
 def clean_text(text: Column | str) -> Column:
     """The text with null as empty and any broken UTF-8 as replacement characters."""
     column = F.col(text) if isinstance(text, str) else text

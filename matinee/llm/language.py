@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import clean_text
+from matinee.llm.corpus import clean_text, in_small_batches
 from matinee.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -70,7 +70,7 @@ def train_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_gram_counts(batch, order) for batch in batches if batch.num_rows)
 
-    texts = docs.filter(F.isnotnull("lang") & _has_letter("text"))
+    texts = in_small_batches(docs).filter(F.isnotnull("lang") & _has_letter("text"))
     suffixes = (
         F.col("gram").bitwiseAND(marker - 1).bitwiseOR(marker)
         for marker in (1 << 8 * size for size in range(1, order + 2))
@@ -124,7 +124,7 @@ def filter_by_language(
     """
     wanted = list(model.trees if languages is None else languages)
     verdict = identify_language("text", model)
-    return docs.filter(
+    return in_small_batches(docs).filter(
         verdict.lang_pred.isin(wanted)
         & (verdict.score >= min_score)
         & (verdict.bits_per_byte < max_bits_per_byte)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import clean_text
+from matinee.llm.corpus import clean_text, in_small_batches
 
 SIGNATURE_SIZE = 128
 
@@ -95,4 +95,4 @@ def fingerprint_documents(
     for place, name in enumerate(others, 1):
         added[f"{name}_fingerprint"] = prints[place]
         added[f"near_{name}"] = likeness(prints[0], prints[place], size)
-    return docs.withColumns(added)
+    return in_small_batches(docs).withColumns(added)

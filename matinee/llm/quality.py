@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.llm.corpus import in_small_batches
 from matinee.llm.style import STYLE_DIMENSIONS, style_vector
 from matinee.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def filter_by_quality(
 
     Each row is judged by itself. Null and blank texts score 0.
     """
-    return docs.filter(quality_score(style_vector("text"), model) >= min_score)
+    return in_small_batches(docs).filter(quality_score(style_vector("text"), model) >= min_score)
 
 
 def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.captures import assemble_captures
+from matinee.llm.corpus import in_small_batches
 from matinee.llm.language import LanguageModel, identify_language, train_language_model
 from matinee.llm.licenses import scan_licenses
 from matinee.llm.mixing import cycling_weights, plan_mix
@@ -125,7 +126,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_styles(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``style`` vector."""
-    return docs.select("doc_id", style_vector("text").alias("style"))
+    return in_small_batches(docs).select("doc_id", style_vector("text").alias("style"))
 
 
 def learn_quality(styles: DataFrame, labels: DataFrame) -> QualityModel:

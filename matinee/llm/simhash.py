@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import document_key, take_documents, utf8, word_blocks
+from matinee.llm.corpus import document_key, in_small_batches, take_documents, utf8, word_blocks
 from matinee.llm.covering import BITS, hamming_components
 from matinee.operators.joins import attach
 from matinee.sources.scratch import materialize
@@ -87,7 +87,7 @@ def drop_near_duplicates(
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    return materialize(docs.select(document_key().alias("key"), fingerprint))
+    return materialize(in_small_batches(docs).select(document_key().alias("key"), fingerprint))
 
 
 def _smallest(key: str) -> Column:

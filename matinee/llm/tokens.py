@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from matinee.llm.corpus import clean_text
+from matinee.llm.corpus import clean_text, in_small_batches
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -59,7 +59,7 @@ def token_pieces(
                 doc_ids = batch["doc_id"].slice(first, _DOCUMENTS_PER_BATCH)
                 yield _pieces(doc_ids, [next(encoded) + ending for _ in doc_ids], capacity)
 
-    texts = docs.select("doc_id", clean_text("text").alias("text"))
+    texts = in_small_batches(docs).select("doc_id", clean_text("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import utf8
+from matinee.llm.corpus import in_small_batches, utf8
 from matinee.operators.joins import attach
 from matinee.sources.files import change_suffix
 from matinee.sources.scratch import materialize
@@ -66,7 +66,7 @@ def write_warc(
         return pa.array(packed, pa.binary())
 
     members = compress(_capture_records(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"))
-    lines = attach(rows, originals, "digest").select(members.cast("string"))
+    lines = attach(in_small_batches(rows), originals, "digest").select(members.cast("string"))
     lines.write.text(folder, lineSep="\0")
     change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
 
@@ -163,7 +163,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     packed = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.text(folder, wholetext=True, pathGlobFilter="*.warc")
     content = ["_metadata.file_path", F.col("value").cast("binary")]
-    pieces = packed.select(*content).union(plain.select(*content))
+    pieces = in_small_batches(packed.select(*content).union(plain.select(*content)))
     framed = pieces.mapInArrow(_frame, "header binary, http binary, payload binary")
     header = F.make_valid_utf8(F.col("header").cast("string"))
 
