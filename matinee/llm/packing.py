@@ -9,6 +9,7 @@ most, however many pieces there are.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -17,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.session import rows_per_task
+from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialize
 
 MAX_CAPACITY = 1 << 17
 
+_LANES_PER_TASK = 8
+
 
 class Run(NamedTuple):
     """``count`` pieces of a length, from ``first_rank`` on, dealt to consecutive sequences."""
@@ -87,10 +90,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def _ranked(staged: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add the ``rank`` within a length. A common length is dealt into lanes that rank apart."""
-    spark = staged.sparkSession
-    limit = rows_per_task(spark)
-    lanes = [-(-histogram.get(size, 0) // limit) for size in range(max(histogram, default=0) + 1)]
+    """Add the ``rank`` within a length.
+
+    A length is dealt into lanes that rank apart, as many as its share of the rows or of the
+    tokens calls for. Full pieces, above all, carry far more ids than their number suggests.
+    """
+    rows, tokens = sum(histogram.values()), sum(size * n for size, n in histogram.items())
+    all_lanes = _LANES_PER_TASK * shuffle_partitions(staged.sparkSession)
+    lanes = [1] * (max(histogram, default=0) + 1)
+    for size, count in histogram.items():
+        lanes[size] = math.ceil(all_lanes * count * max(1 / rows, size / max(tokens, 1)))
     own_lanes = F.get(F.from_json(F.lit(str(lanes)), "array<bigint>"), F.col("length").cast("int"))
     dealt = staged.withColumn("lane", F.pmod(F.xxhash64("row"), own_lanes))
     ahead = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
