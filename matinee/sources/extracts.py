@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.sources import files
 from matinee.sources.schemas import EXTRACTS, LEDGERS, LOOKUPS, SchemaError, declared_schema
 
 # The day that jobs take as today unless they are given another. They never read the clock, so
@@ -14,6 +15,8 @@ from matinee.sources.schemas import EXTRACTS, LEDGERS, LOOKUPS, SchemaError, dec
 BUSINESS_DATE = dt.date(2018, 12, 21)
 BUSINESS_TIME = dt.datetime.combine(BUSINESS_DATE, dt.time())
 
+_verified: set[tuple] = set()
+
 
 def extract_path(data_dir: str, table: str) -> str:
     """Where an extract lies."""
@@ -37,17 +40,18 @@ def verify_extract(spark: SparkSession, data_dir: str, table: str) -> None:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
-def opening_table(
-    spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
-) -> DataFrame:
+def opening_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A declared table as it stands before any job has changed it.
 
-    Without ``verify``, a column that its extract lacks reads as null.
+    Its extract is verified first, once per application and delivery.
     """
 
     def read(extract: str) -> DataFrame:
-        if verify:
+        path = extract_path(data_dir, extract)
+        delivery = spark.sparkContext.applicationId, path, files.modified(spark, path)
+        if delivery not in _verified:
             verify_extract(spark, data_dir, extract)
+            _verified.add(delivery)
         return read_extract(spark, data_dir, extract)
 
     if table in EXTRACTS:

@@ -25,6 +25,20 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed; None if it is not there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files in a folder whose names end in ``old`` to end in ``new``."""
     file_system, location = _locate(spark, folder)

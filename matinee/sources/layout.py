@@ -22,6 +22,11 @@ def month_folder(date: Column | str) -> Column:
     return F.coalesce(F.left(first_day, F.length(first_day) - 3), F.lit(UNDATED))
 
 
+def months_of(rows: DataFrame, date: str) -> list[str]:
+    """The month folders that these rows belong in: one short value per calendar month."""
+    return [month for (month,) in rows.select(month_folder(date)).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class Layer:
     """One folder: rows added to a table or, if it ``removes``, keys taken from earlier layers."""
@@ -35,6 +40,10 @@ class Layer:
         """Whether the path is relative to the warehouse, which can so be moved, or an extract's."""
         return self.path.startswith(f"{DATA_FOLDER}/")
 
+    def location(self, root: str) -> str:
+        """The full path, for a warehouse at ``root``."""
+        return f"{root}/{self.path}" if self.is_own else self.path
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -91,5 +100,4 @@ class StoredTable:
         schema = StructType.fromJson(self.schema)
         if self.month_of:
             schema = schema.add(MONTH, "string")
-        paths = (f"{root}/{layer.path}" if layer.is_own else layer.path for layer in layers)
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*(layer.location(root) for layer in layers))

@@ -34,6 +34,11 @@ EXTRACTS = {
         menu_id BIGINT, drink_name STRING, description STRING, volume INT, units BIGINT,
         price BIGINT, drink_id BIGINT, restaurant_name STRING, person_id STRING,
         username STRING, password STRING, phone STRING, invoice_date DATE""",
+    "booked_invoice": """invoice_id BIGINT NOT NULL, person_id STRING, invoice_date DATE,
+        total BIGINT""",
+    "booked_line": "invoice_id BIGINT, dish_id BIGINT, restaurant_id BIGINT, quantity BIGINT",
+    "stock_movement": """movement_id BIGINT NOT NULL, moved_on DATE, reason STRING NOT NULL,
+        menu_id BIGINT, dish_id BIGINT, units BIGINT, invoice_id BIGINT""",
 }
 
 # Delivered together in lookup_entry, told apart by its kind column.
@@ -56,8 +61,12 @@ LEDGERS = {
         restaurant_id BIGINT NOT NULL, total BIGINT NOT NULL""",
     "invoice_line": """invoice_id BIGINT NOT NULL, dish_id BIGINT NOT NULL,
         restaurant_id BIGINT NOT NULL, quantity BIGINT NOT NULL""",
-    "stock_movement": """menu_id BIGINT NOT NULL, dish_id BIGINT NOT NULL, price BIGINT,
+    "dish_sale": """menu_id BIGINT NOT NULL, dish_id BIGINT NOT NULL, price BIGINT,
         sold BIGINT NOT NULL, units BIGINT""",
+    "stock_claim": """batch BIGINT NOT NULL, call_id BIGINT NOT NULL, menu_id BIGINT NOT NULL,
+        dish_id BIGINT NOT NULL, units BIGINT NOT NULL, quantity DECIMAL(38, 0) NOT NULL,
+        total DECIMAL(38, 0), granted BOOLEAN NOT NULL""",
+    "late_row": "journal STRING NOT NULL, id BIGINT NOT NULL, highest_served BIGINT NOT NULL",
     "checkout_run": """run_date DATE NOT NULL, new_clients BIGINT, invoices BIGINT,
         revenue BIGINT, invoices_so_far BIGINT, carts_left BIGINT""",
     "film_version": "film_id BIGINT NOT NULL, last_seq BIGINT NOT NULL",
@@ -74,6 +83,23 @@ LEDGERS = {
 DELIVERED = {**EXTRACTS, **LOOKUPS, "client": CLIENT}
 DECLARED = {**DELIVERED, **LEDGERS}
 
+# What jobs record about the state of each group of tables, and about the requests that led to it.
+# It is only true of those tables, so a load that replaces them starts it afresh as well.
+CATALOGUE_RECORDS = """
+    film_version film_insert refused_film_insert served_film_delete cost_raise cost_raise_entry
+    registration_outcome actor_suggestion screening_count rerated_film rerating change_rerating
+    screening_version served_screening_insert served_screening_delete
+    screening_delete_outcome refused_screening_delete screening_update_outcome
+    refused_screening_update screening_replay_outcome refused_screening_change
+    day_capacity capacity_decision
+""".split()
+RESTAURANT_RECORDS = """
+    checkout_outcome checkout_run dish_sale stock_claim opened_account returning_checkout_outcome
+    booked_invoice booked_line stock_movement
+    add_drink_outcome refused_drink_call replaced_orphan_entry served_drink_delete
+    applied_price_rise drink_price_change replayed_drink_call created_drink
+""".split()
+
 # A film that was never rated has popularity 0; ratings run up to 5.
 UNRATED = 0
 POPULARITY_RULE = "popularity BETWEEN 0 AND 5"

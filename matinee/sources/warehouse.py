@@ -26,14 +26,17 @@ from pyspark.sql.types import StructType
 
 from matinee.operators.changes import conform
 from matinee.operators.constraints import enforce
-from matinee.operators.joins import fits_broadcast, unmatched
+from matinee.operators.joins import matched, unmatched
 from matinee.sources import files, schemas
 from matinee.sources.extracts import extract_path, opening_table
-from matinee.sources.layout import DATA_FOLDER, MONTH, Layer, StoredTable, month_folder
+from matinee.sources.layout import DATA_FOLDER, MONTH, Layer, StoredTable, month_folder, months_of
 from matinee.sources.scratch import scratch_scope, trial_path
 
-# A table that has gathered this many layers is rewritten as one by its next change.
+# A table is rewritten as one layer by its next change once it has gathered this many, or once its
+# deferred changes have reached this share of the bytes that it was last written with.
 MAX_LAYERS = 32
+MAX_DEFERRED_SHARE = 0.5
+
 CONCURRENT_WRITES = 8
 
 
@@ -45,8 +48,8 @@ class Warehouse:
     """The extracts in ``data_dir``, overlaid with the tables published under ``root``.
 
     Extracts are checked against their declared columns first, so that a broken delivery is not
-    published. Without a ``root`` this is a trial run: that check is left out, and output goes to
-    the shared scratch folder until the application ends.
+    published. Without a ``root`` this is a trial run, whose output goes to the shared scratch
+    folder until the application ends.
 
     With ``defer_rewrites``, updates and deletes are stored as small layers instead of rewriting
     their table, which suits the frequent small changes of a stream.
@@ -68,7 +71,6 @@ class Warehouse:
         self.changed_in: dict[str, int] = {}
         self.finished_steps: list[str] = []
         self._opened: dict[str, DataFrame] = {}
-        self._is_trial = not root
         self._root = files.qualified(spark, str(root)) if root else None
         self.refresh()
 
@@ -97,7 +99,7 @@ class Warehouse:
             self._opened[name] = (
                 self.stored[name].rows(self.spark, self.root)
                 if name in self.stored
-                else opening_table(self.spark, self.data_dir, name, verify=not self._is_trial)
+                else opening_table(self.spark, self.data_dir, name)
             )
         return self._opened[name]
 
@@ -126,7 +128,7 @@ class Warehouse:
         tables = self.stored | release.changed
         state = {
             "version": version,
-            "steps": self.finished_steps + ([step] if step else []),
+            "steps": release.finished_steps + ([step] if step else []),
             "changed_in": self.changed_in | dict.fromkeys(release.changed, version),
             "tables": {name: asdict(table) for name, table in tables.items() if table},
         }
@@ -157,6 +159,7 @@ class Release:
 
     def __init__(self, warehouse: Warehouse, folder: str, pool: ThreadPoolExecutor) -> None:
         self.changed: dict[str, StoredTable | None] = {}
+        self.finished_steps = list(warehouse.finished_steps)
         self._warehouse = warehouse
         self._folder = folder
         self._pool = pool
@@ -213,15 +216,17 @@ class Release:
         self.merge(name, rows.select(*key), rows)
 
     def merge(self, name: str, keys: DataFrame, rows: DataFrame | None) -> None:
-        """Remove the rows named by the distinct ``keys``, then add the whole ``rows``."""
+        """Remove the rows named by the distinct ``keys``, then add the whole ``rows``.
+
+        Of a table that is kept by month, only the months that lose or gain a row are rewritten.
+        """
         warehouse = self._warehouse
         stored = warehouse.stored.get(name)
         if stored and keys.isEmpty() and (rows is None or rows.isEmpty()):
             return
         same_key = stored is None or stored.removal_key in (None, keys.columns)
         if self._is_new(name) or not (warehouse.defer_rewrites and same_key):
-            kept = unmatched(warehouse.table(name), keys, keys.columns, unique=True)
-            self.replace(name, kept if rows is None else kept.union(rows.select(*kept.columns)))
+            self._rewrite(name, keys, rows)
             return
         self._continue(name)
         self.changed[name] = replace(self.changed[name], removal_key=keys.columns)
@@ -257,10 +262,25 @@ class Release:
         return name not in self._warehouse.stored and name not in schemas.DELIVERED
 
     def _is_due_for_rewrite(self, stored: StoredTable) -> bool:
-        """Too many layers, or so many removed keys that every read would need a shuffle."""
+        if stored.removal_key is None or len(stored.layers) >= MAX_LAYERS:
+            return len(stored.layers) >= MAX_LAYERS
         spark, root = self._warehouse.spark, self._warehouse.root
-        costly_reads = stored.removal_key and not fits_broadcast(stored.removals(spark, root))
-        return costly_reads or len(stored.layers) >= MAX_LAYERS
+        base, *changes = (files.size(spark, layer.location(root)) for layer in stored.layers)
+        return sum(changes) >= MAX_DEFERRED_SHARE * base
+
+    def _rewrite(self, name: str, keys: DataFrame, rows: DataFrame | None) -> None:
+        def merged(part: DataFrame) -> DataFrame:
+            kept = unmatched(part, keys, keys.columns, unique=True)
+            return kept if rows is None else kept.union(rows.select(*kept.columns))
+
+        table = self._warehouse.table
+        if not self._warehouse.is_kept_by_month(name):
+            self.replace(name, merged(table(name)))
+            return
+        date = self._warehouse.stored[name].month_of
+        leaving = matched(table(name), keys, keys.columns, unique=True).select(date)
+        months = months_of(leaving if rows is None else leaving.union(rows.select(date)), date)
+        self.replace_months(name, months, merged(table(name, months)))
 
     def _start(self, name: str, table: StoredTable | None) -> None:
         if name in self.changed:
