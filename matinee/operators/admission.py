@@ -4,7 +4,7 @@ A running total is not enough, because a refused request takes nothing and so le
 later, smaller one. The input has one *claim* per request and resource:
 
 =============  ================================================================================
-``lane``       requests in different lanes share no resource
+``lane``       requests in different lanes share no resource; worked out if it is left out
 ``request``    the request's id, which is also its place in the queue
 ``resource``   what is claimed
 ``available``  how much there is of it before any of these requests
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.changes import stack
 from matinee.operators.folds import walk_groups
+from matinee.operators.graph import components
 from matinee.operators.groups import largest_group
 from matinee.operators.joins import attach, matched, unmatched
 from matinee.operators.running import look_back
@@ -45,6 +46,8 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     """
     limit = rows_per_task(claims.sparkSession)
     claims = materialize(_contested(claims))
+    if "lane" not in claims.columns:
+        claims = materialize(with_lanes(claims))
     refusals = []
     while largest_group(claims, "lane") > limit:
         verdicts = _replay(_heads(claims, limit)).unionByName(_surely_granted(claims))
@@ -56,12 +59,22 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     return stack([*refusals, _replay(claims).filter(~F.col("granted")).select("request")])
 
 
+def with_lanes(claims: DataFrame) -> DataFrame:
+    """Add the finest ``lane``: requests share one only if a chain of resources links them."""
+    linked = components(claims.selectExpr("request AS member", "resource AS `group`"))
+    laned = attach(claims, linked.toDF("request", "lane"), "request")
+    return laned.withColumn("lane", F.coalesce("lane", "request"))
+
+
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on resources where some claim would fail if all the others were granted."""
     taken = F.greatest("use", F.lit(0))
     room_for_others = F.min(F.col("available") - F.col("need") + taken)
-    scarce = claims.groupBy(*_RESOURCE).agg((F.sum(taken) > room_for_others).alias("scarce"))
-    return attach(claims, scarce.filter("scarce"), _RESOURCE, "inner").select(*CLAIM_COLUMNS)
+    resource, columns = (
+        [name for name in names if name in claims.columns] for names in (_RESOURCE, CLAIM_COLUMNS)
+    )
+    scarce = claims.groupBy(*resource).agg((F.sum(taken) > room_for_others).alias("scarce"))
+    return attach(claims, scarce.filter("scarce"), resource, "inner").select(*columns)
 
 
 def _heads(claims: DataFrame, limit: int) -> DataFrame:

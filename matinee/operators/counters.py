@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.folds import walk_groups
@@ -15,6 +14,9 @@ from matinee.operators.running import look_back, slices_needed
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
 
+# Appending to an array copies it, so the counts are gathered in chunks of this many.
+CHUNK_MOVES = 64
+
 
 def bounded_counts(steps: DataFrame, keys: Keys, floor: int, ceiling: int) -> DataFrame:
     """Take each key's steps in order: the keys, ``seq``, ``step``, ``accepted``, ``count_after``.
@@ -27,14 +29,31 @@ def bounded_counts(steps: DataFrame, keys: Keys, floor: int, ceiling: int) -> Da
     groups = keys
     if slices_needed(steps, keys, "seq"):
         steps, groups = _in_blocks(steps, keys, floor, ceiling), [*keys, "block"]
-    return walk_groups(
-        steps,
-        groups,
-        "seq",
-        ["seq", "step", "opening"],
-        partial(_count, floor, ceiling),
-        "seq BIGINT, step INT, accepted BOOLEAN, count_after BIGINT",
-    ).drop("block")
+    moves = F.sort_array(F.collect_list(F.struct("seq", "step"))).alias("moves")
+    gathered = steps.groupBy(*groups).agg(moves, F.max("opening").cast("long").alias("opening"))
+    before, after = (F.slice("counts", start, F.size("moves")) for start in (1, 2))
+    return (
+        gathered.withColumn("counts", _counts_along(floor, ceiling))
+        .select(*keys, F.inline(F.arrays_zip("moves", before.alias("old"), after.alias("new"))))
+        .selectExpr(*keys, "moves.*", "old <> new AS accepted", "new AS count_after")
+    )
+
+
+def _counts_along(floor: int, ceiling: int) -> Column:
+    """The ``opening`` count followed by that after each of the ``moves``."""
+
+    def take_move(counts: Column, move: Column) -> Column:
+        count = F.element_at(counts, -1)
+        allowed = F.when(move.step > 0, count < ceiling).otherwise(count > floor)
+        return F.array_append(counts, F.when(allowed, count + move.step).otherwise(count))
+
+    def take_chunk(chunks: Column, start: Column) -> Column:
+        last = F.slice(F.element_at(chunks, -1), -1, 1)
+        counts = F.aggregate(F.slice("moves", start, CHUNK_MOVES), last, take_move)
+        return F.array_append(chunks, F.slice(counts, 2, CHUNK_MOVES))
+
+    starts = F.sequence(F.lit(1), F.size("moves"), F.lit(CHUNK_MOVES))
+    return F.flatten(F.aggregate(starts, F.array(F.array("opening")), take_chunk))
 
 
 def _in_blocks(steps: DataFrame, keys: list[str], floor: int, ceiling: int) -> DataFrame:
@@ -93,13 +112,3 @@ def _chain(summaries: Iterator[tuple]) -> Iterator[tuple[int, int]]:
         count = opening if count is None else count
         yield block, count
         count = _clamp(count + step, low, high)
-
-
-def _count(floor: int, ceiling: int, steps: Iterator[tuple]) -> Iterator[tuple]:
-    count = None
-    for seq, step, opening in steps:
-        count = opening if count is None else count
-        accepted = count < ceiling if step > 0 else count > floor
-        if accepted:
-            count += step
-        yield seq, step, accepted, count

@@ -88,17 +88,25 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return best.select("node", leader.alias("leader"))
 
 
+def reachable(starts: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The memberships in the ``components`` of any ``member`` of ``starts``."""
+    labels = materialize(components(memberships))
+    within_reach = matched(labels, matched(labels, starts, "member"), "component")
+    return matched(memberships, within_reach, "member", unique=True)
+
+
 def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     """``member`` and its least number of ``hops`` from any member of ``starts``, if reachable.
 
+    Only the components of the starts are searched, so no hop reads what cannot be reached.
     A hop only has to know the last two frontiers, and writes only the next. Whenever half of the
     members have been passed, their memberships are dropped, so the work shrinks as the search
     spreads. Once the frontier is past its peak and the remainder fits one task, that task follows
     the last chains to their end, instead of a Spark job for each step along them.
     """
     limit = rows_per_task(memberships.sparkSession)
-    links, rows, members = _counted(memberships)
     frontier = behind = materialize(starts.select("member").distinct())
+    links, rows, members = _counted(reachable(frontier, materialize(memberships)))
     found = [frontier.withColumn("hops", F.lit(0))]
     passed = width = 0
     for hops in count(1):

@@ -26,6 +26,8 @@ MAX_CUTS = 1 << 17
 # A page of cut points holds fewer than two to this power.
 PAGE_BITS = 6
 
+Measures = Mapping[str, Column]
+
 
 def _sample(rows: DataFrame, columns: list[str], slice_rows: int) -> tuple[DataFrame, int]:
     """A repeatable sample for measuring groups, and how many of its rows stand for one slice."""
@@ -89,7 +91,7 @@ def _with_slice(rows: DataFrame, keys: list[str], order: list[str], slices: int)
 
 
 def _over_earlier_rows(
-    partition: list[str], order: list[str], sums: Mapping[str, Column], lasts: Mapping[str, Column]
+    partition: list[str], order: list[str], sums: Measures, lasts: Measures, maxima: Measures
 ) -> dict[str, Column]:
     earlier = (
         Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -97,6 +99,7 @@ def _over_earlier_rows(
     return {
         **{name: or_zero(F.sum(value).over(earlier)) for name, value in sums.items()},
         **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in lasts.items()},
+        **{name: F.max(value).over(earlier) for name, value in maxima.items()},
     }
 
 
@@ -105,29 +108,33 @@ def look_back(
     keys: Keys,
     order: Keys,
     *,
-    sums: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
+    sums: Measures | None = None,
+    lasts: Measures | None = None,
+    maxima: Measures | None = None,
     slices: int | None = None,
 ) -> DataFrame:
     """Add new columns that describe the strictly earlier rows of the same key.
 
     Each entry of ``sums`` gives the total of its expression over those rows, 0 if there are
-    none. Each entry of ``lasts`` gives its latest non-null value among them. ``order`` is
-    ascending with nulls first, and must have no ties within a key. ``slices`` may give
-    ``slices_needed`` where that is known from rows that are cheaper to read.
+    none. Each entry of ``lasts`` gives its latest non-null value among them, and each of
+    ``maxima`` its highest. ``order`` is ascending with nulls first, and must have no ties within
+    a key. ``slices`` may give ``slices_needed`` where that is known from rows that are cheaper
+    to read.
     """
-    keys, order, sums, lasts = key_list(keys), key_list(order), sums or {}, lasts or {}
+    keys, order = key_list(keys), key_list(order)
+    sums, lasts, maxima = measures = sums or {}, lasts or {}, maxima or {}
     if slices is None:
         slices = slices_needed(rows, keys, order)
     if not slices:
-        return rows.withColumns(_over_earlier_rows(keys, order, sums, lasts))
+        return rows.withColumns(_over_earlier_rows(keys, order, *measures))
 
-    sliced = _with_slice(rows, keys, order, slices)
+    sliced = _with_slice(materialize(rows), keys, order, slices)
     summaries = (
         sliced.filter("_is_cut")
         .groupBy("_group", "_slice")
         .agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
+            *(F.max(value).alias(name) for name, value in maxima.items()),
             *(
                 F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
                 for name, value in lasts.items()
@@ -135,18 +142,19 @@ def look_back(
         )
     )
     before_slice = _over_earlier_rows(
-        ["_group"], ["_slice"], {n: F.col(n) for n in sums}, {n: F.col(n) for n in lasts}
+        ["_group"], ["_slice"], *({name: F.col(name) for name in kind} for kind in measures)
     )
     carried = F.struct(*(value.alias(name) for name, value in before_slice.items()))
     # At most two summaries per cut, so this broadcast is bounded by MAX_CUTS as well.
     carries = F.broadcast(summaries.select("_group", "_slice", carried.alias("_carried")))
     return (
-        sliced.withColumns(_over_earlier_rows([*keys, "_slice"], order, sums, lasts))
+        sliced.withColumns(_over_earlier_rows([*keys, "_slice"], order, *measures))
         .join(carries, ["_group", "_slice"], "left")
         .select(
             *rows.columns,
             *((F.col(name) + or_zero(f"_carried.{name}")).alias(name) for name in sums),
             *(F.coalesce(name, f"_carried.{name}").alias(name) for name in lasts),
+            *(F.greatest(name, f"_carried.{name}").alias(name) for name in maxima),
         )
     )
 

@@ -105,16 +105,16 @@ def actor_profiles(warehouse: Warehouse, actor_name: str, studio_limit: int) ->
     )
 
     shortlist = candidates.filter(F.col("studios") < studio_limit)
-    counts = screening_counts(warehouse.table("screening"))
-    credits = _credits(matched(film_cast, shortlist, "actor_id", unique=True), marked)
+    roles = matched(film_cast, shortlist, "actor_id", unique=True)
+    credits = materialize(_credits(roles, marked.select("film_id", "cost", "genre_id", "wanted")))
     shared_genres = F.countDistinct(F.when(F.col("wanted"), F.col("genre_id")))
     careers = _with_other_film_means(credits, film, shared_genres.alias("shared_genres"))
+    lowest = lowest_with_ties(credits, "actor_id", "cost")
+    counts = screening_counts(matched(warehouse.table("screening"), lowest, "film_id"))
     cheapest = (
-        attach(credits.dropna(subset="cost"), counts, "film_id")
-        .groupBy("actor_id", "cost")
-        .agg(or_zero(F.sum("screenings")).alias("screenings"))
+        attach(lowest, counts, "film_id")
         .groupBy("actor_id")
-        .agg(F.min_by("screenings", "cost").alias("cheapest_screenings"))
+        .agg(or_zero(F.sum("screenings")).alias("cheapest_screenings"))
     )
     return (
         candidates.join(careers, "actor_id", "left")

@@ -180,7 +180,6 @@ def _claims(calls: DataFrame, recent: Column, quota: int, load_limit: int) -> Da
 
     def claim(rows: DataFrame, key: list[str], available: Column, use: Column) -> DataFrame:
         return rows.select(
-            F.lit(0).alias("lane"),
             F.col("call_id").alias("request"),
             F.to_json(F.struct(*key)).alias("resource"),
             available.cast("long").alias("available"),

@@ -4,7 +4,7 @@ WITH delivered(feed, turn, clock) AS (
     UNION ALL SELECT 'routine_call', call_id, called_at FROM routine_call
 ), once AS (
     SELECT feed, clock, count(*) AS copies,
-           epoch_us(lag(clock) OVER (PARTITION BY feed ORDER BY turn)) - epoch_us(clock) AS behind
+           epoch_us(max(clock) OVER (PARTITION BY feed ORDER BY turn)) - epoch_us(clock) AS behind
     FROM delivered
     GROUP BY feed, turn, clock
 )

@@ -29,8 +29,8 @@ def _seconds(start: str, end: str) -> Column:
 def feed_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count, per feed and day, the rows that were delivered again or whose clock ran backwards.
 
-    ``clock_steps_back`` counts the rows stamped earlier than the one before them in the true
-    order, and ``worst_step_seconds`` is the longest such step. It shows how far a job that went
+    ``clock_steps_back`` counts the rows stamped earlier than any row before them in the true
+    order, and ``worst_step_seconds`` is the longest such lag. It shows how far a job that went
     by the clock would be off.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).table
@@ -39,15 +39,15 @@ def feed_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         for feed, columns in FEEDS.items()
     )
     events = materialize(delivered.groupBy("feed", "turn", "clock").count())
-    stepped_back = F.col("clock") < F.col("previous")
+    stepped_back = F.col("clock") < F.col("latest")
     return (
-        look_back(events, "feed", "turn", lasts={"previous": F.col("clock")})
+        look_back(events, "feed", "turn", maxima={"latest": F.col("clock")})
         .groupBy("feed", F.to_date("clock").alias("day"))
         .agg(
             F.count("*").alias("events"),
             F.sum(F.col("count") - 1).alias("redelivered"),
             F.count_if(stepped_back).alias("clock_steps_back"),
-            F.max(F.when(stepped_back, _seconds("clock", "previous"))).alias("worst_step_seconds"),
+            F.max(F.when(stepped_back, _seconds("clock", "latest"))).alias("worst_step_seconds"),
         )
         .withColumn("worst_step_seconds", or_zero("worst_step_seconds"))
     )
