@@ -11,8 +11,8 @@ from matinee.functions.rules import first_match
 from matinee.operators.changes import DELETE, UPDATE, changes_of, update_where
 from matinee.operators.joins import attach
 from matinee.operators.numbering import highest_id, number_rows
-from matinee.plans.requests import unhandled
-from matinee.sources.warehouse import Warehouse
+from matinee.plans.requests import take_requests, unhandled
+from matinee.sources.warehouse import Release, Warehouse
 
 
 def log_entries(updates: DataFrame, cost_log: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -45,16 +45,26 @@ def log_updates(warehouse: Warehouse, feed: DataFrame) -> None:
         release.append("cost_log", unlogged_entries(warehouse, feed))
 
 
-def log_after(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """The whole log once the feed's updates are in it and its deletes have taken effect.
+def log_feed(warehouse: Warehouse, release: Release, feed: DataFrame) -> None:
+    """Add the feed's updates to the log, and let each of its deletes take effect there once.
 
     A delete nulls the film id in that film's earlier rows, and in those made without a ``seq``.
     """
-    log = warehouse.table("cost_log").unionByName(unlogged_entries(warehouse, feed))
-    deletes = changes_of(feed, DELETE).groupBy("film_id").agg(F.max("seq").alias("deleted_by"))
-    orphaned = F.coalesce(F.col("seq") < F.col("deleted_by"), F.col("deleted_by").isNotNull())
-    cleared = update_where(attach(log, deletes, "film_id"), orphaned, {"film_id": F.lit(None)})
-    return cleared.select(*log.columns)
+
+    def with_orphans(log: DataFrame, deletes: DataFrame) -> DataFrame:
+        last = deletes.groupBy("film_id").agg(F.max("seq").alias("deleted_by"))
+        orphaned = F.coalesce(F.col("seq") < F.col("deleted_by"), F.isnotnull("deleted_by"))
+        marked = attach(log, last, "film_id").withColumn("orphaned", orphaned)
+        return update_where(marked, F.col("orphaned"), {"film_id": F.lit(None)})
+
+    deletes = changes_of(feed, DELETE).select("seq", "film_id")
+    fresh_deletes = take_requests(deletes, warehouse, release, "logged_film_delete", "seq")
+    entries = with_orphans(unlogged_entries(warehouse, feed), deletes)
+    cleared = with_orphans(warehouse.table("cost_log"), fresh_deletes).filter("orphaned")
+    if cleared.isEmpty():
+        release.append("cost_log", entries)
+    else:
+        release.merge("cost_log", cleared.select("log_id"), cleared.unionByName(entries))
 
 
 def audit_cost_changes(
@@ -81,11 +91,13 @@ def delete_films_set_null(
 ) -> DataFrame:
     """Delete the films that the feed deletes, but keep their log rows with a null film id.
 
-    Cast and screenings are not touched. Returns the log.
+    Cast and screenings are not touched, and each delete is served once. Returns the log.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     feed = warehouse.table("film_change")
+    deletes = changes_of(feed, DELETE).select("seq", "film_id")
     with warehouse.release() as release:
-        release.delete("film", changes_of(feed, DELETE).select("film_id").distinct())
-        release.replace("cost_log", log_after(warehouse, feed))
+        deletes = take_requests(deletes, warehouse, release, "served_film_delete", "seq")
+        release.delete("film", deletes.select("film_id").distinct())
+        log_feed(warehouse, release, feed)
     return warehouse.table("cost_log")

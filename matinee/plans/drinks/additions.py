@@ -65,9 +65,11 @@ def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = F
         release.append(JOURNAL, outcomes)
         links = release.added(JOURNAL).filter(added)
         # A new drink's id may already stand in an orphan entry, which then has to give way.
-        if entries.join(links, DRINK_ENTRY).isEmpty():
+        replaced = entries.join(links.select(*DRINK_ENTRY, "call_id"), DRINK_ENTRY)
+        if replaced.isEmpty():
             release.append("menu_entry", as_menu_entries(links, DRINK))
         else:
+            release.append("replaced_orphan_entry", replaced)
             release.upsert("menu_entry", as_menu_entries(links, DRINK), ENTRY_KEY)
 
 

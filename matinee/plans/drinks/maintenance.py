@@ -9,9 +9,9 @@ from matinee.functions.rules import holds
 from matinee.operators.groups import first_per_key, top_per_key
 from matinee.operators.joins import attach, matched, measured, unmatched
 from matinee.plans.drinks.additions import numbered_drinks
-from matinee.plans.drinks.rises import apply_rises, menu_rises
+from matinee.plans.drinks.rises import raise_prices
 from matinee.plans.menus import DRINK, DRINK_ENTRY, entries_of, with_entries
-from matinee.plans.requests import calls_of, unhandled
+from matinee.plans.requests import calls_of, take_requests, unhandled
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
@@ -25,13 +25,14 @@ def delete_drinks_cascade(
 ) -> DataFrame:
     """Delete the drinks that calls name, together with their entries on every menu.
 
-    An id that is no stored drink deletes nothing. Returns the remaining drinks and drink
-    entries, told apart by ``table_name``.
+    An id that is no stored drink deletes nothing, and each call is served once. Returns the
+    remaining drinks and drink entries, told apart by ``table_name``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     table = warehouse.table
     calls = calls_of(table("routine_call"), "delete_drink")
     with warehouse.release() as release:
+        calls = take_requests(calls, warehouse, release, "served_drink_delete", "call_id")
         doomed = measured(matched(table("drink").select("drink_id"), calls, "drink_id"))
         release.delete("drink", doomed)
         items = doomed.select(F.lit(DRINK).alias("kind"), F.col("drink_id").alias("item_id"))
@@ -84,9 +85,13 @@ def _replay_drink_calls(warehouse: Warehouse) -> None:
         release.merge("drink", deleted, created)
 
         entries = _added_entries(additions, created).unionByName(stored, allowMissingColumns=True)
-        rises = menu_rises(calls_of(log, "raise_drinks"), table("restaurant"))
-        rises = _while_menu_exists(rises, table("menu"), new_menus)
-        final = apply_rises(unmatched(entries, deleted, "drink_id", unique=True), rises)
+        entries = unmatched(entries, deleted, "drink_id", unique=True)
+        # Rises reach an orphan entry only from the call that opened its menu.
+        entries = attach(entries, new_menus, "menu_id").withColumn(
+            "since", F.greatest("since", "opened")
+        )
+        serving = matched(table("restaurant"), release.table("menu"), "menu_id", unique=True)
+        final = raise_prices(entries, calls_of(log, "raise_drinks"), serving)
         release.replace("menu_entry", with_entries(table("menu_entry"), DRINK, final))
 
 
@@ -98,13 +103,6 @@ def _added_entries(additions: DataFrame, created: DataFrame) -> DataFrame:
     )
 
 
-def _while_menu_exists(rises: DataFrame, menu: DataFrame, new_menus: DataFrame) -> DataFrame:
-    """The rises on stored menus, and on new ones after the call that ``opened`` them."""
-    menus = new_menus.unionByName(menu, allowMissingColumns=True)
-    too_early = holds(F.col("call_id") < F.col("opened"))
-    return attach(rises, menus, "menu_id", "inner").filter(~too_early).drop("opened")
-
-
 def _effective_additions(calls: DataFrame, drinks: DataFrame, stored: DataFrame) -> DataFrame:
     """The add_drink calls that add an entry, with the stored ``drink_id`` or null for a new drink.
 

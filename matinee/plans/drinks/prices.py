@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import attach, fan_out, matched
-from matinee.plans.drinks.rises import apply_rises, effective_calls, menu_rises
+from matinee.plans.drinks.rises import effective_calls, raise_prices
 from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.warehouse import Warehouse
@@ -46,9 +46,9 @@ def raise_drink_prices(
         entries = entries_of(table("menu_entry"), DRINK).withColumns(
             {"old_price": F.col("price"), "since": F.lit(None).cast("long")}
         )
-        rises = menu_rises(effective_calls(calls, entries), _with_existing_menu(warehouse))
-        risen = apply_rises(entries, rises).filter(F.col("price") > F.col("old_price"))
-        release.append(PRICE_CHANGES, risen)
+        effective = effective_calls(calls, entries)
+        after = raise_prices(entries, effective, _with_existing_menu(warehouse))
+        release.append(PRICE_CHANGES, after.filter(F.col("price") > F.col("old_price")))
         changed = as_menu_entries(release.added(PRICE_CHANGES), DRINK)
         release.upsert("menu_entry", changed, ENTRY_KEY)
 

@@ -38,11 +38,28 @@ def effective_calls(calls: DataFrame, entries: DataFrame) -> DataFrame:
     return counted.filter(wide(lowest) + F.col("n") < F.col("price")).drop("n")
 
 
-def menu_rises(calls: DataFrame, restaurant: DataFrame) -> DataFrame:
-    """``menu_id``, ``call_id`` and ``below``, once for each menu that a call reaches."""
-    menus = restaurant.select("restaurant_name", "menu_id").dropna().distinct()
-    reached = attach(calls.dropna().distinct(), menus, "restaurant_name", "inner")
-    return reached.select("menu_id", "call_id", F.col("price").alias("below"))
+def raise_prices(entries: DataFrame, calls: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """The entries, each with its ``since``, after the calls that name a restaurant of their menu.
+
+    Menus that the same names reach get the same rises. So only one menu of each such group is
+    joined to the calls, and the entries of the others pass through ``apply_rises`` under its id.
+    """
+    calls = materialize(calls.dropna().distinct())
+    serving = restaurant.select("restaurant_name", "menu_id").dropna()
+    names = matched(serving, calls, "restaurant_name").distinct()
+    # 128 bits stand for a menu's set of names, which can be too long to gather.
+    name_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "restaurant_name")) for n in range(2)))
+    menus = names.groupBy("menu_id").agg(name_set.alias("name_set"))
+    leads = menus.groupBy("name_set").agg(F.min("menu_id").alias("lead"))
+    menus = materialize(attach(menus, leads, "name_set").select("menu_id", "lead"))
+
+    lead_names = matched(names, menus.filter("menu_id = lead"), "menu_id", unique=True)
+    rises = attach(calls, lead_names, "restaurant_name", "inner")
+    pooled = attach(entries, menus, "menu_id").withColumns(
+        {"own_menu": F.col("menu_id"), "menu_id": F.coalesce("lead", "menu_id")}
+    )
+    risen = apply_rises(pooled, rises.selectExpr("menu_id", "call_id", "price AS below"))
+    return risen.withColumn("menu_id", F.col("own_menu")).drop("own_menu", "lead")
 
 
 def apply_rises(entries: DataFrame, rises: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from matinee.operators.changes import DELETE, INSERT, changes_of, update_from
 from matinee.operators.constraints import enforce
 from matinee.operators.groups import first_per_key
 from matinee.operators.joins import flag_matches, matched, unmatched
+from matinee.plans.requests import take_requests
 from matinee.sources.schemas import POPULARITY_RULE
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
@@ -75,13 +76,15 @@ def popularity_on_insert(
 ) -> DataFrame:
     """Add the inserted screenings and rate again only the films they name.
 
-    The first insert of an id that is not stored takes effect. Other films keep their tier.
+    The first insert of an id that is not stored takes effect. Other films keep their tier. Each
+    insert is served once, so a later run does not bring a deleted screening back.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     screening = warehouse.table("screening")
-    inserts = changes_of(warehouse.table("screening_change"), INSERT)
-    firsts = first_per_key(inserts.select("seq", *screening.columns), "screening_id", "seq")
+    inserts = changes_of(warehouse.table("screening_change"), INSERT).drop("op", "changed_at")
     with warehouse.release() as release:
+        inserts = take_requests(inserts, warehouse, release, "served_screening_insert", "seq")
+        firsts = first_per_key(inserts, "screening_id", "seq")
         taken = matched(screening, firsts, "screening_id", unique=True)
         release.append("screening", unmatched(firsts, taken, "screening_id"))
         _refresh_tiers(release, release.added("screening"))
@@ -94,12 +97,14 @@ def popularity_on_delete(
     """Remove the deleted screenings and rate again only the films that lost one.
 
     The stored row says whose screening it was. A film that loses its last one drops to tier 1.
+    Each delete is served once, however often the job runs.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     screening = warehouse.table("screening")
-    deletes = changes_of(warehouse.table("screening_change"), DELETE).select("screening_id")
+    deletes = changes_of(warehouse.table("screening_change"), DELETE).select("seq", "screening_id")
     with warehouse.release() as release:
-        release.delete("screening", deletes.distinct())
+        deletes = take_requests(deletes, warehouse, release, "served_screening_delete", "seq")
+        release.delete("screening", deletes.select("screening_id").distinct())
         losers = matched(screening, deletes, "screening_id").select("film_id").distinct()
         _refresh_tiers(release, materialize(losers))
     return _refresh_report(warehouse)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.operators.changes import apply_changes
-from matinee.plans.audit.cost_log import log_after
+from matinee.plans.audit.cost_log import log_feed
 from matinee.plans.films.maintenance import take_film_changes
 from matinee.plans.films.popularity import publish_ratings, stored_ratings
-from matinee.plans.screenings.maintenance import take_screening_changes
-from matinee.sources.extracts import verify_extract
+from matinee.plans.screenings.maintenance import store_screening_changes, take_screening_changes
 from matinee.sources.warehouse import Warehouse
 
 
@@ -25,16 +24,11 @@ def refresh_film_catalog(
     log rows that still point at it.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    for name in ("film", "screening", "film_change", "screening_change"):
-        if name not in warehouse.stored:
-            verify_extract(spark, data_dir, name)
     table = warehouse.table
     with warehouse.release() as release:
-        screening_changes = take_screening_changes(warehouse, release, table("screening_change"))
-        release.replace(
-            "screening", apply_changes(table("screening"), screening_changes, "screening_id")
-        )
-        release.replace("cost_log", log_after(warehouse, table("film_change")))
+        changes = take_screening_changes(warehouse, release, table("screening_change"))
+        store_screening_changes(warehouse, release, changes)
+        log_feed(warehouse, release, table("film_change"))
         film_changes = take_film_changes(warehouse, release, table("film_change"))
         film = apply_changes(table("film"), film_changes, "film_id")
         publish_ratings(release, film, release.table("screening"))

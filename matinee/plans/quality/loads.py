@@ -17,7 +17,12 @@ from matinee.operators.constraints import any_null, any_too_long
 from matinee.operators.groups import repeat_rows
 from matinee.operators.joins import flag_matches
 from matinee.sources.extracts import opening_table, verify_extract
-from matinee.sources.schemas import MAX_LENGTHS, POPULARITY_RULE
+from matinee.sources.schemas import (
+    CATALOGUE_RECORDS,
+    MAX_LENGTHS,
+    POPULARITY_RULE,
+    RESTAURANT_RECORDS,
+)
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
@@ -51,6 +56,7 @@ class _Load:
         parents: Mapping[str, DataFrame] | None = None,
         *,
         unique: bool = False,
+        month_of: str | None = None,
     ) -> DataFrame:
         """Publish and return a table's good rows, and quarantine the others.
 
@@ -77,7 +83,7 @@ class _Load:
             rejects = rejects.union(copies)
         self._release.replace(f"{name}_quarantine", rejects.drop("password"))
         loaded = judged.filter(F.col("reason").isNull()).select(*raw.columns)
-        self._release.replace(name, loaded)
+        self._release.replace(name, loaded, month_of=month_of)
         return loaded
 
 
@@ -98,7 +104,8 @@ def load_film_catalog(
 ) -> DataFrame:
     """Load the film catalogue in place of any earlier one; returns row counts per outcome.
 
-    A missing or mistyped column stops the load before anything is published.
+    All changes, calls and cost raises count as open again; only the cost log is kept. A missing
+    or mistyped column stops the load before anything is published.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     tables = ["film", "actor", "film_cast", "screening"]
@@ -110,7 +117,7 @@ def load_film_catalog(
         load = _Load(warehouse, release, [*tables, "lookup_entry"])
         lookups = {"studio_id": load.copy("studio"), "genre_id": load.copy("genre")}
         film = load.check("film", film_rules, lookups)
-        load.check("screening", parents={"film_id": film}, unique=True)
+        load.check("screening", parents={"film_id": film}, unique=True, month_of="screening_date")
         actor = load.check("actor", {"too_long": any_too_long(MAX_LENGTHS["actor"])})
         load.check(
             "film_cast",
@@ -118,8 +125,8 @@ def load_film_catalog(
             {"actor_id": actor, "film_id": film},
             unique=True,
         )
-        # These describe the tables that were just replaced.
-        release.forget("film_version", "screening_version", "screening_count", "day_capacity")
+        release.forget(*CATALOGUE_RECORDS)
+        release.finished_steps.clear()
     return _row_counts(warehouse, tables)
 
 
@@ -128,8 +135,9 @@ def load_restaurant_data(
 ) -> DataFrame:
     """Load people, menus and carts in place of any earlier ones, with an empty invoice book.
 
-    Returns row counts per outcome. Quarantined people are stored without their password. A
-    missing or mistyped column stops the load before anything is published.
+    Returns row counts per outcome. Quarantined people are stored without their password. All
+    calls count as open again. A missing or mistyped column stops the load before anything is
+    published.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     tables = ["person", "menu_entry", "cart", "cart_item"]
@@ -144,6 +152,5 @@ def load_restaurant_data(
         load.check("menu_entry", parents={"menu_id": menu, "drink_id": drink})
         load.copy("invoice")
         load.copy("invoice_line")
-        # These describe the carts, stock and invoices that were just replaced.
-        release.forget("checkout_outcome", "checkout_run", "stock_movement")
+        release.forget(*RESTAURANT_RECORDS)
     return _row_counts(warehouse, tables)

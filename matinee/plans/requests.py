@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import narrowed
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.warehouse import Release, Warehouse
 
 # The arguments that each type of call takes.
 ARGUMENTS = {
@@ -44,3 +44,26 @@ def unhandled(requests: DataFrame, warehouse: Warehouse, journal: str, key: str)
     oldest = requests.agg(F.min(key)).scalar()
     handled = warehouse.table(journal).filter(F.col(key) >= oldest).select(key)
     return requests.distinct().join(narrowed(handled, requests, key), key, "left_anti")
+
+
+def take_requests(
+    requests: DataFrame, warehouse: Warehouse, release: Release, journal: str, key: str
+) -> DataFrame:
+    """The distinct ``unhandled`` requests, which this release records in the ``journal``."""
+    release.append(journal, unhandled(requests, warehouse, journal, key).distinct())
+    return release.added(journal)
+
+
+def note_late_rows(requests: DataFrame, warehouse: Warehouse, journal: str, key: str) -> None:
+    """List in late_row, once each, the open requests that a higher ``key`` has overtaken."""
+    if journal not in warehouse.stored:
+        return
+    newer = warehouse.table(journal).filter(F.col(key) > requests.agg(F.min(key)).scalar())
+    highest = newer.agg(F.max(key)).first()[0]
+    if highest is None:
+        return
+    late = unhandled(requests.select(key).filter(F.col(key) < highest), warehouse, journal, key)
+    rows = late.select(F.lit(journal), key, F.lit(highest)).toDF("journal", "id", "highest_served")
+    fresh = rows.join(warehouse.table("late_row"), ["journal", "id"], "left_anti")
+    with warehouse.release() as release:
+        release.append("late_row", fresh)

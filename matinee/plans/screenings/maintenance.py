@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import date_literal
 from matinee.operators.changes import DELETE, apply_changes, delete_where, net_changes
-from matinee.operators.joins import attach, matched
-from matinee.sources.layout import month_folder
+from matinee.operators.joins import attach
+from matinee.sources.layout import months_of
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
@@ -27,6 +27,19 @@ def take_screening_changes(warehouse: Warehouse, release: Release, feed: DataFra
     return changes
 
 
+def store_screening_changes(warehouse: Warehouse, release: Release, changes: DataFrame) -> None:
+    """Apply one change per screening, rewriting only the months that a screening enters or leaves.
+
+    A table that is not kept by month yet is laid out that way, and loses its repeated rows.
+    """
+    if warehouse.is_kept_by_month("screening"):
+        entering = changes.filter(F.col("op") != DELETE)
+        release.merge("screening", changes.select("screening_id"), entering)
+    else:
+        merged = apply_changes(warehouse.table("screening").distinct(), changes, "screening_id")
+        release.replace("screening", merged, month_of="screening_date")
+
+
 def screenings_between(warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The screenings of a period, read from just its month folders if the table has them."""
     first, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
@@ -47,20 +60,9 @@ def merge_screening_changes(
     that a screening enters or leaves. Returns the table with each row's ``last_seq``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    screening = warehouse.table("screening")
     with warehouse.release() as release:
         changes = take_screening_changes(warehouse, release, warehouse.table("screening_change"))
-        if warehouse.is_kept_by_month("screening"):
-            entering = changes.filter(F.col("op") != DELETE).select(*screening.columns)
-            leaving = matched(screening, changes, "screening_id", unique=True)
-            months = _months(leaving.union(entering))
-            affected = warehouse.table("screening", months)
-            release.replace_months(
-                "screening", months, apply_changes(affected, changes, "screening_id")
-            )
-        else:
-            merged = apply_changes(screening.distinct(), changes, "screening_id")
-            release.replace("screening", merged, month_of="screening_date")
+        store_screening_changes(warehouse, release, changes)
     return attach(
         warehouse.table("screening"), warehouse.table("screening_version"), "screening_id"
     )
@@ -81,15 +83,9 @@ def purge_old_screenings(
     old = F.col("screening_date") < date_literal(before)
     with warehouse.release() as release:
         if warehouse.is_kept_by_month("screening"):
-            months = _months(warehouse.table("screening").filter(old))
+            months = months_of(warehouse.table("screening").filter(old), "screening_date")
             remaining = delete_where(warehouse.table("screening", months), old)
             release.replace_months("screening", months, remaining)
         else:
             release.replace("screening", delete_where(warehouse.table("screening"), old))
     return warehouse.table("screening")
-
-
-def _months(screenings: DataFrame) -> list[str]:
-    """The month folders that these screenings belong in: one short value per calendar month."""
-    months = screenings.select(month_folder("screening_date")).distinct()
-    return [month for (month,) in months.collect()]
