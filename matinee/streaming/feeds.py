@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matinee.plans.requests import note_late_rows
 from matinee.sources.extracts import extract_path
 from matinee.sources.schemas import declared_schema
 from matinee.sources.scratch import scratch_scope
@@ -61,3 +64,39 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow_in_order(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[Warehouse, DataFrame], None],
+    *,
+    journal: str,
+    key: str,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> None:
+    """``follow`` a feed whose rows must be served in the order of their ``key``.
+
+    ``stream`` has to take all files that are there. They are served in ranges of the key, each
+    about as large as ``files_per_batch`` files and published by itself, so neither that setting
+    nor the order of the rows in the files changes a result. A row that arrives only after a
+    higher key is in the ``journal`` is served when it comes, and listed in the table late_row.
+    """
+
+    def handle_in_ranges(warehouse: Warehouse, batch: DataFrame) -> None:
+        rows = batch.drop("_file")
+        note_late_rows(rows, warehouse, journal, key)
+        cuts = []
+        if files_per_batch:
+            ranges = -(-batch.select("_file").distinct().count() // files_per_batch)
+            shares = [part / ranges for part in range(1, ranges)]
+            cuts = sorted(set(map(int, shares and rows.approxQuantile(key, shares, 0.1 / ranges))))
+        for low, high in pairwise([None, *cuts, None]):
+            part = rows if low is None else rows.filter(F.col(key) > low)
+            with scratch_scope(warehouse.spark):
+                handle(warehouse, part if high is None else part.filter(F.col(key) <= high))
+
+    sourced = stream.withColumn("_file", F.col("_metadata.file_path"))
+    follow(sourced, warehouse, name, handle_in_ranges, poll_seconds)

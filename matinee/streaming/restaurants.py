@@ -1,7 +1,7 @@
 """Streams over the call log.
 
-Each batch is served in ``call_id`` order, so files that arrive in that order give the same
-tables as one batch job. A call that comes in a later batch than it should is served when it comes.
+The calls that are there are served in ``call_id`` order, however they are spread over files and
+batches. One that arrives after a later call was served is served then, and listed in late_row.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from matinee.plans.checkout import invoicing
 from matinee.plans.drinks import additions
 from matinee.plans.requests import calls_of
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.feeds import follow, read_feed
+from matinee.streaming.feeds import follow_in_order, read_feed
 
 
 def stream_checkout(
@@ -29,8 +29,17 @@ def stream_checkout(
     Stock, carts, clients and invoice numbers carry over from batch to batch.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    calls = calls_of(read_feed(spark, data_dir, "routine_call", files_per_batch), "checkout")
-    follow(calls, warehouse, "checkout", invoicing.check_out, poll_seconds)
+    calls = calls_of(read_feed(spark, data_dir, "routine_call"), "checkout")
+    follow_in_order(
+        calls,
+        warehouse,
+        "checkout",
+        invoicing.check_out,
+        journal=invoicing.JOURNAL,
+        key="call_id",
+        files_per_batch=files_per_batch,
+        poll_seconds=poll_seconds,
+    )
     invoiced = warehouse.table(invoicing.JOURNAL).dropna(subset="invoice_id")
     return invoiced.select("invoice_id", "call_id", "person_id", "cart_id", "total")
 
@@ -45,7 +54,16 @@ def stream_add_drinks(
 ) -> DataFrame:
     """Put drinks on menus as calls arrive, creating each drink and menu once; returns the added."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    calls = calls_of(read_feed(spark, data_dir, "routine_call", files_per_batch), "add_drink")
-    follow(calls, warehouse, "add_drinks", additions.add_drinks, poll_seconds)
+    calls = calls_of(read_feed(spark, data_dir, "routine_call"), "add_drink")
+    follow_in_order(
+        calls,
+        warehouse,
+        "add_drinks",
+        additions.add_drinks,
+        journal=additions.JOURNAL,
+        key="call_id",
+        files_per_batch=files_per_batch,
+        poll_seconds=poll_seconds,
+    )
     added = warehouse.table(additions.JOURNAL).filter(F.col("outcome") == "added")
     return added.select("call_id", "menu_id", "drink_id", "drink_name", "price", "units")

@@ -17,7 +17,7 @@ from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY
 from matinee.plans.screenings.maintenance import take_screening_changes
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.feeds import follow, read_feed
+from matinee.streaming.feeds import follow, follow_in_order, read_feed
 
 DECISIONS = "capacity_decision"
 
@@ -87,18 +87,27 @@ def stream_daily_capacity(
 ) -> DataFrame:
     """Decide requests to add or drop screenings as they arrive, keeping each day within limits.
 
-    A cinema day starts from its stored screenings. A batch is taken in ``seq`` order, and a
-    request that comes in a later batch than it should is judged when it comes. An undated insert
-    is always accepted and an undated delete never.
+    A cinema day starts from its stored screenings. The requests that are there are taken in
+    ``seq`` order; one that arrives after a later one was judged is judged then, and listed in
+    late_row. An undated insert is always accepted and an undated delete never.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
     if "day_capacity" not in warehouse.stored:
         with warehouse.release() as release:
             release.replace("day_capacity", day_counts(warehouse.table("screening")))
     decide = partial(decide_requests, min_per_day=min_per_day, max_per_day=max_per_day)
-    feed = read_feed(spark, data_dir, "screening_change", files_per_batch)
+    feed = read_feed(spark, data_dir, "screening_change")
     requests = changes_of(feed, INSERT, DELETE).select("seq", "op", *CINEMA_DAY)
-    follow(requests, warehouse, "daily_capacity", decide, poll_seconds)
+    follow_in_order(
+        requests,
+        warehouse,
+        "daily_capacity",
+        decide,
+        journal=DECISIONS,
+        key="seq",
+        files_per_batch=files_per_batch,
+        poll_seconds=poll_seconds,
+    )
     return warehouse.table(DECISIONS)
 
 
