@@ -9,6 +9,7 @@ from matinee.operators.joins import attach
 from matinee.plans.screenings.guards import (
     CINEMA_DAY,
     MAX_PER_DAY,
+    UPDATE_JOURNAL,
     day_counts,
     judge_placements,
     open_placements,
@@ -63,10 +64,10 @@ def suggest_screening_days(
     *,
     max_per_day: int = MAX_PER_DAY,
 ) -> DataFrame:
-    """For each open request that a full day would turn away, find the cinema's next free day.
+    """For each request that a full day turned away, or would, find the cinema's next free day.
 
-    A day is free if it has room after the accepted arrivals. The slot is not reserved, so
-    several requests can be pointed to the same day.
+    A day is free if it has room after the accepted arrivals, so it can be the wanted day again.
+    The slot is not reserved, so several requests can be pointed to the same day.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     screening = warehouse.table("screening")
@@ -85,6 +86,10 @@ def suggest_screening_days(
     next_free = full_days.withColumn("stretch", stretch).select(
         *CINEMA_DAY, F.date_add(last_full, 1).alias("suggested_date")
     )
-    return attach(arrivals.filter(~F.col("accepted")), next_free, CINEMA_DAY, "inner").select(
-        "seq", "screening_id", *CINEMA_DAY, "suggested_date"
+    if UPDATE_JOURNAL in warehouse.stored:
+        judged = judged.unionByName(warehouse.table(UPDATE_JOURNAL))
+    refused = judged.filter((F.col("request_kind") == "arrival") & ~F.col("accepted"))
+    suggested = F.coalesce("suggested_date", "screening_date").alias("suggested_date")
+    return attach(refused, next_free, CINEMA_DAY).select(
+        "seq", "screening_id", *CINEMA_DAY, suggested
     )

@@ -1,39 +1,38 @@
 """Applying screening changes strictly in order under both daily limits.
 
-Whether a change fits depends on which earlier ones did, across all days of its cinema. Cinemas
-are independent and are walked side by side. A cinema with more changes than one task should take
-is cut into blocks, which are also walked side by side, each from a guess of the schedule at its
-start. The guess is then corrected from what the earlier blocks did, until no decision changes.
-Block n is certainly right after n + 1 passes, and stable decisions are the serial ones.
+Whether a change fits depends on which earlier ones did, but only among the cinema days that some
+screening could move between. Each such group of days is a lane, and lanes are walked side by
+side. A lane with more changes than one task should take is cut into blocks, which are also walked
+side by side, each from a guess of the schedule at its start. The guess is then corrected from
+what the earlier blocks did. The blocks up to the first whose decisions change are certain, and
+are never walked again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import holds
-from matinee.operators.changes import DELETE, apply_changes, changes_of, stack
+from matinee.operators.changes import DELETE, changes_of, stack
 from matinee.operators.folds import walk_groups
+from matinee.operators.graph import components
 from matinee.operators.groups import last_per_key
-from matinee.operators.joins import attach, matched, narrowed, unmatched
+from matinee.operators.joins import attach, matched
 from matinee.operators.running import as_of_join, slices_needed, with_block
 from matinee.plans.requests import unhandled
-from matinee.plans.screenings.guards import MAX_PER_DAY, MIN_PER_DAY, day_counts
+from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts
+from matinee.plans.screenings.maintenance import store_screening_changes
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.warehouse import Release, Warehouse
 
 JOURNAL = "screening_replay_outcome"
 
-# Each cinema numbers its own screenings here.
-SCREENING = ["cinema_id", "screening_id"]
-
 
 def replay_screening_changes(
     spark: SparkSession,
@@ -45,102 +44,125 @@ def replay_screening_changes(
 ) -> DataFrame:
     """Apply all screening changes one at a time, so that a freed slot can be taken again.
 
-    A change ends as applied, day_full, last_of_day or not_found. ``day_count`` is the count that
-    it was tested against.
+    A screening is known by its id alone, so an update can move it to another cinema. A change
+    ends as applied, day_full, last_of_day or not_found. ``day_count`` is the count that it was
+    tested against.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    screening = warehouse.table("screening")
-    changes = changes_of(warehouse.table("screening_change")).drop("changed_at")
     with warehouse.release() as release:
-        changes = unhandled(changes, warehouse, JOURNAL, "seq").distinct()
-        schedules = narrowed(screening, changes, "cinema_id")
-        release.append(JOURNAL, replay(changes, schedules, min_per_day, max_per_day))
-        judged, applied = release.added(JOURNAL), F.col("outcome") == "applied"
-        release.append("refused_screening_change", judged.filter(~applied))
-        final = last_per_key(judged.filter(applied), SCREENING, "seq")
-        release.replace("screening", apply_changes(screening.distinct(), final, SCREENING))
+        serve_changes(warehouse, release, min_per_day, max_per_day)
     return warehouse.table(JOURNAL).select("seq", "screening_id", "outcome", "day_count")
 
 
+def serve_changes(
+    warehouse: Warehouse, release: Release, min_per_day: int, max_per_day: int
+) -> DataFrame:
+    """Judge, record and apply the open screening changes; returns those that are applied."""
+    changes = changes_of(warehouse.table("screening_change")).drop("changed_at")
+    changes = materialize(unhandled(changes, warehouse, JOURNAL, "seq").distinct())
+    release.append(JOURNAL, replay(changes, warehouse.table("screening"), min_per_day, max_per_day))
+    judged, applied = release.added(JOURNAL), F.col("outcome") == "applied"
+    release.append("refused_screening_change", judged.filter(~applied))
+    final = last_per_key(judged.filter(applied), "screening_id", "seq")
+    store_screening_changes(warehouse, release, final)
+    return judged.filter(applied)
+
+
 def replay(
     changes: DataFrame, screening: DataFrame, min_per_day: int, max_per_day: int
 ) -> DataFrame:
     """The distinct ``changes`` with their ``outcome`` and ``day_count``."""
     walk = partial(_walk_blocks, min_per_day=min_per_day, max_per_day=max_per_day)
-    day = F.unix_date("screening_date")
-    steps = changes.withColumn("day", day).drop("screening_date")
-    changed = matched(screening, changes, SCREENING).drop("film_id").distinct()
-    places = changed.select(*SCREENING, F.lit(True).alias("exists"), day.alias("from_day"))
-    counts = day_counts(screening).select("cinema_id", day.alias("day"), "day_count")
-    if slices_needed(steps, "cinema_id", "seq"):
-        steps = with_block(steps, "cinema_id", "seq", rows_per_task(steps.sparkSession))
-        judged = materialize(walk(steps, places, counts, attach))
-        judged = _settle(judged, places, counts, walk)
+    stored = materialize(matched(screening, changes, "screening_id").drop("film_id").distinct())
+    stays = stored.union(changes.filter(F.col("op") != DELETE).select(*stored.columns)).dropna()
+    counts = day_counts(matched(screening, stays, CINEMA_DAY))
+    counts = materialize(counts.select(_day().alias("day"), "day_count"))
+    places = stored.select("screening_id", F.lit(True).alias("exists"), _day().alias("from_day"))
+    steps = attach(changes, _lanes(stays), "screening_id").select(
+        F.coalesce("lane", "screening_id").alias("lane"),
+        "seq",
+        "op",
+        "screening_id",
+        F.when(F.col("op") != DELETE, _day()).alias("day"),
+    )
+    steps = materialize(steps)
+    if slices_needed(steps, "lane", "seq"):
+        steps = with_block(steps, "lane", "seq", rows_per_task(steps.sparkSession))
+        judged = _settle(materialize(walk(steps, places, counts, attach)), places, counts, walk)
     else:
         judged = walk(steps.withColumn("block", F.lit(0)), places, counts, attach)
-    judged = judged.withColumn("screening_date", F.date_from_unix_date("day"))
-    return judged.select(*changes.columns, "outcome", "day_count")
+    return changes.join(judged.select("seq", "outcome", "day_count"), "seq")
+
+
+def _day() -> Column:
+    """A cinema day as one value; null if it is undated."""
+    return F.concat(F.col("cinema_id").cast("string"), F.lit("/"), F.unix_date("screening_date"))
+
+
+def _lanes(stays: DataFrame) -> DataFrame:
+    """The ``lane`` of each screening that could share a day with another changed one."""
+    memberships = stays.select(F.col("screening_id").alias("member"), _day().alias("group"))
+    return components(memberships).toDF("screening_id", "lane")
 
 
 def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Callable) -> DataFrame:
-    """Walk the cinemas with several blocks again until their decisions no longer change."""
-    unsettled = materialize(_cinemas(judged.filter(F.col("block") > 0)))
-    places, counts = (
-        materialize(matched(stored, unsettled, "cinema_id")).withColumn("block", F.lit(0))
-        for stored in (places, counts)
-    )
-    decision = ["cinema_id", "block", "seq", "outcome", "left_day"]
+    """Walk the uncertain blocks again, from the end of the certain ones, until none is left."""
+    places, counts = (stored.withColumn("block", F.lit(0)) for stored in (places, counts))
+    decision = ["lane", "block", "seq", "outcome", "left_day"]
+    marked, is_open = judged.withColumn("certain", F.lit(0)), holds(F.expr("block > certain"))
     settled = []
-    for last_certain_block in count(1):
-        if unsettled.isEmpty():
-            break
-        settled.append(unmatched(judged, unsettled, "cinema_id"))
-        guess = materialize(matched(judged, unsettled, "cinema_id"))
-        # What a block did is part of the schedule from the next block on.
-        applied = guess.filter("outcome = 'applied'").withColumn("block", F.col("block") + 1)
+    while True:
+        settled.append(marked.filter(~is_open).drop("certain"))
+        guess = marked.filter(is_open).drop("certain")
+        if guess.isEmpty():
+            return stack(settled)
+        places = last_per_key(_places_after(places, settled[-1]), "screening_id", "block")
+        places = materialize(matched(places, guess, "screening_id"))
+        wanted_days = guess.select("day").union(places.select("from_day"))
+        counts = last_per_key(_counts_after(counts, settled[-1]), "day", "block")
+        counts = materialize(matched(counts, wanted_days, "day"))
         judged = materialize(
             walk(
                 guess.drop("outcome", "day_count", "left_day"),
-                materialize(places.unionByName(_places_after(applied))),
-                materialize(_counts_after(counts, applied)),
+                _places_after(places, guess),
+                materialize(_counts_after(counts, guess)),
                 _at_block_start,
             )
         )
         changed = judged.select(*decision).subtract(guess.select(*decision))
-        uncertain = judged.filter(F.col("block") > last_certain_block)
-        unsettled = materialize(matched(_cinemas(changed), uncertain, "cinema_id"))
-    return stack([*settled, judged])
+        firsts = changed.groupBy("lane").agg(F.min("block").alias("certain"))
+        marked = materialize(attach(judged, firsts, "lane"))
 
 
-def _at_block_start(steps: DataFrame, versions: DataFrame, on: list[str]) -> DataFrame:
+def _at_block_start(steps: DataFrame, versions: DataFrame, on: str) -> DataFrame:
     return materialize(as_of_join(steps, versions, on, "block", "seq"))
 
 
-def _cinemas(rows: DataFrame) -> DataFrame:
-    return rows.select("cinema_id").distinct()
+def _effects(judged: DataFrame) -> DataFrame:
+    """The applied changes, under the ``block`` from which they are part of the schedule."""
+    return judged.filter("outcome = 'applied'").withColumn("block", F.col("block") + 1)
 
 
-def _places_after(applied: DataFrame) -> DataFrame:
+def _places_after(places: DataFrame, judged: DataFrame) -> DataFrame:
     """Where each changed screening is from ``block`` on."""
-    last = last_per_key(applied, [*SCREENING, "block"], "seq")
-    exists = F.col("op") != DELETE
-    from_day = F.when(exists, F.col("day"))
-    return last.select(*SCREENING, "block", exists.alias("exists"), from_day.alias("from_day"))
+    last = last_per_key(_effects(judged), ["screening_id", "block"], "seq")
+    exists = (F.col("op") != DELETE).alias("exists")
+    return places.unionByName(
+        last.select("screening_id", "block", exists, F.col("day").alias("from_day"))
+    )
 
 
-def _counts_after(stored: DataFrame, applied: DataFrame) -> DataFrame:
+def _counts_after(counts: DataFrame, judged: DataFrame) -> DataFrame:
     """The count of each cinema day from ``block`` on: at most one row per day and block."""
-    arrivals = applied.filter(F.col("op") != DELETE).select("cinema_id", "day", F.lit(1), "block")
-    departures = applied.select("cinema_id", "left_day", F.lit(-1), "block")
-    so_far = Window.partitionBy("cinema_id", "day").orderBy("block")
+    so_far = Window.partitionBy("day").orderBy("block")
     return (
-        stored.select("cinema_id", "day", "day_count", "block")
-        .union(arrivals)
-        .union(departures)
+        counts.select("day", "day_count", "block")
+        .union(_effects(judged).select("day", F.lit(1), "block"))
+        .union(_effects(judged).select("left_day", F.lit(-1), "block"))
         .dropna(subset="day")
-        .groupBy("cinema_id", "day", "block")
+        .groupBy("day", "block")
         .agg(F.sum("day_count").alias("net"))
-        .select("cinema_id", "day", "block", F.sum("net").over(so_far).alias("day_count"))
+        .select("day", "block", F.sum("net").over(so_far).alias("day_count"))
     )
 
 
@@ -148,31 +170,29 @@ def _walk_blocks(
     steps: DataFrame,
     places: DataFrame,
     counts: DataFrame,
-    look_up: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
+    look_up: Callable[[DataFrame, DataFrame, str], DataFrame],
     *,
     min_per_day: int,
     max_per_day: int,
 ) -> DataFrame:
     """Decide every block on its own. Each step brings along the part of the schedule it needs."""
-    steps = look_up(steps, places, SCREENING)
-    steps = look_up(steps, counts, ["cinema_id", "day"])
+    steps = look_up(look_up(steps, places, "screening_id"), counts, "day")
     from_counts = counts.withColumnsRenamed({"day": "from_day", "day_count": "from_count"})
-    steps = look_up(steps, from_counts, ["cinema_id", "from_day"])
-    change = ["seq", "op", "screening_id", "film_id", "day"]
+    change = ["seq", "op", "screening_id", "day"]
     return walk_groups(
-        steps,
-        ["cinema_id", "block"],
+        look_up(steps, from_counts, "from_day"),
+        ["lane", "block"],
         "seq",
         [*change, or_zero("day_count"), holds("exists"), "from_day", or_zero("from_count")],
         partial(_decide, min_per_day, max_per_day),
-        """seq BIGINT, op STRING, screening_id BIGINT, film_id BIGINT, day INT,
-        outcome STRING, day_count BIGINT, left_day INT""",
+        """seq BIGINT, op STRING, screening_id BIGINT, day STRING,
+        outcome STRING, day_count BIGINT, left_day STRING""",
     )
 
 
 def _decide(min_per_day: int, max_per_day: int, steps: Iterator[tuple]) -> Iterator[tuple]:
     counts, places = {}, {}
-    for seq, op, screening_id, film_id, day, day_count, exists, from_day, from_count in steps:
+    for seq, op, screening_id, day, day_count, exists, from_day, from_count in steps:
         counts.setdefault(day, day_count)
         counts.setdefault(from_day, from_count)
         counts[None] = 0
@@ -189,4 +209,4 @@ def _decide(min_per_day: int, max_per_day: int, steps: Iterator[tuple]) -> Itera
             places[screening_id] = place
             counts[from_day] -= 1
             counts[place[1]] += 1
-        yield seq, op, screening_id, film_id, day, outcome, tested, from_day
+        yield seq, op, screening_id, day, outcome, tested, from_day
