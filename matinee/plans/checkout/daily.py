@@ -4,37 +4,44 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.dates import date_literal
+from matinee.operators.joins import matched
 from matinee.plans.checkout.invoicing import JOURNAL, decide, publish
-from matinee.plans.requests import calls_of, unhandled
+from matinee.plans.requests import calls_of, note_late_rows, unhandled
 from matinee.sources.warehouse import Warehouse
 
 
 def open_days(warehouse: Warehouse) -> list[dt.date]:
-    """The days with checkout calls that have had no run yet, oldest first."""
+    """The days with checkout calls that have no outcome yet, oldest first."""
     calls = warehouse.table("routine_call").filter(F.col("call_type") == "checkout")
-    days = calls.select(F.to_date("called_at").alias("run_date")).distinct()
-    pending = days.join(warehouse.table("checkout_run"), "run_date", "left_anti")
-    return sorted(row.run_date for row in pending.collect())
+    dated = calls.select("call_id", F.to_date("called_at").alias("day"))
+    days = unhandled(dated, warehouse, JOURNAL, "call_id").select("day").distinct()
+    return sorted(row.day for row in days.collect())
 
 
-def run_day(warehouse: Warehouse, day: dt.date) -> None:
-    """Check out one day's calls. Its row in checkout_run is published with its other tables."""
+def run_day(warehouse: Warehouse, day: dt.date, *, catching_up: bool) -> None:
+    """Check out one day's open calls. Its row in checkout_run is published with its other tables.
+
+    When ``catching_up`` on a day that has run, whoever had a turn that day gets no other.
+    """
     midnight, next_midnight = (
         F.date_add(date_literal(day), days).cast("timestamp_ntz") for days in (0, 1)
     )
     log = warehouse.table("routine_call")
     log = log.filter((F.col("called_at") >= midnight) & (F.col("called_at") < next_midnight))
-    calls = unhandled(calls_of(log, "checkout"), warehouse, JOURNAL, "call_id")
+    calls, served = unhandled(calls_of(log, "checkout"), warehouse, JOURNAL, "call_id"), None
+    if catching_up:
+        note_late_rows(calls, warehouse, JOURNAL, "call_id")
+        served = matched(warehouse.table(JOURNAL), log, "call_id")
     invoices_before, carts_before = (
         warehouse.table(name).agg(F.count("*")).scalar() for name in ("invoice", "cart")
     )
     with warehouse.release() as release:
-        checkout = decide(warehouse, calls)
+        checkout = decide(warehouse, calls, served)
         invoiced = F.col("outcome") == "invoiced"
         totals = checkout.decisions.agg(
             date_literal(day).alias("run_date"),
@@ -46,7 +53,7 @@ def run_day(warehouse: Warehouse, day: dt.date) -> None:
             "invoices_so_far": invoices_before + F.col("invoices"),
             "carts_left": carts_before - F.col("invoices"),
         }
-        release.append("checkout_run", totals.withColumns(standing))
+        release.append("checkout_run", totals if catching_up else totals.withColumns(standing))
         publish(warehouse, release, calls, checkout)
 
 
@@ -60,14 +67,32 @@ def checkout_in_daily_runs(
     """Run checkout for all open days in order, or for one ``day``, and return all runs so far.
 
     Everyone gets one turn per day, so a client registered on one day can be invoiced on the
-    next. A day that has run is skipped, which is how the job resumes after a stop. A day cannot
-    run ahead of an earlier open one, and should run only when its calls are complete.
+    next. Only calls without an outcome are served, which is how the job resumes after a stop. A
+    day cannot run ahead of an earlier open one. Calls that arrive after their day has run get a
+    catch-up run on the tables as they are then, and count toward their own day.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
     days = open_days(warehouse)
     if day in days[1:]:
         raise ValueError(f"{days[0]} has to run before {day}")
+    finished = {run.run_date for run in _runs_by_day(warehouse).select("run_date").collect()}
     for open_day in days:
         if day in (None, open_day):
-            run_day(warehouse, open_day)
-    return warehouse.table("checkout_run")
+            run_day(warehouse, open_day, catching_up=open_day in finished)
+    return _runs_by_day(warehouse)
+
+
+def _runs_by_day(warehouse: Warehouse) -> DataFrame:
+    """One row per calendar day, whose standing includes the catch-up runs up to that day."""
+    own = ["new_clients", "invoices", "revenue"]
+    days = warehouse.table("checkout_run").groupBy("run_date")
+    caught_up = or_zero(F.sum("late_invoices").over(Window.orderBy("run_date")))
+    return days.agg(
+        *(F.sum(name).alias(name) for name in (*own, "invoices_so_far", "carts_left")),
+        F.sum(F.when(F.isnull("carts_left"), F.col("invoices"))).alias("late_invoices"),
+    ).select(
+        "run_date",
+        *own,
+        (F.col("invoices_so_far") + caught_up).alias("invoices_so_far"),
+        (F.col("carts_left") - caught_up).alias("carts_left"),
+    )

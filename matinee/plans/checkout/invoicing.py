@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero, wide
@@ -48,16 +48,29 @@ class Checkout(NamedTuple):
     demand: DataFrame
 
 
-def decide(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None = None) -> Checkout:
-    """Decide a batch of checkout calls. ``served`` names people whose turn has already passed."""
-    orders = materialize(_orders(warehouse, calls, served))
+def decide(
+    warehouse: Warehouse,
+    calls: DataFrame,
+    served: DataFrame | None = None,
+    *,
+    clients: DataFrame | None = None,
+    after: Column | None = None,
+) -> Checkout:
+    """Decide a batch of checkout calls. ``served`` names people whose turn has already passed.
+
+    ``clients`` stands in for the client table, and invoice numbers continue ``after`` a given id
+    instead of the highest in the invoice table.
+    """
+    clients = warehouse.table("client") if clients is None else clients
+    after = highest_id(warehouse.table("invoice"), "invoice_id") if after is None else after
+    orders = materialize(_orders(warehouse, calls, served, clients))
     demand = materialize(_demand(warehouse, orders.filter(F.isnull("refusal"))))
     faults = {"invalid_quantity": F.bool_or("invalid"), "unpriced": F.bool_or(F.isnull("price"))}
     # Sums are wide, so that an absurd quantity in a refused cart cannot fail the whole batch.
     carts = demand.groupBy("call_id").agg(
         first_match(faults).alias("fault"),
-        F.sum(wide("quantity")).alias("portions"),
-        F.sum(wide("quantity") * F.col("price")).alias("total"),
+        F.sum("quantity").alias("portions"),
+        F.try_sum(F.try_multiply("quantity", "price")).alias("total"),
     )
     short = refused_requests(_claims(demand)).withColumn("shortage", F.lit("out_of_stock"))
     decisions = (
@@ -67,26 +80,30 @@ def decide(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None = No
         .withColumn("outcome", F.coalesce("refusal", "fault", "shortage", F.lit("invoiced")))
         .drop("refusal", "fault", "shortage")
     )
-    after = highest_id(warehouse.table("invoice"), "invoice_id")
     invoiced = F.col("outcome") == "invoiced"
     numbered = number_rows(decisions, ["call_id"], "invoice_id", after=after, where=invoiced)
     return Checkout(numbered, demand)
 
 
 def _claims(demand: DataFrame) -> DataFrame:
-    """What sound carts want of limited dishes. Stock belongs to the menu, so menus don't meet."""
+    """What sound carts want of limited dishes. Stock belongs to the menu, so menus don't meet.
+
+    A claim beyond the whole stock, however large, is stated as one portion out of none.
+    """
     faulty = demand.filter(F.col("invalid") | F.isnull("price"))
     return unmatched(demand.dropna(subset="units"), faulty, "call_id").selectExpr(
         "menu_id AS lane",
         "call_id AS request",
         "dish_id AS resource",
-        "units AS available",
-        "quantity AS need",
-        "if(quantity <= units, quantity, 0) AS use",
+        "if(quantity <= units, units, 0) AS available",
+        "bigint(if(quantity <= units, quantity, 1)) AS need",
+        "bigint(if(quantity <= units, quantity, 0)) AS use",
     )
 
 
-def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) -> DataFrame:
+def _orders(
+    warehouse: Warehouse, calls: DataFrame, served: DataFrame | None, clients: DataFrame
+) -> DataFrame:
     """Each person's first call with their cart and its menu, or else the ``refusal``."""
     table = warehouse.table
     named = calls.select("call_id", "person_id", "invoice_date").dropna(subset="person_id")
@@ -105,7 +122,7 @@ def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) ->
             F.min("restaurant_id").alias("restaurant_id"),
         )
     )
-    clients = table("client").select("person_id", F.lit(True).alias("is_client"))
+    clients = clients.select("person_id", F.lit(True).alias("is_client"))
     clients = narrowed(clients, named, "person_id")
     people = firsts.join(clients, "person_id", "left").join(carts, "person_id", "left")
     refusal = first_match(
@@ -124,7 +141,7 @@ def _orders(warehouse: Warehouse, calls: DataFrame, served: DataFrame | None) ->
 
 
 def _demand(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    quantity = F.col("quantity")
+    quantity = wide("quantity")
     dishes = (
         narrowed(warehouse.table("cart_item"), orders, "cart_id")
         .groupBy("cart_id", "dish_id")
@@ -135,8 +152,17 @@ def _demand(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return attach(wanted, menus, DISH_ENTRY)
 
 
-def publish(warehouse: Warehouse, release: Release, calls: DataFrame, checkout: Checkout) -> None:
-    """Write everything that a decided batch changes into one release."""
+def stock_claims(warehouse: Warehouse, checkout: Checkout) -> DataFrame:
+    """What the batch's sound carts wanted of limited dishes, and whether it was ``granted``."""
+    sound = checkout.decisions.filter(F.col("outcome").isin("invoiced", "out_of_stock")).select(
+        "call_id", "total", F.isnotnull("invoice_id").alias("granted")
+    )
+    claims = attach(checkout.demand.dropna(subset="units"), sound, "call_id", "inner")
+    return claims.withColumn("batch", F.lit(warehouse.version + 1))
+
+
+def take_carts(warehouse: Warehouse, release: Release, checkout: Checkout) -> DataFrame:
+    """Delete the invoiced carts and draw down their stock; returns their invoice lines."""
     invoices = checkout.decisions.dropna(subset="invoice_id")
     carts = invoices.select("cart_id", "invoice_id", "restaurant_id")
     sales = (
@@ -144,15 +170,21 @@ def publish(warehouse: Warehouse, release: Release, calls: DataFrame, checkout:
         .groupBy(*DISH_ENTRY, "price", "units")
         .agg(F.sum("quantity").alias("sold"))
     )
-    release.append("stock_movement", sales.withColumn("units", F.col("units") - F.col("sold")))
-    release.append("invoice", invoices)
-    release.append("invoice_line", attach(warehouse.table("cart_item"), carts, "cart_id", "inner"))
+    release.append("dish_sale", sales.withColumn("units", F.col("units") - F.col("sold")))
+    release.append("stock_claim", stock_claims(warehouse, checkout))
     release.delete("cart", carts.select("cart_id"))
     release.delete("cart_item", carts.select("cart_id"))
+    release.upsert("menu_entry", as_menu_entries(release.added("dish_sale"), DISH), ENTRY_KEY)
+    return attach(warehouse.table("cart_item"), carts, "cart_id", "inner")
+
+
+def publish(warehouse: Warehouse, release: Release, calls: DataFrame, checkout: Checkout) -> None:
+    """Write everything that a decided batch changes into one release."""
+    release.append("invoice", checkout.decisions.dropna(subset="invoice_id"))
     registered = checkout.decisions.filter(F.col("outcome") == "registered")
     release.append("client", matched(calls, registered, "call_id", unique=True).distinct())
     release.append(JOURNAL, _outcomes(calls, checkout.decisions))
-    release.upsert("menu_entry", as_menu_entries(release.added("stock_movement"), DISH), ENTRY_KEY)
+    release.append("invoice_line", take_carts(warehouse, release, checkout))
     require_none(
         orphan_keys(release.added("invoice_line"), release.added("invoice"), "invoice_id"),
         "An invoice line was written without its header",
@@ -219,7 +251,7 @@ def checkout_stock_levels(
 ) -> DataFrame:
     """Check out the logged calls and return every dish's stock before and after all invoices."""
     table = _checked_out(spark, data_dir, warehouse_dir).table
-    sales = table("stock_movement").groupBy(*DISH_ENTRY).agg(F.sum("sold").alias("sold"))
+    sales = table("dish_sale").groupBy(*DISH_ENTRY).agg(F.sum("sold").alias("sold"))
     dishes = entries_of(table("menu_entry"), DISH).join(sales, DISH_ENTRY, "left")
     return dishes.select(
         *DISH_ENTRY,

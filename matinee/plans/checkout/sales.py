@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
-from matinee.operators.joins import attach
 from matinee.operators.running import look_back
-from matinee.plans.checkout.invoicing import JOURNAL, Checkout, decide
+from matinee.plans.checkout.invoicing import JOURNAL, Checkout, decide, stock_claims
 from matinee.plans.menus import DISH_ENTRY
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.warehouse import Warehouse
@@ -46,28 +45,27 @@ def restaurant_daily_revenue(
 def checkout_lost_sales(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show which dishes would make open checkout calls fail, and what those carts are worth.
+    """Show which dishes made checkout calls fail, or would, and what those carts are worth.
 
-    A dish is blamed for the ``carts`` that find too little of it at their turn, starting with
-    ``first_call_id``. ``lost_revenue`` is the total of those whole carts, so a cart that lacks
-    two dishes counts under both; it is null if absurd quantities take it beyond 64 bits.
+    Each refused cart is blamed on one dish: that of which it lacked the most portions at its
+    turn, or the lowest id among equals. So ``carts`` and ``lost_revenue`` can be summed. The
+    latter is null if absurd quantities take it beyond 64 bits.
     """
-    decisions, demand = _decide_open_calls(Warehouse(spark, data_dir, warehouse_dir))
-    invoiced = F.col("outcome") == "invoiced"
-    served = decisions.filter(invoiced | (F.col("outcome") == "out_of_stock"))
-    lines = attach(
-        demand.dropna(subset="units"),
-        served.select("call_id", "outcome", "total"),
-        "call_id",
-        "inner",
-    )
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    past = warehouse.table("stock_claim")
+    expected = stock_claims(warehouse, _decide_open_calls(warehouse))
+    claims = past.union(expected.select(*past.columns))
+    sold = {"sold": F.when(F.col("granted"), F.col("quantity"))}
+    blame = F.struct(F.expr("units - sold - quantity").alias("left"), *DISH_ENTRY, "total")
     return (
-        look_back(lines, DISH_ENTRY, "call_id", sums={"sold": F.when(invoiced, F.col("quantity"))})
-        .filter(F.col("quantity") > F.col("units") - F.col("sold"))
-        .groupBy(*DISH_ENTRY)
+        look_back(claims, ["batch", *DISH_ENTRY], "call_id", sums=sold)
+        .filter(~F.col("granted"))
+        .groupBy("call_id")
+        .agg(F.min(blame).alias("blame"))
+        .groupBy("blame.menu_id", "blame.dish_id")
         .agg(
             F.min("call_id").alias("first_call_id"),
             F.count("*").alias("carts"),
-            F.sum("total").try_cast("long").alias("lost_revenue"),
+            F.try_sum("blame.total").try_cast("long").alias("lost_revenue"),
         )
     )
