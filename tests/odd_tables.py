@@ -152,6 +152,25 @@ class _Maker:
             "cart_item": self.delivered(lines + [(BIG_ID, 1, 1)] * 9),
         }
 
+    def book(self) -> dict[str, list]:
+        pick, hot = self.pick, self.hot
+        people = ["001", "1", "002", "002 ", *map(str, range(10, 25))]
+        headers = [(n, hot("001", people), pick(DAYS), pick([0, 7, 11, -2])) for n in range(1, 50)]
+        lines = [
+            (pick(range(1, 56)), pick(range(9)), hot(1, range(1, 10)), pick([-1, 0, 1, 1, 2]))
+            for _ in range(90)
+        ]
+        movements = [
+            (n, pick(DAYS), pick(["sale"] * 6 + ["Sale", "waste"], 0), pick([1, 1, 1, 2]), dish)
+            + (pick([-(quantity or 0)] * 4 + [3]), pick([invoice] * 9 + [60]))
+            for n, (invoice, dish, _, quantity) in enumerate(lines)
+        ]
+        return {
+            "booked_invoice": headers,
+            "booked_line": self.delivered(lines),
+            "stock_movement": self.delivered(movements),
+        }
+
     def arguments(self, call_type: str, actors: list[tuple]) -> dict:
         pick = self.pick
         genre, studio = pick([*GENRES, "Noir", "Epic"]), pick([*STUDIOS, "Upstart", "Indie"])
@@ -219,7 +238,7 @@ class _Maker:
 
 
 def odd_tables(seed: int) -> dict[str, list]:
-    """All twelve extracts; the same seed gives the same rows."""
+    """All extracts; the same seed gives the same rows."""
     maker = _Maker(seed)
     tables = {**maker.films(), **maker.screenings(), **maker.restaurants()}
-    return {**tables, "routine_call": maker.calls(tables["actor"])}
+    return {**tables, "routine_call": maker.calls(tables["actor"]), **maker.book()}

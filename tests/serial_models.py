@@ -81,7 +81,8 @@ class Shop:
                 short.add(dish)
         total = sum(quantity * self.prices[dish] for dish, quantity in taken.items())
         if short:
-            self.shortages += [(dish, (call.call_id, total)) for dish in short]
+            _, blamed = min((self.stock[d] - self.sold[d] - taken[d], d) for d in short)
+            self.shortages.append((blamed, (call.call_id, total)))
             return "out_of_stock"
         self.sold.update(taken)
         self.invoices[call.call_id] = SimpleNamespace(
@@ -106,6 +107,16 @@ def checkout_carts(tables):
         yield call.call_id, call.person_id, outcome, invoice.number, invoice.total
 
 
+def checkout_returning_customers(tables):
+    book = [*tables.booked_invoice, *tables.booked_line, *tables.stock_movement]
+    after = max((row.invoice_id for row in book if row.invoice_id is not None), default=0)
+    shop = Shop(tables)
+    for call in _calls(tables, "checkout"):
+        invoice = shop.serve([call]).invoices.get(call.call_id)
+        written = (after + invoice.number, invoice.total) if invoice else (None, None)
+        yield call.call_id, call.person_id, shop.outcomes[-1][1], *written
+
+
 def checkout_invoice_lines(tables):
     for invoice in checked_out(tables).invoices.values():
         call = invoice.call
@@ -249,26 +260,26 @@ def register_films_serial(tables):
 
 def replayed_schedule(tables):
     """The outcomes of all screening changes, and the screenings that they leave."""
-    schedule = {(row.cinema_id, row.screening_id): row for row in tables.screening}
+    schedule = {row.screening_id: row for row in tables.screening}
     counts = Counter((row.cinema_id, row.screening_date) for row in schedule.values())
     outcomes = []
     for change in _in_order((c for c in tables.screening_change if c.op in OPERATIONS), "seq"):
-        key = change.cinema_id, change.screening_id
+        key = change.screening_id
         target = schedule.get(key) if change.op == "delete" else change
         if target is None:
             outcome, count = "not_found", None
         else:
-            count = counts[key[0], target.screening_date] if target.screening_date else 0
+            count = counts[target.cinema_id, target.screening_date] if target.screening_date else 0
             if change.op == "delete":
                 outcome = "last_of_day" if count < 2 else "applied"
             else:
                 outcome = "day_full" if count >= 10 else "applied"
         if outcome == "applied":
             if key in schedule:
-                counts[key[0], schedule.pop(key).screening_date] -= 1
+                counts[schedule[key].cinema_id, schedule.pop(key).screening_date] -= 1
             if change.op != "delete":
                 schedule[key] = change
-                counts[key[0], change.screening_date] += 1
+                counts[change.cinema_id, change.screening_date] += 1
         outcomes.append((change.seq, change.screening_id, outcome, count))
     return outcomes, list(schedule.values())
 
@@ -277,6 +288,23 @@ def replay_screening_changes(tables):
     return replayed_schedule(tables)[0]
 
 
+def guarded_changes_rerate_audit(tables):
+    applied = {seq for seq, _, outcome, _ in replayed_schedule(tables)[0] if outcome == "applied"}
+    films = {row.screening_id: row.film_id for row in tables.screening}
+    counts = Counter(films.values())
+    tiers = {film.film_id: film.popularity for film in tables.film}
+    log_id = 0
+    for change in _in_order((c for c in tables.screening_change if c.seq in applied), "seq"):
+        old, new = films.get(change.screening_id), None if change.op == "delete" else change.film_id
+        films[change.screening_id] = new
+        counts[old] -= 1
+        counts[new] += 1
+        for film in sorted({old, new} & tiers.keys()):
+            before, tiers[film] = tiers[film], (1, 1, 1, 2, 3, 3, 4, 5)[min(counts[film], 7)]
+            log_id += 1
+            yield log_id, change.seq, film, counts[film], before, tiers[film]
+
+
 def stream_daily_capacity(tables):
     stored = _in_order(tables.screening, "screening_id")
     counts = Counter((row.cinema_id, row.screening_date) for row in stored if row.screening_date)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ from matinee.sources.schemas import EXTRACTS
 from matinee.specs import has_spec, spec_sql
 from tests import serial_models
 
+MONDAY = dt.date(2018, 12, 17)
+NOON = dt.datetime(2018, 1, 1, 12)
+
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
@@ -38,6 +42,17 @@ def arrow_table(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     return pa.Table.from_pylist(named, schema)
 
 
+def call(call_id: int, call_type: str, day: dt.date = MONDAY, **arguments) -> dict:
+    """A row of routine_call."""
+    moment = dt.datetime.combine(day, dt.time())
+    return {"call_id": call_id, "called_at": moment, "call_type": call_type, **arguments}
+
+
+def change(seq: int, op: str, screening_id: int, day=None, film_id=1, cinema_id=1) -> tuple:
+    """A row of screening_change."""
+    return seq, NOON, op, screening_id, film_id, cinema_id, day
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write a data folder; the extracts that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -93,7 +93,7 @@ def test_the_log_outlives_its_film_and_numbers_run_on(spark, tmp_path, root):
     )
     warehouse = Warehouse(spark, later, root)
     assert_same_rows(warehouse.table("film").select("film_id"), [(31,)])
-    assert set(warehouse.stored) == {"film", "cost_log"}
+    assert set(warehouse.stored) == {"film", "cost_log", "served_film_delete", "logged_film_delete"}
 
 
 def test_refreshing_touched_films_equals_rating_all(spark, odd_dir, root):

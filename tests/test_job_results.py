@@ -9,7 +9,7 @@ import pytest
 from matinee.cli import all_jobs
 from matinee.specs import has_spec
 from tests import serial_models
-from tests.support import assert_right_result
+from tests.support import assert_right_result, small_tasks
 
 JOBS = all_jobs()
 EXACT = sorted(name for name, job in JOBS.items() if has_spec(job) or hasattr(serial_models, name))
@@ -52,3 +52,9 @@ def test_no_job_goes_unchecked():
 def test_job_result(results, name, tables):
     result, data_dir = results[name, tables].result()
     assert_right_result(result, JOBS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", ["register_films_serial", "maintain_drink_menus", "feed_health"])
+def test_splitting_groups_over_tasks_changes_no_result(spark, odd_dir, name):
+    with small_tasks(spark, 8 if name == "maintain_drink_menus" else 40):
+        assert_right_result(JOBS[name](spark, odd_dir), JOBS[name], odd_dir)

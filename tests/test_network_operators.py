@@ -64,3 +64,9 @@ def test_hops_when_the_remainder_never_fits_one_task(spark, monkeypatch):
         links = frame(spark, LINKS, chain(range(6)) + chain(range(10, 13)))
         hops = graph.hops_from(frame(spark, "member BIGINT", [(0,)]), links)
     assert_same_rows(hops, [(n, n) for n in range(6)])
+
+
+def test_only_the_components_of_the_starts_are_searched(spark):
+    near, far = [(1, 10), (2, 10), (2, 11), (3, 11)], [(4, 12), (5, 12)]
+    links = frame(spark, "member BIGINT, group BIGINT", near + far)
+    assert_same_rows(graph.reachable(frame(spark, "member BIGINT", [(3,)]), links), near)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.admission import refused_requests
+from matinee.operators.admission import refused_requests, with_lanes
 from matinee.operators.counters import bounded_counts
 from matinee.operators.running import as_of_join, look_back, slices_needed
 from matinee.plans.drinks.rises import apply_rises
@@ -114,6 +114,14 @@ def test_requests_larger_than_a_task_are_decided_without_replay(spark):
         assert_same_rows(refused_requests(frame(spark, CLAIMS, claims)), [(1,)])
 
 
+def test_requests_share_a_lane_only_through_their_resources(spark):
+    claims = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "c"), (6, "d")]
+    lanes = {}
+    for row in with_lanes(frame(spark, "request BIGINT, resource STRING", claims)).collect():
+        lanes.setdefault(row.lane, set()).add(row.request)
+    assert sorted(map(sorted, lanes.values())) == [[1, 2, 3], [4, 5], [6]]
+
+
 def test_apply_rises(spark, any_task_size):
     pick = random.Random(4).choice
     rises = [(1 if call % 9 else 2, call, pick([3, 9, 9, 20, 500])) for call in range(0, 240, 2)]

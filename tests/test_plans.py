@@ -6,8 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from matinee.operators.counters import bounded_counts
 from matinee.operators.joins import attach
 from matinee.plans.actors.search import actor_other_films_cost, similar_actors
 from matinee.plans.actors.workload import suggest_young_actors
@@ -50,10 +52,24 @@ def plan_of(capsys):
         suggest_young_actors,
     ],
 )
-def test_reports_need_no_product_forced_broadcast_or_python(spark, odd_dir, plan_of, job):
+def test_reports_need_no_product_forced_broadcast_or_python(
+    spark, odd_dir, plan_of, job, monkeypatch
+):
+    plans = []
+
+    def explained_writer(rows):
+        plans.append(plan_of(rows))
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
     with configured(spark, NO_BROADCAST):
-        plan = plan_of(job(spark, odd_dir))
-    assert not re.search("CartesianProduct|Broadcast|Python|InArrow|InPandas", plan)
+        plans.append(plan_of(job(spark, odd_dir)))
+    assert not re.search("CartesianProduct|Broadcast|Python|InArrow|InPandas", "".join(plans))
+
+
+def test_ordinary_counters_need_no_python(spark, plan_of):
+    steps = spark.range(9).selectExpr("id AS seq", "0 AS day", "1 AS step", "0 AS opening")
+    assert not re.search("Python|InArrow", plan_of(bounded_counts(steps, "day", 1, 10)))
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):

@@ -9,15 +9,19 @@ import pytest
 from matinee.plans.checkout.daily import checkout_in_daily_runs
 from matinee.plans.checkout.invoicing import checkout_carts
 from matinee.plans.checkout.people import register_clients
+from matinee.plans.checkout.sales import checkout_lost_sales
 from matinee.plans.drinks.additions import add_drinks_keep_parents, add_drinks_to_menus
 from matinee.plans.drinks.maintenance import delete_drinks_cascade, maintain_drink_menus
 from matinee.plans.drinks.prices import raise_drink_prices
+from matinee.plans.exports import scan_table
 from matinee.plans.quality.names import get_or_create_names
 from matinee.sources.warehouse import Warehouse
 from tests.serial_models import checked_out
 from tests.support import (
+    MONDAY,
     assert_right_result,
     assert_same_rows,
+    call,
     read_tables,
     run_sql,
     small_tasks,
@@ -25,12 +29,7 @@ from tests.support import (
     write_tables,
 )
 
-MONDAY, TUESDAY = dt.date(2018, 12, 17), dt.date(2018, 12, 18)
-
-
-def call(call_id, call_type, day=MONDAY, **arguments):
-    moment = dt.datetime.combine(day, dt.time())
-    return {"call_id": call_id, "called_at": moment, "call_type": call_type, **arguments}
+TUESDAY = MONDAY + dt.timedelta(days=1)
 
 
 @pytest.fixture
@@ -65,6 +64,7 @@ def test_a_refused_addition_leaves_nothing_behind(spark, bar, root):
     )
     refused = table("refused_drink_call").select("call_id", "outcome")
     assert_same_rows(refused, [(1, "invalid"), (5, "duplicate_link")])
+    assert_same_rows(table("replaced_orphan_entry"), [(2, 6, 99, 99, 2)])
 
 
 def test_a_staged_addition_keeps_the_drink_of_a_refused_link(spark, bar, root):
@@ -106,6 +106,25 @@ def test_a_chain_with_many_menus_and_calls_is_not_multiplied_out(spark, tmp_path
     assert_same_rows(prices, [(0, 7), (5, 7), (10, 10)])
 
 
+@pytest.mark.parametrize("job", [raise_drink_prices, maintain_drink_menus])
+def test_nor_is_it_when_the_limits_differ_and_one_price_is_very_low(spark, tmp_path, job):
+    many = range(50_000)
+    data = write_tables(
+        tmp_path,
+        lookup_entry=[row for n in many for row in ((n, "menu"), (n, "restaurant", "Chain", n))],
+        menu_entry=[(n, "drink", 1, n % 3 * 30_000 if n else -(10**9)) for n in many],
+        routine_call=[call(n, "raise_drinks", restaurant_name="Chain", price=n) for n in many],
+    )
+    prices = job(spark, data).select("price").distinct()
+    assert_same_rows(prices, [(50_000 - 10**9,), (49_999,), (60_000,)])
+
+
+@pytest.mark.parametrize("name", ["person", "client"])
+def test_a_scan_leaves_out_passwords(spark, odd_dir, name):
+    stored = Warehouse(spark, odd_dir).table(name)
+    assert set(stored.columns) - set(scan_table(spark, odd_dir, table=name).columns) == {"password"}
+
+
 def tables_with_passwords(warehouse):
     return [name for name in warehouse.stored if "password" in warehouse.table(name).columns]
 
@@ -136,6 +155,7 @@ def test_checkout_publishes_consistent_tables_once(spark, odd_dir, root):
     with small_tasks(spark, 25):
         checkout_carts(spark, odd_dir, root)
     assert_right_result(checkout_carts(spark, odd_dir, root), checkout_carts, odd_dir)
+    assert_right_result(checkout_lost_sales(spark, odd_dir, root), checkout_lost_sales, odd_dir)
 
     warehouse = Warehouse(spark, odd_dir, root)
     table, invoices = warehouse.table, shop.invoices.values()
@@ -166,7 +186,7 @@ def test_absurd_quantities_are_refused_without_failing_the_batch(spark, tmp_path
         lookup_entry=[(1, "restaurant", "Inn", 1)],
         menu_entry=[(1, "dish", 1, 10, 5)],
         cart=[(1, "a", 1), (2, "b", 1), (3, "c", 1)],
-        cart_item=[(1, 1, 2**63 - 1), (2, 1, 2**63 - 1), (3, 1, 5)],
+        cart_item=[(1, 1, 2**63 - 1), (2, 1, 2**63 - 1), (2, 1, 2**62), (3, 1, 5)],
         routine_call=[call(n, "checkout", person_id=name) for n, name in enumerate("abc")],
     )
     outcomes = checkout_carts(spark, data).select("outcome", "total")
@@ -198,3 +218,23 @@ def test_daily_runs_carry_stock_clients_and_numbers_across_a_stop(spark, tmp_pat
     table = Warehouse(spark, data, root).table
     assert_same_rows(table("invoice").select("invoice_id", "person_id"), [(1, "a"), (2, "c")])
     assert_same_rows(table("menu_entry").select("units"), [(0,)])
+
+
+def test_calls_for_a_finished_day_get_a_catch_up_run(spark, tmp_path, root):
+    shop = {
+        "person": [{"person_id": "b", "is_client": True}],
+        "lookup_entry": [(1, "restaurant", "Inn", 1)],
+        "menu_entry": [(1, "dish", 1, 10, 5)],
+        "cart": [(1, "a", 1), (2, "b", 1)],
+        "cart_item": [(2, 1, 3)],
+    }
+    on_time = [call(2, "checkout", person_id="a")]
+    late = [call(1, "checkout", person_id="b"), call(3, "checkout", person_id="a")]
+    for calls in (on_time, on_time + late):
+        data = write_tables(tmp_path / str(len(calls)), routine_call=calls, **shop)
+        runs = checkout_in_daily_runs(spark, data, root)
+    assert_same_rows(runs, [(MONDAY, 1, 1, 30, 1, 1)])
+    table = Warehouse(spark, data, root).table
+    outcomes = [(1, "invoiced"), (2, "registered"), (3, "duplicate_request")]
+    assert_same_rows(table("checkout_outcome").select("call_id", "outcome"), outcomes)
+    assert_same_rows(table("late_row"), [("checkout_outcome", 1, 2)])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from matinee.plans.screenings import replay
+from matinee.plans.screenings.capacity import suggest_screening_days
 from matinee.plans.screenings.guards import (
     guard_screening_delete,
     guard_screening_update,
@@ -16,24 +18,22 @@ from matinee.plans.screenings.maintenance import (
     screenings_between,
 )
 from matinee.plans.screenings.replay import replay_screening_changes
+from matinee.plans.screenings.rerating import guarded_changes_rerate_audit
 from matinee.sources.warehouse import Warehouse
 from tests.serial_models import replayed_schedule
 from tests.support import (
+    NOON,
     assert_same_rows,
+    change,
     read_tables,
     small_tasks,
     stopped_before_publishing,
     write_tables,
 )
 
-NOON = dt.datetime(2018, 1, 1, 12)
 MAY, JUNE, JULY = (dt.date(2018, month, 15) for month in (5, 6, 7))
 
 
-def change(seq, op, screening_id, day=None, film_id=1):
-    return seq, NOON, op, screening_id, film_id, 1, day
-
-
 def test_deletes_stop_at_the_daily_minimum(spark, tmp_path, root):
     stored = [(n, 1, 1, MAY) for n in (1, 1, 2, 3)] + [(4, 1, 1, None)]
     requests = [change(seq, "delete", n) for seq, n in enumerate([1, 1, 3, 2, 3, 4, 9])]
@@ -78,10 +78,18 @@ def test_a_delete_rerates_and_logs_its_film_in_the_same_release(spark, tmp_path,
     assert_same_rows(table("cost_log"), [(1, None, 1, "Dawn", NOON, "cost_increase", 70, 70)])
 
 
-def test_a_busy_cinema_is_replayed_in_blocks(spark, odd_dir, root):
+def test_a_busy_cinema_is_replayed_in_blocks(spark, odd_dir, root, monkeypatch):
     outcomes, schedule = replayed_schedule(read_tables(odd_dir))
+    first_blocks, walk_groups = [], replay.walk_groups
+
+    def watched(steps, *arguments):
+        first_blocks.append(steps.agg({"block": "min"}).first()[0])
+        return walk_groups(steps, *arguments)
+
+    monkeypatch.setattr(replay, "walk_groups", watched)
     with small_tasks(spark, 30):
         assert_same_rows(replay_screening_changes(spark, odd_dir, root), outcomes)
+    assert len(first_blocks) > 1 and first_blocks == sorted(set(first_blocks))
     table = Warehouse(spark, odd_dir, root).table
     assert_same_rows(
         table("screening"),
@@ -93,6 +101,30 @@ def test_a_busy_cinema_is_replayed_in_blocks(spark, odd_dir, root):
     )
 
 
+def test_each_change_rerates_and_logs_once(spark, tmp_path, root):
+    data = write_tables(
+        tmp_path,
+        film=[(1, "Dawn", 70, 2000, 1, 1, 5), (2, "Dusk", 80, 2000, 1, 1, None)],
+        screening=[(1, 1, 1, MAY), (1, 1, 1, MAY), (2, 1, 1, MAY)],
+        screening_change=[
+            change(1, "insert", 3, MAY),
+            change(2, "update", 1, JUNE, film_id=2, cinema_id=2),
+            change(3, "delete", 1, MAY),
+        ],
+    )
+    ratings = [(1, 1, 1, 3, 5, 2), (2, 2, 1, 2, 2, 1), (3, 2, 2, 1, None, 1)]
+    for _ in range(2):
+        assert_same_rows(guarded_changes_rerate_audit(spark, data, root), ratings)
+    table = Warehouse(spark, data, root).table
+    assert_same_rows(table("screening"), [(1, 2, 2, JUNE), (2, 1, 1, MAY), (3, 1, 1, MAY)])
+    assert_same_rows(table("film").select("film_id", "popularity"), [(1, 1), (2, 1)])
+    assert_same_rows(table("refused_screening_change")["seq", "outcome"], [(3, "last_of_day")])
+    assert_same_rows(
+        table("cost_log").select("log_id", "action", "old_cost", "new_cost"),
+        [(n, "cost_increase", cost, cost) for n, cost in enumerate([70, 70, 80], start=1)],
+    )
+
+
 def months_written(root, version):
     return {path.name for path in Path(root).glob(f"data/{version:010d}-*/screening*/month=*")}
 
@@ -118,3 +150,23 @@ def test_later_merges_and_purges_rewrite_only_their_months(spark, tmp_path, root
 
     assert_same_rows(purge_old_screenings(spark, later, root, before=JULY), stored[3:])
     assert months_written(root, 4) == set()
+
+
+def test_guarded_changes_rewrite_only_their_months(spark, tmp_path, root):
+    stored = [(1, 1, 1, MAY), (2, 1, 1, MAY), (3, 1, 1, JUNE), (4, 1, 1, JULY)]
+    merge_screening_changes(spark, write_tables(tmp_path / "a", screening=stored), root)
+    feed = [change(1, "delete", 1), change(2, "update", 3, JUNE, film_id=2)]
+    data = write_tables(tmp_path / "b", screening_change=feed)
+    guard_screening_delete(spark, data, root)
+    guard_screening_update(spark, data, root)
+    assert [months_written(root, n) for n in (2, 3)] == [{"month=2018-05"}, {"month=2018-06"}]
+    left = [stored[1], (3, 2, 1, JUNE), stored[3]]
+    assert_same_rows(Warehouse(spark, data, root).table("screening"), left)
+
+
+def test_free_days_are_still_suggested_after_the_refusal(spark, tmp_path, root):
+    full = [(n, 1, 1, MAY) for n in range(10)]
+    data = write_tables(tmp_path, screening=full, screening_change=[change(1, "insert", 50, MAY)])
+    guard_screening_update(spark, data, root)
+    suggestion = (1, 50, 1, MAY, MAY + dt.timedelta(days=1))
+    assert_same_rows(suggest_screening_days(spark, data, root), [suggestion])

@@ -20,7 +20,15 @@ from matinee.streaming.feeds import follow, read_feed
 from matinee.streaming.films import stream_cost_audit, stream_film_merge
 from matinee.streaming.restaurants import stream_add_drinks, stream_checkout
 from matinee.streaming.screenings import stream_daily_capacity, stream_popularity
-from tests.support import assert_right_result, assert_same_rows, bag, run_sql
+from tests.support import (
+    NOON,
+    assert_right_result,
+    assert_same_rows,
+    bag,
+    configured,
+    run_sql,
+    write_tables,
+)
 
 
 class Delivery:
@@ -79,6 +87,47 @@ def test_a_stream_resumes_to_the_batch_result(spark, odd_dir, tmp_path, root, jo
     assert_right_result(job(spark, delivery.data_dir, root, files_per_batch=1), job, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (stream_daily_capacity, "screening_change"),
+        (stream_add_drinks, "routine_call"),
+        (stream_checkout, "routine_call"),
+    ],
+)
+def test_a_backlog_in_stored_order_gives_the_serial_result(spark, odd_dir, tmp_path, job, feed):
+    delivery, root = Delivery(odd_dir, tmp_path / "extracts", feed), str(tmp_path / "warehouse")
+    for _ in range(3):
+        delivery.next_file()
+    assert_right_result(job(spark, delivery.data_dir, root, files_per_batch=1), job, odd_dir)
+    warehouse = Warehouse(spark, odd_dir, root)
+    assert warehouse.version >= 3 and warehouse.table("late_row").isEmpty()
+
+
+def test_rows_that_were_overtaken_are_served_and_listed(spark, odd_dir, tmp_path, root):
+    delivery, served = Delivery(odd_dir, tmp_path / "extracts", "screening_change"), []
+    for _ in range(2):
+        delivery.next_file()
+        decisions = stream_daily_capacity(spark, delivery.data_dir, root)
+        served.append({row.seq for row in decisions.collect()})
+    late = [(seq, max(served[0])) for seq in served[1] - served[0] if seq < max(served[0])]
+    assert late
+    assert_same_rows(Warehouse(spark, odd_dir, root).table("late_row").drop("journal"), late)
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, root):
+    films = [(n, f"Part {n}") for n in range(20_000)]
+    feed = [(n, NOON, "update", n, None, None, "Retitled") for n in range(6)]
+    source = write_tables(tmp_path / "source", film=films, film_change=feed)
+    delivery = Delivery(source, tmp_path / "extracts", "film_change")
+    for _ in range(3):
+        delivery.next_file()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = stream_film_merge(spark, delivery.data_dir, root, files_per_batch=1)
+        assert merged.filter("title = 'Retitled'").count() == 6
+    assert sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet")) < 100
+
+
 def test_a_batch_starts_over_when_another_job_publishes_first(spark, odd_dir, root):
     versions_seen = []
 

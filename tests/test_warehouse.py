@@ -40,8 +40,9 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, root):
     pq.write_table(pa.table({"cart_id": ["1"], "person_id": ["a"]}), tmp_path / "cart.parquet")
     with pytest.raises(SchemaError, match="cart_id is string.*restaurant_id is missing"):
         verify_extract(spark, str(tmp_path), "cart")
-    with pytest.raises(SchemaError):
-        Warehouse(spark, str(tmp_path), root).table("cart")
+    for warehouse_dir in (root, None):
+        with pytest.raises(SchemaError):
+            Warehouse(spark, str(tmp_path), warehouse_dir).table("cart")
 
 
 def test_a_cluster_must_name_a_shared_folder():
