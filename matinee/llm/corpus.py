@@ -63,6 +63,8 @@ def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     Rows with the same key are one document. They are merged before the texts' only shuffle, so a
     much repeated row does not burden one task.
     """
+    # In the very type of the other side, the key lets the join reuse that shuffle.
+    key = key.cast(wanted.schema["key"].dataType.toNullable())
     keyed = docs.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
     chosen = keyed.join(wanted.filter("copies > 0").select("key", "copies"), "key")
     return chosen.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
