@@ -31,7 +31,8 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object])
     given = set(rows.columns)
     columns = []
     for field in schema:
-        value = F.col(field.name) if field.name in given else F.lit(defaults.get(field.name))
+        quoted = "`" + field.name.replace("`", "``") + "`"
+        value = F.col(quoted) if field.name in given else F.lit(defaults.get(field.name))
         if not field.nullable:
             value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
         columns.append(value.cast(field.dataType.simpleString()).alias(field.name))
