@@ -6,6 +6,7 @@ from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from matinee.llm.queries import archived_pages, nearest_vectors, read_table
@@ -58,6 +59,37 @@ def test_every_stage_takes_effect(spark, delivered_dir):
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
 
+def test_a_stopped_run_resumes_until_the_documents_change(spark, tmp_path, root, monkeypatch):
+    started = []
+
+    def stage(name: str, condition: str):
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["even", "small"]:
+                raise ConnectionError("made-up crash")
+            return materialize(docs.filter(condition))
+
+        return name, keep
+
+    def deliver(name: str, ids: range) -> None:
+        rows = table(spark, "doc_id long, `odd.name` string", [(n, "x") for n in ids])
+        rows.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def kept() -> list[int]:
+        return sorted(n for n, _ in corpus_pipeline.run(spark, str(tmp_path), root).collect())
+
+    stages = [stage("even", "doc_id % 2 = 0"), stage("small", "doc_id < 7")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    for name in corpus_pipeline.INPUTS:
+        deliver(name, range(4))
+    with pytest.raises(ConnectionError):
+        kept()
+    assert kept() == kept() == [0, 2]
+    assert started == ["even", "small", "small"]
+    deliver("documents", range(4, 10))
+    assert kept() == [0, 2, 4, 6]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, delivered_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, delivered_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
