@@ -6,6 +6,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -52,12 +53,15 @@ def token_pieces(
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = _worker_encoder(definition)
         for batch in batches:
             encoded = encoder.encode(batch["text"])
             for first in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
                 doc_ids = batch["doc_id"].slice(first, _DOCUMENTS_PER_BATCH)
                 yield _pieces(doc_ids, [next(encoded) + ending for _ in doc_ids], capacity)
+            # Otherwise this batch's words would still be held while the next one's are cut.
+            del encoded
+            pa.default_memory_pool().release_unused()
 
     texts = in_small_batches(docs).select("doc_id", clean_text("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -65,6 +69,12 @@ def token_pieces(
     return texts.mapInArrow(cut, columns)
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, whose heap grows with each that it builds."""
+    return Encoder(definition)
+
+
 def _pieces(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:
     width, pieces = ID_TYPE.itemsize, []
     for row, ids in enumerate(documents):
@@ -87,10 +97,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         ranks = _merge_ranks(json.loads(definition))
         self._by_word = ranks and tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
@@ -105,6 +112,14 @@ class Encoder:
         known, numbers = self._encode_words(words.dictionary), words.indices.to_numpy()
         return (known.take(numbers[a:b]).buffers()[2].to_pybytes() for a, b in pairwise(firsts))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
