@@ -47,18 +47,34 @@ def _signature(text: str, size: int) -> str:
     return smallest.astype(">u4").tobytes().hex()
 
 
-def _fingerprints(texts: list[Column | str], size: int) -> Column:
-    """An array of fingerprints. A text that recurs within a batch of rows is parsed once."""
+def _likeness(one: str, other: str, size: int) -> float:
+    if one == other:
+        return 1.0
+    hashes = np.sort(np.frombuffer(bytes.fromhex(one + other), ">u4").astype(np.uint32))
+    last_places = np.flatnonzero(np.append(hashes[:-1] != hashes[1:], True))[:size]
+    # A hash that both have takes up two places.
+    return (last_places[-1] + 1 - len(last_places)) / len(last_places)
+
+
+def _compared(texts: list[Column | str], size: int) -> Column:
+    """For each text, its ``fingerprint`` and how ``near`` that is to the first one's.
+
+    A text that recurs within a batch of rows is parsed once.
+    """
     width = len(texts)
 
-    @F.arrow_udf("array<string>")
-    def sign(rows: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<fingerprint: string, near: double>>")
+    def compare(rows: pa.Array) -> pa.Array:
         distinct = rows.flatten().dictionary_encode()
-        signed = pa.array((_signature(t.as_py(), size) for t in distinct.dictionary), pa.string())
-        offsets = np.arange(len(rows) + 1) * width
-        return pa.ListArray.from_arrays(offsets, signed.take(distinct.indices))
+        signed = [_signature(text.as_py(), size) for text in distinct.dictionary]
+        prints = [signed[number] for number in distinct.indices.to_numpy()]
+        near = [_likeness(prints[i - i % width], own, size) for i, own in enumerate(prints)]
+        results = pa.StructArray.from_arrays(
+            [pa.array(prints, pa.string()), pa.array(near, pa.float64())], ["fingerprint", "near"]
+        )
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, results)
 
-    return sign(F.array(*map(clean_text, texts)))
+    return compare(F.array(*map(clean_text, texts)))
 
 
 def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -66,18 +82,22 @@ def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column
 
     Equal texts have equal fingerprints. That of a null or empty text is the empty string.
     """
-    return _fingerprints([text], size)[0]
+    return _compared([text], size)[0].fingerprint
 
 
 def likeness(one: Column | str, other: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     """The share of two fingerprints' ``size`` smallest hashes that both have; 1 if they are equal.
 
-    It is the exact Jaccard similarity if the texts have no more than ``size`` phrases in all.
+    It is the exact Jaccard similarity if the texts have no more than ``size`` phrases in all. A
+    null fingerprint counts as that of an empty text.
     """
-    left, right = (F.regexp_extract_all(side, F.lit(".{8}"), 0) for side in (one, other))
-    sample = F.slice(F.sort_array(F.array_union(left, right)), 1, size)
-    common = F.array_intersect(F.array_intersect(left, right), sample)
-    return F.when(F.size(sample) == 0, 1.0).otherwise(F.size(common) / F.size(sample))
+
+    @F.arrow_udf("double")
+    def measure(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist())
+        return pa.array((_likeness(a or "", b or "", size) for a, b in pairs), pa.float64())
+
+    return measure(one, other)
 
 
 def fingerprint_documents(
@@ -90,9 +110,9 @@ def fingerprint_documents(
     shuffle, so repeated rows stay repeated. Null texts count as empty.
     """
     others = others or {}
-    prints = _fingerprints(["text", *others.values()], size)
-    added = {"fingerprint": prints[0]}
+    compared = _compared(["text", *others.values()], size)
+    added = {"fingerprint": compared[0].fingerprint}
     for place, name in enumerate(others, 1):
-        added[f"{name}_fingerprint"] = prints[place]
-        added[f"near_{name}"] = likeness(prints[0], prints[place], size)
+        added[f"{name}_fingerprint"] = compared[place].fingerprint
+        added[f"near_{name}"] = compared[place].near
     return in_small_batches(docs).withColumns(added)

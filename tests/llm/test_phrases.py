@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from matinee.llm import phrases
-from matinee.llm.phrases import fingerprint_documents, parse_phrases, phrase_fingerprint
+from matinee.llm.phrases import fingerprint_documents, likeness, parse_phrases, phrase_fingerprint
 from tests.llm.support import cluttered, prose, table
 
 PAIRS = "text string, other string"
@@ -29,6 +31,17 @@ def test_likeness_estimates_the_similarity_of_the_phrase_sets(spark):
     assert {len(row.fingerprint) for row in compared} == {8 * 128}
 
 
+def test_stored_fingerprints_are_compared_by_their_smallest_hashes(spark):
+    luck = random.Random(0)
+    sets = [[set(luck.sample(range(12), luck.randint(1, 5))) for _ in "ab"] for _ in range(200)]
+    rows = [["".join(f"{h << 28:08x}" for h in sorted(side)) for side in pair] for pair in sets]
+    samples = [(sorted(one | other)[:5], one & other) for one, other in sets]
+    expected = [len(common.intersection(sample)) / len(sample) for sample, common in samples]
+    stored = table(spark, PAIRS, [*rows, (None, ""), (None, "00000001")])
+    measured = stored.select(likeness("text", "other", 5)).collect()
+    assert [near for (near,) in measured] == [*expected, 1, 0]
+
+
 def test_odd_rows(spark):
     rows = [(None, ""), ("", "x"), ("abab", "abba"), ("abab", "abba"), ("é😀", "é😀")]
     compared = fingerprint_documents(cluttered(table(spark, PAIRS, rows)), {"other": "other"})
