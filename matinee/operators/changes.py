@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from matinee.functions.rules import first_match, holds
 from matinee.operators.groups import last_per_key
-from matinee.operators.joins import Keys, key_list, narrowed, unmatched
+from matinee.operators.joins import Keys, in_key_ranges, key_list, narrowed, unmatched
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 OPERATIONS = (INSERT, UPDATE, DELETE)
@@ -72,7 +72,7 @@ def net_changes(feed: DataFrame, key: str, applied: DataFrame) -> DataFrame:
     neither a repeated nor a late change can undo a newer one.
     """
     latest = last_per_key(changes_of(feed), key, "seq")
-    latest = latest.join(narrowed(applied, feed, key), key, "left")
+    latest = latest.join(narrowed(in_key_ranges(applied, feed, key), feed, key), key, "left")
     return delete_where(latest, F.col("seq") <= F.col("last_seq")).drop("last_seq")
 
 

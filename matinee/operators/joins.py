@@ -6,6 +6,8 @@ Nothing here forces a broadcast: Spark chooses one where the measured size of a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,10 @@ from matinee.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
+# A batch's keys are summarised in about this many bins, which then merge into this many ranges.
+KEY_BINS = 4096
+MAX_KEY_RANGES = 32
+
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
@@ -94,6 +100,29 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     return materialize(table.join(keys, key_list(on), "left_semi").select(*table.columns))
 
 
+def in_key_ranges(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of ``table`` that has at least the rows whose integer ``key`` occurs in ``batch``.
+
+    A join reads all of a table, however few keys it looks for. Ranges around those keys reach the
+    scan, which skips the row groups outside of them. That helps where ids grow with time and a
+    batch concerns recent rows. A table that can be broadcast is returned as it is.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = batch.select(key).dropna()
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return table.limit(0)
+    width = F.lit((high - low) // KEY_BINS + 1)
+    bins = keys.groupBy(F.call_function("div", F.col(key), width)).agg(F.min(key), F.max(key))
+    gaps = [(end, start) for (_, _, end), (_, start, _) in pairwise(sorted(bins.collect()))]
+    widest = nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    wanted = F.lit(False)
+    for (_, start), (end, _) in pairwise([(None, low), *sorted(widest), (high, None)]):
+        wanted |= F.col(key).between(start, end)
+    return table.filter(wanted)
+
+
 def grid(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
     """The cells of a two-way report that also shows empty combinations.
 

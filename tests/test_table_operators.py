@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import random
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -39,6 +41,28 @@ def test_a_table_is_narrowed_only_for_a_batch_that_can_be_broadcast(spark, rows)
         assert joins.narrowed(rows, rows, "key") is rows
 
 
+def test_the_ranges_around_a_batch_reach_the_scan(spark, tmp_path):
+    spark.range(10_000).toDF("key").write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    batch = frame(spark, "key BIGINT", [(7,), (7,), (None,), (9_000,), (9_001,)])
+    assert joins.in_key_ranges(table, batch, "key") is table
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        part = joins.in_key_ranges(table, batch, "key")
+        assert joins.in_key_ranges(table, batch.filter("key IS NULL"), "key").isEmpty()
+    assert_same_rows(part, [(7,), (9_000,), (9_001,)])
+    with redirect_stdout(io.StringIO()) as plan:
+        part.explain("formatted")
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(key,7)" in plan.getvalue()
+
+
+@pytest.mark.parametrize("outliers", [[], [-(1 << 63), (1 << 63) - 1]])
+def test_key_ranges_lose_no_key_of_a_scattered_batch(spark, outliers):
+    keys = [*random.Random(0).sample(range(-9_000, 9_000), 200), *outliers]
+    batch = frame(spark, "key BIGINT", [(key,) for key in keys])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(joins.in_key_ranges(batch, batch, "key"), batch)
+
+
 def test_grid_has_every_cell_once(spark):
     cells = joins.grid(spark.range(20).toDF("a"), spark.range(3).toDF("b"))
     assert_same_rows(cells, [(a, b) for a in range(20) for b in range(3)])
