@@ -10,7 +10,7 @@ from matinee.functions.rules import tier
 from matinee.operators.changes import DELETE, INSERT, changes_of, update_from
 from matinee.operators.constraints import enforce
 from matinee.operators.groups import first_per_key
-from matinee.operators.joins import flag_matches, matched, unmatched
+from matinee.operators.joins import flag_matches, in_key_ranges, matched, narrowed, unmatched
 from matinee.plans.requests import take_requests
 from matinee.sources.schemas import POPULARITY_RULE
 from matinee.sources.scratch import materialize
@@ -52,6 +52,36 @@ def publish_ratings(release: Release, film: DataFrame, screening: DataFrame) ->
     release.replace("film", rated(film, release.table(COUNTS)))
 
 
+def counts_are_current(warehouse: Warehouse, *tables: str) -> bool:
+    """Whether screening_count is published, and none of these tables has changed since."""
+    newest = max(warehouse.changed_in.get(name, 0) for name in tables)
+    return COUNTS in warehouse.stored and warehouse.changed_in[COUNTS] >= newest
+
+
+def merge_and_count(warehouse: Warehouse, release: Release, changes: DataFrame) -> DataFrame:
+    """Apply one change per screening to the screenings and to their counts, which must be current.
+
+    Returns ``film_id`` and the new number of ``screenings`` of each film that gains or loses one.
+    """
+    stored = in_key_ranges(warehouse.table("screening"), changes, "screening_id")
+    leaving = matched(stored, changes, "screening_id", unique=True).distinct()
+    entering = changes.filter(F.col("op") != DELETE)
+    net = materialize(
+        entering.select("film_id", F.lit(1).alias("net"))
+        .union(leaving.select("film_id", F.lit(-1)))
+        .groupBy("film_id")
+        .agg(F.sum("net").alias("net"))
+    )
+    if net.isEmpty():
+        return net.toDF("film_id", "screenings")
+    release.merge("screening", changes.select("screening_id"), entering)
+    screenings = (or_zero("screenings") + F.col("net")).alias("screenings")
+    before = narrowed(warehouse.table(COUNTS), net, "film_id")
+    counts = materialize(net.join(before, "film_id", "left").select("film_id", screenings).dropna())
+    release.merge(COUNTS, net.select("film_id"), counts)
+    return counts
+
+
 def stored_ratings(warehouse: Warehouse) -> DataFrame:
     """The published films with the number of ``screenings`` they were last rated by."""
     films = warehouse.table("film").join(warehouse.table(COUNTS), "film_id", "left")

@@ -11,7 +11,13 @@ from matinee.functions.arithmetic import or_zero
 from matinee.operators.changes import DELETE, INSERT, changes_of
 from matinee.operators.counters import bounded_counts
 from matinee.operators.joins import attach, matched, narrowed
-from matinee.plans.films.popularity import COUNTS, publish_ratings, rated, stored_ratings
+from matinee.plans.films.popularity import (
+    counts_are_current,
+    merge_and_count,
+    publish_ratings,
+    rated,
+    stored_ratings,
+)
 from matinee.plans.requests import unhandled
 from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts
 from matinee.plans.screenings.maintenance import take_screening_changes
@@ -44,8 +50,7 @@ def stream_popularity(
 
 def _rate_all_if_changed(warehouse: Warehouse, *tables: str) -> None:
     """Count from scratch if another job has changed one of these tables since the last count."""
-    newest = max(warehouse.changed_in.get(name, 0) for name in tables)
-    if COUNTS not in warehouse.stored or warehouse.changed_in[COUNTS] < newest:
+    if not counts_are_current(warehouse, *tables):
         with warehouse.release() as release:
             publish_ratings(release, warehouse.table("film"), warehouse.table("screening"))
 
@@ -53,26 +58,11 @@ def _rate_all_if_changed(warehouse: Warehouse, *tables: str) -> None:
 def adjust_tiers(warehouse: Warehouse, feed: DataFrame) -> None:
     """Apply a batch of screening changes to the screenings, their counts and the films' tiers."""
     _rate_all_if_changed(warehouse, "screening")
-    table = warehouse.table
     with warehouse.release() as release:
         changes = take_screening_changes(warehouse, release, feed)
-        entering = changes.filter(F.col("op") != DELETE)
-        leaving = matched(table("screening"), changes, "screening_id", unique=True).distinct()
-        net = materialize(
-            entering.select("film_id", F.lit(1).alias("net"))
-            .union(leaving.select("film_id", F.lit(-1)))
-            .groupBy("film_id")
-            .agg(F.sum("net").alias("net"))
-        )
-        if net.isEmpty():
-            return
-        release.merge("screening", changes.select("screening_id"), entering)
-        screenings = (or_zero("screenings") + F.col("net")).alias("screenings")
-        before = narrowed(table(COUNTS), net, "film_id")
-        counts = net.join(before, "film_id", "left").select("film_id", screenings).dropna()
-        release.merge(COUNTS, net.select("film_id"), counts)
-        affected = matched(table("film"), net, "film_id", unique=True)
-        release.merge("film", net.select("film_id"), rated(affected, counts))
+        counts = merge_and_count(warehouse, release, changes)
+        affected = matched(warehouse.table("film"), counts, "film_id", unique=True)
+        release.merge("film", counts.select("film_id"), rated(affected, counts))
 
 
 def stream_daily_capacity(

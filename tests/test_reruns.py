@@ -13,10 +13,20 @@ from matinee.plans.drinks.prices import raise_drink_prices
 from matinee.plans.films.maintenance import insert_new_films
 from matinee.plans.films.popularity import popularity_on_delete, popularity_on_insert
 from matinee.plans.films.raises import raise_cost_by_cast_size, raise_cost_with_audit
+from matinee.plans.films.refresh import refresh_film_catalog
 from matinee.plans.quality.loads import load_film_catalog, load_restaurant_data
 from matinee.sources.schemas import CATALOGUE_RECORDS, RESTAURANT_RECORDS
 from matinee.sources.warehouse import Warehouse
-from tests.support import NOON, assert_same_rows, call, change, write_tables
+from tests.support import (
+    MONDAY,
+    NOON,
+    assert_right_result,
+    assert_same_rows,
+    call,
+    change,
+    configured,
+    write_tables,
+)
 
 
 def film_change(seq, op, film_id, title=None):
@@ -80,6 +90,51 @@ def test_inserts_and_raises_apply_again_to_a_reloaded_catalogue(spark, tmp_path,
             load_film_catalog(spark, data, root)
 
 
+def test_a_later_refresh_writes_only_the_rows_that_change(spark, tmp_path, root):
+    tables = {
+        "film": [(film, f"Film {film}") for film in range(50)],
+        "screening": [(number, number % 52, 1, MONDAY) for number in [0, *range(156)]],
+        "film_change": [film_change(seq, "update", seq, "Renamed") for seq in range(10, 20)],
+        "screening_change": [change(5, "insert", 200, MONDAY, film_id=4)],
+    }
+    refresh_film_catalog(spark, write_tables(tmp_path / "monday", **tables), root)
+    before = Warehouse(spark, tmp_path / "monday", root)
+
+    tables["film_change"] += [film_change(20, "delete", 10), film_change(21, "insert", 50, "New")]
+    tables["screening_change"] += [
+        change(4, "delete", 200),
+        change(6, "update", 0, MONDAY, film_id=1),
+        change(7, "delete", 2),
+        change(8, "insert", 201, film_id=None),
+        change(9, "insert", 202, film_id=4),
+    ]
+    data = write_tables(tmp_path / "tuesday", **tables)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_right_result(refresh_film_catalog(spark, data, root), refresh_film_catalog, data)
+
+    after = Warehouse(spark, data, root)
+    for name, rows in {"film": 4, "screening": 3, "screening_count": 4, "cost_log": 1}.items():
+        base, *_, newest = after.stored[name].layers
+        assert base == before.stored[name].layers[0]
+        assert spark.read.parquet(newest.location(root)).count() == rows
+
+
+def test_a_refresh_rates_what_other_jobs_have_changed(spark, tmp_path, root):
+    screenings = [(number, number % 2, 1, MONDAY) for number in range(6)]
+    data = write_tables(tmp_path, film=[(0, "Old")], screening=screenings)
+    refresh_film_catalog(spark, data, root)
+
+    def refreshed():
+        return refresh_film_catalog(spark, data, root).select("film_id", "screenings", "popularity")
+
+    with Warehouse(spark, data, root).release() as release:
+        release.append("film", spark.range(1, 2).toDF("film_id"))
+    assert_same_rows(refreshed(), [(0, 3, 2), (1, 3, 2)])
+    with Warehouse(spark, data, root).release() as release:
+        release.delete("screening", spark.range(1).toDF("screening_id"))
+    assert_same_rows(refreshed(), [(0, 2, 1), (1, 3, 2)])
+
+
 def test_every_journal_is_reset_by_a_load():
     source = "".join(path.read_text() for path in Path(str(files("matinee"))).rglob("*.py"))
     journals = set(re.findall(r'(?:JOURNAL = |DECISIONS = |(?="served_))"(\w+)"', source))
