@@ -8,7 +8,10 @@ smallest hashes of the phrase set, from which the Jaccard similarity of two sets
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,39 +26,96 @@ SIGNATURE_SIZE = 128
 DICTIONARY_SPAN = 1 << 22
 
 
+class _Parse(NamedTuple):
+    """A text read up to ``position``: its dictionary, unfinished phrase and smallest hashes."""
+
+    position: int
+    dictionary: dict[str, None]
+    phrase: str
+    smallest: np.ndarray
+
+
+_UNREAD = _Parse(0, {}, "", np.empty(0, np.uint32))
+
+
 def parse_phrases(text: str) -> set[str]:
     """The LZ78 dictionary of a text."""
-    phrases, phrase = set(), ""
+    dictionary = {}
+    _add_phrases(dictionary, "", text)
+    return set(dictionary)
+
+
+def _add_phrases(dictionary: dict[str, None], phrase: str, text: str) -> str:
+    """Go on from an unfinished ``phrase``, and return the one that the text leaves unfinished."""
     for character in text:
         phrase += character
-        if phrase not in phrases:
-            phrases.add(phrase)
+        if phrase not in dictionary:
+            dictionary[phrase] = None
             phrase = ""
-    return phrases
-
-
-def _signature(text: str, size: int) -> str:
-    smallest = np.empty(0, np.uint32)
-    for start in range(0, len(text), DICTIONARY_SPAN):
-        phrases = parse_phrases(text[start : start + DICTIONARY_SPAN])
-        hashes = np.fromiter(map(zlib.crc32, map(str.encode, phrases)), np.uint32, len(phrases))
-        # A checksum is linear in its input. These rounds make its order as good as random.
+    return phrase
+
+
+def _read_on(parse: _Parse, text: str, end: int, size: int) -> _Parse:
+    """A new parse that has read the text up to ``end``. Only the new phrases are hashed."""
+    position, dictionary, phrase, smallest = parse
+    while position < end:
+        used = position % DICTIONARY_SPAN
+        dictionary, phrase = (dictionary.copy(), phrase) if used else ({}, "")
+        known, stop = len(dictionary), min(end, position - used + DICTIONARY_SPAN)
+        phrase, position = _add_phrases(dictionary, phrase, text[position:stop]), stop
+        added = map(str.encode, islice(dictionary, known, None))
+        hashes = np.fromiter(map(zlib.crc32, added), np.uint32, len(dictionary) - known)
+        # A checksum is linear in its input. These steps make its order as good as random.
         for multiplier in (0x85EBCA6B, 0xC2B2AE35):
             hashes = (hashes ^ hashes >> 15) * np.uint32(multiplier)
-        hashes = np.sort(np.concatenate([smallest, hashes]))
-        smallest = hashes[np.append(True, hashes[1:] != hashes[:-1])][:size]
-    return smallest.astype(">u4").tobytes().hex()
+        hashes = np.concatenate([smallest, hashes])
+        hashes.sort()
+        smallest = hashes[_last_places(hashes, size)]
+    return _Parse(position, dictionary, phrase, smallest)
+
+
+def _last_places(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Where each of the ``size`` smallest values of a sorted array stands for the last time."""
+    return np.concatenate([hashes[:-1] != hashes[1:], [True]]).nonzero()[0][:size]
+
+
+def _shared_length(one: str, other: str) -> int:
+    """The number of characters with which both texts begin."""
+    lengths = range(1, min(len(one), len(other)) + 1)
+    return bisect_left(lengths, True, key=lambda length: not one.startswith(other[:length]))
+
+
+def _signatures(texts: list[str], size: int) -> list[str]:
+    """Each text's fingerprint. What it shares with the beginning of the first is parsed once."""
+    first, trunk, signed = texts[0], _UNREAD, [""] * len(texts)
+    forks = [len(first), *(_shared_length(first, text) for text in texts[1:])]
+    for fork, number in sorted(zip(forks, range(len(texts)))):
+        trunk = _read_on(trunk, first, fork, size)
+        whole = _read_on(trunk, texts[number], len(texts[number]), size)
+        signed[number] = whole.smallest.astype(">u4").tobytes().hex()
+    return signed
 
 
 def _likeness(one: str, other: str, size: int) -> float:
     if one == other:
         return 1.0
     hashes = np.sort(np.frombuffer(bytes.fromhex(one + other), ">u4").astype(np.uint32))
-    last_places = np.flatnonzero(np.append(hashes[:-1] != hashes[1:], True))[:size]
+    last_places = _last_places(hashes, size)
     # A hash that both have takes up two places.
     return (last_places[-1] + 1 - len(last_places)) / len(last_places)
 
 
+def _families(numbers: list[int], width: int) -> Iterable[list[int]]:
+    """Each number once: one that heads a row of ``width``, then those met first in its rows."""
+    families = {head: [head] for head in numbers[::width]}
+    placed = set(families)
+    for place, number in enumerate(numbers):
+        if number not in placed:
+            placed.add(number)
+            families[numbers[place - place % width]].append(number)
+    return families.values()
+
+
 def _compared(texts: list[Column | str], size: int) -> Column:
     """For each text, its ``fingerprint`` and how ``near`` that is to the first one's.
 
@@ -66,8 +126,11 @@ def _compared(texts: list[Column | str], size: int) -> Column:
     @F.arrow_udf("array<struct<fingerprint: string, near: double>>")
     def compare(rows: pa.Array) -> pa.Array:
         distinct = rows.flatten().dictionary_encode()
-        signed = [_signature(text.as_py(), size) for text in distinct.dictionary]
-        prints = [signed[number] for number in distinct.indices.to_numpy()]
+        numbers, signed = distinct.indices.to_pylist(), {}
+        for family in _families(numbers, width):
+            versions = [distinct.dictionary[number].as_py() for number in family]
+            signed.update(zip(family, _signatures(versions, size)))
+        prints = [signed[number] for number in numbers]
         near = [_likeness(prints[i - i % width], own, size) for i, own in enumerate(prints)]
         results = pa.StructArray.from_arrays(
             [pa.array(prints, pa.string()), pa.array(near, pa.float64())], ["fingerprint", "near"]
@@ -107,7 +170,8 @@ def fingerprint_documents(
 
     Each named text of ``others`` adds ``<name>_fingerprint`` and its ``likeness`` to the text,
     ``near_<name>``. Columns of those names are replaced. Rows are handled one by one, without a
-    shuffle, so repeated rows stay repeated. Null texts count as empty.
+    shuffle, so repeated rows stay repeated. Null texts count as empty. A version of the text is
+    parsed only from its first changed character on.
     """
     others = others or {}
     compared = _compared(["text", *others.values()], size)

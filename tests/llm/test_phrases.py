@@ -42,6 +42,34 @@ def test_stored_fingerprints_are_compared_by_their_smallest_hashes(spark):
     assert [near for (near,) in measured] == [*expected, 1, 0]
 
 
+@pytest.mark.parametrize("span", [1, 7, 1000])
+def test_versions_parsed_together_get_the_fingerprints_they_get_alone(monkeypatch, span):
+    monkeypatch.setattr(phrases, "DICTIONARY_SPAN", span)
+    luck = random.Random(span)
+
+    def noise() -> str:
+        return "".join(luck.choices("ab😀", k=luck.choice([0, 1, 7, 40])))
+
+    for _ in range(300):
+        text = noise()
+        versions = [text, *(text[: luck.randint(0, len(text))] + noise() for _ in range(3))]
+        for size in (4, 128):
+            alone = [phrases._signatures([version], size)[0] for version in versions]
+            assert phrases._signatures(versions, size) == alone
+        spans = (parse_phrases(text[start : start + span]) for start in range(0, len(text), span))
+        assert len(alone[0]) == 8 * len(set().union(*spans))
+
+
+def test_a_text_has_one_fingerprint_in_whichever_column_it_stands(spark):
+    texts = ["", prose(1, 5), prose(1, 400), prose(1, 300) + prose(2, 100), prose(3, 50)]
+    pairs = table(spark, PAIRS, [(one, other) for one in texts[:3] for other in texts])
+    compared = fingerprint_documents(pairs.coalesce(1), {"other": "other"}).collect()
+    alone = dict(pairs.select("other", phrase_fingerprint("other")).collect())
+    assert len(set(alone.values())) == len(texts)
+    for row in compared:
+        assert (row.fingerprint, row.other_fingerprint) == (alone[row.text], alone[row.other])
+
+
 def test_odd_rows(spark):
     rows = [(None, ""), ("", "x"), ("abab", "abba"), ("abab", "abba"), ("é😀", "é😀")]
     compared = fingerprint_documents(cluttered(table(spark, PAIRS, rows)), {"other": "other"})
