@@ -1,8 +1,8 @@
 """Writing and reading web archives in the WARC format (ISO 28500).
 
 Both directions go through Spark's text source, which passes bytes through unchanged. So archives
-can lie wherever Spark can reach, files appear only when their task has committed, and compressed
-archives are read as streams.
+can lie wherever Spark can reach, files appear only when their task has committed, and no task
+holds more of an archive than a few records.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ UNKNOWN_TIME = dt.datetime(1970, 1, 1)
 UNREADABLE = "unreadable"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Uncompressed files are cut at this byte, which every record has. Spark's text source can repeat or
+# lose a piece where a longer separator meets the end of a split.
+_PLAIN_CUT = b"W"
+
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_BYTES = 1 << 22
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
@@ -158,12 +162,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``record_type``, ``record_id``, ``concurrent_to`` (an array), ``refers_to``,
     ``target_uri``, ``date``, the whole WARC ``header``, the ``http_header`` if there is one, and
     the ``payload`` after it, as it was sent. Bytes that form no complete record become the
-    payload of a record of type ``unreadable``. An uncompressed file must fit in a task's memory.
+    payload of a record of type ``unreadable``. Uncompressed files cost one shuffle.
     """
     packed = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.text(folder, wholetext=True, pathGlobFilter="*.warc")
-    content = ["_metadata.file_path", F.col("value").cast("binary")]
-    pieces = in_small_batches(packed.select(*content).union(plain.select(*content)))
+    packed = packed.select("_metadata.file_path", F.col("value").cast("binary"))
+    pieces = in_small_batches(packed.union(_plain_pieces(spark, folder)))
     framed = pieces.mapInArrow(_frame, "header binary, http binary, payload binary")
     header = F.make_valid_utf8(F.col("header").cast("string"))
 
@@ -183,6 +186,35 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _plain_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncompressed files in pieces, with each file's together and in order.
+
+    Spark reads such a file in splits, but only the lengths declared since its beginning tell a
+    record from a payload that imitates one.
+    """
+    pieces = spark.read.text(folder, lineSep=_PLAIN_CUT.decode(), pathGlobFilter="*.warc").select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").cast("binary"),
+    )
+    return pieces.repartition("file_path").sortWithinPartitions("file_path", "place").drop("place")
+
+
+def _between_blank_lines(path: str, pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A file, given in the pieces in which it was read, cut at its blank lines."""
+    if path.endswith(".gz"):
+        yield from chain.from_iterable(piece.split(_BLANK_LINE) for piece in pieces)
+        return
+    unfinished = []
+    for piece in pieces:
+        *ends, rest = piece.split(_BLANK_LINE)
+        for end in ends:
+            yield _PLAIN_CUT.join([*unfinished, end])
+            unfinished = []
+        unfinished.append(rest)
+    yield _PLAIN_CUT.join(unfinished)
+
+
 def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_batch(records: list[tuple]) -> pa.RecordBatch:
         columns = [pa.array(values, pa.binary()) for values in zip(*records)]
@@ -190,8 +222,8 @@ def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     pending, size = [], 0
-    for _, file_rows in groupby(rows, key=lambda row: row[0]):
-        for record in _records(piece for _, text in file_rows for piece in text.split(_BLANK_LINE)):
+    for path, file_rows in groupby(rows, key=lambda row: row[0]):
+        for record in _records(_between_blank_lines(path, (piece for _, piece in file_rows))):
             pending.append(record)
             size += sum(len(part) for part in record if part)
             if size >= _BATCH_BYTES:

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from matinee.llm.captures import assemble_captures
 from matinee.llm.warc import read_warc, write_warc
 from tests.llm.support import cluttered, table
+from tests.support import assert_same_rows, configured
 
 PAGES = "page_id long, url string, html string"
 RECORDS = "record_type string, record_id string, concurrent_to array<string>, refers_to string"
@@ -90,6 +91,18 @@ def test_plain_and_damaged_archives_lose_no_bytes_silently(spark, tmp_path):
     ]
 
 
+def test_plain_archives_come_back_exactly_wherever_they_are_split(spark, tmp_path):
+    blocks = [b"", FORGED.encode(), *(b"\xff" * size + b"\r\n" * (size % 3) for size in range(13))]
+    archives = {"one": blocks, "two": blocks[:3], "empty": []}
+    for name, payloads in archives.items():
+        records = (record("resource", f"{name}{i}", block) for i, block in enumerate(payloads))
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records))
+    expected = [(f"{name}{i}", body) for name in archives for i, body in enumerate(archives[name])]
+    for split_bytes in (13, 500):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert_same_rows(read_warc(spark, str(tmp_path))["record_id", "payload"], expected)
+
+
 def test_links_are_followed_in_either_direction(spark):
     rows = [
         ("response", "a", [], None),
