@@ -64,14 +64,15 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     folder = folder or trial_path(spark)
     write_warc(read_table(spark, data_dir, "pages"), folder)
     notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+    html = F.when(F.col("record_type") == "response", F.col("payload"))
     records = read_warc(spark, folder).select(
         "record_type",
         "record_id",
         "concurrent_to",
         "refers_to",
         F.get(field_values(notes, "page-id"), 0).cast("long").alias("page_id"),
-        F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
+        F.length(html).cast("long").alias("payload_bytes"),
+        F.sha2(html, 256).alias("payload_digest"),
     )
     stored = F.coalesce("original", "response")
     pages = materialize(
