@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+import shutil
 from importlib.resources import files
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from matinee.plans.audit.cost_log import delete_films_set_null
 from matinee.plans.drinks.additions import add_drinks_to_menus
 from matinee.plans.drinks.maintenance import delete_drinks_cascade
@@ -119,6 +123,24 @@ def test_a_later_refresh_writes_only_the_rows_that_change(spark, tmp_path, root)
         assert spark.read.parquet(newest.location(root)).count() == rows
 
 
+def test_refreshes_of_growing_feeds_equal_a_single_one(spark, data_root, tmp_path, root):
+    feeds, source = ("film_change.parquet", "screening_change.parquet"), data_root / "sf0.01"
+    data = tmp_path / "data"
+    data.mkdir()
+    for extract in source.glob("*.parquet"):
+        if extract.name in feeds:
+            (data / extract.name).mkdir()
+        else:
+            shutil.copyfile(extract, data / extract.name)
+    for low, high in pairwise([0, 60, 98, 100]):
+        for feed in feeds:
+            rows = pq.read_table(source / feed)
+            part = rows[len(rows) * low // 100 : len(rows) * high // 100]
+            pq.write_table(part, data / feed / f"part-{low}.parquet")
+        result = refresh_film_catalog(spark, str(data), root)
+        assert_right_result(result, refresh_film_catalog, str(data))
+
+
 def test_a_refresh_rates_what_other_jobs_have_changed(spark, tmp_path, root):
     screenings = [(number, number % 2, 1, MONDAY) for number in range(6)]
     data = write_tables(tmp_path, film=[(0, "Old")], screening=screenings)
