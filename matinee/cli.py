@@ -18,6 +18,9 @@ from matinee.session import build_session
 
 JOB_PARAMETERS = ["spark", "data_dir", "warehouse_dir"]
 
+# The options that say when a job runs. Left out here, they are None, and the job reads the clock.
+CLOCK_OPTIONS = ("run_at", "today")
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """By name, the public functions under ``plans`` and ``streaming`` that have a job's form."""
@@ -63,7 +66,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if typing.get_origin(kind) is Sequence:
             (kind,), nargs = typing.get_args(kind), "+"
         read, label = _reader(kind)
-        hint = f"default: {default}"
+        default, hint = (None, "now") if name in CLOCK_OPTIONS else (default, default)
+        hint = f"default: {hint}"
         parser.add_argument(flag, type=read, nargs=nargs, default=default, metavar=label, help=hint)
 
 

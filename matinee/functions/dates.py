@@ -13,6 +13,16 @@ DAY_ZERO = dt.date(1900, 1, 1)
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def given_or_now(moment: dt.datetime | None = None) -> dt.datetime:
+    """The moment, or else the local time in whole seconds. Nothing else reads the clock."""
+    return moment or dt.datetime.now().replace(microsecond=0)
+
+
+def given_or_today(day: dt.date | None = None) -> dt.date:
+    """The day, or else today."""
+    return day or given_or_now().date()
+
+
 def date_literal(day: dt.date) -> Column:
     """A constant date."""
     return F.lit(day.isoformat()).cast("date")

@@ -1,10 +1,20 @@
-"""Name comparison. Names match exactly unless a job asks for the folded form."""
+"""Name comparison. Names match exactly unless a job is given another collation or folds them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Two of Spark's collations. Jobs take any other as well, such as UNICODE_CI_AI to ignore accents.
+EXACT = "UTF8_BINARY"
+IGNORE_CASE = "UTF8_LCASE_RTRIM"
+
+
+def collated(name: Column | str, collation: str) -> Column:
+    """The name as it is spelled, but compared, grouped and joined under the collation."""
+    column = F.col(name) if isinstance(name, str) else name
+    return column if collation == EXACT else F.collate(column, collation)
+
 
 def folded(name: Column | str) -> Column:
     """The name in lower case without trailing spaces; leading spaces and accents are kept."""

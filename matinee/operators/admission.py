@@ -30,32 +30,35 @@ from matinee.operators.groups import largest_group
 from matinee.operators.joins import attach, matched, unmatched
 from matinee.operators.running import look_back
 from matinee.session import rows_per_task
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_counted
 
 CLAIM_COLUMNS = ["lane", "request", "resource", "available", "need", "use"]
 _RESOURCE = ["lane", "resource"]
 
 
-def refused_requests(claims: DataFrame) -> DataFrame:
+def refused_requests(claims: DataFrame, *, at_most: int | None = None) -> DataFrame:
     """The ``request`` ids that would be refused if all were served one at a time, in order.
 
     Claims on resources that cannot run short are dropped, and lanes that fit a task are then
     replayed side by side. A longer lane is worn down in passes. Each pass replays only its head,
     and decides in parallel every later request whose fate is the same however the open ones
     before it end. That always includes the lane's first request, so every pass makes progress.
+
+    Claims with lanes are replayed at once if their number, ``at_most``, would fit a single task.
     """
     limit = rows_per_task(claims.sparkSession)
-    claims = materialize(_contested(claims))
+    if at_most is None or at_most > limit:
+        claims, at_most = materialize_counted(_contested(claims))
     if "lane" not in claims.columns:
         claims = materialize(with_lanes(claims))
     refusals = []
-    while largest_group(claims, "lane") > limit:
+    while at_most > limit and largest_group(claims, "lane") > limit:
         verdicts = _replay(_heads(claims, limit)).unionByName(_surely_granted(claims))
         verdicts = materialize(verdicts.distinct())
         waiting = materialize(_still_open(claims, verdicts))
         hopeless = waiting.filter("hopeless").select("request").distinct()
         refusals += [verdicts.filter(~F.col("granted")).select("request"), hopeless]
-        claims = materialize(_contested(unmatched(waiting, hopeless, "request")))
+        claims, at_most = materialize_counted(_contested(unmatched(waiting, hopeless, "request")))
     return stack([*refusals, _replay(claims).filter(~F.col("granted")).select("request")])
 
 

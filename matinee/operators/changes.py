@@ -11,15 +11,17 @@ from pyspark.sql.types import StructType
 
 from matinee.functions.rules import first_match, holds
 from matinee.operators.groups import last_per_key
-from matinee.operators.joins import Keys, in_key_ranges, key_list, narrowed, unmatched
+from matinee.operators.joins import Keys, key_list, narrowed, unmatched
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 OPERATIONS = (INSERT, UPDATE, DELETE)
 
+BEFORE, AFTER = "before", "after"
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames with the same column names."""
-    return reduce(lambda above, below: above.unionByName(below), parts)
+
+def stack(parts: Iterable[DataFrame], *, fill: bool = False) -> DataFrame:
+    """All rows of DataFrames with the same column names, or with ``fill`` null where one lacks."""
+    return reduce(lambda above, below: above.unionByName(below, fill), parts)
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:
@@ -28,15 +30,14 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object])
     Columns are matched by name and omitted ones take their default, or null. A null in a
     required column fails the query that reads the result.
     """
-    given = set(rows.columns)
+    omitted = {name: F.lit(defaults.get(name)) for name in set(schema.names) - set(rows.columns)}
     columns = []
     for field in schema:
-        quoted = "`" + field.name.replace("`", "``") + "`"
-        value = F.col(quoted) if field.name in given else F.lit(defaults.get(field.name))
+        value = quoted = "`" + field.name.replace("`", "``") + "`"
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-        columns.append(value.cast(field.dataType.simpleString()).alias(field.name))
-    return rows.select(*columns)
+            value = f"coalesce({quoted}, raise_error({field.name + ' must not be null'!r}))"
+        columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted}")
+    return (rows.withColumns(omitted) if omitted else rows).selectExpr(*columns)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -72,7 +73,7 @@ def net_changes(feed: DataFrame, key: str, applied: DataFrame) -> DataFrame:
     neither a repeated nor a late change can undo a newer one.
     """
     latest = last_per_key(changes_of(feed), key, "seq")
-    latest = latest.join(narrowed(in_key_ranges(applied, feed, key), feed, key), key, "left")
+    latest = latest.join(narrowed(applied, feed, key), key, "left")
     return delete_where(latest, F.col("seq") <= F.col("last_seq")).drop("last_seq")
 
 
@@ -89,3 +90,28 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     op = first_match({INSERT: F.col("old").isNull(), DELETE: F.col("new").isNull()}, UPDATE)
     differing = before.join(after, key, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(key, op.alias("op"), "old", "new")
+
+
+def row_images(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
+    """The rows that a write removes and those that it adds, told apart by ``side``.
+
+    An update is one of each, with the same key and ``seq``. A side that has a ``seq`` loses it if
+    the other has none.
+    """
+    sides = {side: rows for side, rows in ((BEFORE, before), (AFTER, after)) if rows is not None}
+    images = stack((rows.withColumn("side", F.lit(side)) for side, rows in sides.items()), fill=True)
+    return images if all("seq" in rows.columns for rows in sides.values()) else images.drop("seq")
+
+
+def image_gain() -> Column:
+    """1 for the image of a row that is added, and -1 for that of one that is removed."""
+    return F.when(F.col("side") == AFTER, 1).otherwise(-1)
+
+
+def paired_images(images: DataFrame, change: Keys) -> DataFrame:
+    """One row per ``change``, with its ``op`` and the other columns as ``old`` and ``new``."""
+    change = key_list(change)
+    image = F.struct(*(name for name in images.columns if name not in (*change, "side")))
+    old, new = (F.any_value(F.when(F.col("side") == s, image), True) for s in (BEFORE, AFTER))
+    op = first_match({INSERT: F.isnull("old"), DELETE: F.isnull("new")}, UPDATE)
+    return images.groupBy(*change).agg(old.alias("old"), new.alias("new")).withColumn("op", op)

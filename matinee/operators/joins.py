@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from heapq import nlargest
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.session import rows_per_task, shuffle_partitions
@@ -107,20 +107,27 @@ def in_key_ranges(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     scan, which skips the row groups outside of them. That helps where ids grow with time and a
     batch concerns recent rows. A table that can be broadcast is returned as it is.
     """
-    if fits_broadcast(table):
-        return table
+    return table if fits_broadcast(table) else table.filter(in_ranges(key, key_ranges(batch, key)))
+
+
+def key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges, both ends included, that cover the batch's values of an integer ``key``."""
     keys = batch.select(key).dropna()
     low, high = keys.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return table.limit(0)
+    if low == high:
+        return [] if low is None else [(low, high)]
     width = F.lit((high - low) // KEY_BINS + 1)
     bins = keys.groupBy(F.call_function("div", F.col(key), width)).agg(F.min(key), F.max(key))
     gaps = [(end, start) for (_, _, end), (_, start, _) in pairwise(sorted(bins.collect()))]
     widest = nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    wanted = F.lit(False)
-    for (_, start), (end, _) in pairwise([(None, low), *sorted(widest), (high, None)]):
-        wanted |= F.col(key).between(start, end)
-    return table.filter(wanted)
+    ends = pairwise([(None, low), *sorted(widest), (high, None)])
+    return [(start, end) for (_, start), (end, _) in ends]
+
+
+def in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether the key lies in one of the ranges, in a form that reaches a Parquet scan."""
+    tests = (f"(`{key}` >= {low:d}L AND `{key}` <= {high:d}L)" for low, high in ranges)
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def grid(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import first_match
+from matinee.functions.text import EXACT, collated
 from matinee.operators.groups import first_per_key
 from matinee.operators.joins import Keys, attach, key_list
 from matinee.operators.numbering import highest_id, number_rows
 
 
+def with_collation(rows: DataFrame, collation: str) -> DataFrame:
+    """The rows with their ``title`` and every ``..._name`` compared under the collation.
+
+    Joins and groups on these columns then follow it. Published tables keep plain strings.
+    """
+    if collation == EXACT:
+        return rows
+    names = (name for name in rows.columns if name == "title" or name.endswith("_name"))
+    return rows.withColumns({name: collated(name, collation) for name in names})
+
+
 def resolve(
     rows: DataFrame, entries: DataFrame, on: Keys, id_column: str, matches: str = "matches"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import holds
+from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the position within a partition in its low 33 bits and the
@@ -30,6 +31,7 @@ def number_rows(
     *,
     after: Column | int = 0,
     where: Column | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add ``name``: ``after + 1``, ``after + 2`` and so on in ``order``, which must have no ties.
 
@@ -37,11 +39,12 @@ def number_rows(
 
     The rows are sorted into ranges and written with their position in the range, so the numbers
     cannot shift when a task is retried and the result is cheap to use many times. Only one count
-    per range is collected.
+    per range is collected, and none if ``at_most``, a bound on the rows, shows that one is enough.
     """
+    is_one_range = at_most is not None and at_most <= rows_per_task(rows.sparkSession)
+    marked = rows.withColumn("_skip", F.lit(False) if where is None else ~holds(where))
     placed = materialize(
-        rows.withColumn("_skip", F.lit(False) if where is None else ~holds(where))
-        .repartitionByRange(*order)
+        (marked.repartition(1) if is_one_range else marked.repartitionByRange(*order))
         .sortWithinPartitions("_skip", *order)
         .withColumns({"_spot": F.monotonically_increasing_id(), "_after": F.lit(after)})
     )
@@ -49,7 +52,7 @@ def number_rows(
     part = F.shiftright("_spot", _POSITION_BITS).cast("int")
     position = F.col("_spot").bitwiseAND((1 << _POSITION_BITS) - 1)
 
-    sizes = dict(placed.filter(numbered).groupBy(part).count().collect())
+    sizes = {} if is_one_range else dict(placed.filter(numbered).groupBy(part).count().collect())
     ahead = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = list(accumulate(ahead, initial=1))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), part)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero, quotient, wide
+from matinee.functions.text import EXACT, collated
 from matinee.operators.changes import stack
 from matinee.operators.groups import lowest_with_ties
 from matinee.operators.joins import attach, flag_matches, matched, measured
@@ -84,14 +85,17 @@ def _genres_of(actors: DataFrame, film_cast: DataFrame, film: DataFrame) -> Data
     return materialize(their_films.select("genre_id").dropna().distinct())
 
 
-def actor_profiles(warehouse: Warehouse, actor_name: str, studio_limit: int) -> DataFrame:
+def actor_profiles(
+    warehouse: Warehouse, actor_name: str, studio_limit: int, collation: str = EXACT
+) -> DataFrame:
     """The actors who share a genre with the named one, with the figures that the tests look at.
 
     Counting studios is cheap and rules out the actors with the most roles, so the other figures
     are worked out only below ``studio_limit`` and are null elsewhere.
     """
     actor, film_cast, film = (warehouse.table(name) for name in ("actor", "film_cast", "film"))
-    wanted = _genres_of(actor.filter(F.col("actor_name") == actor_name), film_cast, film)
+    named = actor.filter(collated("actor_name", collation) == actor_name)
+    wanted = _genres_of(named, film_cast, film)
     marked = flag_matches(film, wanted, "genre_id", "wanted", unique=True)
     candidates = materialize(
         attach(film_cast, marked, "film_id", "inner")
@@ -137,9 +141,14 @@ def _tests(limits: SearchLimits, strict: bool) -> list[Column]:
 
 
 def _matches(
-    warehouse: Warehouse, actor_name: str, limit_sets: Sequence[SearchLimits], strict: bool
+    warehouse: Warehouse,
+    actor_name: str,
+    limit_sets: Sequence[SearchLimits],
+    collation: str,
+    strict: bool,
 ) -> DataFrame:
-    profiles = actor_profiles(warehouse, actor_name, max(studios for studios, _, _ in limit_sets))
+    most_studios = max(studios for studios, _, _ in limit_sets)
+    profiles = actor_profiles(warehouse, actor_name, most_studios, collation)
     passed = (
         F.when(reduce(and_, _tests(limits, strict)), number)
         for number, limits in enumerate(limit_sets, start=1)
@@ -154,12 +163,15 @@ def similar_actors(
     *,
     actor_name: str = NAMED_ACTOR,
     limits: Sequence[SearchLimits] = SEARCH_LIMITS,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Find actors similar to a named one, for each set of limits, numbered in ``param_set``.
 
-    One shared genre is enough, and the mean cost of other films is weighted by role.
+    One shared genre is enough, and the mean cost of other films is weighted by role. The name
+    matches under the ``collation``.
     """
-    return _matches(Warehouse(spark, data_dir, warehouse_dir), actor_name, limits, strict=False)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _matches(warehouse, actor_name, limits, collation, strict=False)
 
 
 def similar_actors_all_genres(
@@ -169,12 +181,14 @@ def similar_actors_all_genres(
     *,
     actor_name: str = NAMED_ACTOR,
     limits: Sequence[SearchLimits] = SEARCH_LIMITS,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Find similar actors strictly: they must have played in every genre of the named one.
 
     The mean cost covers only the films they were not in.
     """
-    return _matches(Warehouse(spark, data_dir, warehouse_dir), actor_name, limits, strict=True)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _matches(warehouse, actor_name, limits, collation, strict=True)
 
 
 @contextmanager

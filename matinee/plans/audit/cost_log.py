@@ -7,25 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.dates import wall_clock_literal
 from matinee.functions.rules import first_match
 from matinee.operators.changes import DELETE, UPDATE, changes_of, update_where
-from matinee.operators.joins import attach
-from matinee.operators.numbering import highest_id, number_rows
+from matinee.operators.joins import attach, narrowed
+from matinee.operators.numbering import number_rows
+from matinee.plans.audit.readers import AUDITOR
 from matinee.plans.requests import take_requests, unhandled
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
+REPORT = ["log_id", "seq", "film_id", "title", "changed_at", "action", "old_cost", "new_cost"]
 
-def log_entries(updates: DataFrame, cost_log: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def log_entries(
+    release: Release, updates: DataFrame, order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Give updates their ``action`` and the ``log_id`` values that follow the stored log.
 
-    Whatever is not a known decrease is a cost_increase, equal and unknown costs included.
+    The log is not read for that: its highest id was noted when it was written. Updates without
+    their own ``changed_at`` or ``cause`` get those of the release. Whatever is not a known
+    decrease is a cost_increase, equal and unknown costs included.
     """
     action = first_match({"cost_decrease": F.col("old_cost") > F.col("new_cost")}, "cost_increase")
-    numbered = number_rows(updates, order, "log_id", after=highest_id(cost_log, "log_id"))
-    return numbered.withColumn("action", action)
+    after = release.warehouse.highest_id("log_id", "cost_log")
+    stamps = {"changed_at": wall_clock_literal(release.time), "cause": F.lit(release.cause)}
+    stamps = {name: value for name, value in stamps.items() if name not in updates.columns}
+    numbered = number_rows(updates, order, "log_id", after=after, at_most=at_most)
+    return numbered.withColumns({**stamps, "action": action, "release": F.lit(release.version)})
+
 
+def log_ratings(release: Release, films: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Log each row of a newly rated film as an update that keeps its cost; returns the entries."""
+    costs = dict.fromkeys(("old_cost", "new_cost"), F.col("cost"))
+    entries = log_entries(release, films.withColumns(costs), order)
+    # The log's own seq column refers to the film feed.
+    release.append("cost_log", entries.drop("seq"))
+    release.skip_images("film", AUDITOR)
+    return entries
 
-def unlogged_entries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+
+def unlogged_entries(release: Release, feed: DataFrame) -> DataFrame:
     """The log rows, in ``seq`` order, for the feed's updates that are not in the log yet."""
     updates = changes_of(feed, UPDATE).select(
         "seq",
@@ -34,15 +56,16 @@ def unlogged_entries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         "changed_at",
         "old_cost",
         F.col("cost").alias("new_cost"),
+        F.lit(UPDATE).alias("cause"),
     )
-    fresh = unhandled(updates, warehouse, "cost_log", "seq").distinct()
-    return log_entries(fresh, warehouse.table("cost_log"), ["seq"])
+    fresh = unhandled(updates, release.warehouse, "cost_log", "seq").distinct()
+    return log_entries(release, fresh, ["seq"])
 
 
 def log_updates(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append a batch of film updates to the log, each exactly once."""
     with warehouse.release() as release:
-        release.append("cost_log", unlogged_entries(warehouse, feed))
+        release.append("cost_log", unlogged_entries(release, feed))
 
 
 def log_feed(warehouse: Warehouse, release: Release, feed: DataFrame) -> None:
@@ -59,12 +82,12 @@ def log_feed(warehouse: Warehouse, release: Release, feed: DataFrame) -> None:
 
     deletes = changes_of(feed, DELETE).select("seq", "film_id")
     fresh_deletes = take_requests(deletes, warehouse, release, "logged_film_delete", "seq")
-    entries = with_orphans(unlogged_entries(warehouse, feed), deletes)
-    cleared = with_orphans(warehouse.table("cost_log"), fresh_deletes).filter("orphaned")
-    if cleared.isEmpty():
-        release.append("cost_log", entries)
-    else:
-        release.merge("cost_log", cleared.select("log_id"), cleared.unionByName(entries))
+    if "cost_log" in warehouse.stored and release.added_count("logged_film_delete"):
+        log = narrowed(warehouse.table("cost_log"), fresh_deletes, "film_id")
+        cleared = with_orphans(log, fresh_deletes).filter("orphaned")
+        release.upsert("cost_log", materialize(cleared), ["log_id"])
+    release.append("cost_log", with_orphans(unlogged_entries(release, feed), deletes))
+    release.skip_images("film", AUDITOR)
 
 
 def audit_cost_changes(
@@ -83,7 +106,7 @@ def audit_cost_changes(
     if changed_only:
         feed = feed.filter(~F.col("cost").eqNullSafe(F.col("old_cost")))
     log_updates(warehouse, feed)
-    return warehouse.table("cost_log")
+    return warehouse.table("cost_log").select(*REPORT)
 
 
 def delete_films_set_null(
@@ -96,8 +119,8 @@ def delete_films_set_null(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     feed = warehouse.table("film_change")
     deletes = changes_of(feed, DELETE).select("seq", "film_id")
-    with warehouse.release() as release:
+    with warehouse.release(cause="logged_delete") as release:
         deletes = take_requests(deletes, warehouse, release, "served_film_delete", "seq")
         release.delete("film", deletes.select("film_id").distinct())
         log_feed(warehouse, release, feed)
-    return warehouse.table("cost_log")
+    return warehouse.table("cost_log").select(*REPORT)

@@ -1,7 +1,14 @@
-"""Reports on the stored invoice book. They publish nothing."""
+"""Reports on an invoice book. They publish nothing.
+
+The book called ``booked`` is the delivered one, which ``checkout_returning_customers`` and
+``client_statements`` continue. The one called ``checkout`` starts empty, and is written by
+``checkout_carts``, the daily runs and ``stream_checkout``.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +23,33 @@ BOOK = ("booked_invoice", "booked_line", "stock_movement")
 SALE = "sale"
 
 
+class Book(NamedTuple):
+    """Invoice headers, their lines, and the distinct sales that drew their ``units`` of stock."""
+
+    headers: DataFrame
+    lines: DataFrame
+    sales: DataFrame
+
+
+def read_book(warehouse: Warehouse, book: str) -> Book:
+    """The book of this name, as it is published."""
+    table = warehouse.table
+    if book == "booked":
+        sales = table("stock_movement").filter(F.col("reason") == SALE).drop("moved_on")
+        return Book(table("booked_invoice"), table("booked_line"), sales.distinct())
+    if book == "checkout":
+        granted = table("stock_claim").dropna(subset="invoice_id")
+        sales = granted.withColumn("units", -F.col("quantity"))
+        return Book(table("invoice"), table("invoice_line"), sales)
+    raise ValueError(f"The books are called booked and checkout, not {book}")
+
+
 def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]
 
 
 def check_invoice_book(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, book: str = "booked"
 ) -> DataFrame:
     """Reconcile the invoice book: totals with lines and prices, and stock drawn with quantities.
 
@@ -29,11 +57,13 @@ def check_invoice_book(
     no_header counts the lines and sales of an invoice that is not booked. unpriced counts the
     lines without a quantity or a price. wrong_total compares the booked total of a fully priced
     invoice with its lines. wrong_stock compares, per dish, the portions drawn with those billed.
-    A figure beyond 64 bits is null.
+    A figure beyond 64 bits is null. ``book`` is booked, or checkout for the invoices of
+    ``checkout_carts``, the daily runs and ``stream_checkout``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    headers = warehouse.table("booked_invoice").selectExpr("invoice_id", "total", "true AS booked")
-    dishes = materialize(_dish_balances(warehouse))
+    entries = read_book(warehouse, book)
+    headers = entries.headers.selectExpr("invoice_id", "total", "true AS booked")
+    dishes = materialize(_dish_balances(warehouse, entries))
     invoices = dishes.groupBy("invoice_id").agg(*_sums("entries", "unpriced", "amount"))
     problem = first_match(
         {
@@ -59,7 +89,7 @@ def check_invoice_book(
     return findings.withColumns({n: F.col(n).try_cast("long") for n in ("expected", "actual")})
 
 
-def _dish_balances(warehouse: Warehouse) -> DataFrame:
+def _dish_balances(warehouse: Warehouse, book: Book) -> DataFrame:
     """Lines and sales side by side, summed per invoice, menu and dish.
 
     Portions without a menu or a dish belong to no stock, and are neither billed nor drawn.
@@ -68,15 +98,14 @@ def _dish_balances(warehouse: Warehouse) -> DataFrame:
     key = ["invoice_id", *DISH_ENTRY]
     stocked = F.isnotnull("menu_id") & F.isnotnull("dish_id")
     amount = wide("quantity") * F.col("price")
-    lines = attach(table("booked_line"), table("restaurant"), "restaurant_id")
+    lines = attach(book.lines, table("restaurant"), "restaurant_id")
     lines = attach(lines, entries_of(table("menu_entry"), DISH), DISH_ENTRY).select(
         *key,
         amount.alias("amount"),
         amount.isNull().cast("int").alias("unpriced"),
         F.when(stocked, wide("quantity")).alias("billed"),
     )
-    sales = table("stock_movement").filter(F.col("reason") == SALE).drop("moved_on").distinct()
-    sales = sales.select(*key, F.when(stocked, -wide("units")).alias("drawn"))
+    sales = book.sales.select(*key, F.when(stocked, -wide("units")).alias("drawn"))
     return (
         lines.unionByName(sales, allowMissingColumns=True)
         .groupBy(*key)
@@ -85,14 +114,14 @@ def _dish_balances(warehouse: Warehouse) -> DataFrame:
 
 
 def client_retention(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, book: str = "booked"
 ) -> DataFrame:
     """Follow each month's first-time customers: how many come back later, and what they spend.
 
     A person's cohort is the month of their earliest dated invoice. There is a row for each cohort
-    and each later calendar month in which it has an invoice.
+    and each later calendar month in which it has an invoice. ``book`` is booked or checkout.
     """
-    booked = Warehouse(spark, data_dir, warehouse_dir).table("booked_invoice")
+    booked = read_book(Warehouse(spark, data_dir, warehouse_dir), book).headers
     visits = (
         booked.dropna(subset=["person_id", "invoice_date"])
         .groupBy("person_id", F.trunc("invoice_date", "month").alias("month"))

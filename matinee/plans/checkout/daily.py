@@ -10,51 +10,48 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.dates import date_literal
 from matinee.operators.joins import matched
-from matinee.plans.checkout.invoicing import JOURNAL, decide, publish
-from matinee.plans.requests import calls_of, note_late_rows, unhandled
+from matinee.plans.checkout.invoicing import JOURNAL, decide, publish, require_one_way
+from matinee.plans.requests import ARGUMENTS, note_late_rows, unhandled
+from matinee.sources.scratch import scratch_scope, stage
 from matinee.sources.warehouse import Warehouse
 
+_EPOCH = dt.date(1970, 1, 1)
 
-def open_days(warehouse: Warehouse) -> list[dt.date]:
-    """The days with checkout calls that have no outcome yet, oldest first."""
-    calls = warehouse.table("routine_call").filter(F.col("call_type") == "checkout")
-    dated = calls.select("call_id", F.to_date("called_at").alias("day"))
-    days = unhandled(dated, warehouse, JOURNAL, "call_id").select("day").distinct()
-    return sorted(row.day for row in days.collect())
 
+def open_calls_by_day(warehouse: Warehouse) -> dict[dt.date, DataFrame]:
+    """The distinct checkout calls without an outcome, oldest day first. The log is read once."""
+    log = warehouse.table("routine_call").filter(F.col("call_type") == "checkout")
+    day = F.unix_date(F.to_date("called_at")).alias("day")
+    calls = unhandled(log.select("call_id", day, *ARGUMENTS["checkout"]), warehouse, JOURNAL, "call_id")
+    staged = stage(calls.distinct(), F.col("day"))
+    return {_EPOCH + dt.timedelta(days): rows for days, rows in staged.items()}
 
-def run_day(warehouse: Warehouse, day: dt.date, *, catching_up: bool) -> None:
+
+def run_day(warehouse: Warehouse, day: dt.date, calls: DataFrame, *, catching_up: bool) -> None:
     """Check out one day's open calls. Its row in checkout_run is published with its other tables.
 
-    When ``catching_up`` on a day that has run, whoever had a turn that day gets no other.
+    When ``catching_up`` on a day that has run, whoever had a turn that day gets no other. The
+    standing of invoices and carts comes from their stored row counts.
     """
-    midnight, next_midnight = (
-        F.date_add(date_literal(day), days).cast("timestamp_ntz") for days in (0, 1)
-    )
-    log = warehouse.table("routine_call")
-    log = log.filter((F.col("called_at") >= midnight) & (F.col("called_at") < next_midnight))
-    calls, served = unhandled(calls_of(log, "checkout"), warehouse, JOURNAL, "call_id"), None
+    served = None
     if catching_up:
         note_late_rows(calls, warehouse, JOURNAL, "call_id")
+        log = warehouse.table("routine_call").filter(F.to_date("called_at") == date_literal(day))
         served = matched(warehouse.table(JOURNAL), log, "call_id")
-    invoices_before, carts_before = (
-        warehouse.table(name).agg(F.count("*")).scalar() for name in ("invoice", "cart")
-    )
+    standing = {
+        "invoices_so_far": warehouse.row_count("invoice") + F.col("invoices"),
+        "carts_left": warehouse.row_count("cart") - F.col("invoices"),
+    }
     with warehouse.release() as release:
         checkout = decide(warehouse, calls, served)
-        invoiced = F.col("outcome") == "invoiced"
-        totals = checkout.decisions.agg(
-            date_literal(day).alias("run_date"),
-            F.count_if(F.col("outcome") == "registered").alias("new_clients"),
-            F.count_if(invoiced).alias("invoices"),
-            or_zero(F.sum(F.when(invoiced, F.col("total")))).alias("revenue"),
+        publish(release, calls, checkout)
+        totals = checkout.decisions.selectExpr(
+            f"DATE '{day.isoformat()}' AS run_date",
+            "count_if(outcome = 'registered') AS new_clients",
+            "count(invoice_id) AS invoices",
+            "coalesce(sum(total) FILTER (WHERE outcome = 'invoiced'), 0) AS revenue",
         )
-        standing = {
-            "invoices_so_far": invoices_before + F.col("invoices"),
-            "carts_left": carts_before - F.col("invoices"),
-        }
         release.append("checkout_run", totals if catching_up else totals.withColumns(standing))
-        publish(warehouse, release, calls, checkout)
 
 
 def checkout_in_daily_runs(
@@ -71,14 +68,16 @@ def checkout_in_daily_runs(
     day cannot run ahead of an earlier open one. Calls that arrive after their day has run get a
     catch-up run on the tables as they are then, and count toward their own day.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    days = open_days(warehouse)
-    if day in days[1:]:
-        raise ValueError(f"{days[0]} has to run before {day}")
-    finished = {run.run_date for run in _runs_by_day(warehouse).select("run_date").collect()}
-    for open_day in days:
-        if day in (None, open_day):
-            run_day(warehouse, open_day, catching_up=open_day in finished)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    require_one_way(warehouse, JOURNAL)
+    finished = {run for (run,) in warehouse.table("checkout_run").select("run_date").distinct().collect()}
+    with scratch_scope(spark):
+        open_calls = open_calls_by_day(warehouse)
+        if day in list(open_calls)[1:]:
+            raise ValueError(f"{min(open_calls)} has to run before {day}")
+        for open_day, calls in open_calls.items():
+            if day in (None, open_day):
+                run_day(warehouse, open_day, calls, catching_up=open_day in finished)
     return _runs_by_day(warehouse)
 
 

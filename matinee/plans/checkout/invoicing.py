@@ -27,16 +27,21 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero, wide
 from matinee.functions.rules import first_match, holds
 from matinee.operators.admission import refused_requests
-from matinee.operators.constraints import orphan_keys, require_none
-from matinee.operators.groups import first_per_key
-from matinee.operators.joins import attach, flag_matches, matched, narrowed, unmatched
-from matinee.operators.numbering import highest_id, number_rows
+from matinee.operators.changes import stack
+from matinee.operators.constraints import ConstraintError
+from matinee.operators.joins import attach, matched, narrowed, unmatched
+from matinee.operators.numbering import number_rows
 from matinee.plans.menus import DISH, DISH_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize_counted
 from matinee.sources.warehouse import Release, Warehouse
 
+# Each way of checking out has its own journal, and so its own idea of which calls are open.
 JOURNAL = "checkout_outcome"
+RETURNING_JOURNAL = "returning_checkout_outcome"
+
+# What a line claims that can never be served. No portion of it is left.
+_NO_DISH = -(1 << 63)
 
 
 class Checkout(NamedTuple):
@@ -62,153 +67,175 @@ def decide(
     instead of the highest in the invoice table.
     """
     clients = warehouse.table("client") if clients is None else clients
-    after = highest_id(warehouse.table("invoice"), "invoice_id") if after is None else after
-    orders = materialize(_orders(warehouse, calls, served, clients))
-    demand = materialize(_demand(warehouse, orders.filter(F.isnull("refusal"))))
-    faults = {"invalid_quantity": F.bool_or("invalid"), "unpriced": F.bool_or(F.isnull("price"))}
+    after = warehouse.highest_id("invoice_id", "invoice") if after is None else after
+    orders, people = materialize_counted(_orders(warehouse, calls, served, clients))
+    demand, dishes = materialize_counted(_demand(warehouse, orders.filter(F.isnull("refusal"))))
+    short = refused_requests(_claims(demand), at_most=dishes)
+    facts = [
+        orders.selectExpr("call_id", "struct(* EXCEPT (call_id)) AS `order`"),
+        demand.selectExpr("call_id", "quantity", "price", "invalid", "isnull(price) AS unpriced"),
+        short.selectExpr("request AS call_id", "true AS short"),
+    ]
+    faults = {"invalid_quantity": "invalid", "unpriced": "unpriced", "out_of_stock": "short"}
+    verdict = first_match({fault: F.bool_or(sign) for fault, sign in faults.items()}, "invoiced")
     # Sums are wide, so that an absurd quantity in a refused cart cannot fail the whole batch.
-    carts = demand.groupBy("call_id").agg(
-        first_match(faults).alias("fault"),
-        F.sum("quantity").alias("portions"),
-        F.try_sum(F.try_multiply("quantity", "price")).alias("total"),
-    )
-    short = refused_requests(_claims(demand)).withColumn("shortage", F.lit("out_of_stock"))
     decisions = (
-        orders.join(carts, "call_id", "left")
-        .join(short.withColumnRenamed("request", "call_id"), "call_id", "left")
-        .withColumns({name: or_zero(name) for name in ("portions", "total")})
-        .withColumn("outcome", F.coalesce("refusal", "fault", "shortage", F.lit("invoiced")))
-        .drop("refusal", "fault", "shortage")
+        stack(facts, fill=True)
+        .groupBy("call_id")
+        .agg(
+            F.any_value("order", True).alias("order"),
+            verdict.alias("verdict"),
+            or_zero(F.sum("quantity")).alias("portions"),
+            or_zero(F.try_sum(F.try_multiply("quantity", "price"))).alias("total"),
+        )
+        .selectExpr(
+            "call_id", "`order`.*", "portions", "total", "coalesce(`order`.refusal, verdict) outcome"
+        )
     )
     invoiced = F.col("outcome") == "invoiced"
-    numbered = number_rows(decisions, ["call_id"], "invoice_id", after=after, where=invoiced)
+    numbered = number_rows(
+        decisions, ["call_id"], "invoice_id", after=after, where=invoiced, at_most=people
+    )
     return Checkout(numbered, demand)
 
 
 def _claims(demand: DataFrame) -> DataFrame:
-    """What sound carts want of limited dishes. Stock belongs to the menu, so menus don't meet.
+    """What carts want of limited dishes. Stock belongs to the menu, so menus don't meet.
 
-    A claim beyond the whole stock, however large, is stated as one portion out of none.
+    A faulty line, or one beyond the whole stock, claims a portion that does not exist. That
+    refuses its cart, which therefore takes nothing.
     """
-    faulty = demand.filter(F.col("invalid") | F.isnull("price"))
-    return unmatched(demand.dropna(subset="units"), faulty, "call_id").selectExpr(
+    possible = F.expr("NOT invalid AND isnotnull(price) AND (isnull(units) OR quantity <= units)")
+    limited = demand.withColumn("possible", possible).filter("isnotnull(units) OR NOT possible")
+    return limited.selectExpr(
         "menu_id AS lane",
         "call_id AS request",
-        "dish_id AS resource",
-        "if(quantity <= units, units, 0) AS available",
-        "bigint(if(quantity <= units, quantity, 1)) AS need",
-        "bigint(if(quantity <= units, quantity, 0)) AS use",
+        f"if(possible, dish_id, {_NO_DISH}L) AS resource",
+        "if(possible, units, 0) AS available",
+        "bigint(if(possible, quantity, 1)) AS need",
+        "bigint(if(possible, quantity, 0)) AS use",
     )
 
 
 def _orders(
     warehouse: Warehouse, calls: DataFrame, served: DataFrame | None, clients: DataFrame
 ) -> DataFrame:
-    """Each person's first call with their cart and its menu, or else the ``refusal``."""
-    table = warehouse.table
+    """Each person's first call with their cart and its menu, or else the ``refusal``.
+
+    All that is known of a person meets in one aggregation, which shrinks a hot one early.
+    """
     named = calls.select("call_id", "person_id", "invoice_date").dropna(subset="person_id")
-    firsts = first_per_key(named, "person_id", "call_id")
-    if served is None:
-        firsts = firsts.withColumn("served", F.lit(False))
-    else:
-        served = narrowed(served.select("person_id"), named, "person_id")
-        firsts = flag_matches(firsts, served, "person_id", "served")
-    carts = (
-        narrowed(table("cart"), named, "person_id")
-        .groupBy("person_id")
-        .agg(
-            F.count("*").alias("carts"),
-            F.min("cart_id").alias("cart_id"),
-            F.min("restaurant_id").alias("restaurant_id"),
-        )
-    )
-    clients = clients.select("person_id", F.lit(True).alias("is_client"))
-    clients = narrowed(clients, named, "person_id")
-    people = firsts.join(clients, "person_id", "left").join(carts, "person_id", "left")
+    known = [warehouse.table("cart"), clients.selectExpr("person_id", "true AS is_client")]
+    earlier = named.limit(0) if served is None else served
+    known.append(earlier.selectExpr("person_id", "true AS served"))
+    facts = stack([named, *(narrowed(rows, named, "person_id") for rows in known)], fill=True)
     refusal = first_match(
         {
-            "duplicate_request": F.col("served"),
-            "registered": F.isnull("is_client"),
-            "no_cart": F.isnull("carts"),
-            "ambiguous_cart": F.col("carts") > 1,
-            "no_restaurant": F.isnull("restaurant_id"),
-            "no_menu": F.isnull("menu_id"),
+            "duplicate_request": F.bool_or("served"),
+            "registered": F.count("is_client") == 0,
+            "no_cart": F.count("cart_id") == 0,
+            "ambiguous_cart": F.count("cart_id") > 1,
+            "no_restaurant": F.count("restaurant_id") == 0,
         }
     )
-    return attach(people, table("restaurant"), "restaurant_id").select(
-        *named.columns, "cart_id", "restaurant_id", "menu_id", refusal.alias("refusal")
+    people = facts.groupBy("person_id").agg(
+        *(F.min(name).alias(name) for name in ("call_id", "cart_id", "restaurant_id")),
+        F.min_by("invoice_date", "call_id").alias("invoice_date"),
+        refusal.alias("refusal"),
+    )
+    callers = people.dropna(subset="call_id")
+    return attach(callers, warehouse.table("restaurant"), "restaurant_id").selectExpr(
+        *named.columns,
+        "cart_id",
+        "restaurant_id",
+        "menu_id",
+        "coalesce(refusal, if(isnull(menu_id), 'no_menu', NULL)) AS refusal",
     )
 
 
 def _demand(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     quantity = wide("quantity")
-    dishes = (
-        narrowed(warehouse.table("cart_item"), orders, "cart_id")
-        .groupBy("cart_id", "dish_id")
+    lines = narrowed(warehouse.near("cart_item", orders, "cart_id"), orders, "cart_id")
+    wanted = (
+        attach(lines, orders.select("cart_id", "call_id", "menu_id"), "cart_id", "inner")
+        .groupBy("call_id", *DISH_ENTRY)
         .agg(F.sum(quantity).alias("quantity"), F.bool_or(~holds(quantity >= 0)).alias("invalid"))
     )
-    wanted = attach(dishes, orders.select("cart_id", "call_id", "menu_id"), "cart_id", "inner")
-    menus = narrowed(entries_of(warehouse.table("menu_entry"), DISH), orders, "menu_id")
-    return attach(wanted, menus, DISH_ENTRY)
+    menus = entries_of(warehouse.near("menu_entry", orders, "menu_id"), DISH)
+    return attach(wanted, narrowed(menus, orders, "menu_id"), DISH_ENTRY)
 
 
 def stock_claims(warehouse: Warehouse, checkout: Checkout) -> DataFrame:
-    """What the batch's sound carts wanted of limited dishes, and whether it was ``granted``."""
-    sound = checkout.decisions.filter(F.col("outcome").isin("invoiced", "out_of_stock")).select(
-        "call_id", "total", F.isnotnull("invoice_id").alias("granted")
-    )
-    claims = attach(checkout.demand.dropna(subset="units"), sound, "call_id", "inner")
-    return claims.withColumn("batch", F.lit(warehouse.version + 1))
+    """What the batch's sound carts wanted of each dish, with the ``invoice_id`` if they got it."""
+    sound = checkout.decisions.filter("outcome IN ('invoiced', 'out_of_stock')")
+    carts = sound.selectExpr("call_id", "total", "invoice_id", f"{warehouse.version + 1} AS batch")
+    return attach(checkout.demand, carts, "call_id", "inner")
 
 
-def take_carts(warehouse: Warehouse, release: Release, checkout: Checkout) -> DataFrame:
-    """Delete the invoiced carts and draw down their stock; returns their invoice lines."""
-    invoices = checkout.decisions.dropna(subset="invoice_id")
-    carts = invoices.select("cart_id", "invoice_id", "restaurant_id")
-    sales = (
-        matched(checkout.demand, invoices, "call_id", unique=True)
-        .groupBy(*DISH_ENTRY, "price", "units")
-        .agg(F.sum("quantity").alias("sold"))
-    )
-    release.append("dish_sale", sales.withColumn("units", F.col("units") - F.col("sold")))
+def book(release: Release, checkout: Checkout, headers: str, lines: str) -> None:
+    """Append the invoices to two tables, delete their carts and draw down their stock."""
+    warehouse, invoices = release.warehouse, checkout.decisions.dropna(subset="invoice_id")
+    release.append(headers, invoices)
     release.append("stock_claim", stock_claims(warehouse, checkout))
-    release.delete("cart", carts.select("cart_id"))
-    release.delete("cart_item", carts.select("cart_id"))
-    release.upsert("menu_entry", as_menu_entries(release.added("dish_sale"), DISH), ENTRY_KEY)
-    return attach(warehouse.table("cart_item"), carts, "cart_id", "inner")
-
-
-def publish(warehouse: Warehouse, release: Release, calls: DataFrame, checkout: Checkout) -> None:
-    """Write everything that a decided batch changes into one release."""
-    release.append("invoice", checkout.decisions.dropna(subset="invoice_id"))
-    registered = checkout.decisions.filter(F.col("outcome") == "registered")
-    release.append("client", matched(calls, registered, "call_id", unique=True).distinct())
+    carts = invoices.select("cart_id", "invoice_id", "restaurant_id")
+    items = warehouse.near("cart_item", carts, "cart_id")
+    release.append(lines, attach(items, carts, "cart_id", "inner"))
+    if release.added_count(headers):
+        sold = matched(checkout.demand, invoices, "call_id", unique=True)
+        left = F.expr("units - sum(quantity) AS left")
+        stock = sold.groupBy(*DISH_ENTRY, "price", "units").agg(left)
+        stock = as_menu_entries(stock.withColumn("units", F.col("left")), DISH)
+        release.upsert("menu_entry", stock, ENTRY_KEY, not_empty=True)
+        for name in ("cart_item", "cart"):
+            release.delete(name, carts.select("cart_id"), not_empty=True)
+
+
+def require_headers(release: Release, headers: str, lines: str) -> None:
+    """Check, from what was measured as they were written, that each new line has its header."""
+    written = release.last_written(headers).parts
+    low, high = written[0].bounds["invoice_id"] if written else (1, 0)
+    named = [end for part in release.last_written(lines).parts for end in part.bounds["invoice_id"]]
+    if release.added_count(headers) != high - low + 1 or not all(low <= n <= high for n in named):
+        raise ConstraintError("An invoice line was written without its header")
+
+
+def publish(release: Release, calls: DataFrame, checkout: Checkout) -> None:
+    """Write everything that a decided batch of distinct calls changes into one release."""
+    book(release, checkout, "invoice", "invoice_line")
+    registered = checkout.decisions.filter("outcome = 'registered'")
+    release.append("client", matched(calls, registered, "call_id", unique=True))
     release.append(JOURNAL, _outcomes(calls, checkout.decisions))
-    release.append("invoice_line", take_carts(warehouse, release, checkout))
-    require_none(
-        orphan_keys(release.added("invoice_line"), release.added("invoice"), "invoice_id"),
-        "An invoice line was written without its header",
-    )
+    require_headers(release, "invoice", "invoice_line")
 
 
 def _outcomes(calls: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row per call, also for those that were not their person's first."""
-    invoiced = F.isnotnull("invoice_id")
-    results = (F.when(invoiced, F.col(name)).alias(name) for name in ("cart_id", "total"))
-    passed_over = first_match({"invalid": F.isnull("person_id")}, "duplicate_request")
-    return (
-        calls.select("call_id", "person_id")
-        .distinct()
-        .join(decisions.select("call_id", "outcome", "invoice_id", *results), "call_id", "left")
-        .withColumn("outcome", F.coalesce("outcome", passed_over))
+    firsts = decisions.drop("person_id")
+    return calls.select("call_id", "person_id").join(firsts, "call_id", "left").selectExpr(
+        "call_id",
+        "person_id",
+        "coalesce(outcome, if(isnull(person_id), 'invalid', 'duplicate_request')) AS outcome",
+        "invoice_id",
+        *(f"if(isnull(invoice_id), NULL, {name}) AS {name}" for name in ("cart_id", "total")),
     )
 
 
+def require_one_way(warehouse: Warehouse, journal: str) -> None:
+    """Refuse to serve calls that the other way of checking out may have served already."""
+    (other,) = {JOURNAL, RETURNING_JOURNAL} - {journal}
+    if other in warehouse.stored and warehouse.row_count(other):
+        raise ValueError(
+            f"This warehouse records its checkouts in {other}, and cannot also use {journal}. "
+            "Keep to that kind of checkout, or start afresh with load_restaurant_data."
+        )
+
+
 def check_out(warehouse: Warehouse, calls: DataFrame) -> None:
     """Serve the open checkout calls; a person whom an earlier batch served gets no turn."""
+    require_one_way(warehouse, JOURNAL)
     calls = unhandled(calls, warehouse, JOURNAL, "call_id")
     with warehouse.release() as release:
-        publish(warehouse, release, calls, decide(warehouse, calls, warehouse.table(JOURNAL)))
+        publish(release, calls.distinct(), decide(warehouse, calls, warehouse.table(JOURNAL)))
 
 
 def _checked_out(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
@@ -251,7 +278,8 @@ def checkout_stock_levels(
 ) -> DataFrame:
     """Check out the logged calls and return every dish's stock before and after all invoices."""
     table = _checked_out(spark, data_dir, warehouse_dir).table
-    sales = table("dish_sale").groupBy(*DISH_ENTRY).agg(F.sum("sold").alias("sold"))
+    granted = table("stock_claim").dropna(subset="invoice_id")
+    sales = granted.groupBy(*DISH_ENTRY).agg(F.sum("quantity").cast("long").alias("sold"))
     dishes = entries_of(table("menu_entry"), DISH).join(sales, DISH_ENTRY, "left")
     return dishes.select(
         *DISH_ENTRY,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.dates import calendar_age
+from matinee.functions.dates import calendar_age, given_or_today
 from matinee.operators.groups import first_per_key
 from matinee.operators.joins import flag_matches
 from matinee.plans.requests import calls_of
@@ -25,9 +25,10 @@ def people_older_than(
     *,
     gender: str = WOMAN,
     age: int = 25,
-    today: dt.date = BUSINESS_DATE,
+    today: dt.date | None = BUSINESS_DATE,
 ) -> DataFrame:
     """List the people of one gender who are older than an age, counted in calendar years."""
+    today = given_or_today(today)
     return (
         Warehouse(spark, data_dir, warehouse_dir)
         .table("person")

@@ -11,19 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.rules import first_match
-from matinee.operators.changes import stack
 from matinee.operators.joins import attach, flag_matches
-from matinee.operators.numbering import highest_id, number_rows
+from matinee.operators.numbering import number_rows
 from matinee.plans.checkout.book import BOOK, SALE
-from matinee.plans.checkout.invoicing import Checkout, decide, take_carts
+from matinee.plans.checkout.invoicing import (
+    RETURNING_JOURNAL,
+    Checkout,
+    book,
+    decide,
+    require_headers,
+    require_one_way,
+)
 from matinee.plans.checkout.people import new_accounts
 from matinee.plans.menus import DISH_ENTRY
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-JOURNAL = "returning_checkout_outcome"
-
 
 def checkout_returning_customers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -35,9 +39,17 @@ def checkout_returning_customers(
     there. Clients, stock and carts are published with them, and no call is served twice.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    check_out_into_book(warehouse)
+    return warehouse.table(RETURNING_JOURNAL)
+
+
+def check_out_into_book(warehouse: Warehouse) -> None:
+    """Serve the open checkout calls, each as a turn of its own, and publish the longer book."""
+    require_one_way(warehouse, RETURNING_JOURNAL)
     table = warehouse.table
-    calls = unhandled(calls_of(table("routine_call"), "checkout"), warehouse, JOURNAL, "call_id")
-    after = highest_id(stack(table(name).select("invoice_id") for name in BOOK), "invoice_id")
+    calls = calls_of(table("routine_call"), "checkout")
+    calls = unhandled(calls, warehouse, RETURNING_JOURNAL, "call_id")
+    after = warehouse.highest_id("invoice_id", *BOOK)
     with warehouse.release() as release:
         accounts = new_accounts(calls, table("client"))
         release.append("client", accounts)
@@ -45,11 +57,10 @@ def checkout_returning_customers(
         turns = materialize(flag_matches(turns, accounts, "call_id", "registers", unique=True))
         attempts = turns.filter(~F.col("registers"))
         checkout = decide(warehouse, attempts, clients=release.table("client"), after=after)
-        release.append(JOURNAL, _outcomes(turns, checkout.decisions))
-        release.append("booked_invoice", checkout.decisions.dropna(subset="invoice_id"))
-        release.append("booked_line", take_carts(warehouse, release, checkout))
-        release.append("stock_movement", _sale_movements(checkout, table("stock_movement")))
-    return table(JOURNAL)
+        release.append(RETURNING_JOURNAL, _outcomes(turns, checkout.decisions))
+        book(release, checkout, "booked_invoice", "booked_line")
+        release.append("stock_movement", _sale_movements(warehouse, checkout))
+        require_headers(release, "booked_invoice", "booked_line")
 
 
 def _outcomes(turns: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ def _outcomes(turns: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def _sale_movements(checkout: Checkout, stock_movement: DataFrame) -> DataFrame:
+def _sale_movements(warehouse: Warehouse, checkout: Checkout) -> DataFrame:
     """One movement for each dish of each new invoice, numbered after the stored ones."""
     invoices = checkout.decisions.select("call_id", "invoice_id", "invoice_date")
     sold = attach(checkout.demand, invoices.dropna(subset="invoice_id"), "call_id", "inner").select(
@@ -82,5 +93,5 @@ def _sale_movements(checkout: Checkout, stock_movement: DataFrame) -> DataFrame:
         F.lit(SALE).alias("reason"),
         (-F.col("quantity")).alias("units"),
     )
-    after = highest_id(stock_movement, "movement_id")
+    after = warehouse.highest_id("movement_id", "stock_movement")
     return number_rows(sold, ["invoice_id", "dish_id"], "movement_id", after=after)

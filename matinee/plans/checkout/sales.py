@@ -54,12 +54,12 @@ def checkout_lost_sales(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     past = warehouse.table("stock_claim")
     expected = stock_claims(warehouse, _decide_open_calls(warehouse))
-    claims = past.union(expected.select(*past.columns))
-    sold = {"sold": F.when(F.col("granted"), F.col("quantity"))}
+    claims = past.union(expected.select(*past.columns)).dropna(subset="units")
+    sold = {"sold": F.when(F.isnotnull("invoice_id"), F.col("quantity"))}
     blame = F.struct(F.expr("units - sold - quantity").alias("left"), *DISH_ENTRY, "total")
     return (
         look_back(claims, ["batch", *DISH_ENTRY], "call_id", sums=sold)
-        .filter(~F.col("granted"))
+        .filter(F.isnull("invoice_id"))
         .groupBy("call_id")
         .agg(F.min(blame).alias("blame"))
         .groupBy("blame.menu_id", "blame.dish_id")

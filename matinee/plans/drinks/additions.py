@@ -1,7 +1,8 @@
 """Putting drinks on menus, creating the drink and the menu where they are missing.
 
 A call is invalid without a drink name or menu id, ambiguous if several stored drinks bear the
-name, a duplicate_link if the drink is already on that menu, and otherwise added.
+name, a duplicate_link if the drink is already on that menu, and otherwise added. Names match
+under a ``collation``, and a new drink is spelled as in the call that creates it.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.rules import first_match, holds
+from matinee.functions.text import EXACT
 from matinee.operators.constraints import any_null
 from matinee.operators.groups import first_per_key
 from matinee.operators.joins import attach, flag_matches, narrowed
-from matinee.operators.names import resolve
+from matinee.operators.names import resolve, with_collation
 from matinee.operators.numbering import highest_id, number_rows
 from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
@@ -25,33 +27,45 @@ REPORT = ["call_id", "outcome", "drink_id", "new_drink", "new_menu"]
 
 
 def add_drinks_to_menus(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Put drinks on menus, all or nothing per call: a refused call leaves no drink or menu."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    add_drinks(warehouse, calls_of(warehouse.table("routine_call"), "add_drink"))
+    add_drinks(warehouse, calls_of(warehouse.table("routine_call"), "add_drink"), collation=collation)
     return warehouse.table(JOURNAL).select(*REPORT)
 
 
 def add_drinks_keep_parents(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Put drinks on menus in stages: a new drink or menu stays even if the link is refused."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    add_drinks(warehouse, calls_of(warehouse.table("routine_call"), "add_drink"), keep_parents=True)
+    calls = calls_of(warehouse.table("routine_call"), "add_drink")
+    add_drinks(warehouse, calls, keep_parents=True, collation=collation)
     return warehouse.table(JOURNAL).select(*REPORT)
 
 
-def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = False) -> None:
+def add_drinks(
+    warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = False, collation: str = EXACT
+) -> None:
     """Serve the open add_drink calls, publishing drinks, menus and entries together."""
-    calls = unhandled(calls, warehouse, JOURNAL, "call_id").distinct()
+    calls = with_collation(unhandled(calls, warehouse, JOURNAL, "call_id").distinct(), collation)
     added = F.col("outcome") == "added"
     creates = (F.isnotnull("drink_name") & (F.col("matches") <= 1)) if keep_parents else added
     with warehouse.release() as release:
-        named = narrowed(warehouse.table("drink"), calls, "drink_name")
+        named = narrowed(with_collation(warehouse.table("drink"), collation), calls, "drink_name")
         entries = narrowed(entries_of(warehouse.table("menu_entry"), DRINK), calls, "menu_id")
         judged = materialize(_judge(calls, named, _links(warehouse, entries)))
-        release.append("refused_drink_call", judged.filter(~added).drop("matches", "drink_id"))
+        refused = judged.filter(~added).withColumn("drink_name", F.col("drink_name").cast("string"))
+        release.append("refused_drink_call", refused.drop("matches", "drink_id"))
 
         menus = _create_menus(release, judged.filter(creates))
         drinks = _create_drinks(release, judged.filter(creates))
@@ -75,7 +89,8 @@ def add_drinks(warehouse: Warehouse, calls: DataFrame, *, keep_parents: bool = F
 
 def numbered_drinks(calls: DataFrame, used: DataFrame) -> DataFrame:
     """The first call for each name, with a new ``drink_id`` that follows those in ``used``."""
-    firsts = first_per_key(calls.drop("drink_id"), "drink_name", "call_id")
+    named = calls.drop("drink_id").withColumn("any_spelling", F.col("drink_name"))
+    firsts = first_per_key(named, "any_spelling", "call_id").drop("any_spelling")
     return number_rows(firsts, ["call_id"], "drink_id", after=highest_id(used, "drink_id"))
 
 

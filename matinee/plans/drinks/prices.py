@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.text import EXACT
 from matinee.operators.joins import attach, fan_out, matched
+from matinee.operators.names import with_collation
 from matinee.plans.drinks.rises import effective_calls, raise_prices
 from matinee.plans.menus import DRINK, DRINK_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
@@ -29,13 +31,17 @@ def restaurant_drink_prices(
 
 
 def raise_drink_prices(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Apply, in order, the calls that add 1 to a restaurant's drink prices below a limit.
 
     Prices belong to the menu, so restaurants that share it are affected alike. A call is applied
-    once, however often the job runs. Returns every drink entry with its price before any rise
-    and now.
+    once, however often the job runs. Names match under the ``collation``. Returns every drink
+    entry with its price before any rise and now.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     table = warehouse.table
@@ -46,8 +52,9 @@ def raise_drink_prices(
         entries = entries_of(table("menu_entry"), DRINK).withColumns(
             {"old_price": F.col("price"), "since": F.lit(None).cast("long")}
         )
-        effective = effective_calls(calls, entries)
-        after = raise_prices(entries, effective, _with_existing_menu(warehouse))
+        effective = effective_calls(with_collation(calls, collation), entries)
+        restaurants = with_collation(_with_existing_menu(warehouse), collation)
+        after = raise_prices(entries, effective, restaurants)
         release.append(PRICE_CHANGES, after.filter(F.col("price") > F.col("old_price")))
         changed = as_menu_entries(release.added(PRICE_CHANGES), DRINK)
         release.upsert("menu_entry", changed, ENTRY_KEY)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero, percentage, quotient, truncated_mean, wide
 from matinee.functions.dates import date_literal
+from matinee.functions.text import EXACT
 from matinee.operators.joins import attach, grid
+from matinee.operators.names import with_collation
 from matinee.plans.films.limits import QUOTA, RECENT_SINCE
 from matinee.plans.requests import calls_of
 from matinee.sources.warehouse import Warehouse
@@ -38,9 +40,15 @@ COST_WINDOWS = (
 
 
 def mean_costs(
-    questions: DataFrame, film: DataFrame, genre: DataFrame, studio: DataFrame
+    questions: DataFrame,
+    film: DataFrame,
+    genre: DataFrame,
+    studio: DataFrame,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Answer each distinct ``genre_name`` and ``studio_name``, once per studio of that name."""
+    questions = questions.select("genre_name", "studio_name").distinct()
+    questions, genre, studio = (with_collation(t, collation) for t in (questions, genre, studio))
     totals = film.groupBy("studio_id", "genre_id").agg(
         F.sum(wide("cost")).alias("total"), F.count("cost").alias("costs")
     )
@@ -49,24 +57,32 @@ def mean_costs(
         .groupBy("studio_id", "genre_name")
         .agg(quotient(F.sum("total"), F.sum("costs")).alias("avg_cost"))
     )
-    asked = attach(questions.select("genre_name", "studio_name").distinct(), studio, "studio_name")
+    asked = attach(questions, studio, "studio_name")
     status = F.when(F.col("avg_cost").isNull(), NO_FILMS).otherwise(ANSWERED)
     return attach(asked, means, ["studio_id", "genre_name"]).select(
-        "genre_name", "studio_name", "studio_id", "avg_cost", status.alias("status")
+        *(F.col(name).cast("string") for name in questions.columns),
+        "studio_id",
+        "avg_cost",
+        status.alias("status"),
     )
 
 
 def avg_cost_by_genre_studio(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Answer the logged questions for the mean film cost of a genre at a studio.
 
     Genres that share a name are pooled; studios that share one get a row each. The status is -2
-    where there is no cost to average, else 0.
+    where there is no cost to average, else 0. Names match under the ``collation``, and are given
+    back as they were asked.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).table
     questions = calls_of(table("routine_call"), "avg_cost")
-    return mean_costs(questions, table("film"), table("genre"), table("studio"))
+    return mean_costs(questions, table("film"), table("genre"), table("studio"), collation)
 
 
 def cheap_film_share(

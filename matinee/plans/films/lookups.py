@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.text import EXACT
 from matinee.operators.changes import stack
 from matinee.operators.joins import attach, matched, measured
+from matinee.operators.names import with_collation
 from matinee.plans.films.costs import ANSWERED, NO_FILMS
 from matinee.plans.requests import calls_of
 from matinee.sources.warehouse import Warehouse
@@ -60,21 +62,28 @@ COST_QUESTIONS = (
 
 
 def films_by_actor_genre(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    collation: str = EXACT,
 ) -> DataFrame:
     """Answer the logged lookups for the films of a named actor in a named genre.
 
-    There is one row per cast row, so repeats stay. Namesakes are pooled.
+    There is one row per cast row, so repeats stay. Namesakes are pooled. Names match under the
+    ``collation``, and each spelling that was asked for gets its own rows.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).table
     asked = measured(calls_of(table("routine_call"), "actor_films").drop("call_id").distinct())
+    named = (asked, table("actor"), table("genre"))
+    asked, actor, genre = (with_collation(rows, collation) for rows in named)
     # Genres are matched last: an actor asked about in many genres is still followed only once.
-    actors = measured(matched(table("actor"), asked, "actor_name"))
+    actors = measured(matched(actor, asked, "actor_name"))
     roles = attach(table("film_cast"), actors, "actor_id", "inner")
-    films = attach(roles, table("film"), "film_id", "inner")
-    named = attach(films, table("genre"), "genre_id", "inner")
-    answers = named.select("actor_name", "genre_name", "title", "cost", "studio_id")
-    return matched(answers, asked, ["actor_name", "genre_name"], unique=True)
+    films = attach(attach(roles, table("film"), "film_id", "inner"), genre, "genre_id", "inner")
+    spelling = F.struct(*(F.col(name).cast("string").alias(name) for name in asked.columns))
+    answers = attach(films, asked.withColumn("asked", spelling), asked.columns, "inner")
+    return answers.select("asked.*", "title", "cost", "studio_id")
 
 
 def register_views(warehouse: Warehouse, tables: Sequence[str]) -> None:

@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.functions.rules import first_match
-from matinee.operators.changes import DELETE, INSERT, changes_of, diff_snapshots, net_changes
+from matinee.functions.rules import first_match, holds
+from matinee.operators.changes import (
+    DELETE,
+    INSERT,
+    UPDATE,
+    changes_of,
+    delete_where,
+    diff_snapshots,
+    net_changes,
+    row_images,
+)
+from matinee.operators.groups import last_per_key
 from matinee.operators.joins import attach, flag_matches, matched, narrowed, unmatched
+from matinee.operators.running import look_back, slices_needed
 from matinee.plans.requests import unhandled
 from matinee.sources.schemas import POPULARITY_RULE, UNRATED, declared_schema
 from matinee.sources.scratch import materialize
@@ -17,11 +28,13 @@ from matinee.sources.warehouse import Release, Warehouse
 # The film columns that a change carries; popularity is not one of them.
 CHANGED_COLUMNS = ["title", "cost", "release_year", "studio_id", "genre_id"]
 
+FILM_FEED = "film_feed"
+
 
 def pending_film_changes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """The deciding change of each film, unless the stored table already reflects it."""
     changes = feed.select("seq", "op", "film_id", *CHANGED_COLUMNS)
-    return net_changes(changes, "film_id", warehouse.table("film_version"))
+    return net_changes(changes, "film_id", warehouse.near("film_version", changes, "film_id"))
 
 
 def take_film_changes(warehouse: Warehouse, release: Release, feed: DataFrame) -> DataFrame:
@@ -29,7 +42,8 @@ def take_film_changes(warehouse: Warehouse, release: Release, feed: DataFrame) -
 
     A film keeps its popularity unless it is new or was deleted along the way.
     """
-    stored = narrowed(warehouse.table("film").select("film_id", "popularity"), feed, "film_id")
+    stored = warehouse.near("film", feed, "film_id").select("film_id", "popularity")
+    stored = narrowed(stored, feed, "film_id")
     ratings = unmatched(stored, changes_of(feed, DELETE), "film_id").withColumn("kept", F.lit(True))
     changes = materialize(
         pending_film_changes(warehouse, feed)
@@ -42,9 +56,57 @@ def take_film_changes(warehouse: Warehouse, release: Release, feed: DataFrame) -
 
 def merge_films(warehouse: Warehouse, feed: DataFrame) -> None:
     """Publish the film table with a batch of changes applied; batches may come in any order."""
-    with warehouse.release() as release:
-        changes = take_film_changes(warehouse, release, feed)
-        release.merge("film", changes.select("film_id"), changes.filter(F.col("op") != DELETE))
+    with warehouse.release(cause=FILM_FEED) as release:
+        release.apply("film", take_film_changes(warehouse, release, feed), "film_id")
+
+
+def apply_in_order(release: Release, feed: DataFrame) -> None:
+    """Apply the feed as single statements would, and publish the images of each that takes effect.
+
+    An insert needs its film to be missing, and an update or a delete needs it to be there. As in
+    a merge, a change is skipped once a later one of its film has been applied.
+    """
+    changes = changes_of(feed).select("seq", "op", "film_id", *CHANGED_COLUMNS)
+
+    def stored(name: str) -> DataFrame:
+        return narrowed(release.near(name, changes, "film_id"), changes, "film_id")
+
+    films = stored("film").select("film_id", F.struct(*CHANGED_COLUMNS, "popularity").alias("first"))
+    known = attach(attach(changes.distinct(), stored("film_version"), "film_id"), films, "film_id")
+    known = materialize(delete_where(known, F.col("seq") <= F.col("last_seq")))
+    versions = known.groupBy("film_id").agg(F.max("seq").alias("last_seq"))
+    release.upsert("film_version", versions, ["film_id"])
+
+    steps = materialize(_effective_steps(known))
+    before, after = (steps.dropna(subset=s).select("seq", "film_id", f"{s}.*") for s in ("old", "new"))
+    final = last_per_key(steps.drop("old"), "film_id", "seq").select("seq", "op", "film_id", "new.*")
+    release.apply("film", materialize(final), "film_id", images=row_images(before, after))
+
+
+def _effective_steps(changes: DataFrame) -> DataFrame:
+    """The changes that take effect on their film's ``first`` row, with its ``old`` and ``new`` one.
+
+    After an insert a film is there and after a delete it is not, whether or not that took effect.
+    So no change has to wait for the verdict on another.
+    """
+    op, slices = F.col("op"), slices_needed(changes, "film_id", "seq")
+    earlier = look_back(
+        changes,
+        "film_id",
+        "seq",
+        lasts={"was_inserted": F.when(op != UPDATE, op == INSERT)},
+        maxima={"was_deleted": op == DELETE},
+        slices=slices,
+    )
+    is_there = F.coalesce("was_inserted", F.isnotnull("first"))
+    is_first = F.isnotnull("first") & ~holds("was_deleted")
+    popularity = F.when(is_first, F.col("first.popularity")).otherwise(UNRATED).alias("popularity")
+    effective = earlier.filter(is_there != (op == INSERT)).withColumn(
+        "new", F.when(op != DELETE, F.struct(*CHANGED_COLUMNS, popularity))
+    )
+    chained = look_back(effective, "film_id", "seq", lasts={"left": F.col("new")}, slices=slices)
+    old = F.when(op != INSERT, F.coalesce("left", "first"))
+    return chained.select("seq", "op", "film_id", old.alias("old"), "new")
 
 
 def merge_film_changes(
@@ -94,7 +156,7 @@ def append_films(warehouse: Warehouse, inserts: DataFrame) -> None:
             "id_taken": F.col("stored") | (F.col("seq") > F.col("first_seq")),
         }
     )
-    with warehouse.release() as release:
+    with warehouse.release(cause=FILM_FEED) as release:
         judged = attach(inserts, ids, "film_id").select(*inserts.columns, reason.alias("reason"))
         judged = materialize(judged)
         release.append("film", judged.filter(F.col("reason").isNull()))
@@ -129,9 +191,9 @@ def add_popularity_column(
     if "film" not in warehouse.stored:
         first_layout = StructType([f for f in declared_schema("film") if f.name != "popularity"])
         with warehouse.release() as release:
-            release.replace("film", warehouse.table("film"), schema=first_layout)
+            release.load("film", warehouse.table("film"), schema=first_layout)
     stored = warehouse.table("film")
     if "popularity" not in stored.columns:
         with warehouse.release() as release:
-            release.replace("film", stored.withColumn("popularity", F.lit(UNRATED)))
+            release.load("film", stored.withColumn("popularity", F.lit(UNRATED)))
     return warehouse.table("film")

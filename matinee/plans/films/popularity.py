@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import tier
-from matinee.operators.changes import DELETE, INSERT, changes_of, update_from
+from matinee.operators.changes import DELETE, INSERT, changes_of, image_gain, update_from
 from matinee.operators.constraints import enforce
 from matinee.operators.groups import first_per_key
-from matinee.operators.joins import flag_matches, in_key_ranges, matched, narrowed, unmatched
+from matinee.operators.joins import flag_matches, matched, narrowed, unmatched
+from matinee.plans.audit.readers import COUNTER, RATER
 from matinee.plans.requests import take_requests
 from matinee.sources.schemas import POPULARITY_RULE
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_counted
 from matinee.sources.warehouse import Release, Warehouse
 
 # The numbers of screenings at which tiers 2, 3, 4 and 5 begin.
@@ -46,10 +47,24 @@ def rerated(film: DataFrame, touched: DataFrame, screening: DataFrame) -> DataFr
     return rated(matched(film, touched, "film_id"), counts)
 
 
-def publish_ratings(release: Release, film: DataFrame, screening: DataFrame) -> None:
-    """Replace the film table by its rated rows, and screening_count by the counts behind them."""
-    release.replace(COUNTS, screening_counts(screening))
-    release.replace("film", rated(film, release.table(COUNTS)))
+def stale_films(films: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``rated`` rows of just the films whose stored tier does not fit their count."""
+    tiered = rated(films.withColumn("old_tier", F.col("popularity")), counts)
+    return tiered.filter(~F.col("popularity").eqNullSafe(F.col("old_tier"))).select(*films.columns)
+
+
+def store_tiers(release: Release, films: DataFrame, counts: DataFrame) -> None:
+    """Rate these films by the counts, and write those whose tier changes."""
+    stale, number = materialize_counted(stale_films(films, counts))
+    if number:
+        release.upsert("film", stale, ["film_id"], not_empty=True)
+
+
+def count_all(release: Release) -> DataFrame:
+    """Count the screenings of every film from scratch into screening_count, and return that."""
+    release.replace(COUNTS, screening_counts(release.table("screening")))
+    release.take_images("screening", COUNTER)
+    return release.table(COUNTS)
 
 
 def counts_are_current(warehouse: Warehouse, *tables: str) -> bool:
@@ -58,30 +73,31 @@ def counts_are_current(warehouse: Warehouse, *tables: str) -> bool:
     return COUNTS in warehouse.stored and warehouse.changed_in[COUNTS] >= newest
 
 
-def merge_and_count(warehouse: Warehouse, release: Release, changes: DataFrame) -> DataFrame:
-    """Apply one change per screening to the screenings and to their counts, which must be current.
+def count_writes(release: Release) -> DataFrame | None:
+    """Adjust the stored screening_count by the images of all screenings written since.
 
-    Returns ``film_id`` and the new number of ``screenings`` of each film that gains or loses one.
+    Returns the new count of each film that gained or lost one, or None if nothing was written.
     """
-    stored = in_key_ranges(warehouse.table("screening"), changes, "screening_id")
-    leaving = matched(stored, changes, "screening_id", unique=True).distinct()
-    entering = changes.filter(F.col("op") != DELETE)
-    net = materialize(
-        entering.select("film_id", F.lit(1).alias("net"))
-        .union(leaving.select("film_id", F.lit(-1)))
-        .groupBy("film_id")
-        .agg(F.sum("net").alias("net"))
-    )
-    if net.isEmpty():
-        return net.toDF("film_id", "screenings")
-    release.merge("screening", changes.select("screening_id"), entering)
+    images = release.take_images("screening", COUNTER)
+    if images is None:
+        return None
+    shown = images.dropna(subset="film_id").distinct()
+    net = shown.groupBy("film_id").agg(F.sum(image_gain()).alias("net"))
+    before = narrowed(release.near(COUNTS, images, "film_id"), images, "film_id")
     screenings = (or_zero("screenings") + F.col("net")).alias("screenings")
-    before = narrowed(warehouse.table(COUNTS), net, "film_id")
-    counts = materialize(net.join(before, "film_id", "left").select("film_id", screenings).dropna())
-    release.merge(COUNTS, net.select("film_id"), counts)
+    counts = materialize(net.join(before, "film_id", "left").select("film_id", screenings))
+    release.upsert(COUNTS, counts, ["film_id"])
     return counts
 
 
+def current_counts(release: Release) -> DataFrame:
+    """All of screening_count, brought up to date. Only the first time are all screenings read."""
+    if COUNTS not in release.warehouse.stored:
+        return count_all(release)
+    count_writes(release)
+    return release.table(COUNTS)
+
+
 def stored_ratings(warehouse: Warehouse) -> DataFrame:
     """The published films with the number of ``screenings`` they were last rated by."""
     films = warehouse.table("film").join(warehouse.table(COUNTS), "film_id", "left")
@@ -96,8 +112,8 @@ def rate_popularity(
     0 to 2 screenings give tier 1, 3 give 2, 4 or 5 give 3, 6 give 4, and more give 5.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.release() as release:
-        publish_ratings(release, warehouse.table("film"), warehouse.table("screening"))
+    with warehouse.release(cause="rating") as release:
+        store_tiers(release, warehouse.table("film"), count_all(release))
     return stored_ratings(warehouse).select("film_id", "screenings", "popularity")
 
 
@@ -110,14 +126,14 @@ def popularity_on_insert(
     insert is served once, so a later run does not bring a deleted screening back.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    screening = warehouse.table("screening")
     inserts = changes_of(warehouse.table("screening_change"), INSERT).drop("op", "changed_at")
-    with warehouse.release() as release:
+    with warehouse.release(cause="screening_insert") as release:
         inserts = take_requests(inserts, warehouse, release, "served_screening_insert", "seq")
         firsts = first_per_key(inserts, "screening_id", "seq")
-        taken = matched(screening, firsts, "screening_id", unique=True)
-        release.append("screening", unmatched(firsts, taken, "screening_id"))
-        _refresh_tiers(release, release.added("screening"))
+        stored = warehouse.near("screening", inserts, "screening_id")
+        taken = matched(stored, firsts, "screening_id", unique=True)
+        release.append("screening", materialize(unmatched(firsts, taken, "screening_id")))
+        _refresh_tiers(release)
     return _refresh_report(warehouse)
 
 
@@ -130,21 +146,26 @@ def popularity_on_delete(
     Each delete is served once, however often the job runs.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    screening = warehouse.table("screening")
     deletes = changes_of(warehouse.table("screening_change"), DELETE).select("seq", "screening_id")
-    with warehouse.release() as release:
+    with warehouse.release(cause="screening_delete") as release:
         deletes = take_requests(deletes, warehouse, release, "served_screening_delete", "seq")
-        release.delete("screening", deletes.select("screening_id").distinct())
-        losers = matched(screening, deletes, "screening_id").select("film_id").distinct()
-        _refresh_tiers(release, materialize(losers))
+        release.delete("screening", materialize(deletes.select("screening_id").distinct()))
+        _refresh_tiers(release)
     return _refresh_report(warehouse)
 
 
-def _refresh_tiers(release: Release, touched: DataFrame) -> None:
-    film = release.table("film")
-    tiers = rerated(film.select("film_id"), touched, release.table("screening"))
-    release.replace("rerated_film", tiers.select("film_id", "popularity"))
-    release.replace("film", update_from(film, release.table("rerated_film"), "film_id"))
+def _refresh_tiers(release: Release) -> None:
+    """Rate the films in this release's screening images. No other film's partition is written."""
+    touched = release.take_images("screening", RATER, release.cause)
+    if touched is None:
+        release.forget("rerated_film")
+        return
+    film = release.near("film", touched, "film_id")
+    release.replace("rerated_film", rerated(film.select("film_id"), touched, release.table("screening")))
+    tiers = release.table("rerated_film")
+    if release.added_count("rerated_film"):
+        films = update_from(matched(film, tiers, "film_id", unique=True), tiers, "film_id")
+        release.merge("film", tiers.select("film_id"), films, not_empty=True)
 
 
 def _refresh_report(warehouse: Warehouse) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero, raised_by_percent
-from matinee.functions.dates import wall_clock_literal
+from matinee.functions.dates import given_or_now
 from matinee.operators.changes import update_where
 from matinee.plans.audit.cost_log import log_entries
+from matinee.plans.audit.readers import AUDITOR
 from matinee.sources.extracts import BUSINESS_TIME
-from matinee.sources.scratch import materialize
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.scratch import materialize_measured
+from matinee.sources.warehouse import Release, Warehouse
 
+RAISE = "raise"
 RAISE_PERCENT = 5
 
 # One run per limit, in this order; a run raises the films with more actors than its limit.
@@ -51,6 +53,21 @@ def raised_films(
     return films.withColumn("runs", F.array(*runs)).drop(*runs)
 
 
+def raise_costs(release: Release, cast_limits: Sequence[int], percent: int) -> DataFrame:
+    """Write the films that a run raises; returns the ``raised_films``, the others included."""
+    films = raised_films(release.table("film"), release.table("film_cast"), cast_limits, percent)
+    is_raised = F.col("cast_size") > min(cast_limits)
+    films, any_raised = materialize_measured(films, F.bool_or(is_raised))
+    if any_raised:
+        release.upsert("film", films.filter(is_raised), ["film_id"], not_empty=True)
+    return films
+
+
+def raise_step(kind: str, cast_limits: Sequence[int], percent: int, occasion: dt.date) -> str:
+    """The name under which a raise counts as done. The occasion is a point in time or a day."""
+    return f"{kind} by {percent}% above {list(cast_limits)} actors at {occasion.isoformat()}"
+
+
 def raise_cost_by_cast_size(
     spark: SparkSession,
     data_dir: str,
@@ -58,19 +75,20 @@ def raise_cost_by_cast_size(
     *,
     cast_limits: Sequence[int] = CAST_LIMITS,
     percent: int = RAISE_PERCENT,
-    run_at: dt.datetime = BUSINESS_TIME,
+    run_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Raise the cost of films with more distinct actors than a limit, once for each limit.
 
-    A run is identified by ``run_at`` and its arguments: repeating it raises nothing again.
+    With the same arguments it applies once per ``run_at``, or once per calendar day if none is
+    given: repeating it raises nothing again, and next month's run does.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    step = _step_name("raise", cast_limits, percent, run_at)
+    time = given_or_now(run_at)
+    step = raise_step("raise", cast_limits, percent, run_at or time.date())
     columns = ["film_id", "cast_size", "old_cost", "cost"]
     if step not in warehouse.finished_steps:
-        with warehouse.release(step) as release:
-            films = materialize(_raise(warehouse, cast_limits, percent).drop("runs"))
-            release.replace("film", films)
+        with warehouse.release(step, cause=RAISE, time=time) as release:
+            films = raise_costs(release, cast_limits, percent)
             release.append("cost_raise", films.select(F.lit(step).alias("step"), *columns))
     return warehouse.table("cost_raise").filter(F.col("step") == step).select(*columns)
 
@@ -82,33 +100,26 @@ def raise_cost_with_audit(
     *,
     cast_limits: Sequence[int] = CAST_LIMITS,
     percent: int = RAISE_PERCENT,
-    run_at: dt.datetime = BUSINESS_TIME,
+    run_at: dt.datetime | None = BUSINESS_TIME,
 ) -> DataFrame:
-    """Raise the cost of films with a large cast and log every update, stamped ``run_at``.
+    """Raise the cost of films with a large cast and log every update, stamped ``run_at`` or now.
 
-    The log follows the runs, and film ids within a run. Repeating a run changes nothing.
+    The log follows the runs, and film ids within a run. With the same arguments it applies once
+    per ``run_at``, or once per calendar day if that is None.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    step = _step_name("audited raise", cast_limits, percent, run_at)
+    time = given_or_now(run_at)
+    step = raise_step("audited raise", cast_limits, percent, run_at or time.date())
     if step not in warehouse.finished_steps:
-        with warehouse.release(step) as release:
-            films = materialize(_raise(warehouse, cast_limits, percent))
-            release.replace("film", films)
-            updates = films.select(
-                "film_id", "title", wall_clock_literal(run_at).alias("changed_at"), F.inline("runs")
-            ).dropna(subset="run")
-            entries = log_entries(updates, warehouse.table("cost_log"), ["run", "film_id"])
+        with warehouse.release(step, cause="logged_raise", time=time) as release:
+            films = raise_costs(release, cast_limits, percent)
+            updates = films.select("film_id", "title", "popularity", F.inline("runs"))
+            updates = updates.dropna(subset="run").withColumn("cause", F.lit(RAISE))
+            entries = log_entries(release, updates, ["run", "film_id"])
             release.append("cost_log", entries)
+            release.skip_images("film", AUDITOR)
             release.append("cost_raise_entry", entries.withColumn("step", F.lit(step)))
     entries = warehouse.table("cost_raise_entry").filter(F.col("step") == step)
     return entries.select(
         "log_id", "cast_limit", "film_id", "title", "changed_at", "action", "old_cost", "new_cost"
     )
-
-
-def _raise(warehouse: Warehouse, cast_limits: Sequence[int], percent: int) -> DataFrame:
-    return raised_films(warehouse.table("film"), warehouse.table("film_cast"), cast_limits, percent)
-
-
-def _step_name(kind: str, cast_limits: Sequence[int], percent: int, run_at: dt.datetime) -> str:
-    return f"{kind} by {percent}% above {list(cast_limits)} actors at {run_at.isoformat()}"

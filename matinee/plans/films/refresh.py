@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero
 from matinee.operators.changes import apply_changes
 from matinee.plans.audit.cost_log import log_feed
+from matinee.plans.audit.readers import RATER
 from matinee.plans.films.maintenance import take_film_changes
-from matinee.plans.films.popularity import (
-    COUNTS,
-    counts_are_current,
-    merge_and_count,
-    publish_ratings,
-    rated,
-    stored_ratings,
-)
+from matinee.plans.films.popularity import current_counts, stale_films, stored_ratings
 from matinee.plans.screenings.maintenance import store_screening_changes, take_screening_changes
 from matinee.sources.schemas import UNRATED
 from matinee.sources.scratch import materialize
@@ -29,22 +23,18 @@ def refresh_film_catalog(
     """Merge both change feeds, rate every film and extend the cost log, all or nothing.
 
     Changes that an earlier run applied or logged are skipped, so the job can be run again after
-    a stop or on a longer feed. Such a run writes only the rows that change; all screenings are
-    counted again only if another job has changed them. Returns each film with its screenings, its
-    tier and the number of log rows that still point at it.
+    a stop or on a longer feed. Such a run writes only the partitions that change, and adjusts the
+    stored counts by the screenings that any job has written since. Returns each film with its
+    screenings, its tier and the number of log rows that still point at it.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     table = warehouse.table
-    with warehouse.release() as release:
+    with warehouse.release(cause="refresh") as release:
         changes = take_screening_changes(warehouse, release, table("screening_change"))
-        if warehouse.is_kept_by_month("screening") and counts_are_current(warehouse, "screening"):
-            merge_and_count(warehouse, release, changes)
-            publish_films = _merge_changed_films
-        else:
-            store_screening_changes(warehouse, release, changes)
-            publish_films = _replace_all_films
+        store_screening_changes(warehouse, release, changes)
         log_feed(warehouse, release, table("film_change"))
-        publish_films(release, take_film_changes(warehouse, release, table("film_change")))
+        _merge_changed_films(release, take_film_changes(warehouse, release, table("film_change")))
+        release.skip_images("screening", RATER)
 
     log_rows = table("cost_log").groupBy("film_id").agg(F.count("*").alias("log_rows"))
     return (
@@ -55,17 +45,11 @@ def refresh_film_catalog(
     )
 
 
-def _replace_all_films(release: Release, changes: DataFrame) -> None:
-    film = apply_changes(release.table("film"), changes, "film_id")
-    publish_ratings(release, film, release.table("screening"))
-
-
 def _merge_changed_films(release: Release, changes: DataFrame) -> None:
     """Write the films that the feed changes, and any others whose tier no longer fits."""
     # Counts never lead to this tier, so every changed film is among those that are written.
     unrated = changes.withColumn("popularity", F.lit(UNRATED))
     film = apply_changes(release.table("film"), unrated, "film_id")
-    tiered = rated(film.withColumn("old_tier", F.col("popularity")), release.table(COUNTS))
-    written = materialize(tiered.filter(~F.col("popularity").eqNullSafe(F.col("old_tier"))))
+    written = materialize(stale_films(film, current_counts(release)))
     keys = written.select("film_id").union(changes.select("film_id")).distinct()
-    release.merge("film", keys, written)
+    release.merge("film", materialize(keys), written)

@@ -14,6 +14,9 @@ Every call gets the first of these outcomes that applies:
 
 The last two also create an unknown studio or genre. The three jobs differ in the quota rule, in
 what an actor's load is, and in whether earlier calls of the batch count.
+
+Names and titles match under a ``collation``. A new film is unrated, unless ``rate_and_log`` has it
+rated and that logged in the same release.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.dates import strict_date
 from matinee.functions.rules import first_match, holds
+from matinee.functions.text import EXACT
 from matinee.operators.admission import refused_requests
 from matinee.operators.changes import stack
 from matinee.operators.constraints import any_null
 from matinee.operators.joins import attach, flag_matches
-from matinee.operators.names import resolve
-from matinee.operators.numbering import highest_id, number_rows
+from matinee.operators.names import resolve, with_collation
+from matinee.operators.numbering import number_rows
 from matinee.plans.actors.workload import available_young_actors, budgets
+from matinee.plans.audit.following import follow_writes
 from matinee.plans.films.limits import ACTOR_LOAD_LIMIT, QUOTA, RECENT_SINCE
 from matinee.plans.requests import calls_of, unhandled
 from matinee.sources.scratch import materialize
@@ -39,6 +44,7 @@ from matinee.sources.warehouse import Release, Warehouse
 # The outcomes that have a return code.
 CODES = {"registered": 0, "actor_busy": 2, "quota": 3, "duplicate": 4}
 
+REGISTRATION = "registration"
 JOURNAL = "registration_outcome"
 JOURNAL_COLUMNS = ["call_id", "outcome", "code", "studio_id", "genre_id", "film_id"]
 
@@ -54,6 +60,8 @@ def register_films(
     *,
     quota: int = QUOTA,
     load_limit: int = ACTOR_LOAD_LIMIT,
+    collation: str = EXACT,
+    rate_and_log: bool = False,
 ) -> DataFrame:
     """Register films only for established pairs of studio and genre.
 
@@ -64,10 +72,10 @@ def register_films(
     costed = warehouse.table("film").dropna(subset="cost").select("film_id")
     roles = attach(warehouse.table("film_cast"), costed, "film_id", "inner")
     loads = roles.groupBy("actor_id").agg(F.count("*").alias("load"))
-    with warehouse.release() as release:
-        calls = _with_facts(warehouse, F.col("release_year").isNotNull(), loads)
+    with warehouse.release(cause=REGISTRATION) as release:
+        calls = _with_facts(warehouse, F.col("release_year").isNotNull(), loads, collation)
         judged = _judge(calls, F.col("output") < quota, F.col("load") >= load_limit)
-        _publish(warehouse, release, judged)
+        _publish(warehouse, release, judged, rate_and_log)
     return warehouse.table(JOURNAL).select("call_id", "outcome", "code", "film_id")
 
 
@@ -79,6 +87,8 @@ def register_films_by_budget(
     quota: int = QUOTA,
     recent_since: int = RECENT_SINCE,
     load_limit: int = ACTOR_LOAD_LIMIT,
+    collation: str = EXACT,
+    rate_and_log: bool = False,
 ) -> DataFrame:
     """Register films under a cap on recent output and on the actor's total budget.
 
@@ -87,10 +97,11 @@ def register_films_by_budget(
     batch.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.release() as release:
-        calls = _with_facts(warehouse, F.col("release_year") >= recent_since, _budgets(warehouse))
+    with warehouse.release(cause=REGISTRATION) as release:
+        recent = F.col("release_year") >= recent_since
+        calls = _with_facts(warehouse, recent, _budgets(warehouse), collation)
         judged = _judge(calls, F.col("output") > quota, F.col("load") >= load_limit)
-        _publish(warehouse, release, judged)
+        _publish(warehouse, release, judged, rate_and_log)
     return warehouse.table(JOURNAL)
 
 
@@ -102,6 +113,8 @@ def register_films_serial(
     quota: int = QUOTA,
     recent_since: int = RECENT_SINCE,
     load_limit: int = ACTOR_LOAD_LIMIT,
+    collation: str = EXACT,
+    rate_and_log: bool = False,
 ) -> DataFrame:
     """Register films as if one at a time: each counts against the quota and budget of later ones.
 
@@ -109,11 +122,13 @@ def register_films_serial(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     recent = holds(F.col("release_year") >= recent_since)
-    with warehouse.release() as release:
-        calls = _with_facts(warehouse, recent, _budgets(warehouse))
+    with warehouse.release(cause=REGISTRATION) as release:
+        calls = _with_facts(warehouse, recent, _budgets(warehouse), collation)
         full_at_start = F.col("output") > quota
         contends = _outcome(F.col("taken"), full_at_start, F.lit(False)) == "registered"
-        claims = _claims(calls.filter(contends), recent, quota, load_limit)
+        rivals = calls.filter(contends)
+        rivals = rivals if collation == EXACT else _spelled_alike(rivals)
+        claims = _claims(rivals, recent, quota, load_limit)
         refused = refused_requests(claims).toDF("call_id")
         calls = materialize(flag_matches(calls, refused, "call_id", "refused"))
 
@@ -122,7 +137,8 @@ def register_films_serial(
         counted = calls.filter(contends & ~F.col("refused") & recent)
         filled = counted.groupBy(*PAIR).agg(filled_by.alias("filled_by"))
         full = full_at_start | (F.col("call_id") > F.col("filled_by"))
-        _publish(warehouse, release, _judge(attach(calls, filled, PAIR), full, F.col("refused")))
+        judged = _judge(attach(calls, filled, PAIR), full, F.col("refused"))
+        _publish(warehouse, release, judged, rate_and_log)
     return warehouse.table(JOURNAL).select("call_id", "outcome")
 
 
@@ -131,13 +147,18 @@ def _budgets(warehouse: Warehouse) -> DataFrame:
     return totals.select("actor_id", F.col("total_cost").alias("load"))
 
 
-def _with_facts(warehouse: Warehouse, counted: Column, loads: DataFrame) -> DataFrame:
+def _with_facts(
+    warehouse: Warehouse, counted: Column, loads: DataFrame, collation: str
+) -> DataFrame:
     """The open calls with what the stored tables say about them.
 
     That is the ids behind their names, whether their title is ``taken``, the ``output`` of their
     studio and genre in ``counted`` films, and their actor's ``load``.
     """
-    table = warehouse.table
+
+    def table(name: str) -> DataFrame:
+        return with_collation(warehouse.table(name), collation)
+
     calls = calls_of(table("routine_call"), "register_film")
     calls = unhandled(calls, warehouse, JOURNAL, "call_id").distinct()
     calls = calls.withColumn("birth_date", strict_date(F.col("birth_text")))
@@ -175,6 +196,14 @@ def _judge(calls: DataFrame, over_quota: Column, busy: Column) -> DataFrame:
     )
 
 
+def _spelled_alike(calls: DataFrame) -> DataFrame:
+    """The calls with one spelling for all titles and names that their collation takes as equal."""
+    for name in ("title", *PAIR):
+        spellings = calls.groupBy(name).agg(F.min(F.col(name).cast("string")).alias("spelling"))
+        calls = attach(calls, spellings, name).withColumn(name, F.col("spelling")).drop("spelling")
+    return calls
+
+
 def _claims(calls: DataFrame, recent: Column, quota: int, load_limit: int) -> DataFrame:
     """What each call competes for: its title, room in its pair's quota and its actor's budget."""
 
@@ -196,10 +225,10 @@ def _claims(calls: DataFrame, recent: Column, quota: int, load_limit: int) -> Da
     )
 
 
-def _publish(warehouse: Warehouse, release: Release, judged: DataFrame) -> None:
+def _publish(warehouse: Warehouse, release: Release, judged: DataFrame, rate_and_log: bool) -> None:
     """Write the films, cast rows, new names, suggestions and outcomes into one release."""
     registered, busy = F.col("outcome") == "registered", F.col("outcome") == "actor_busy"
-    after = highest_id(warehouse.table("film"), "film_id")
+    after = warehouse.highest_id("film_id", "film")
     calls = number_rows(judged, ["call_id"], "film_id", after=after, where=registered)
     release.append("film_cast", calls.filter(registered))
 
@@ -219,13 +248,16 @@ def _publish(warehouse: Warehouse, release: Release, judged: DataFrame) -> None:
     codes = F.map_from_arrays(F.lit(list(CODES)), F.lit(list(CODES.values())))
     outcomes = calls.withColumn("code", F.try_element_at(codes, "outcome"))
     release.append(JOURNAL, outcomes.select(*JOURNAL_COLUMNS))
+    if rate_and_log:
+        follow_writes(release, REGISTRATION)
 
 
 def _create_names(release: Release, calls: DataFrame, kind: str) -> DataFrame:
     """Append the unknown studios or genres of these calls; returns each name with its new id."""
     name, id_column = f"{kind}_name", f"{kind}_id"
-    firsts = calls.filter(F.isnull(id_column)).groupBy(name).agg(F.min("call_id").alias("call_id"))
-    after = highest_id(release.table(kind), id_column)
+    unknown = calls.filter(F.isnull(id_column)).groupBy(F.col(name).alias("any_spelling"))
+    firsts = unknown.agg(F.min("call_id").alias("call_id"), F.min_by(name, "call_id").alias(name))
+    after = release.warehouse.highest_id(id_column, kind)
     created = number_rows(firsts, ["call_id"], id_column, after=after)
     release.append(kind, created)
     return created.select(name, F.col(id_column).alias(f"new_{id_column}"))

@@ -23,7 +23,7 @@ from matinee.sources.schemas import (
     POPULARITY_RULE,
     RESTAURANT_RECORDS,
 )
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize_counted
 from matinee.sources.warehouse import Release, Warehouse
 
 LOADED = "loaded"
@@ -46,7 +46,7 @@ class _Load:
     def copy(self, name: str) -> DataFrame:
         """Publish a table as it was delivered."""
         rows = self._raw(name)
-        self._release.replace(name, rows)
+        self._release.load(name, rows)
         return rows
 
     def check(
@@ -57,6 +57,7 @@ class _Load:
         *,
         unique: bool = False,
         month_of: str | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
         """Publish and return a table's good rows, and quarantine the others.
 
@@ -73,7 +74,8 @@ class _Load:
         for column, parent in (parents or {}).items():
             rows = flag_matches(rows, parent, column, f"has_{column}", unique=True)
             orphan |= F.col(column).isNotNull() & ~F.col(f"has_{column}")
-        judged = materialize(rows.withColumn("reason", first_match({**rules, "orphan": orphan})))
+        reason = first_match({**rules, "orphan": orphan})
+        judged, size = materialize_counted(rows.withColumn("reason", reason))
 
         rejects = judged.dropna(subset="reason").select(*raw.columns, "reason")
         if unique:
@@ -83,9 +85,15 @@ class _Load:
             rejects = rejects.union(copies)
         self._release.replace(f"{name}_quarantine", rejects.drop("password"))
         loaded = judged.filter(F.col("reason").isNull()).select(*raw.columns)
-        self._release.replace(name, loaded, month_of=month_of)
+        self._release.load(name, loaded, month_of=month_of, buckets=buckets, size=size)
         return loaded
 
+    def start_afresh(self, records: Sequence[str]) -> None:
+        """Drop what jobs have recorded, which also sends their streams back to the first file."""
+        self._release.forget(*records)
+        if "late_row" in self._warehouse.stored:
+            self._release.delete_where("late_row", F.col("journal").isin(*records))
+
 
 def _row_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Count what was really written, by reading it back."""
@@ -100,12 +108,20 @@ def _row_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 
 
 def load_film_catalog(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load the film catalogue in place of any earlier one; returns row counts per outcome.
 
-    All changes, calls and cost raises count as open again; only the cost log is kept. A missing
-    or mistyped column stops the load before anything is published.
+    All changes, calls and cost raises count as open again, for streams too; only the cost log is
+    kept. A missing or mistyped column stops the load before anything is published.
+
+    With ``buckets``, films, cast rows and screenings are stored in that many buckets by film, and
+    stay so. Counts and joins by film then shuffle none of them, but one task reads all of a
+    bucket, so leave it out if a single film has a large share of the rows.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     tables = ["film", "actor", "film_cast", "screening"]
@@ -116,16 +132,23 @@ def load_film_catalog(
     with warehouse.release() as release:
         load = _Load(warehouse, release, [*tables, "lookup_entry"])
         lookups = {"studio_id": load.copy("studio"), "genre_id": load.copy("genre")}
-        film = load.check("film", film_rules, lookups)
-        load.check("screening", parents={"film_id": film}, unique=True, month_of="screening_date")
+        film = load.check("film", film_rules, lookups, buckets=buckets)
+        load.check(
+            "screening",
+            parents={"film_id": film},
+            unique=True,
+            month_of="screening_date",
+            buckets=buckets,
+        )
         actor = load.check("actor", {"too_long": any_too_long(MAX_LENGTHS["actor"])})
         load.check(
             "film_cast",
             {"null_key": any_null(["actor_id", "film_id"])},
             {"actor_id": actor, "film_id": film},
             unique=True,
+            buckets=buckets,
         )
-        release.forget(*CATALOGUE_RECORDS)
+        load.start_afresh(CATALOGUE_RECORDS)
         release.finished_steps.clear()
     return _row_counts(warehouse, tables)
 
@@ -136,8 +159,8 @@ def load_restaurant_data(
     """Load people, menus and carts in place of any earlier ones, with an empty invoice book.
 
     Returns row counts per outcome. Quarantined people are stored without their password. All
-    calls count as open again. A missing or mistyped column stops the load before anything is
-    published.
+    calls count as open again, for streams too. A missing or mistyped column stops the load before
+    anything is published.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     tables = ["person", "menu_entry", "cart", "cart_item"]
@@ -146,11 +169,11 @@ def load_restaurant_data(
         restaurant, menu, drink = (load.copy(name) for name in ("restaurant", "menu", "drink"))
         person = load.check("person", {"too_long": any_too_long(MAX_LENGTHS["person"])})
         client = person.filter("is_client")
-        release.replace("client", client)
+        release.load("client", client)
         cart = load.check("cart", parents={"person_id": client, "restaurant_id": restaurant})
         load.check("cart_item", parents={"cart_id": cart})
         load.check("menu_entry", parents={"menu_id": menu, "drink_id": drink})
         load.copy("invoice")
         load.copy("invoice_line")
-        release.forget(*RESTAURANT_RECORDS)
+        load.start_afresh(RESTAURANT_RECORDS)
     return _row_counts(warehouse, tables)

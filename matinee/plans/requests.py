@@ -37,12 +37,11 @@ def unhandled(requests: DataFrame, warehouse: Warehouse, journal: str, key: str)
     """The requests whose ``key`` is not yet in the table ``journal``.
 
     A job that publishes its journal together with its other tables serves each request exactly
-    once, however often it is run. Journal files that end before the oldest request are skipped.
+    once, however often it is run. Only the journal's batches near the requests are read.
     """
     if journal not in warehouse.stored:
         return requests
-    oldest = requests.agg(F.min(key)).scalar()
-    handled = warehouse.table(journal).filter(F.col(key) >= oldest).select(key)
+    handled = warehouse.near(journal, requests, key).select(key)
     return requests.distinct().join(narrowed(handled, requests, key), key, "left_anti")
 
 
@@ -58,12 +57,12 @@ def note_late_rows(requests: DataFrame, warehouse: Warehouse, journal: str, key:
     """List in late_row, once each, the open requests that a higher ``key`` has overtaken."""
     if journal not in warehouse.stored:
         return
-    newer = warehouse.table(journal).filter(F.col(key) > requests.agg(F.min(key)).scalar())
-    highest = newer.agg(F.max(key)).first()[0]
-    if highest is None:
+    highest = warehouse.highest_id(key, journal)
+    overtaken = requests.select(key).filter(F.col(key) < highest)
+    if not warehouse.row_count(journal) or overtaken.isEmpty():
         return
-    late = unhandled(requests.select(key).filter(F.col(key) < highest), warehouse, journal, key)
-    rows = late.select(F.lit(journal), key, F.lit(highest)).toDF("journal", "id", "highest_served")
+    late = unhandled(overtaken, warehouse, journal, key)
+    rows = late.select(F.lit(journal), key, highest).toDF("journal", "id", "highest_served")
     fresh = rows.join(warehouse.table("late_row"), ["journal", "id"], "left_anti")
     with warehouse.release() as release:
         release.append("late_row", fresh)

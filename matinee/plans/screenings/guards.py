@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
-from matinee.functions.dates import wall_clock_literal
 from matinee.functions.rules import first_match, holds
 from matinee.operators.changes import DELETE, INSERT, UPDATE, changes_of
 from matinee.operators.groups import last_per_key, top_per_key
 from matinee.operators.joins import attach, flag_matches, matched
-from matinee.plans.audit.cost_log import log_entries
+from matinee.plans.audit.cost_log import log_ratings
+from matinee.plans.audit.readers import RATER
 from matinee.plans.films.popularity import rerated
 from matinee.plans.requests import unhandled
-from matinee.sources.extracts import BUSINESS_TIME
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
@@ -28,6 +27,7 @@ CINEMA_DAY = ["cinema_id", "screening_date"]
 
 DELETE_JOURNAL = "screening_delete_outcome"
 UPDATE_JOURNAL = "screening_update_outcome"
+GUARDED_DELETE = "guarded_delete"
 
 
 def day_counts(screening: DataFrame) -> DataFrame:
@@ -100,16 +100,15 @@ def judge_placements(requests: DataFrame, screening: DataFrame, max_per_day: int
     return known.join(admitted, "seq", "left").select(*known.columns, accepted.alias("accepted"))
 
 
-def _serve_deletes(warehouse: Warehouse, release: Release, min_per_day: int) -> DataFrame:
-    """Judge, record and apply the open delete requests; returns those that go through."""
+def _serve_deletes(warehouse: Warehouse, release: Release, min_per_day: int) -> None:
+    """Judge, record and apply the open delete requests."""
     requests = changes_of(warehouse.table("screening_change"), DELETE).select("seq", "screening_id")
     requests = unhandled(requests, warehouse, DELETE_JOURNAL, "seq")
     judged = judge_deletes(requests, warehouse.table("screening"), min_per_day)
     release.append(DELETE_JOURNAL, judged)
     judged, deleted = release.added(DELETE_JOURNAL), F.col("outcome") == "deleted"
     release.append("refused_screening_delete", judged.filter(~deleted))
-    release.delete("screening", judged.filter(deleted).select("screening_id"))
-    return judged.filter(deleted)
+    release.delete("screening", judged.filter(deleted).select("screening_id", "seq"))
 
 
 def guard_screening_delete(
@@ -125,7 +124,7 @@ def guard_screening_delete(
     not_found (unknown, or deleted by an earlier request).
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.release() as release:
+    with warehouse.release(cause=GUARDED_DELETE) as release:
         _serve_deletes(warehouse, release, min_per_day)
     return warehouse.table(DELETE_JOURNAL).select("seq", "screening_id", "outcome")
 
@@ -144,12 +143,12 @@ def guard_screening_update(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     requests, screening = open_placements(warehouse), warehouse.table("screening")
-    with warehouse.release() as release:
+    with warehouse.release(cause="guarded_update") as release:
         release.append(UPDATE_JOURNAL, judge_placements(requests, screening, max_per_day))
         judged = release.added(UPDATE_JOURNAL)
         release.append("refused_screening_update", judged.filter(~F.col("accepted")))
         final = last_per_key(judged.filter("accepted"), "screening_id", "seq")
-        release.upsert("screening", final, ["screening_id"])
+        release.upsert("screening", materialize(final), ["screening_id"])
     return warehouse.table(UPDATE_JOURNAL).select(
         "seq", "screening_id", "request_kind", "day_count", "accepted"
     )
@@ -161,30 +160,23 @@ def guarded_delete_rerate_audit(
     warehouse_dir: str | None = None,
     *,
     min_per_day: int = MIN_PER_DAY,
-    run_at: dt.datetime = BUSINESS_TIME,
+    run_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Follow screening deletes through: guard them, rate the films again and log those updates.
 
-    Every film that lost a screening is updated and logged once, even if its tier stays. The
+    Every film that lost a screening is updated and logged once, even if its tier stays,
+    stamped ``run_at`` or else now. That includes the losses to ``guard_screening_delete``. The
     screenings, films and log are published together. Returns those films.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    table = warehouse.table
-    report = ["film_id", "removed", "screenings", "old_popularity", "popularity", "log_id"]
-    with warehouse.release() as release:
-        deleted = _serve_deletes(warehouse, release, min_per_day)
-        losses = deleted.groupBy("film_id").agg(F.count("*").alias("removed"))
-        before = table("film").withColumns(
-            {
-                "old_popularity": F.col("popularity"),
-                "old_cost": F.col("cost"),
-                "new_cost": F.col("cost"),
-                "changed_at": wall_clock_literal(run_at),
-            }
-        )
-        updates = rerated(before, losses, release.table("screening")).join(losses, "film_id")
-        entries = log_entries(updates, table("cost_log"), ["film_id"])
-        release.upsert("film", entries, ["film_id"])
-        release.append("cost_log", entries)
-        release.append("rerating", entries.select(*report))
-    return table("rerating")
+    with warehouse.release(cause=GUARDED_DELETE, time=run_at) as release:
+        _serve_deletes(warehouse, release, min_per_day)
+        if (images := release.take_images("screening", RATER, GUARDED_DELETE)) is not None:
+            losses = screening_counts(images).withColumnRenamed("screenings", "removed")
+            film = warehouse.near("film", images, "film_id")
+            before = film.withColumn("old_popularity", F.col("popularity"))
+            films = rerated(before, images, release.table("screening")).join(losses, "film_id")
+            entries = log_ratings(release, films, ["film_id"])
+            release.upsert("film", entries, ["film_id"])
+            release.append("rerating", entries)
+    return warehouse.table("rerating")

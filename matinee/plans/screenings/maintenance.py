@@ -8,36 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.dates import date_literal
-from matinee.operators.changes import DELETE, apply_changes, delete_where, net_changes
+from matinee.operators.changes import DELETE, apply_changes, net_changes, row_images
 from matinee.operators.joins import attach
-from matinee.sources.layout import months_of
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
+PURGE = "purge"
+PURGE_BEFORE = dt.date(2017, 1, 1)
+
 
 def take_screening_changes(warehouse: Warehouse, release: Release, feed: DataFrame) -> DataFrame:
     """The deciding change of each screening, unless it is applied already.
 
     They are recorded as applied by this release.
     """
-    applied = warehouse.table("screening_version")
+    applied = warehouse.near("screening_version", feed, "screening_id")
     changes = materialize(net_changes(feed.drop("changed_at"), "screening_id", applied))
     versions = changes.withColumnRenamed("seq", "last_seq")
     release.upsert("screening_version", versions, ["screening_id"])
     return changes
 
 
-def store_screening_changes(warehouse: Warehouse, release: Release, changes: DataFrame) -> None:
-    """Apply one change per screening, rewriting only the months that a screening enters or leaves.
+def store_screening_changes(
+    warehouse: Warehouse, release: Release, changes: DataFrame, images: DataFrame | None = None
+) -> None:
+    """Apply one change per screening, rewriting only the partitions that one enters or leaves.
 
     A table that is not kept by month yet is laid out that way, and loses its repeated rows.
+    ``images`` are those of the single steps, if a change stands for several.
     """
     if warehouse.is_kept_by_month("screening"):
-        entering = changes.filter(F.col("op") != DELETE)
-        release.merge("screening", changes.select("screening_id"), entering)
-    else:
-        merged = apply_changes(warehouse.table("screening").distinct(), changes, "screening_id")
-        release.replace("screening", merged, month_of="screening_date")
+        release.apply("screening", changes, "screening_id", images=images)
+        return
+    stored = warehouse.table("screening")
+    if images is None:
+        leaving = attach(stored, changes.select("screening_id", "seq"), "screening_id", "inner")
+        images = row_images(leaving, changes.filter(F.col("op") != DELETE))
+    release.record("screening", images)
+    merged = apply_changes(stored.distinct(), changes, "screening_id")
+    release.load("screening", merged, month_of="screening_date")
+
+
+def purge(release: Release, before: dt.date) -> None:
+    """Delete the screenings dated before a day."""
+    release.delete_where("screening", F.col("screening_date") < date_literal(before))
 
 
 def screenings_between(warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -60,7 +74,7 @@ def merge_screening_changes(
     that a screening enters or leaves. Returns the table with each row's ``last_seq``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.release() as release:
+    with warehouse.release(cause="screening_feed") as release:
         changes = take_screening_changes(warehouse, release, warehouse.table("screening_change"))
         store_screening_changes(warehouse, release, changes)
     return attach(
@@ -73,19 +87,13 @@ def purge_old_screenings(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    before: dt.date = dt.date(2017, 1, 1),
+    before: dt.date = PURGE_BEFORE,
 ) -> DataFrame:
     """Delete the screenings dated before a cut-off and return the rest; undated ones stay.
 
     In a table that is kept by month, only the month of the cut-off has rows rewritten.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    old = F.col("screening_date") < date_literal(before)
-    with warehouse.release() as release:
-        if warehouse.is_kept_by_month("screening"):
-            months = months_of(warehouse.table("screening").filter(old), "screening_date")
-            remaining = delete_where(warehouse.table("screening", months), old)
-            release.replace_months("screening", months, remaining)
-        else:
-            release.replace("screening", delete_where(warehouse.table("screening"), old))
+    with warehouse.release(cause=PURGE) as release:
+        purge(release, before)
     return warehouse.table("screening")

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import holds
-from matinee.operators.changes import DELETE, changes_of, stack
+from matinee.operators.changes import DELETE, changes_of, row_images, stack
 from matinee.operators.folds import walk_groups
 from matinee.operators.graph import components
 from matinee.operators.groups import last_per_key
 from matinee.operators.joins import attach, matched
-from matinee.operators.running import as_of_join, slices_needed, with_block
+from matinee.operators.running import as_of_join, look_back, slices_needed, with_block
 from matinee.plans.requests import unhandled
 from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts
 from matinee.plans.screenings.maintenance import store_screening_changes
@@ -32,6 +32,7 @@ from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
 JOURNAL = "screening_replay_outcome"
+GUARDED_CHANGE = "guarded_change"
 
 
 def replay_screening_changes(
@@ -49,23 +50,36 @@ def replay_screening_changes(
     tested against.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.release() as release:
+    with warehouse.release(cause=GUARDED_CHANGE) as release:
         serve_changes(warehouse, release, min_per_day, max_per_day)
     return warehouse.table(JOURNAL).select("seq", "screening_id", "outcome", "day_count")
 
 
 def serve_changes(
     warehouse: Warehouse, release: Release, min_per_day: int, max_per_day: int
-) -> DataFrame:
-    """Judge, record and apply the open screening changes; returns those that are applied."""
+) -> None:
+    """Judge, record and apply the open screening changes, with the images of each applied one."""
     changes = changes_of(warehouse.table("screening_change")).drop("changed_at")
     changes = materialize(unhandled(changes, warehouse, JOURNAL, "seq").distinct())
     release.append(JOURNAL, replay(changes, warehouse.table("screening"), min_per_day, max_per_day))
     judged, applied = release.added(JOURNAL), F.col("outcome") == "applied"
     release.append("refused_screening_change", judged.filter(~applied))
     final = last_per_key(judged.filter(applied), "screening_id", "seq")
-    store_screening_changes(warehouse, release, final)
-    return judged.filter(applied)
+    images = _images(judged.filter(applied), warehouse.near("screening", changes, "screening_id"))
+    store_screening_changes(warehouse, release, final, images)
+
+
+def _images(applied: DataFrame, screening: DataFrame) -> DataFrame:
+    """Each change's row as the one before it left it, or as it is stored, and as it leaves it."""
+    row = F.struct("film_id", *CINEMA_DAY)
+    stored = matched(screening, applied, "screening_id").distinct()
+    # As a struct, a change that left no row is still told from there being no earlier change.
+    left = F.struct(F.when(F.col("op") != DELETE, row).alias("row"))
+    traced = look_back(applied, "screening_id", "seq", lasts={"left": left})
+    old = F.when(F.isnull("left"), F.col("stored")).otherwise(F.col("left.row"))
+    known = attach(traced, stored.select("screening_id", row.alias("stored")), "screening_id")
+    before = known.withColumn("old", old).dropna(subset="old").select("seq", "screening_id", "old.*")
+    return row_images(before, applied.filter(F.col("op") != DELETE).select(*before.columns))
 
 
 def replay(

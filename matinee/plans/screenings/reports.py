@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero, truncated_mean
-from matinee.functions.dates import date_literal, month_start
+from matinee.functions.dates import date_literal, given_or_today, month_start
 from matinee.operators.joins import attach
 from matinee.plans.screenings.maintenance import screenings_between
 from matinee.sources.extracts import BUSINESS_DATE
@@ -110,7 +110,7 @@ def film_run_lengths(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    today: dt.date = BUSINESS_DATE,
+    today: dt.date | None = BUSINESS_DATE,
 ) -> DataFrame:
     """Give every film's first and last screening, the days between and the days since."""
     table = Warehouse(spark, data_dir, warehouse_dir).table
@@ -131,7 +131,7 @@ def film_run_lengths(
             "first_date",
             "last_date",
             F.datediff("last_date", "first_date").alias("run_days"),
-            F.datediff(date_literal(today), "last_date").alias("idle_days"),
+            F.datediff(date_literal(given_or_today(today)), "last_date").alias("idle_days"),
             or_zero("days_shown").alias("days_shown"),
         )
     )

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
-from matinee.functions.dates import wall_clock_literal
-from matinee.operators.changes import DELETE
+from matinee.operators.changes import image_gain
 from matinee.operators.groups import last_per_key
 from matinee.operators.joins import attach, matched
 from matinee.operators.running import look_back
-from matinee.plans.audit.cost_log import log_entries
+from matinee.plans.audit.cost_log import log_ratings
+from matinee.plans.audit.readers import RATER
 from matinee.plans.films.popularity import popularity_tier, screening_counts
 from matinee.plans.screenings.guards import MAX_PER_DAY, MIN_PER_DAY
-from matinee.plans.screenings.replay import serve_changes
-from matinee.sources.extracts import BUSINESS_TIME
+from matinee.plans.screenings.replay import GUARDED_CHANGE, serve_changes
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 RERATINGS = "change_rerating"
-REPORT = ["log_id", "seq", "film_id", "screenings", "old_popularity", "popularity"]
+ORDER = ["release", "seq"]
 
 
 def guarded_changes_rerate_audit(
@@ -32,59 +31,42 @@ def guarded_changes_rerate_audit(
     *,
     min_per_day: int = MIN_PER_DAY,
     max_per_day: int = MAX_PER_DAY,
-    run_at: dt.datetime = BUSINESS_TIME,
+    run_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Apply screening changes in order under both guards, rating and logging films after each.
 
     An applied change rates the screening's previous and new film again, once if they are the
-    same, and each rating is logged even if the tier stays. The screenings, films and log are
-    published together, and no change is applied twice. Returns every rating with the film's
-    ``screenings`` just after its change.
+    same, and each rating is logged even if the tier stays, stamped ``run_at`` or else now. That
+    includes the changes which ``replay_screening_changes`` has applied. The screenings, films and
+    log are published together, and no change is applied or rated twice. Returns every rating with
+    the film's ``screenings`` just after its change.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    table = warehouse.table
-    with warehouse.release() as release:
-        applied = serve_changes(warehouse, release, min_per_day, max_per_day)
-        gains = materialize(_film_gains(applied, table("screening")))
-        updates = _ratings(gains, table("film"), table("screening")).withColumns(
-            {
-                "old_cost": F.col("cost"),
-                "new_cost": F.col("cost"),
-                "changed_at": wall_clock_literal(run_at),
-            }
-        )
-        entries = log_entries(updates, table("cost_log"), ["seq", "film_id"])
-        # The log's own seq column refers to the film feed.
-        release.append("cost_log", entries.drop("seq"))
-        release.append(RERATINGS, entries.select(*REPORT))
-        release.upsert("film", last_per_key(entries, "film_id", "seq"), ["film_id"])
-    return table(RERATINGS)
-
-
-def _film_gains(applied: DataFrame, screening: DataFrame) -> DataFrame:
-    """For each ``seq`` and ``film_id`` that it concerns, the ``gain`` of -1, 0 or 1 screenings."""
-    stored = matched(screening["screening_id", "film_id"], applied, "screening_id").distinct()
-    new = F.when(F.col("op") != DELETE, F.col("film_id"))
-    # As a struct, a change that left no film is still told from there being no earlier change.
-    traced = look_back(applied, "screening_id", "seq", lasts={"left": F.struct(new.alias("film"))})
-    old = F.when(F.isnull("left"), F.col("stored_film")).otherwise(F.col("left.film"))
-    moves = ~old.eqNullSafe(new)
-    sides = F.array(
-        F.struct(new.alias("film_id"), moves.cast("int").alias("gain")),
-        F.struct(F.when(moves, old).alias("film_id"), F.lit(-1).alias("gain")),
-    )
-    known = attach(traced, stored.toDF("screening_id", "stored_film"), "screening_id")
-    return known.select("seq", F.inline(sides)).dropna(subset="film_id")
+    with warehouse.release(cause=GUARDED_CHANGE, time=run_at) as release:
+        serve_changes(warehouse, release, min_per_day, max_per_day)
+        if (images := release.take_images("screening", RATER, GUARDED_CHANGE)) is not None:
+            gains = images.groupBy(*ORDER, "film_id").agg(F.sum(image_gain()).alias("gain"))
+            gains = materialize(gains.dropna(subset="film_id"))
+            film = warehouse.near("film", gains, "film_id")
+            ratings = _ratings(gains, film, release.table("screening"))
+            entries = log_ratings(release, ratings, [*ORDER, "film_id"])
+            release.append(RERATINGS, entries)
+            release.upsert("film", materialize(last_per_key(entries, "film_id", "log_id")), ["film_id"])
+    return warehouse.table(RERATINGS)
 
 
 def _ratings(gains: DataFrame, film: DataFrame, screening: DataFrame) -> DataFrame:
-    """Each gain of a known film as that film's row just after it."""
-    opening = screening_counts(matched(screening, gains, "film_id"))
-    running = look_back(gains, "film_id", "seq", sums={"gained": F.col("gain"), "rated": F.lit(1)})
-    films = attach(attach(running, film, "film_id", "inner"), opening, "film_id")
+    """Each gain of a known film as that film's row just after it. ``screening`` has them all."""
+    net = gains.groupBy("film_id").agg(F.sum("gain").alias("net"))
+    closing = screening_counts(matched(screening, net, "film_id", unique=True))
+    opening = net.join(closing, "film_id", "left").select(
+        "film_id", (or_zero("screenings") - F.col("net")).alias("opening")
+    )
+    running = look_back(gains, "film_id", ORDER, sums={"gained": F.col("gain"), "rated": F.lit(1)})
     previous = F.when(F.col("rated") > 0, popularity_tier("before")).otherwise(F.col("popularity"))
     return (
-        films.withColumn("before", or_zero("screenings") + F.col("gained"))
+        attach(running, film.join(opening, "film_id"), "film_id", "inner")
+        .withColumn("before", F.col("opening") + F.col("gained"))
         .withColumn("screenings", F.col("before") + F.col("gain"))
         .withColumns({"old_popularity": previous, "popularity": popularity_tier()})
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK_SETTING = "spark.matinee.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
+ROWS_PER_PARTITION_SETTING = "spark.matinee.rowsPerPartition"
+SMALLEST_PARTITION_ROWS = 60_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,6 +45,19 @@ def rows_per_task(spark: SparkSession) -> int:
     return rows
 
 
+def rows_per_partition(spark: SparkSession, table_rows: int) -> int:
+    """The size of a stored table's key ranges, each of which is rewritten as a whole.
+
+    Unless it is set, it grows with the square root of the table, and so does their number: a
+    trillion rows make about 16,000 ranges.
+    """
+    usual = max(SMALLEST_PARTITION_ROWS, 64 * math.isqrt(table_rows))
+    rows = int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(usual)))
+    if rows < 1:
+        raise ValueError(f"{ROWS_PER_PARTITION_SETTING} must be at least 1, not {rows}")
+    return rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks to use for a step that produces far more rows than it reads."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.sources import files
-from matinee.sources.schemas import EXTRACTS, LEDGERS, LOOKUPS, SchemaError, declared_schema
+from matinee.sources.schemas import DELIVERED, LEDGERS, LOOKUPS, SchemaError, declared_schema
 
-# The day that jobs take as today unless they are given another. They never read the clock, so
-# a run can be repeated with the same result.
+# The day of the sample extracts. Called from Python, a job whose result depends on today takes
+# this day unless it is given another, or None for the clock. The command line takes the clock.
 BUSINESS_DATE = dt.date(2018, 12, 21)
 BUSINESS_TIME = dt.datetime.combine(BUSINESS_DATE, dt.time())
 
 _verified: set[tuple] = set()
+_row_counts: dict[tuple, int] = {}
 
 
 def extract_path(data_dir: str, table: str) -> str:
@@ -40,29 +41,43 @@ def verify_extract(spark: SparkSession, data_dir: str, table: str) -> None:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
+def _extract_of(table: str) -> str:
+    return "person" if table == "client" else "lookup_entry" if table in LOOKUPS else table
+
+
+def _delivery(spark: SparkSession, data_dir: str, table: str) -> tuple:
+    path = extract_path(data_dir, _extract_of(table))
+    return spark.sparkContext.applicationId, files.qualified(spark, path), files.modified(spark, path)
+
+
 def opening_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A declared table as it stands before any job has changed it.
 
     Its extract is verified first, once per application and delivery.
     """
-
-    def read(extract: str) -> DataFrame:
-        path = extract_path(data_dir, extract)
-        delivery = spark.sparkContext.applicationId, path, files.modified(spark, path)
-        if delivery not in _verified:
-            verify_extract(spark, data_dir, extract)
-            _verified.add(delivery)
-        return read_extract(spark, data_dir, extract)
-
-    if table in EXTRACTS:
-        return read(table)
+    if table in LEDGERS:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in declared_schema(table))
+        return spark.range(1).selectExpr(*nulls).limit(0)
+    if table not in DELIVERED:
+        raise KeyError(f"No table named {table} is declared or published")
+    if (delivery := _delivery(spark, data_dir, table)) not in _verified:
+        verify_extract(spark, data_dir, _extract_of(table))
+        _verified.add(delivery)
+    rows = read_extract(spark, data_dir, _extract_of(table))
     if table in LOOKUPS:
         source = {f"{table}_id": "entry_id", f"{table}_name": "entry_name"}
         columns = [f"{source.get(name, name)} AS {name}" for name in declared_schema(table).names]
-        return read("lookup_entry").filter(F.col("kind") == table).selectExpr(*columns)
+        return rows.filter(F.col("kind") == table).selectExpr(*columns)
     if table == "client":
-        return read("person").filter("is_client").select(*declared_schema(table).names)
+        return rows.filter("is_client").selectExpr(*declared_schema(table).names)
+    return rows
+
+
+def opening_row_count(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The number of rows of an ``opening_table``, counted once per application and delivery."""
     if table in LEDGERS:
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared_schema(table)]
-        return spark.range(1).select(*nulls).limit(0)
-    raise KeyError(f"No table named {table} is declared or published")
+        return 0
+    known_as = table, _delivery(spark, data_dir, table)
+    if known_as not in _row_counts:
+        _row_counts[known_as] = opening_table(spark, data_dir, table).count()
+    return _row_counts[known_as]

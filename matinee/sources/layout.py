@@ -1,103 +1,92 @@
-"""Which Parquet folders make up a published table, and reading it from them."""
+"""Which Parquet folders make up a published table. Reading them all gives its rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matinee.operators.changes import stack
-
-DATA_FOLDER = "data"
-MONTH = "month"
-UNDATED = "undated"
-
-
-def month_folder(date: Column | str) -> Column:
-    """The month folder, such as 2018-12, that holds rows with this date."""
-    first_day = F.trunc(date, "month").cast("string")
-    return F.coalesce(F.left(first_day, F.length(first_day) - 3), F.lit(UNDATED))
-
-
-def months_of(rows: DataFrame, date: str) -> list[str]:
-    """The month folders that these rows belong in: one short value per calendar month."""
-    return [month for (month,) in rows.select(month_folder(date)).distinct().collect()]
+from matinee.operators.joins import in_key_ranges, in_ranges, key_ranges
+from matinee.session import rows_per_task
+from matinee.sources.buckets import read_buckets
+from matinee.sources.extracts import opening_row_count, opening_table
 
 
 @dataclass(frozen=True)
-class Layer:
-    """One folder: rows added to a table or, if it ``removes``, keys taken from earlier layers."""
+class Part:
+    """One folder, with its number of ``rows`` and the lowest and highest of each id column.
+
+    It holds a key range from ``start`` on, within one ``month`` if the table is kept by month, or
+    else one appended batch. A part without ``rows`` stands for the extract in a data folder.
+    """
 
     path: str
-    removes: bool = False
-    superseded_months: list[str] = field(default_factory=list)
+    rows: int | None = None
+    bounds: dict[str, list] = field(default_factory=dict)
+    month: str = ""
+    start: int | None = None
 
     @property
-    def is_own(self) -> bool:
-        """Whether the path is relative to the warehouse, which can so be moved, or an extract's."""
-        return self.path.startswith(f"{DATA_FOLDER}/")
+    def is_extract(self) -> bool:
+        """Whether the rows are read where they were delivered."""
+        return self.rows is None
 
-    def location(self, root: str) -> str:
-        """The full path, for a warehouse at ``root``."""
-        return f"{root}/{self.path}" if self.is_own else self.path
+    def may_hold(self, column: str, low: int, high: int) -> bool:
+        """False only if no row has a value of the column between these two."""
+        least, most = self.bounds.get(column, (low, high))
+        return least is not None and least <= high and low <= most
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and its layers, oldest first."""
+    """A table's schema, its parts and how new ones are laid out."""
 
+    name: str
     schema: dict
-    layers: list[Layer]
-    removal_key: list[str] | None = None
+    parts: list[Part]
     month_of: str | None = None
+    buckets: int | None = None
 
     @classmethod
     def from_json(cls, values: dict) -> StoredTable:
         """The reverse of ``dataclasses.asdict``."""
-        return cls(**{**values, "layers": [Layer(**layer) for layer in values["layers"]]})
-
-    def rows(
-        self, spark: SparkSession, root: str, months: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The table's rows, or just those in some of its month folders."""
-        if not (self.removal_key or self.month_of) and all(layer.is_own for layer in self.layers):
-            return self._scan(spark, root, *self.layers)
-        rows = stack(
-            self.read(spark, root, layer, months).withColumn("_added_by", F.lit(number))
-            for number, layer in enumerate(self.layers)
-            if not layer.removes
-        )
-        if self.removal_key:
-            removals = self.removals(spark, root)
-            same_key = [rows[column] == removals[column] for column in self.removal_key]
-            later = removals["_removed_by"] > rows["_added_by"]
-            rows = rows.join(removals, [*same_key, later], "left_anti")
-        return rows.drop("_added_by")
-
-    def removals(self, spark: SparkSession, root: str) -> DataFrame:
-        """The keys in the removing layers, of which there must be at least one."""
-        return stack(
-            self._scan(spark, root, layer).select(*self.removal_key, F.lit(n).alias("_removed_by"))
-            for n, layer in enumerate(self.layers)
-            if layer.removes
-        )
+        return cls(**{**values, "parts": [Part(**part) for part in values["parts"]]})
+
+    def only(self, wanted: Callable[[Part], bool]) -> StoredTable:
+        """The table with just some of its parts."""
+        return replace(self, parts=list(filter(wanted, self.parts)))
 
-    def read(
-        self, spark: SparkSession, root: str, layer: Layer, months: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows that one layer adds."""
-        rows = self._scan(spark, root, layer)
-        if self.month_of is None:
-            return rows
-        if months is not None:
-            rows = rows.filter(F.col(MONTH).isin(list(months)))
-        return rows.filter(~F.col(MONTH).isin(layer.superseded_months)).drop(MONTH)
-
-    def _scan(self, spark: SparkSession, root: str, *layers: Layer) -> DataFrame:
+    def without(self, parts: Sequence[Part]) -> StoredTable:
+        """The table with all parts but these."""
+        paths = {part.path for part in parts}
+        return self.only(lambda part: part.path not in paths) if parts else self
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The rows. Paths are relative to the warehouse at ``root``, which can so be moved."""
         schema = StructType.fromJson(self.schema)
-        if self.month_of:
-            schema = schema.add(MONTH, "string")
-        return spark.read.schema(schema).parquet(*(layer.location(root) for layer in layers))
+        found = [opening_table(spark, p.path, self.name) for p in self.parts if p.is_extract]
+        folders = [f"{root}/{part.path}" for part in self.parts if not part.is_extract]
+        if folders and self.buckets:
+            found.append(read_buckets(spark, schema, folders, self.buckets))
+        elif folders or not found:
+            found.append(spark.read.schema(schema).parquet(*folders))
+        return stack(found)
+
+    def read_near(self, root: str, batch: DataFrame, key: str) -> DataFrame:
+        """At least the rows whose ``key`` occurs in ``batch``, from the parts that can hold any."""
+        spark = batch.sparkSession
+        if sum(part.rows or 0 for part in self.parts) <= rows_per_task(spark):
+            return in_key_ranges(self.read(spark, root), batch, key)
+        ranges = key_ranges(batch, key)
+        near = self.only(lambda part: any(part.may_hold(key, *ends) for ends in ranges))
+        return near.read(spark, root).filter(in_ranges(key, ranges))
+
+    def row_count(self, spark: SparkSession) -> int:
+        """The number of rows. Only an extract has to be counted."""
+        return sum(
+            opening_row_count(spark, part.path, self.name) if part.is_extract else part.rows
+            for part in self.parts
+        )

@@ -53,19 +53,31 @@ LOOKUPS = {
 # Delivered as the rows of person that have is_client set.
 CLIENT = "person_id STRING NOT NULL, username STRING, password STRING, phone STRING"
 
+# The tables whose writes leave row images, and the columns that place an image in their history.
+IMAGES = {"film": "film_image", "screening": "screening_image"}
+IMAGE_LABELS = """release BIGINT NOT NULL, write_no INT NOT NULL, cause STRING NOT NULL,
+    seq BIGINT, side STRING NOT NULL"""
+
 # Empty until a job writes them.
 LEDGERS = {
+    **{log: f"{IMAGE_LABELS}, {EXTRACTS[table]}" for table, log in IMAGES.items()},
     "cost_log": """log_id BIGINT NOT NULL, seq BIGINT, film_id BIGINT, title STRING,
-        changed_at TIMESTAMP_NTZ, action STRING NOT NULL, old_cost BIGINT, new_cost BIGINT""",
+        changed_at TIMESTAMP_NTZ, action STRING NOT NULL, old_cost BIGINT, new_cost BIGINT,
+        popularity INT, cause STRING, release BIGINT""",
     "invoice": """invoice_id BIGINT NOT NULL, person_id STRING NOT NULL, invoice_date DATE,
         restaurant_id BIGINT NOT NULL, total BIGINT NOT NULL""",
     "invoice_line": """invoice_id BIGINT NOT NULL, dish_id BIGINT NOT NULL,
         restaurant_id BIGINT NOT NULL, quantity BIGINT NOT NULL""",
-    "dish_sale": """menu_id BIGINT NOT NULL, dish_id BIGINT NOT NULL, price BIGINT,
-        sold BIGINT NOT NULL, units BIGINT""",
     "stock_claim": """batch BIGINT NOT NULL, call_id BIGINT NOT NULL, menu_id BIGINT NOT NULL,
-        dish_id BIGINT NOT NULL, units BIGINT NOT NULL, quantity DECIMAL(38, 0) NOT NULL,
-        total DECIMAL(38, 0), granted BOOLEAN NOT NULL""",
+        dish_id BIGINT NOT NULL, units BIGINT, quantity DECIMAL(38, 0) NOT NULL,
+        total DECIMAL(38, 0), invoice_id BIGINT""",
+    "rerated_film": "film_id BIGINT NOT NULL, popularity INT",
+    "rerating": """film_id BIGINT NOT NULL, removed BIGINT, screenings BIGINT, old_popularity INT,
+        popularity INT, log_id BIGINT NOT NULL""",
+    "change_rerating": """log_id BIGINT NOT NULL, seq BIGINT, film_id BIGINT NOT NULL,
+        screenings BIGINT, old_popularity INT, popularity INT""",
+    "film_call_answer": """call_id BIGINT NOT NULL, call_type STRING NOT NULL, code INT,
+        films BIGINT, mean_cost BIGINT""",
     "late_row": "journal STRING NOT NULL, id BIGINT NOT NULL, highest_served BIGINT NOT NULL",
     "checkout_run": """run_date DATE NOT NULL, new_clients BIGINT, invoices BIGINT,
         revenue BIGINT, invoices_so_far BIGINT, carts_left BIGINT""",
@@ -83,6 +95,17 @@ LEDGERS = {
 DELIVERED = {**EXTRACTS, **LOOKUPS, "client": CLIENT}
 DECLARED = {**DELIVERED, **LEDGERS}
 
+# The id by whose ranges each table that gets updates and deletes is partitioned.
+RANGE_KEYS = {
+    **dict.fromkeys(["film", "film_cast", "film_version", "screening_count"], "film_id"),
+    **dict.fromkeys(["screening", "screening_version"], "screening_id"),
+    **dict.fromkeys(["cart", "cart_item"], "cart_id"),
+    **{table: f"{table}_id" for table in ["actor", "studio", "genre", "drink"]},
+    "menu_entry": "menu_id",
+    "day_capacity": "cinema_id",
+    "cost_log": "log_id",
+}
+
 # What jobs record about the state of each group of tables, and about the requests that led to it.
 # It is only true of those tables, so a load that replaces them starts it afresh as well.
 CATALOGUE_RECORDS = """
@@ -91,13 +114,15 @@ CATALOGUE_RECORDS = """
     screening_version served_screening_insert served_screening_delete
     screening_delete_outcome refused_screening_delete screening_update_outcome
     refused_screening_update screening_replay_outcome refused_screening_change
-    day_capacity capacity_decision
+    day_capacity capacity_decision film_image screening_image film_call_answer
+    merged_studio merged_genre merged_actor dropped_film_cast
 """.split()
 RESTAURANT_RECORDS = """
-    checkout_outcome checkout_run dish_sale stock_claim opened_account returning_checkout_outcome
-    booked_invoice booked_line stock_movement
+    checkout_outcome checkout_run stock_claim opened_account returning_checkout_outcome
+    booked_invoice booked_line stock_movement client_statement
     add_drink_outcome refused_drink_call replaced_orphan_entry served_drink_delete
     applied_price_rise drink_price_change replayed_drink_call created_drink
+    merged_drink dropped_menu_entry
 """.split()
 
 # A film that was never rated has popularity 0; ratings run up to 5.

@@ -12,10 +12,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.sources.files import OwnFolder
 
+# No reader looks for a _SUCCESS file, and leaving it out saves a file per write.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[str, OwnFolder] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 
@@ -57,13 +61,45 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _fresh_path(spark: SparkSession) -> str:
+    return f"{(_scope_folder.get() or _application_folder(spark)).path}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as written.
 
     They last until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    folder = _scope_folder.get() or _application_folder(spark)
-    path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = _fresh_path(rows.sparkSession)
+    rows.write.options(**NO_MARKER).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """``materialize``, followed by the values of ``aggregates``, taken as the rows are written.
+
+    That costs no further Spark job. It happens in the last stage, whose retries count once.
+    """
+    written = Observation()
+    named = {f"value_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    rows = materialize(rows.observe(written, *(value.alias(n) for n, value in named.items())))
+    return rows, *map(written.get.get, named)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows."""
+    return materialize_measured(rows, F.count("*"))
+
+
+def stage(rows: DataFrame, number: Column) -> dict[int, DataFrame]:
+    """Write the rows once, in one folder per ``number``; returns each folder's, in that order.
+
+    Working through the folders reads every row once, where filtering would scan all for each.
+    """
+    spark, written = rows.sparkSession, Observation()
+    path = _fresh_path(spark)
+    numbered = rows.withColumn("stage", number).hint("rebalance", "stage")
+    observed = numbered.observe(written, F.collect_set("stage").alias("stages"))
+    observed.write.options(**NO_MARKER).parquet(path, partitionBy="stage")
+    reader = spark.read.schema(rows.schema)
+    return {n: reader.parquet(f"{path}/stage={n}") for n in sorted(written.get["stages"])}

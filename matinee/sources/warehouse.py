@@ -12,32 +12,28 @@ A table that no job has written yet is read from the extracts.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from matinee.operators.changes import conform
-from matinee.operators.constraints import enforce
-from matinee.operators.joins import matched, unmatched
+from matinee.functions.arithmetic import or_zero
+from matinee.functions.dates import given_or_now
+from matinee.operators.changes import stack
+from matinee.operators.joins import in_key_ranges
 from matinee.sources import files, schemas
-from matinee.sources.extracts import extract_path, opening_table
-from matinee.sources.layout import DATA_FOLDER, MONTH, Layer, StoredTable, month_folder, months_of
+from matinee.sources.extracts import opening_row_count, opening_table
+from matinee.sources.layout import StoredTable
+from matinee.sources.release import Release
 from matinee.sources.scratch import scratch_scope, trial_path
 
-# A table is rewritten as one layer by its next change once it has gathered this many, or once its
-# deferred changes have reached this share of the bytes that it was last written with.
-MAX_LAYERS = 32
-MAX_DEFERRED_SHARE = 0.5
-
-CONCURRENT_WRITES = 8
+DATA_FOLDER = "data"
+CONCURRENT_WRITES = 12
 
 
 class ReleaseConflict(RuntimeError):
@@ -50,25 +46,16 @@ class Warehouse:
     Extracts are checked against their declared columns first, so that a broken delivery is not
     published. Without a ``root`` this is a trial run, whose output goes to the shared scratch
     folder until the application ends.
-
-    With ``defer_rewrites``, updates and deletes are stored as small layers instead of rewriting
-    their table, which suits the frequent small changes of a stream.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        root: str | None = None,
-        *,
-        defer_rewrites: bool = False,
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
-        self.defer_rewrites = defer_rewrites
         self.version = 0
         self.stored: dict[str, StoredTable] = {}
         self.changed_in: dict[str, int] = {}
+        self.reset_in: dict[str, int] = {}
+        self.offsets: dict[str, int] = {}
         self.finished_steps: list[str] = []
         self._opened: dict[str, DataFrame] = {}
         self._root = files.qualified(spark, str(root)) if root else None
@@ -93,48 +80,90 @@ class Warehouse:
         if months is not None:
             if not self.is_kept_by_month(name):
                 raise ValueError(f"{name} is not kept by month")
-            return self.stored[name].rows(self.spark, self.root, months)
+            wanted = self.stored[name].only(lambda part: part.month in months)
+            return wanted.read(self.spark, self.root)
         # Files are listed once, so all steps of a job see the same rows of a growing feed.
         if name not in self._opened:
             self._opened[name] = (
-                self.stored[name].rows(self.spark, self.root)
+                self.stored[name].read(self.spark, self.root)
                 if name in self.stored
                 else opening_table(self.spark, self.data_dir, name)
             )
         return self._opened[name]
 
+    def near(self, name: str, batch: DataFrame, key: str) -> DataFrame:
+        """At least the rows whose id ``key`` occurs in ``batch``, skipping the folders far away."""
+        if name in self.stored:
+            return self.stored[name].read_near(self.root, batch, key)
+        if name in schemas.DELIVERED:
+            return in_key_ranges(self.table(name), batch, key)
+        return self.table(name)
+
+    def row_count(self, name: str) -> int:
+        """The number of rows of a table, as measured when they were written."""
+        if name in self.stored:
+            return self.stored[name].row_count(self.spark)
+        return opening_row_count(self.spark, self.data_dir, name)
+
+    def highest_id(self, column: str, *names: str) -> Column:
+        """The highest value of an id column in these tables, or 0. Only extracts are scanned."""
+        noted, extracts = [], []
+        for name in names:
+            if table := self.stored.get(name):
+                noted += [part.bounds[column][1] for part in table.parts if not part.is_extract]
+                if (delivered := table.only(lambda part: part.is_extract)).parts:
+                    extracts.append(delivered.read(self.spark, self.root))
+            elif name in schemas.DELIVERED:
+                extracts.append(self.table(name))
+        highest = F.lit(max(set(noted) - {None}, default=None)).cast("long")
+        if extracts:
+            scanned = stack(rows.select(column) for rows in extracts).agg(F.max(column))
+            highest = F.greatest(highest, scanned.scalar())
+        return or_zero(highest)
+
     def is_kept_by_month(self, name: str) -> bool:
-        """Whether the table is published in one folder per month."""
+        """Whether the table is published in folders by month."""
         return name in self.stored and self.stored[name].month_of is not None
 
+    def generation(self, name: str) -> int:
+        """A number that advances whenever a load lets the table start afresh."""
+        return self.reset_in.get(name, 0)
+
     @contextmanager
-    def release(self, step: str | None = None) -> Iterator[Release]:
+    def release(
+        self, step: str | None = None, *, cause: str = "other", time: dt.datetime | None = None
+    ) -> Iterator[Release]:
         """Publish all changes made in the block at once when it ends, or none if it fails.
 
         Inside the block, ``table`` still shows the previous state. Results materialized inside
         it are removed afterwards. ``step`` is added to ``finished_steps`` by the same release,
-        so a job can tell reliably whether it has run before.
+        so a job can tell reliably whether it has run before. ``cause`` labels its row images.
+        Without a ``time`` the clock is read, once for all of its tables.
         """
         version = self.version + 1
         folder = files.OwnFolder(self.spark, f"{self.root}/{DATA_FOLDER}", f"{version:010d}")
         try:
             with scratch_scope(self.spark), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-                release = Release(self, f"{DATA_FOLDER}/{folder.name}", pool)
+                path = f"{DATA_FOLDER}/{folder.name}"
+                release = Release(self, path, pool, cause, given_or_now(time))
                 yield release
-                release.wait(*release.changed)
+                changed = release.changed_tables()
         except BaseException:
             folder.remove()
             raise
-        tables = self.stored | release.changed
         state = {
             "version": version,
+            "time": release.time.isoformat(),
+            "cause": cause,
             "steps": release.finished_steps + ([step] if step else []),
-            "changed_in": self.changed_in | dict.fromkeys(release.changed, version),
-            "tables": {name: asdict(table) for name, table in tables.items() if table},
+            "offsets": release.offsets,
+            "changed_in": self.changed_in | dict.fromkeys(changed, version),
+            "reset_in": self.reset_in | {name: version for name in changed if not changed[name]},
+            "tables": {name: asdict(t) for name, t in (self.stored | changed).items() if t},
         }
         path = f"{self.root}/releases/{version:010d}.json"
         try:
-            files.create_text(self.spark, path, json.dumps(state, indent=1))
+            files.create_text(self.spark, path, json.dumps(state))
         except FileExistsError as error:
             folder.remove()
             raise ReleaseConflict(f"{path} was published by another job") from error
@@ -146,180 +175,7 @@ class Warehouse:
                 self._opened.pop(name, None)
         self.version = state["version"]
         self.finished_steps = state["steps"]
+        self.offsets = state["offsets"]
         self.changed_in = state["changed_in"]
+        self.reset_in = state["reset_in"]
         self.stored = {name: StoredTable.from_json(t) for name, t in state["tables"].items()}
-
-
-class Release:
-    """The changes of one ``Warehouse.release`` block, at most one per table.
-
-    Writes run side by side in the background. ``table`` and ``added`` wait for one and read it
-    back, so that further tables can be built on exactly the rows that were written.
-    """
-
-    def __init__(self, warehouse: Warehouse, folder: str, pool: ThreadPoolExecutor) -> None:
-        self.changed: dict[str, StoredTable | None] = {}
-        self.finished_steps = list(warehouse.finished_steps)
-        self._warehouse = warehouse
-        self._folder = folder
-        self._pool = pool
-        self._writes: dict[str, list[Future]] = defaultdict(list)
-
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        schema: StructType | None = None,
-        month_of: str | None = None,
-    ) -> None:
-        """Make ``rows`` the whole table, under ``schema`` or else its declared one.
-
-        ``month_of`` names a date column by whose month the table is kept from now on.
-        """
-        if schema is None:
-            is_declared = name in schemas.DECLARED
-            schema = schemas.declared_schema(name) if is_declared else rows.schema.toNullable()
-        if month_of is None and name in self._warehouse.stored:
-            month_of = self._warehouse.stored[name].month_of
-        self._start(name, StoredTable(schema.jsonValue(), [], month_of=month_of))
-        self._add_rows(name, rows)
-
-    def replace_months(self, name: str, months: Sequence[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of these month folders, leaving the others in place."""
-        stored = self._warehouse.stored[name]
-        if self._is_due_for_rewrite(stored):
-            elsewhere = ~month_folder(stored.month_of).isin(list(months))
-            self.replace(name, self._warehouse.table(name).filter(elsewhere).unionByName(rows))
-            return
-        layers = [
-            replace(layer, superseded_months=sorted({*layer.superseded_months, *months}))
-            for layer in stored.layers
-        ]
-        self._start(name, replace(stored, layers=layers))
-        self._add_rows(name, rows)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows. Omitted columns take their default; breaking the table's rule fails."""
-        if self._is_new(name):
-            self.replace(name, rows)
-        else:
-            self._continue(name)
-            self._add_rows(name, rows, schemas.APPEND_RULES.get(name))
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove every row that has the values of one of the distinct rows of ``keys``."""
-        self.merge(name, keys, None)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add whole rows, one per key, in place of any stored rows with the same key."""
-        self.merge(name, rows.select(*key), rows)
-
-    def merge(self, name: str, keys: DataFrame, rows: DataFrame | None) -> None:
-        """Remove the rows named by the distinct ``keys``, then add the whole ``rows``.
-
-        Of a table that is kept by month, only the months that lose or gain a row are rewritten.
-        """
-        warehouse = self._warehouse
-        stored = warehouse.stored.get(name)
-        if stored and keys.isEmpty() and (rows is None or rows.isEmpty()):
-            return
-        same_key = stored is None or stored.removal_key in (None, keys.columns)
-        if self._is_new(name) or not (warehouse.defer_rewrites and same_key):
-            self._rewrite(name, keys, rows)
-            return
-        self._continue(name)
-        self.changed[name] = replace(self.changed[name], removal_key=keys.columns)
-        self._write_layer(name, keys.write.parquet, removes=True)
-        if rows is not None:
-            self._add_rows(name, rows)
-
-    def forget(self, *names: str) -> None:
-        """Let tables start again from their opening state. Their files stay where they are."""
-        for name in names:
-            self._start(name, None)
-
-    def table(self, name: str) -> DataFrame:
-        """A table as this release will publish it."""
-        if name not in self.changed:
-            return self._warehouse.table(name)
-        self.wait(name)
-        return self.changed[name].rows(self._warehouse.spark, self._warehouse.root)
-
-    def added(self, name: str) -> DataFrame:
-        """The rows that this release appended to a table, as they were written."""
-        self.wait(name)
-        table = self.changed[name]
-        return table.read(self._warehouse.spark, self._warehouse.root, table.layers[-1])
-
-    def wait(self, *names: str) -> None:
-        """Block until these tables are written, raising the first failure."""
-        for name in names:
-            for write in self._writes[name]:
-                write.result()
-
-    def _is_new(self, name: str) -> bool:
-        return name not in self._warehouse.stored and name not in schemas.DELIVERED
-
-    def _is_due_for_rewrite(self, stored: StoredTable) -> bool:
-        if stored.removal_key is None or len(stored.layers) >= MAX_LAYERS:
-            return len(stored.layers) >= MAX_LAYERS
-        spark, root = self._warehouse.spark, self._warehouse.root
-        base, *changes = (files.size(spark, layer.location(root)) for layer in stored.layers)
-        return sum(changes) >= MAX_DEFERRED_SHARE * base
-
-    def _rewrite(self, name: str, keys: DataFrame, rows: DataFrame | None) -> None:
-        def merged(part: DataFrame) -> DataFrame:
-            kept = unmatched(part, keys, keys.columns, unique=True)
-            return kept if rows is None else kept.union(rows.select(*kept.columns))
-
-        table = self._warehouse.table
-        if not self._warehouse.is_kept_by_month(name):
-            self.replace(name, merged(table(name)))
-            return
-        date = self._warehouse.stored[name].month_of
-        leaving = matched(table(name), keys, keys.columns, unique=True).select(date)
-        months = months_of(leaving if rows is None else leaving.union(rows.select(date)), date)
-        self.replace_months(name, months, merged(table(name, months)))
-
-    def _start(self, name: str, table: StoredTable | None) -> None:
-        if name in self.changed:
-            raise ValueError(f"{name} is changed twice in one release")
-        self.changed[name] = table
-
-    def _continue(self, name: str) -> None:
-        """Start from the table's current rows, copying them only when there is no other way."""
-        warehouse = self._warehouse
-        stored = warehouse.stored.get(name)
-        if stored and not self._is_due_for_rewrite(stored):
-            self._start(name, stored)
-        elif stored is None and name in schemas.EXTRACTS:
-            path = files.qualified(warehouse.spark, extract_path(warehouse.data_dir, name))
-            self._start(name, StoredTable(schemas.declared_schema(name).jsonValue(), [Layer(path)]))
-        else:
-            self.replace(name, warehouse.table(name))
-
-    def _add_rows(self, name: str, rows: DataFrame, rule: str | None = None) -> None:
-        table = self.changed[name]
-
-        def write(path: str) -> None:
-            schema = StructType.fromJson(table.schema)
-            shaped = conform(rows, schema, schemas.DEFAULTS.get(name, {}))
-            if rule:
-                shaped = enforce(shaped, F.expr(rule), f"{name} requires {rule}")
-            if table.month_of:
-                # Rebalancing gives few files per month, yet splits a month that is too large.
-                by_month = shaped.withColumn(MONTH, month_folder(table.month_of))
-                by_month.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
-            else:
-                shaped.write.parquet(path)
-
-        self._write_layer(name, write)
-
-    def _write_layer(self, name: str, write: Callable[[str], None], removes: bool = False) -> None:
-        table = self.changed[name]
-        suffix = f".{len(table.layers)}" if table.layers else ""
-        layer = Layer(f"{self._folder}/{name}{suffix}", removes)
-        self.changed[name] = replace(table, layers=[*table.layers, layer])
-        task = inheritable_thread_target(self._warehouse.spark)(write)
-        self._writes[name].append(self._pool.submit(task, f"{self._warehouse.root}/{layer.path}"))

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.ranges import range_number
 from matinee.plans.requests import note_late_rows
 from matinee.sources.extracts import extract_path
 from matinee.sources.schemas import declared_schema
-from matinee.sources.scratch import scratch_scope
+from matinee.sources.scratch import scratch_scope, stage
 from matinee.sources.warehouse import ReleaseConflict, Warehouse
 
 # How often a batch is started over because another job published while it ran.
 CONFLICT_RETRIES = 5
 
+Handler = Callable[[Warehouse, DataFrame], None]
+Preparation = Callable[[Warehouse], None]
+
 
 def read_feed(
     spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None
@@ -34,33 +38,74 @@ def follow(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[Warehouse, DataFrame], None],
+    handle: Handler,
     poll_seconds: int | None = None,
+    *,
+    journal: str = "",
+    prepare: Preparation | None = None,
 ) -> None:
     """Pass each new batch to ``handle``, continuing where the stream called ``name`` stopped.
 
     Returns when the files that are there have been handled. With ``poll_seconds`` it keeps
     looking for new files until it is interrupted.
+
+    Spark's checkpoint of the files seen is true only as long as the table ``journal``, in which
+    the handler records its work. So each generation of that table has a checkpoint of its own:
+    after a load, even one made while it runs, the stream calls ``prepare`` again and starts from
+    the first file.
     """
+    followed = None
+    while followed != (generation := warehouse.generation(journal)):
+        if prepare:
+            _on_current_tables(warehouse, prepare)
+        checkpoint = f"{warehouse.root}/streams/{name}/{generation:010d}"
+        _follow_until_reloaded(stream, warehouse, handle, poll_seconds, checkpoint, journal, generation)
+        followed = generation
+        warehouse.refresh()
 
-    def handle_on_current_tables(batch: DataFrame) -> None:
+
+def _on_current_tables(warehouse: Warehouse, work: Preparation) -> None:
+    def attempt() -> None:
         warehouse.refresh()
         with scratch_scope(warehouse.spark):
-            handle(warehouse, batch)
+            work(warehouse)
+
+    for _ in range(CONFLICT_RETRIES):
+        with suppress(ReleaseConflict):
+            return attempt()
+    return attempt()
+
+
+def _follow_until_reloaded(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    handle: Handler,
+    poll_seconds: int | None,
+    checkpoint: str,
+    journal: str,
+    generation: int,
+) -> None:
+    in_use = Lock()
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        for _ in range(CONFLICT_RETRIES):
-            with suppress(ReleaseConflict):
-                return handle_on_current_tables(batch)
-        return handle_on_current_tables(batch)
+        def unless_reloaded(current: Warehouse) -> None:
+            if current.generation(journal) == generation:
+                handle(current, batch)
+
+        with in_use:
+            _on_current_tables(warehouse, unless_reloaded)
 
-    writer = stream.writeStream.foreachBatch(handle_batch)
+    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
     if poll_seconds:
-        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+        query = writer.trigger(availableNow=True).start()
     try:
+        while poll_seconds and not query.awaitTermination(poll_seconds):
+            with in_use:
+                warehouse.refresh()
+                if warehouse.generation(journal) != generation:
+                    return
         query.awaitTermination()
     finally:
         query.stop()
@@ -70,12 +115,13 @@ def follow_in_order(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[Warehouse, DataFrame], None],
+    handle: Handler,
     *,
     journal: str,
     key: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    prepare: Preparation | None = None,
 ) -> None:
     """``follow`` a feed whose rows must be served in the order of their ``key``.
 
@@ -86,17 +132,21 @@ def follow_in_order(
     """
 
     def handle_in_ranges(warehouse: Warehouse, batch: DataFrame) -> None:
-        rows = batch.drop("_file")
-        note_late_rows(rows, warehouse, journal, key)
-        cuts = []
-        if files_per_batch:
-            ranges = -(-batch.select("_file").distinct().count() // files_per_batch)
-            shares = [part / ranges for part in range(1, ranges)]
-            cuts = sorted(set(map(int, shares and rows.approxQuantile(key, shares, 0.1 / ranges))))
-        for low, high in pairwise([None, *cuts, None]):
-            part = rows if low is None else rows.filter(F.col(key) > low)
+        note_late_rows(batch, warehouse, journal, key)
+        for rows in _in_ranges(batch, key, files_per_batch):
             with scratch_scope(warehouse.spark):
-                handle(warehouse, part if high is None else part.filter(F.col(key) <= high))
+                handle(warehouse, rows)
 
     sourced = stream.withColumn("_file", F.col("_metadata.file_path"))
-    follow(sourced, warehouse, name, handle_in_ranges, poll_seconds)
+    follow(sourced, warehouse, name, handle_in_ranges, poll_seconds, journal=journal, prepare=prepare)
+
+
+def _in_ranges(backlog: DataFrame, key: str, files_per_range: int | None) -> list[DataFrame]:
+    """The backlog in ascending ranges. It is staged once, so a range reads only its own rows."""
+    rows = backlog.drop("_file")
+    ranges = files_per_range and -(-backlog.select("_file").distinct().count() // files_per_range)
+    if not ranges or ranges == 1:
+        return [rows]
+    shares = [part / ranges for part in range(1, ranges)]
+    cuts = sorted(set(map(int, rows.approxQuantile(key, shares, 0.1 / ranges))))
+    return list(stage(rows, range_number(F.col(key), cuts)).values())

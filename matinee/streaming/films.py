@@ -20,9 +20,9 @@ def stream_cost_audit(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append film updates to the cost log as they arrive, each exactly once; returns the log."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     updates = changes_of(read_feed(spark, data_dir, "film_change", files_per_batch), UPDATE)
-    follow(updates, warehouse, "cost_audit", log_updates, poll_seconds)
+    follow(updates, warehouse, "cost_audit", log_updates, poll_seconds, journal="cost_log")
     return warehouse.table("cost_log").select(
         "seq", "log_id", "film_id", "title", "changed_at", "action", "old_cost", "new_cost"
     )
@@ -40,7 +40,7 @@ def stream_film_merge(
 
     A late change never overrides a newer one, and so cannot bring a deleted film back.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     changes = read_feed(spark, data_dir, "film_change", files_per_batch)
-    follow(changes, warehouse, "film_merge", merge_films, poll_seconds)
+    follow(changes, warehouse, "film_merge", merge_films, poll_seconds, journal="film_version")
     return warehouse.table("film").drop("popularity")

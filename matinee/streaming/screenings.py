@@ -11,11 +11,12 @@ from matinee.functions.arithmetic import or_zero
 from matinee.operators.changes import DELETE, INSERT, changes_of
 from matinee.operators.counters import bounded_counts
 from matinee.operators.joins import attach, matched, narrowed
+from matinee.plans.audit.readers import RATER
 from matinee.plans.films.popularity import (
+    count_writes,
     counts_are_current,
-    merge_and_count,
-    publish_ratings,
-    rated,
+    current_counts,
+    store_tiers,
     stored_ratings,
 )
 from matinee.plans.requests import unhandled
@@ -26,6 +27,7 @@ from matinee.sources.warehouse import Warehouse
 from matinee.streaming.feeds import follow, follow_in_order, read_feed
 
 DECISIONS = "capacity_decision"
+STREAMED_CHANGE = "streamed_change"
 
 
 def stream_popularity(
@@ -41,28 +43,34 @@ def stream_popularity(
     All films are rated once. After that a batch only adjusts the counts of the films that
     gain or lose a screening; a late change never overrides a newer one.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    _rate_all_if_changed(warehouse, "film", "screening")
-    changes = read_feed(spark, data_dir, "screening_change", files_per_batch)
-    follow(changes, warehouse, "popularity", adjust_tiers, poll_seconds)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    follow(
+        read_feed(spark, data_dir, "screening_change", files_per_batch),
+        warehouse,
+        "popularity",
+        adjust_tiers,
+        poll_seconds,
+        journal="screening_version",
+    )
+    if not counts_are_current(warehouse, "film", "screening"):
+        with warehouse.release(cause=STREAMED_CHANGE) as release:
+            store_tiers(release, warehouse.table("film"), current_counts(release))
     return stored_ratings(warehouse).select("film_id", "screenings", "popularity")
 
 
-def _rate_all_if_changed(warehouse: Warehouse, *tables: str) -> None:
-    """Count from scratch if another job has changed one of these tables since the last count."""
-    if not counts_are_current(warehouse, *tables):
-        with warehouse.release() as release:
-            publish_ratings(release, warehouse.table("film"), warehouse.table("screening"))
-
-
 def adjust_tiers(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Apply a batch of screening changes to the screenings, their counts and the films' tiers."""
-    _rate_all_if_changed(warehouse, "screening")
-    with warehouse.release() as release:
-        changes = take_screening_changes(warehouse, release, feed)
-        counts = merge_and_count(warehouse, release, changes)
-        affected = matched(warehouse.table("film"), counts, "film_id", unique=True)
-        release.merge("film", counts.select("film_id"), rated(affected, counts))
+    """Apply a batch of screening changes to the screenings, their counts and the films' tiers.
+
+    All films are looked at only the first time, and after another job has written films.
+    """
+    with warehouse.release(cause=STREAMED_CHANGE) as release:
+        release.apply("screening", take_screening_changes(warehouse, release, feed), "screening_id")
+        release.skip_images("screening", RATER)
+        if not counts_are_current(warehouse, "film"):
+            store_tiers(release, warehouse.table("film"), current_counts(release))
+        elif (counts := count_writes(release)) is not None:
+            film = warehouse.near("film", counts, "film_id")
+            store_tiers(release, matched(film, counts, "film_id", unique=True), counts)
 
 
 def stream_daily_capacity(
@@ -81,10 +89,7 @@ def stream_daily_capacity(
     ``seq`` order; one that arrives after a later one was judged is judged then, and listed in
     late_row. An undated insert is always accepted and an undated delete never.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, defer_rewrites=True)
-    if "day_capacity" not in warehouse.stored:
-        with warehouse.release() as release:
-            release.replace("day_capacity", day_counts(warehouse.table("screening")))
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     decide = partial(decide_requests, min_per_day=min_per_day, max_per_day=max_per_day)
     feed = read_feed(spark, data_dir, "screening_change")
     requests = changes_of(feed, INSERT, DELETE).select("seq", "op", *CINEMA_DAY)
@@ -97,18 +102,26 @@ def stream_daily_capacity(
         key="seq",
         files_per_batch=files_per_batch,
         poll_seconds=poll_seconds,
+        prepare=_count_stored_days,
     )
     return warehouse.table(DECISIONS)
 
 
+def _count_stored_days(warehouse: Warehouse) -> None:
+    if "day_capacity" not in warehouse.stored:
+        with warehouse.release() as release:
+            release.load("day_capacity", day_counts(warehouse.table("screening")))
+
+
 def decide_requests(
     warehouse: Warehouse, requests: DataFrame, *, min_per_day: int, max_per_day: int
 ) -> None:
     """Append the decisions on a batch of requests and store the counts that they leave."""
     is_insert, undated = F.col("op") == INSERT, F.isnull("screening_date")
     with warehouse.release() as release:
+        days = warehouse.near("day_capacity", requests, "cinema_id")
         requests = unhandled(requests, warehouse, DECISIONS, "seq").distinct()
-        openings = narrowed(warehouse.table("day_capacity"), requests, CINEMA_DAY)
+        openings = narrowed(days, requests, CINEMA_DAY)
         steps = materialize(
             attach(requests, openings, CINEMA_DAY).select(
                 *requests.columns,
@@ -126,4 +139,4 @@ def decide_requests(
             .groupBy(*CINEMA_DAY)
             .agg(F.max_by("count_after", "seq").alias("day_count"))
         )
-        release.upsert("day_capacity", counts, CINEMA_DAY)
+        release.upsert("day_capacity", materialize(counts), CINEMA_DAY)

@@ -6,6 +6,7 @@ Each takes the extracts from ``read_tables`` and returns the rows that its job s
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from types import SimpleNamespace
 
 OPERATIONS = ("insert", "update", "delete")
@@ -117,6 +118,21 @@ def checkout_returning_customers(tables):
         yield call.call_id, call.person_id, shop.outcomes[-1][1], *written
 
 
+def client_statements(tables):
+    dates = {call.call_id: call.invoice_date for call in tables.routine_call}
+    book = [(i.invoice_id, i.person_id, i.invoice_date, i.total) for i in tables.booked_invoice]
+    for call_id, person, outcome, number, total in checkout_returning_customers(tables):
+        if outcome == "invoiced":
+            book.append((number, person, dates[call_id], total))
+    last, spent = {}, Counter()
+    for number, person, day, total in sorted(book, key=lambda i: (not i[2], i[2] or 0, i[0])):
+        if person is not None:
+            days = (day - last[person]).days if day and person in last else None
+            last[person] = day
+            spent[person] += total or 0
+            yield number, person, day, total, days, spent[person]
+
+
 def checkout_invoice_lines(tables):
     for invoice in checked_out(tables).invoices.values():
         call = invoice.call
@@ -305,6 +321,96 @@ def guarded_changes_rerate_audit(tables):
             yield log_id, change.seq, film, counts[film], before, tiers[film]
 
 
+def _truncated(total, count):
+    return int(Fraction(total, count)) if count else None
+
+
+def audited_films(tables):
+    """The log rows of the feed, the raise and the purge, and the films that they leave."""
+    films = {film.film_id: SimpleNamespace(**vars(film)) for film in tables.film}
+    shown = _in_order(tables.screening, "screening_id")
+    counts, log, rows_of = Counter(row.film_id for row in shown), [], defaultdict(list)
+
+    def update(film, cause, **values):
+        entry = SimpleNamespace(cause=cause, title=film.title, old_cost=film.cost)
+        vars(film).update(values)
+        vars(entry).update(film_id=film.film_id, new_cost=film.cost, popularity=film.popularity)
+        log.append(entry)
+        rows_of[film.film_id].append(entry)
+
+    def rate(film, cause):
+        update(film, cause, popularity=(1, 1, 1, 2, 3, 3, 4, 5)[min(counts[film.film_id], 7)])
+
+    for change in _in_order(tables.film_change, "seq"):
+        names = ("film_id", "title", "cost", "release_year", "studio_id", "genre_id")
+        values, film = {name: getattr(change, name) for name in names}, films.get(change.film_id)
+        if change.op == "insert" and not film:
+            films[change.film_id] = SimpleNamespace(**values)
+            rate(films[change.film_id], "insert")
+        elif change.op == "update" and film:
+            update(film, "update", **values)
+        elif change.op == "delete" and films.pop(change.film_id, None):
+            for entry in rows_of.pop(change.film_id, ()):
+                entry.film_id = None
+    roles = {(role.film_id, role.actor_id) for role in tables.film_cast}
+    cast_sizes = Counter(film_id for film_id, actor_id in roles if actor_id is not None)
+    for film_id, film in sorted(films.items()):
+        if cast_sizes[film_id] > 3:
+            update(film, "raise", cost=film.cost and _truncated(film.cost * 105, 100))
+    old = [row.film_id for row in shown if row.screening_date and row.screening_date.year < 2017]
+    counts.subtract(old)
+    for film_id in sorted(films.keys() & old):
+        rate(films[film_id], "purge")
+    return log, list(films.values())
+
+
+def audit_all_film_writes(tables):
+    for log_id, row in enumerate(audited_films(tables)[0], start=1):
+        yield log_id, row.cause, row.film_id, row.old_cost, row.new_cost, row.popularity
+
+
+def serve_film_calls(tables):
+    def fold(name):
+        return object() if name is None else name.lower().rstrip(" ")
+
+    def add(film, actors):
+        by_pair[film.studio_id, film.genre_id].append(film)
+        for actor in actors:
+            by_role[actor, film.genre_id].append(film)
+        if film.release_year is not None:
+            titles.add((fold(film.title), film.release_year))
+
+    ids = _grouped(((e.kind, fold(e.entry_name)), e.entry_id) for e in tables.lookup_entry)
+    people = _grouped((fold(actor.actor_name), actor) for actor in tables.actor)
+    casts = _grouped((role.film_id, role.actor_id) for role in tables.film_cast)
+    by_pair, by_role, titles = defaultdict(list), defaultdict(list), set()
+    for film in tables.film:
+        add(film, casts[film.film_id])
+    for call in _calls(tables, "register_film", "avg_cost", "actor_films"):
+        studios, genres = ids["studio", fold(call.studio_name)], ids["genre", fold(call.genre_name)]
+        actors = people[fold(call.actor_name)]
+        films = [film for studio in studios for genre in genres for film in by_pair[studio, genre]]
+        if call.call_type == "register_film":
+            leads = [a.actor_id for a in actors if a.birth_date and str(a.birth_date) == call.birth_text]
+            code = None
+            if (fold(call.title), call.release_year) in titles:
+                code = 4
+            elif sum(film.release_year is not None for film in films) < 50:
+                code = 3
+            elif call.title is not None and len(studios) == len(genres) == len(leads) == 1:
+                code = 0
+                add(SimpleNamespace(**vars(call), studio_id=studios[0], genre_id=genres[0]), leads)
+            yield call.call_id, call.call_type, code, None, None
+            continue
+        if call.call_type == "actor_films":
+            films = [film for a in actors for genre in genres for film in by_role[a.actor_id, genre]]
+        elif len({film.studio_id for film in films}) > 1:
+            films = []
+        costs = [film.cost for film in films if film.cost is not None]
+        code = (0 if costs else -2) if call.call_type == "avg_cost" else None
+        yield call.call_id, call.call_type, code, len(films), _truncated(sum(costs), len(costs))
+
+
 def stream_daily_capacity(tables):
     stored = _in_order(tables.screening, "screening_id")
     counts = Counter((row.cinema_id, row.screening_date) for row in stored if row.screening_date)

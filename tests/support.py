@@ -13,9 +13,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from matinee.session import ROWS_PER_TASK_SETTING
+from matinee.session import ROWS_PER_PARTITION_SETTING, ROWS_PER_TASK_SETTING
 from matinee.sources import files
 from matinee.sources.schemas import EXTRACTS
 from matinee.specs import has_spec, spec_sql
@@ -139,6 +139,34 @@ def small_tasks(spark: SparkSession, rows: int):
     return configured(spark, {ROWS_PER_TASK_SETTING: rows})
 
 
+def small_partitions(spark: SparkSession, rows: int):
+    """Cut stored tables into key ranges of about ``rows`` rows."""
+    return configured(spark, {ROWS_PER_PARTITION_SETTING: rows})
+
+
+def rows_written(root: str, table: str, version: int | None = None) -> int:
+    """The rows in all files that one release, or any, has written for a table."""
+    releases = "*" if version is None else f"{version:010d}-*"
+    folders = (path for path in Path(root).glob(f"data/{releases}/*") if path.stem == table)
+    written = (path for folder in folders for path in folder.rglob("*.parquet"))
+    return sum(pq.read_metadata(path).num_rows for path in written)
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
+    """Gather the physical plan, as ``text``, and the input ``files`` of every write in the block."""
+    plans = []
+
+    def noting_writer(rows: DataFrame) -> DataFrameWriter:
+        text = rows._jdf.queryExecution().executedPlan().toString()
+        plans.append(SimpleNamespace(text=text, files=rows.inputFiles()))
+        return DataFrameWriter(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(noting_writer))
+        yield plans
+
+
 @contextmanager
 def stopped_before_publishing() -> Iterator[None]:
     """Expect the job in the block to die with all its files written, just before they count."""

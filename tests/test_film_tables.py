@@ -93,7 +93,8 @@ def test_the_log_outlives_its_film_and_numbers_run_on(spark, tmp_path, root):
     )
     warehouse = Warehouse(spark, later, root)
     assert_same_rows(warehouse.table("film").select("film_id"), [(31,)])
-    assert set(warehouse.stored) == {"film", "cost_log", "served_film_delete", "logged_film_delete"}
+    records = {"film_image", "served_film_delete", "logged_film_delete"}
+    assert set(warehouse.stored) == {"film", "cost_log", *records}
 
 
 def test_refreshing_touched_films_equals_rating_all(spark, odd_dir, root):

@@ -85,7 +85,9 @@ def test_every_job_is_a_command_with_its_own_defaults():
     for name, job in all_jobs().items():
         options = vars(parser.parse_args([name, "--data", "extracts"]))
         assert options["job"] is job
-        assert options.items() >= (job.__kwdefaults__ or {}).items()
+        defaults = job.__kwdefaults__ or {}
+        by_the_clock = dict.fromkeys(defaults.keys() & {"run_at", "today"})
+        assert options.items() >= (defaults | by_the_clock).items()
 
 
 def test_command_options_are_typed():

@@ -80,11 +80,11 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):
     assert "GreaterThanOrEqual(screening_date" in plan_of(cheap_film_share(spark, odd_dir))
 
 
-def test_a_period_reads_only_its_month_folders(spark, odd_dir, root, plan_of):
+def test_a_period_reads_only_its_month_folders(spark, odd_dir, root):
     merge_screening_changes(spark, odd_dir, root)
     period = dt.date(2016, 12, 31), dt.date(2017, 1, 1)
-    plan = plan_of(screenings_between(Warehouse(spark, odd_dir, root), *period))
-    assert re.search(r"PartitionFilters: .*IN \(2016-12,2017-01\)", plan)
+    files = screenings_between(Warehouse(spark, odd_dir, root), *period).inputFiles()
+    assert {re.search("month=([^/]*)", name)[1] for name in files} == {"2016-12", "2017-01"}
 
 
 def test_the_youngest_actors_are_found_without_a_full_sort(spark, odd_dir, plan_of):

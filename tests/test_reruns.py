@@ -94,13 +94,14 @@ def test_inserts_and_raises_apply_again_to_a_reloaded_catalogue(spark, tmp_path,
             load_film_catalog(spark, data, root)
 
 
-def test_a_later_refresh_writes_only_the_rows_that_change(spark, tmp_path, root):
+def test_a_later_refresh_changes_only_the_rows_that_differ(spark, tmp_path, root):
     tables = {
         "film": [(film, f"Film {film}") for film in range(50)],
         "screening": [(number, number % 52, 1, MONDAY) for number in [0, *range(156)]],
         "film_change": [film_change(seq, "update", seq, "Renamed") for seq in range(10, 20)],
         "screening_change": [change(5, "insert", 200, MONDAY, film_id=4)],
     }
+    tables["screening"].append((300, 49, 1, MONDAY.replace(month=7)))
     refresh_film_catalog(spark, write_tables(tmp_path / "monday", **tables), root)
     before = Warehouse(spark, tmp_path / "monday", root)
 
@@ -117,10 +118,12 @@ def test_a_later_refresh_writes_only_the_rows_that_change(spark, tmp_path, root)
         assert_right_result(refresh_film_catalog(spark, data, root), refresh_film_catalog, data)
 
     after = Warehouse(spark, data, root)
-    for name, rows in {"film": 4, "screening": 3, "screening_count": 4, "cost_log": 1}.items():
-        base, *_, newest = after.stored[name].layers
-        assert base == before.stored[name].layers[0]
-        assert spark.read.parquet(newest.location(root)).count() == rows
+    for name, rows in {"film_image": 4, "screening_image": 3}.items():
+        assert after.table(name).filter("release = 2 AND side = 'after'").count() == rows
+    changed = {"screening_count": 4, "cost_log": 1}
+    assert {n: after.table(n).subtract(before.table(n)).count() for n in changed} == changed
+    july = [part for part in before.stored["screening"].parts if part.month == "2018-07"]
+    assert july and all(part in after.stored["screening"].parts for part in july)
 
 
 def test_refreshes_of_growing_feeds_equal_a_single_one(spark, data_root, tmp_path, root):

@@ -75,7 +75,8 @@ def test_a_delete_rerates_and_logs_its_film_in_the_same_release(spark, tmp_path,
     assert warehouse.version == 1
     assert_same_rows(table("screening"), [(2, 2, 1, MAY)])
     assert_same_rows(table("film").select("film_id", "popularity"), [(1, 1), (2, 5)])
-    assert_same_rows(table("cost_log"), [(1, None, 1, "Dawn", NOON, "cost_increase", 70, 70)])
+    logged = (1, None, 1, "Dawn", NOON, "cost_increase", 70, 70, 1, "guarded_delete", 1)
+    assert_same_rows(table("cost_log"), [logged])
 
 
 def test_a_busy_cinema_is_replayed_in_blocks(spark, odd_dir, root, monkeypatch):

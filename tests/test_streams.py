@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 from pathlib import Path
+from threading import Timer
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,21 +14,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.plans.audit.cost_log import audit_cost_changes
+from matinee.plans.quality.loads import load_film_catalog, load_restaurant_data
 from matinee.plans.screenings.maintenance import merge_screening_changes
 from matinee.sources import files
 from matinee.sources.warehouse import Warehouse
 from matinee.specs import spec_sql
-from matinee.streaming.feeds import follow, read_feed
+from matinee.streaming.feeds import follow, follow_in_order, read_feed
 from matinee.streaming.films import stream_cost_audit, stream_film_merge
 from matinee.streaming.restaurants import stream_add_drinks, stream_checkout
 from matinee.streaming.screenings import stream_daily_capacity, stream_popularity
 from tests.support import (
+    MONDAY,
     NOON,
     assert_right_result,
     assert_same_rows,
     bag,
+    call,
+    change,
     configured,
+    rows_written,
     run_sql,
+    small_partitions,
     write_tables,
 )
 
@@ -122,10 +130,97 @@ def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, root):
     delivery = Delivery(source, tmp_path / "extracts", "film_change")
     for _ in range(3):
         delivery.next_file()
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    warehouse = Warehouse(spark, source, root)
+    no_broadcast = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcast, small_partitions(spark, 1000):
+        with warehouse.release() as release:
+            release.load("film", warehouse.table("film"), size=len(films))
         merged = stream_film_merge(spark, delivery.data_dir, root, files_per_batch=1)
         assert merged.filter("title = 'Retitled'").count() == 6
-    assert sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet")) < 100
+    touched, *others = warehouse.stored["film"].parts
+    assert [rows_written(root, "film", batch) for batch in (2, 3, 4)] == [touched.rows] * 3
+    assert len(others) == 19 and Warehouse(spark, source, root).stored["film"].parts[:19] == others
+
+
+@pytest.mark.parametrize(
+    ("load", "streams", "tables"),
+    [
+        (
+            load_film_catalog,
+            [stream_film_merge, stream_daily_capacity, stream_popularity],
+            ["film", "screening", "day_capacity"],
+        ),
+        (load_restaurant_data, [stream_checkout, stream_add_drinks], ["invoice", "menu_entry"]),
+    ],
+)
+def test_streams_do_their_work_again_after_a_load(spark, tmp_path, root, load, streams, tables):
+    data = write_tables(
+        tmp_path,
+        film=[(1, "Old", 5)],
+        film_change=[(1, NOON, "update", 1, "Old", 5, "New", 6)],
+        screening_change=[change(n, "insert", n, MONDAY) for n in range(3)],
+        person=[{"person_id": "a", "is_client": True}],
+        lookup_entry=[(1, "restaurant", "Inn", 1), (1, "menu")],
+        menu_entry=[(1, "dish", 1, 10, 5)],
+        cart=[(1, "a", 1)],
+        cart_item=[(1, 1, 2)],
+        routine_call=[
+            call(1, "checkout", person_id="a"),
+            call(2, "add_drink", drink_name="Ale", menu_id=1),
+        ],
+    )
+    states = []
+    for is_first in (True, False):
+        for job in streams:
+            assert_right_result(job(spark, data, root), job, data)
+        states.append([bag(Warehouse(spark, data, root).table(name)) for name in tables])
+        if is_first:
+            load(spark, data, root)
+    assert all(states[0]) and states[0] == states[1]
+
+
+def test_a_polling_stream_starts_over_when_its_tables_are_reloaded(spark, odd_dir, root):
+    events = []
+
+    def reload():
+        with Warehouse(spark, odd_dir, root).release() as release:
+            release.forget("seen_cart")
+
+    def handle(_warehouse, batch):
+        events.append(batch.count())
+        if len(events) > 2:
+            raise ConnectionError("made-up interruption")
+        Timer(1, reload).start()
+
+    def prepare(warehouse):
+        events.append(warehouse.generation("seen_cart"))
+
+    warehouse, feed = Warehouse(spark, odd_dir, root), read_feed(spark, odd_dir, "cart")
+    with pytest.raises(StreamingQueryException, match="made-up interruption"):
+        follow(feed, warehouse, "carts", handle, 1, journal="seen_cart", prepare=prepare)
+    carts = warehouse.row_count("cart")
+    assert events == [0, carts, 1, carts]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 5, 16])
+def test_the_ranges_of_a_backlog_read_each_row_once(spark, tmp_path, root, files_per_batch):
+    # Every file has rows of every range, so no filter could skip any of them.
+    (tmp_path / "cart.parquet").mkdir()
+    for part in range(16):
+        rows = pa.table({"cart_id": range(part, 1600, 16)})
+        pq.write_table(rows, tmp_path / "cart.parquet" / f"part-{part}.parquet")
+    served, read = [], []
+
+    def handle(_warehouse, rows):
+        served.extend(sorted(row.cart_id for row in rows.collect()))
+        read.extend(pq.read_metadata(urlparse(name).path).num_rows for name in rows.inputFiles())
+
+    feed, warehouse = read_feed(spark, str(tmp_path), "cart"), Warehouse(spark, tmp_path, root)
+    follow_in_order(
+        feed, warehouse, "carts", handle, journal="seen", key="cart_id", files_per_batch=files_per_batch
+    )
+    assert served == list(range(1600))
+    assert sum(read) == 1600 or files_per_batch == 16
 
 
 def test_a_batch_starts_over_when_another_job_publishes_first(spark, odd_dir, root):

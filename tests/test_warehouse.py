@@ -12,12 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from matinee.sources import warehouse as warehouse_module
 from matinee.sources.extracts import verify_extract
 from matinee.sources.schemas import SchemaError
 from matinee.sources.scratch import materialize, scratch_scope, shared_folder
 from matinee.sources.warehouse import ReleaseConflict, Warehouse
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, frame, rows_written, write_tables
 
 CARTS = "cart_id BIGINT, person_id STRING, restaurant_id BIGINT"
 
@@ -102,12 +101,11 @@ def test_appending_copies_no_stored_rows_and_fills_defaults(spark, extracts, roo
     with warehouse.release() as release:
         release.append("film", frame(spark, "film_id BIGINT", [(2,)]))
     assert_same_rows(warehouse.table("film").select("film_id", "popularity"), [(1, 9), (2, 0)])
-    assert sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet")) == 1
+    assert {name: rows_written(root, name) for name in warehouse.stored} == {"film": 1, "film_image": 1}
 
 
-def test_deferred_changes_apply_in_order_and_are_folded_in_time(spark, extracts, root, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_LAYERS", 5)
-    warehouse = Warehouse(spark, extracts, root, defer_rewrites=True)
+def test_small_changes_apply_in_order_and_leave_one_folder(spark, extracts, root):
+    warehouse = Warehouse(spark, extracts, root)
     expected = {1: (1, "a", 7), 2: (2, "b", 7)}
     for cart_id, owner in [(1, "c"), (1, None), (1, "d"), (2, None), (3, "e")]:
         with warehouse.release() as release:
@@ -118,7 +116,7 @@ def test_deferred_changes_apply_in_order_and_are_folded_in_time(spark, extracts,
                 del expected[cart_id]
                 release.delete("cart", frame(spark, "cart_id BIGINT", [(cart_id,)]))
         assert_same_rows(warehouse.table("cart"), expected.values())
-    assert len(warehouse.stored["cart"].layers) < 5
+    assert len(warehouse.stored["cart"].parts) == 1
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, extracts, root, tmp_path):
@@ -130,7 +128,7 @@ def test_a_copied_warehouse_reads_its_own_files(spark, extracts, root, tmp_path)
     assert all(copy in path.parents for path in local_files(notes))
 
 
-def test_a_table_changes_once_per_release(spark, extracts):
+def test_a_table_is_replaced_once_per_release(spark, extracts):
     with pytest.raises(ValueError, match="twice"), Warehouse(spark, extracts).release() as release:
         release.replace("notes", spark.range(1))
         release.replace("notes", spark.range(2))
