@@ -15,8 +15,9 @@ from matinee.operators.changes import stack
 from matinee.operators.groups import largest_group
 from matinee.operators.joins import attach, matched, unmatched
 from matinee.operators.running import as_of_join, look_back, with_block
+from matinee.plans.drinks.shared_runs import final_prices
 from matinee.session import rows_per_task
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_measured
 
 # A menu with up to this many rises gets them all in one step, as an array beside each entry.
 FIRST_BLOCK_RISES = 512
@@ -24,6 +25,9 @@ FIRST_BLOCK_RISES = 512
 # On busier menus, each pass takes this many times more rises than the last.
 BLOCK_GROWTH = 4
 
+# A name is a chain's if it has more calls and more menus than this, and more rises than fit a task.
+CHAIN_FROM = 4
+
 
 def effective_calls(calls: DataFrame, entries: DataFrame) -> DataFrame:
     """The calls that can raise any of these entries, all of which must predate them.
@@ -43,25 +47,74 @@ def raise_prices(entries: DataFrame, calls: DataFrame, restaurant: DataFrame) ->
 
     Menus that the same names reach get the same rises. So only one menu of each such group is
     joined to the calls, and the entries of the others pass through ``apply_rises`` under its id.
+    Where menus differ in other names than those of their chain, its calls are shared instead.
     """
     calls = materialize(calls.dropna().distinct())
-    serving = restaurant.select("restaurant_name", "menu_id").dropna()
-    names = matched(serving, calls, "restaurant_name").distinct()
-    # 128 bits stand for a menu's set of names, which can be too long to gather.
-    name_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "restaurant_name")) for n in range(2)))
-    menus = names.groupBy("menu_id").agg(name_set.alias("name_set"))
+    names = _called_names(calls, restaurant)
+    is_chain = F.col("is_chain")
+    menus = names.groupBy("menu_id").agg(
+        _name_set(F.lit(True)).alias("name_set"),
+        F.when(F.bool_or(is_chain) & ~F.bool_and(is_chain), _name_set(is_chain)).alias("chain"),
+    )
     leads = menus.groupBy("name_set").agg(F.min("menu_id").alias("lead"))
-    menus = materialize(attach(menus, leads, "name_set").select("menu_id", "lead"))
+    menus, sharing = materialize_measured(attach(menus, leads, "name_set").drop("name_set"), F.count("chain"))
 
-    lead_names = matched(names, menus.filter("menu_id = lead"), "menu_id", unique=True)
-    rises = attach(calls, lead_names, "restaurant_name", "inner")
-    pooled = attach(entries, menus, "menu_id").withColumns(
+    pooled = attach(entries, menus.drop("chain"), "menu_id").withColumns(
         {"own_menu": F.col("menu_id"), "menu_id": F.coalesce("lead", "menu_id")}
     )
-    risen = apply_rises(pooled, rises.selectExpr("menu_id", "call_id", "price AS below"))
+    leads = menus.filter("menu_id = lead")
+    if sharing:
+        pooled, leads = _share_chain_rises(materialize(pooled), leads, calls, materialize(names))
+    risen = apply_rises(pooled, _rises_of(calls, matched(names, leads, "menu_id", unique=True)))
     return risen.withColumn("menu_id", F.col("own_menu")).drop("own_menu", "lead")
 
 
+def _called_names(calls: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """Each ``restaurant_name`` that is called with each ``menu_id`` it reaches, and ``is_chain``."""
+    names = restaurant.select("restaurant_name", "menu_id").dropna().distinct()
+    asked, reached = F.count("call_id"), F.count("menu_id")
+    too_many = asked.cast("double") * reached > rows_per_task(calls.sparkSession)
+    called = (
+        stack([calls, names], fill=True)
+        .groupBy("restaurant_name")
+        .agg(F.when(asked > 0, too_many & (F.least(asked, reached) > CHAIN_FROM)).alias("is_chain"))
+    )
+    return attach(names, called.dropna(), "restaurant_name", "inner")
+
+
+def _name_set(member: Column) -> Column:
+    """Aggregate: 128 bits that stand for a set of names, which can be too long to gather."""
+    halves = (F.bit_xor(F.when(member, F.xxhash64(F.lit(n), "restaurant_name"))) for n in range(2))
+    return F.concat_ws("/", *halves)
+
+
+def _rises_of(calls: DataFrame, names: DataFrame, target: str = "menu_id") -> DataFrame:
+    rises = attach(calls, names, "restaurant_name", "inner")
+    return rises.selectExpr(target, "call_id", "price AS below")
+
+
+def _share_chain_rises(
+    entries: DataFrame, menus: DataFrame, calls: DataFrame, names: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The entries with the prices of the menus in a ``chain`` raised, and the menus still to do.
+
+    A menu with more distinct prices than a task should hold is left to the others' way.
+    """
+    entries = entries.withColumn("start", F.struct("since", "price"))
+    chained = attach(entries.dropna(subset="price"), menus.dropna(subset="chain"), "menu_id", "inner")
+    starts = chained.select("chain", "menu_id", "start").distinct()
+    sizes = starts.groupBy("chain", "menu_id").count()
+    sharing = materialize(sizes.filter(F.col("count") <= rows_per_task(calls.sparkSession)))
+    one_each = sharing.groupBy("chain").agg(F.min("menu_id").alias("menu_id"))
+    finals = final_prices(
+        materialize(matched(starts, sharing, "menu_id", unique=True)),
+        _rises_of(calls, names.filter("is_chain").join(one_each, "menu_id"), "chain"),
+        _rises_of(calls, matched(names.filter("NOT is_chain"), sharing, "menu_id", unique=True)),
+    )
+    raised = attach(entries, finals, ["menu_id", "start"]).withColumn("price", F.coalesce("final", "price"))
+    return raised.drop("start", "final"), unmatched(menus, sharing, "menu_id", unique=True)
+
+
 def apply_rises(entries: DataFrame, rises: DataFrame) -> DataFrame:
     """The entries with their ``price`` after the rises of their menu.
 
