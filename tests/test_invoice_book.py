@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from matinee.plans.checkout.book import check_invoice_book, client_retention
+from matinee.plans.checkout.daily import checkout_in_daily_runs
+from matinee.plans.checkout.invoicing import checkout_carts
 from matinee.plans.checkout.returning import checkout_returning_customers
+from matinee.plans.checkout.statements import client_statements
 from matinee.sources.warehouse import Warehouse
-from tests.support import MONDAY, assert_same_rows, call, write_tables
+from tests.support import (
+    MONDAY,
+    assert_right_result,
+    assert_same_rows,
+    call,
+    rows_written,
+    write_tables,
+)
 
 INN = {"lookup_entry": [(1, "restaurant", "Inn", 4)], "menu_entry": [(4, "dish", 1, 10, 5)]}
 
@@ -56,3 +68,32 @@ def test_cohorts_count_calendar_months(spark, tmp_path):
         client_retention(spark, write_tables(tmp_path, booked_invoice=invoices)),
         [(dt.date(2018, 1, 1), 0, 2, 2, 1.0, 10, 10), (dt.date(2018, 1, 1), 1, 2, 1, 0.5, -3, 7)],
     )
+
+
+def test_statements_follow_the_one_book_and_are_written_once(spark, odd_dir, root):
+    findings = check_invoice_book(spark, odd_dir)
+    client_statements(spark, odd_dir, root)
+    statements = client_statements(spark, odd_dir, root)
+    assert_right_result(statements, client_statements, odd_dir)
+    assert rows_written(root, "client_statement") == statements.count()
+    assert_same_rows(check_invoice_book(spark, odd_dir, root), findings)
+    spent = statements.dropna(subset="invoice_date").groupBy().sum("total")
+    assert_same_rows(client_retention(spark, odd_dir, root).groupBy().sum("revenue"), spent)
+    with pytest.raises(ValueError, match="Keep to that kind of checkout"):
+        checkout_carts(spark, odd_dir, root)
+
+
+def test_daily_runs_need_few_spark_jobs_and_leave_a_book_that_balances(spark, delivered_dir, root):
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    runs = checkout_in_daily_runs(spark, delivered_dir, root).collect()
+    assert len(runs) == 7 and jobs_so_far() - before <= 36 * len(runs)
+
+    assert check_invoice_book(spark, delivered_dir, root, book="checkout").isEmpty()
+    invoices = Warehouse(spark, delivered_dir, root).table("invoice")
+    assert invoices.count() == sum(run.invoices for run in runs) > 0
+    cohorts = client_retention(spark, delivered_dir, root, book="checkout")
+    dated = invoices.dropna(subset="invoice_date")
+    assert_same_rows(cohorts.groupBy().sum("revenue"), dated.groupBy().sum("total"))
+    with pytest.raises(ValueError, match="Keep to that kind of checkout"):
+        checkout_returning_customers(spark, delivered_dir, root)
