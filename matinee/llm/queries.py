@@ -1,25 +1,33 @@
 """The operators at their production settings, each over a whole table of a data folder.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` and
+``embeddings`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.captures import assemble_captures
 from matinee.llm.corpus import in_small_batches
 from matinee.llm.language import LanguageModel, identify_language, train_language_model
+from matinee.llm.lexical import rank_documents
 from matinee.llm.licenses import scan_licenses
 from matinee.llm.mixing import cycling_weights, plan_mix
 from matinee.llm.packing import pack_pieces
 from matinee.llm.quality import MIN_SCORE, QualityModel, quality_score, train_quality_model
+from matinee.llm.rules import judge_documents
 from matinee.llm.search import quantize, top_inner_products
 from matinee.llm.simhash import near_duplicate_groups
 from matinee.llm.style import style_vector
 from matinee.llm.tokens import token_pieces
+from matinee.llm.trie import PrefixTrie, prefix_trie
 from matinee.llm.warc import field_values, read_warc, write_warc
+from matinee.operators.folds import walk_groups
 from matinee.operators.joins import flag_matches
 from matinee.sources.extracts import extract_path
 from matinee.sources.scratch import materialize, trial_path
@@ -150,3 +158,37 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", 64).alias("vector"))
     return top_inner_products(vectors.filter("vec_id % 20 = 0"), vectors, 20)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distance from the nearest language, and whether it is kept."""
+    return judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, as when looking for its leaks."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    found = rank_documents(items, read_table(spark, data_dir, "documents"), 20)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def with_ending_digests(trie: PrefixTrie) -> DataFrame:
+    """The nodes with ``ends_sha256``, of the ascending, comma-joined ids that end at each.
+
+    SHA-256 cannot be split, so the ids of one node stream through it and are never held together.
+    """
+
+    def digest(members: Iterator[tuple]) -> Iterator[tuple]:
+        listed = hashlib.sha256(b"%d" % next(members))
+        for member in members:
+            listed.update(b",%d" % member)
+        yield (listed.hexdigest(),)
+
+    node = ["conv_id", "depth"]
+    digests = walk_groups(trie.endings, node, "member", ["member"], digest, "ends_sha256 string")
+    return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every beginning that a conversation has, with how many share it and what that saves."""
+    return with_ending_digests(prefix_trie(read_table(spark, data_dir, "conversations")))

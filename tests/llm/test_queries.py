@@ -9,16 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from matinee.llm.queries import archived_pages, nearest_vectors, read_table
+from matinee.llm.queries import archived_pages, nearest_vectors, ranked_documents, read_table
 from matinee.sources.scratch import materialize
 from matinee.specs import spec_sql
 from tests.llm.support import cluttered, table
 from tests.support import assert_same_rows
 
 
-def assert_matches_sql(spark, query, data_dir: str, name: str) -> None:
+def assert_matches_sql(spark, query, data_dir: str, *names: str) -> None:
     with duckdb.connect() as connection:
-        connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for name in names:
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         expected = connection.sql(spec_sql(query)).to_arrow_table()
     actual = query(spark, data_dir).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
@@ -29,6 +30,10 @@ def test_nearest_vectors_match_their_sql(spark, delivered_dir):
     assert_matches_sql(spark, nearest_vectors, delivered_dir, "embeddings")
 
 
+def test_ranked_documents_match_their_sql(spark, delivered_dir):
+    assert_matches_sql(spark, ranked_documents, delivered_dir, "documents", "benchmark")
+
+
 def test_archived_pages_match_their_sql(spark, delivered_dir, tmp_path):
     pages = read_table(spark, delivered_dir, "pages")
     repeats = [(-i, None, (None, "", "é" * 49, "é" * 50)[i % 4]) for i in range(1, 13)]
