@@ -5,12 +5,13 @@ best score. Before that, the product is summed only over the items' leading sing
 and Cauchy-Schwarz bounds the rest. Only pairs whose bound reaches the k-th best are scored in
 full, in integers, so rounding never decides a result.
 
-The work is cut into tiles of one block of items and one lane of queries. The block of the longest
-items goes first, and the scores found there keep queries away from blocks that cannot matter.
+The work is cut into tiles of one block of items and one lane of queries. The blocks are visited in
+growing waves, and the scores found in each keep queries away from later blocks that cannot matter.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.constraints import enforce
 from matinee.operators.numbering import number_rows
 from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialize
 
-# Products of vectors shorter than this fit in 64 bits.
-MAX_NORM = 2.0**31
+# A wave ends at a block this many times further on than the one at which it begins.
+WAVE_GROWTH = 4
 
 # Further components stay out of the rotation, which bounds the matrix that is collected.
 MAX_ROTATED_DIMENSIONS = 1024
 
 _FOUND = "query_id long, vec_id long, score long"
-_LOWEST = -(1 << 63)
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 _ROUNDING_SLACK = 1e-9
 _QUERIES_AT_ONCE = 256
 _ITEMS_AT_ONCE = 2048
@@ -37,11 +39,15 @@ _COMPONENTS_AT_ONCE = 1 << 17
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
-    """``floor(scale * x)`` for each component; null where that is not a finite 64-bit number."""
+    """``floor(scale * x)`` for each component; null where that is not finite.
+
+    The numbers stay doubles, which hold them exactly however large they are.
+    """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        floored = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return floored.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, whole)
 
@@ -57,13 +63,14 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best items.
 
-    Both inputs have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and with
-    ``skip_own`` a query never finds the item of its own id. The partial sums cover the share
+    Both inputs have a ``vec_id`` and a ``vector`` of whole numbers. Ties go to the smaller id, and
+    with ``skip_own`` a query never finds the item of its own id. The partial sums cover the share
     ``energy`` of the items' squared length, and each side of a tile holds about
     ``tile_components`` numbers at most; neither changes the result.
 
-    Rows with a null id, vector or component, or with a norm of ``MAX_NORM`` or more, take no
-    part. Short vectors continue with zeros. An id that repeats counts once, by its least vector.
+    Rows with a null id or vector, or a null or non-finite component, take no part, and an empty
+    table gives no rows. Short vectors continue with zeros. An id that repeats counts once, by its
+    least vector. Products may pass 64 bits on the way; only returning such a score is an error.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -99,17 +106,24 @@ def top_inner_products(
         max(lanes, min(tasks, query_count // _QUERIES_AT_ONCE)),
     )
     best = materialize(_ranked(opening, k))
-    if item_count <= block_rows:
-        return best
-    visits = _visits(queries, best.filter(F.col("rank") == k), items, block_rows, item_count)
-    reached = items.filter(F.col("block").between(1, visits.agg(F.max("block")).first()[0] or 0))
-    return _ranked(search(visits, reached, lanes).unionByName(best.drop("rank")), k)
+    firsts = items.filter(F.col("place") % block_rows == 0)
+    longest = materialize(firsts.select("block", F.col("norm").alias("longest")))
+    blocks, wave = -(-item_count // block_rows), range(1)
+    while wave := range(wave.stop, min(blocks, wave.stop * WAVE_GROWTH)):
+        visits = _visits(queries, best.filter(F.col("rank") == k), longest, wave)
+        if (farthest := visits.agg(F.max("block")).first()[0]) is None:
+            break
+        found = search(visits, items.filter(F.col("block").between(wave.start, farthest)), lanes)
+        best = materialize(_ranked(found.unionByName(best.drop("rank")), k))
+    return enforce(best, ~F.col("score").isin(_LOWEST, _HIGHEST), "A score does not fit 64 bits")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<bigint>")
+    is_floating = dict(rows.dtypes)["vector"] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<bigint>")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    usable = rows.filter(F.isnotnull("vec_id") & (norm < MAX_NORM))
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = rows.filter(F.isnotnull("vec_id") & is_finite)
     single = usable.groupBy(F.col("vec_id").cast("long")).agg(F.min(vector))
     return single.toDF("vec_id", "vector").withColumn("norm", norm)
 
@@ -123,18 +137,14 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(f"rank <= {k:d}")
 
 
-def _visits(
-    queries: DataFrame, kth_best: DataFrame, items: DataFrame, block_rows: int, item_count: int
-) -> DataFrame:
-    """Each query, with the ``floor`` to reach, once for every later ``block`` that might."""
+def _visits(queries: DataFrame, kth_best: DataFrame, longest: DataFrame, wave: range) -> DataFrame:
+    """Each query, with the ``floor`` to reach, once for every ``block`` of a wave that might."""
     floors = kth_best.select(F.col("query_id").alias("vec_id"), "score")
-    firsts = items.filter(F.col("place") % block_rows == 0)
-    longest = materialize(firsts.select("block", F.col("norm").alias("longest")))
-    later_blocks = F.sequence(F.lit(1).cast("long"), F.lit((item_count - 1) // block_rows))
+    blocks = F.sequence(F.lit(wave[0]).cast("long"), F.lit(wave[-1]))
     return (
         queries.join(floors, "vec_id", "left")
         .withColumn("floor", F.coalesce("score", "floor"))
-        .withColumn("block", F.explode(later_blocks))
+        .withColumn("block", F.explode(blocks))
         .join(longest, "block")
         .filter(F.col("norm") * F.col("longest") * (1 + _ROUNDING_SLACK) >= F.col("floor"))
         .select(*queries.columns, "block")
@@ -142,9 +152,9 @@ def _visits(
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, sizes.max(initial=0))), np.int64)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
+    sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(width, sizes.max(initial=0))), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return matrix[:, :width]
 
 
@@ -191,9 +201,15 @@ def _search_tile(
             if not len(live):
                 break
             end = start + min(start + k + 1, _ITEMS_AT_ONCE)
-            query, item = np.nonzero(bounds[live] @ item_bounds[start:end].T >= floors[live, None])
+            highest = np.maximum(bounds[live] @ item_bounds[start:end].T, _LOWEST)
+            query, item = np.nonzero(highest >= floors[live, None])
             query, item, start = live[query], item + start, end
-            scores = _products(vectors, query, item_vectors, item)
+            fits = (reach[query] + 1) * (item_norms[item] + 1) < 2.0**62
+            scores = np.empty(len(query), np.int64)
+            scores[fits] = _products(vectors, query[fits], item_vectors, item[fits])
+            scores[~fits] = list(
+                map(_wide_product, vectors[query[~fits]], item_vectors[item[~fits]])
+            )
             good = (scores >= floors[query]) & ~(skip_own & (ids[query] == item_ids[item]))
             found = np.stack([query, item_ids[item], scores])[:, good]
             best = _keep_best(np.hstack([best, found]), floors, k)
@@ -206,12 +222,18 @@ def _products(
 ) -> np.ndarray:
     portions = 1 + len(left_rows) * left.shape[1] // _COMPONENTS_AT_ONCE
     pairs = zip(np.array_split(left_rows, portions), np.array_split(right_rows, portions))
-    return np.concatenate([np.einsum("ij,ij->i", left[a], right[b]) for a, b in pairs])
+    sides = ([rows.astype(np.int64, copy=False) for rows in (left[a], right[b])] for a, b in pairs)
+    return np.concatenate([np.einsum("ij,ij->i", *both) for both in sides])
+
+
+def _wide_product(one: np.ndarray, other: np.ndarray) -> int:
+    """The exact product, or the end of the 64-bit range that it lies beyond."""
+    return min(max(sum(int(x) * int(y) for x, y in zip(one, other)), _LOWEST), _HIGHEST)
 
 
 def _keep_best(found: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     """The best ``k`` columns of query, item id and score per query. Raises ``floors`` to match."""
-    found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+    found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
     rank = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
     floors[found[0, rank == k - 1]] = found[2, rank == k - 1]
     return found[:, rank < k]

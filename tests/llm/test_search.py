@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from matinee.llm.search import bounding_form, quantize, top_inner_products
 from tests.llm.support import cluttered, table
@@ -46,12 +47,34 @@ def test_many_tiles_give_the_exact_result(spark, spread, skip_own):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [3, -4]), (2, []), (3, [-1]), (4, [2**30, 2**30 - 1]), (-5, [2**30 - 1, 1] + [1] * 1500)]
-    unusable = [(1, [3, -4]), (1, [9, 9]), (6, None), (7, [1, None]), (None, [1]), (8, [2**40])]
+    usable = [
+        (1, [3, -4]), (2, []), (3, [-1]), (4, [2**30, 2**30 - 1]), (-5, [2**30 - 1, 1] + [1] * 1500)
+    ]
+    unusable = [(1, [3, -4]), (1, [9, 9]), (6, None), (7, [1, None]), (None, [1])]
     rows = cluttered(table(spark, VECTORS, usable + unusable))
     assert_same_rows(top_inner_products(rows, rows, 20), plain_top(usable, usable, 20))
 
 
+@pytest.mark.parametrize(("kind", "huge"), [("long", 2**62 + 1), ("double", 2.0**100)])
+def test_huge_vectors_take_part_and_only_a_returned_score_has_to_fit(spark, kind, huge):
+    items = [
+        (1, [64 * 40_000_000, 0, 0]), (2, [huge, -huge, 1]), (3, [-huge, 0, 0]), (4, [0, 0, -9])
+    ]
+    queries = [(10, [8, 8, 3]), (11, [0, 0, 2**58])]
+    asking, stored = (
+        table(
+            spark,
+            f"vec_id long, vector array<{kind}>",
+            [(n, [*map(type(huge), v)]) for n, v in rows],
+        )
+        for rows in (queries, items)
+    )
+    whole = [(vec_id, [*map(int, vector)]) for vec_id, vector in items]
+    assert_same_rows(top_inner_products(asking, stored, 3), plain_top(queries, whole, 3))
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        top_inner_products(asking, stored, 4).collect()
+
+
 def test_no_queries_or_no_items_give_no_rows(spark):
     some, none = table(spark, VECTORS, [(i, [i]) for i in range(30)]), table(spark, VECTORS, [])
     assert top_inner_products(none, some, 1).isEmpty()
@@ -59,6 +82,6 @@ def test_no_queries_or_no_items_give_no_rows(spark):
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
-    values = [0.5, -0.001, 0.0, float("nan"), float("-inf"), 3e38, None]
+    values = [0.5, -0.001, 0.0, float("nan"), float("-inf"), 2.0**120, None]
     quantized = table(spark, "x array<float>", [(values,)]).select(quantize("x", 64)).first()[0]
-    assert quantized == [32, -1, 0, None, None, None, None]
+    assert quantized == [32, -1, 0, None, None, 2**126, None]
