@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,12 +56,16 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, *, copies_by: Sequence[str] = ()) -> DataFrame:
     """Give every row, by its ``length``, a ``sequence_id`` and its gapless ``offset`` there.
 
     Columns of those names are replaced and all others are carried along. Repeated rows each get
     their own slot; which of two equally long pieces gets which is arbitrary. A row whose length
-    is null or outside of 1 to ``capacity`` fits nowhere, and gets null in both columns.
+    is null or outside of 1 to ``capacity`` fits nowhere, and gets null in both columns. An empty
+    table stays empty.
+
+    With ``copies_by``, rows of one length that agree in these columns are also numbered from 0 in
+    ``copy``. They are ranked together, which suits the few copies that a mix makes.
     """
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"The capacity must lie between 1 and {MAX_CAPACITY}, not {capacity}")
@@ -72,6 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             length.cast("long").alias("length"),
             F.monotonically_increasing_id().alias("row"),
             F.struct("*").alias("piece"),
+            *([F.struct(*copies_by).alias("original")] if copies_by else []),
         )
     )
     histogram = dict(staged.groupBy("length").count().collect())
@@ -85,12 +90,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     sequence = run.first_sequence + F.call_function("div", slot, run.per_sequence)
     offset = run.first_offset + slot % run.per_sequence * run.length
     placed = F.col("piece").withField("sequence_id", sequence).withField("offset", offset)
-    slots = _ranked(staged, histogram).join(F.broadcast(plan), in_run, "left")
+    if copies_by:
+        placed = placed.withField("copy", F.col("copy"))
+    slots = _ranked(staged, histogram, "original" if copies_by else "row")
+    slots = slots.join(F.broadcast(plan), in_run, "left")
     return slots.select(placed.alias("piece")).select("piece.*")
 
 
-def _ranked(staged: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add the ``rank`` within a length.
+def _ranked(staged: DataFrame, histogram: Mapping[int, int], order: str) -> DataFrame:
+    """Add the ``rank`` within a length, and the ``copy`` among rows that tie in ``order``.
 
     A length is dealt into lanes that rank apart, as many as its share of the rows or of the
     tokens calls for. Full pieces, above all, carry far more ids than their number suggests.
@@ -101,11 +109,13 @@ def _ranked(staged: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     for size, count in histogram.items():
         lanes[size] = math.ceil(all_lanes * count * max(1 / rows, size / max(tokens, 1)))
     own_lanes = F.get(F.from_json(F.lit(str(lanes)), "array<bigint>"), F.col("length").cast("int"))
-    dealt = staged.withColumn("lane", F.pmod(F.xxhash64("row"), own_lanes))
+    dealt = staged.withColumn("lane", F.pmod(F.xxhash64(order), own_lanes))
     ahead = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = dealt.groupBy("length", "lane").count().withColumn("ahead", ahead)
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row")) - 1
-    return dealt.join(starts, ["length", "lane"]).withColumn("rank", F.col("ahead") + in_lane)
+    lane = Window.partitionBy("length", "lane").orderBy(order)
+    place = F.row_number().over(lane)
+    numbers = {"rank": F.col("ahead") + place - 1, "copy": place - F.rank().over(lane)}
+    return dealt.join(starts, ["length", "lane"]).withColumns(numbers)
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -40,10 +41,11 @@ def token_pieces(
 ) -> DataFrame:
     """Each row's ``text`` as ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    A document is its ids followed by ``end_id``, so a null or empty one has length 1. The strings
-    of special tokens are ordinary text. Only a document above ``capacity`` is cut, and then its
-    first piece takes the remainder. ``start`` counts the ids before a piece, and ``ids`` holds
-    little-endian unsigned 32-bit numbers. Every row is cut by itself, whatever its id.
+    A document is its ids followed by ``end_id``, so a null or empty one has length 1. No special
+    token is added, and the string of one in a text becomes its id. Only a document above
+    ``capacity`` is cut, and then its first piece takes the remainder. ``start`` counts the ids
+    before a piece, and ``ids`` holds little-endian unsigned 32-bit numbers. Every row is cut by
+    itself, whatever its id, and an empty table gives no pieces.
 
     The tokenizer's file is read where the application starts, and travels with the tasks.
     """
@@ -93,12 +95,15 @@ class Encoder:
 
     Such a BPE never merges across a space that has a visible character on either side. So texts
     are cut there, and each distinct word of a batch is encoded once, by ``tiktoken`` with the same
-    vocabulary. Any other tokenizer is given whole texts.
+    vocabulary. A text with the string of a special token, and any text under another kind of
+    tokenizer, goes to the library whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        ranks = _merge_ranks(json.loads(definition))
+        parsed = json.loads(definition)
+        self._specials = [token["content"] for token in parsed["added_tokens"]]
+        ranks = _merge_ranks(parsed)
         self._by_word = ranks and tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -106,16 +111,23 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
         if not self._by_word:
-            return (np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts)
+            return map(self._encode_whole, texts)
+        has_special = np.zeros(len(texts), bool)
+        for special in self._specials:
+            has_special |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
         words, firsts = _cut_into_words(texts)
         words = words.dictionary_encode()
         known, numbers = self._encode_words(words.dictionary), words.indices.to_numpy()
-        return (known.take(numbers[a:b]).buffers()[2].to_pybytes() for a, b in pairwise(firsts))
+        return (
+            self._encode_whole(texts[row])
+            if has_special[row]
+            else known.take(numbers[first:end]).buffers()[2].to_pybytes()
+            for row, (first, end) in enumerate(pairwise(firsts))
+        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -123,6 +135,9 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_whole(self, text: pa.Scalar) -> bytes:
+        return np.array(self._ids(text.as_py()), ID_TYPE).tobytes()
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         ids, ends = array("L"), array("q", [0])
         quick_ids = self._by_word.encode_ordinary

@@ -23,7 +23,6 @@ from tests.support import assert_same_rows
 
 def plain_ids(texts: list[str | None], path: str | None = None) -> list[bytes]:
     tokenizer = Tokenizer.from_file(path or default_tokenizer_path())
-    tokenizer.encode_special_tokens = True
     encoded = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
     return [np.array(encoding.ids, "<u4").tobytes() for encoding in encoded]
 
@@ -90,7 +89,7 @@ def test_packing_equals_best_fit_even_when_one_length_is_spread_over_tasks(spark
 
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (3, " a" * 63), (4, " a" * 64), (5, prose(1, 30_000))]
-    rows += [(6, "twice"), (6, "twice"), (None, "no id")]
+    rows += [(6, "twice"), (6, "twice"), (None, "no id"), (7, "one <|endoftext|> two")]
     pieces = token_pieces(cluttered(table(spark, DOCUMENTS, rows)).coalesce(2), 64)
     expected = plain_pieces(rows, 64)
     assert_same_rows(pieces, expected)
@@ -103,6 +102,14 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     assert_same_rows(found, [(doc_id, piece, ids) for doc_id, piece, _, _, ids in expected])
 
 
+def test_copies_can_be_numbered_and_an_empty_table_packs_to_nothing(spark):
+    rows = [(n % 40, 1 + n % 2) for n in range(100)]
+    placed = pack_pieces(table(spark, "doc_id long, length int", rows), 9, copies_by=["doc_id"])
+    assert_same_rows(placed.select("doc_id", "copy"), [(n % 40, n // 40) for n in range(100)])
+    assert_best_fit(placed.collect(), 9)
+    assert pack_pieces(token_pieces(table(spark, DOCUMENTS, []), 9), 9).isEmpty()
+
+
 def test_the_query_matches_brute_force(spark, delivered_dir):
     rows = read_table(spark, delivered_dir, "documents")["doc_id", "text"].collect()
     placed = packed_pieces(spark, delivered_dir).collect()
