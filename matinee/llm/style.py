@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import operator
 import string
 
@@ -37,7 +38,9 @@ _LENGTH_CLASSES = _LENGTH_CLASS[-1] + 1
 _PASSAGE_WORDS = 50
 
 # Counted along with every text, so that the shares of a very short one are not extreme.
-_PLAIN_PROSE = b"A few words say little about a text, so it is taken to be ordinary until shown otherwise."
+_PLAIN_PROSE = (
+    b"A few words say little about a text, so it is taken to be ordinary until shown otherwise."
+)
 
 STYLE_DIMENSIONS = int(_KINDS + _LENGTH_CLASSES + 3)
 
@@ -61,18 +64,24 @@ def measure_style(data: bytes) -> np.ndarray | None:
     if not data or data.isspace():
         return None
     per_byte, per_word = np.zeros(_KINDS + 1), np.zeros(_LENGTH_CLASSES + 2)
-    for block in word_blocks(_PLAIN_PROSE + b"\n" + data):
+    data = b"%s\n%s\n" % (_PLAIN_PROSE, data)
+    lines = set(io.BytesIO(data))
+    per_byte[-1] = len(data) - data.count(b"\n") - (sum(map(len, lines)) - len(lines))
+    # The last passage of a block, which is never empty, goes on in the next.
+    passage = []
+    for block in word_blocks(data[:-1]):
         kinds = np.frombuffer(block.translate(_KIND_OF_BYTE), np.uint8)
         per_byte[:_KINDS] += np.bincount(kinds, minlength=_KINDS)
-        lines = block.split(b"\n")
-        per_byte[-1] += sum(map(len, lines)) - sum(map(len, set(lines)))
 
         words = block.split()
         classes = _LENGTH_CLASS.take(np.fromiter(map(len, words), int, len(words)), mode="clip")
         per_word[:_LENGTH_CLASSES] += np.bincount(classes, minlength=_LENGTH_CLASSES)
-        per_word[-2] += sum(map(operator.eq, words, words[1:]))
-        starts = range(0, len(words), _PASSAGE_WORDS)
-        per_word[-1] += len(words) - sum(len(set(words[i : i + _PASSAGE_WORDS])) for i in starts)
+        per_word[-2] += sum(map(operator.eq, (passage[-1:] or [None]) + words, words))
+        words = passage + words
+        *starts, last = range(0, len(words), _PASSAGE_WORDS)
+        per_word[-1] += last - sum(len(set(words[i : i + _PASSAGE_WORDS])) for i in starts)
+        passage = words[last:]
+    per_word[-1] += len(passage) - len(set(passage))
     per_byte /= per_byte[:_KINDS].sum()
     per_word /= per_word[:_LENGTH_CLASSES].sum()
     return np.sqrt(np.concatenate([per_byte, per_word]), dtype=np.float32)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.llm.quality import filter_by_quality, train_quality_model
+from matinee.llm import corpus
+from matinee.llm.quality import (
+    _sigmoid_loss,
+    filter_by_quality,
+    fit_non_negative_risk,
+    train_quality_model,
+)
 from matinee.llm.queries import document_styles, learn_quality, quality_scores, read_table
-from matinee.llm.style import style_vector
+from matinee.llm.style import _PLAIN_PROSE, measure_style, style_vector
 from tests.llm.support import DOCUMENTS, cluttered, prose, table
 
 
@@ -22,6 +29,45 @@ def examples(spark, rows):
     return docs.withColumn("style", style_vector("text"))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 333, 1 << 20])
+def test_repeats_are_counted_over_the_whole_text(monkeypatch, block_bytes):
+    monkeypatch.setattr(corpus, "BLOCK_BYTES", block_bytes)
+    text = ("".join(f"{prose(seed, 30)}\n" for seed in range(20)) * 2 + "ta ta ta").encode()
+    counted = _PLAIN_PROSE + b"\n" + text
+    lines, words = counted.split(b"\n"), counted.split()
+    expected = [
+        counted.count(b".") / len(counted),
+        sum(len(line) for n, line in enumerate(lines) if line in lines[:n]) / len(counted),
+        sum(word in words[n - 1 : n] for n, word in enumerate(words)) / len(words),
+        sum(word in words[n - n % 50 : n] for n, word in enumerate(words)) / len(words),
+    ]
+    assert list(measure_style(text)[[5, 13, -2, -1]] ** 2) == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_fit_lowers_the_textbook_risk_along_the_true_gradient():
+    luck = np.random.default_rng(0)
+    good = np.c_[luck.normal(1, 1, (300, 3)), np.ones(300)]
+    mixed = np.c_[luck.normal(np.repeat([1, -1], [360, 240])[:, None], 1, (600, 3)), np.ones(600)]
+
+    def loss(rows, theta, label):
+        return np.mean(1 / (1 + np.exp(label * rows @ theta)))
+
+    def risk(theta):
+        return 0.6 * loss(good, theta, 1) + max(
+            0, loss(mixed, theta, -1) - 0.6 * loss(good, theta, -1)
+        )
+
+    for label, theta in zip((1, -1), luck.normal(size=(2, 4))):
+        steps = 1e-6 * np.eye(4)
+        slope = [
+            (loss(good, theta + s, label) - loss(good, theta - s, label)) / 2e-6 for s in steps
+        ]
+        found, gradient = _sigmoid_loss(good, theta, label)
+        assert [found, *gradient] == pytest.approx([loss(good, theta, label), *slope], abs=1e-7)
+    model = fit_non_negative_risk(good[:, :3], mixed[:, :3], 0.6)
+    assert risk(np.r_[model.weights, model.bias]) < min(map(risk, luck.normal(0, 2, (500, 4))))
+
+
 @pytest.mark.parametrize("good, bad", [(800, 200), (300, 700)])
 def test_the_prior_and_unseen_texts_are_judged_right(spark, good, bad):
     rows = [(i, prose(i, 150), i % 2 == 0 or None) for i in range(good)]
@@ -29,16 +75,22 @@ def test_the_prior_and_unseen_texts_are_judged_right(spark, good, bad):
     model = train_quality_model(examples(spark, rows), max_examples=600)
     assert model.prior == pytest.approx(good / (good + bad), abs=0.05)
     unseen = [(i, prose(5000 + i, 150) if i < 100 else spoiled(5000 + i)) for i in range(200)]
-    kept = {row.doc_id for row in filter_by_quality(table(spark, DOCUMENTS, unseen), model).collect()}
+    kept = {
+        row.doc_id for row in filter_by_quality(table(spark, DOCUMENTS, unseen), model).collect()
+    }
     assert len(kept ^ set(range(100))) <= 6
 
     long_tail = prose(1, 2000) + spoiled(0, 100_000)
-    odd = [(1, None), (2, ""), (3, " \n"), (4, long_tail), (None, prose(2, 150)), (None, prose(2, 150))]
+    odd = [
+        (1, None), (2, ""), (3, " \n"), (4, long_tail), (None, prose(2, 150)), (None, prose(2, 150))
+    ]
     docs = cluttered(table(spark, DOCUMENTS, odd))
     assert filter_by_quality(docs, model).collect() == docs.collect()[4:]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "Plain words.", False)], [(1, "Plain words.", True)] * 3])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "Plain words.", False)], [(1, "Plain words.", True)] * 3]
+)
 def test_with_nothing_to_tell_apart_text_is_kept(spark, rows):
     model = train_quality_model(examples(spark, rows))
     assert filter_by_quality(table(spark, DOCUMENTS, [(1, "Plain words.")]), model).count() == 1
@@ -58,4 +110,6 @@ def test_held_out_labels_do_not_shape_the_model(spark, delivered_dir):
     styles = document_styles(read_table(spark, delivered_dir, "documents"))
     labels = read_table(spark, delivered_dir, "labels")
     flipped = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
-    assert learn_quality(styles, labels) == learn_quality(styles, labels.withColumn("quality", flipped))
+    assert learn_quality(styles, labels) == learn_quality(
+        styles, labels.withColumn("quality", flipped)
+    )
