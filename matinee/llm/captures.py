@@ -17,7 +17,7 @@ _RANKS = {"response": 0, "revisit": 0, "resource": 0, "request": 1, "metadata":
 _RESPONSE, _REQUEST, _METADATA, _ORIGINAL = range(4)
 
 
-def assemble_captures(records: DataFrame, *, max_companions: int = 256) -> DataFrame:
+def assemble_captures(records: DataFrame, *, max_companions: int | None = None) -> DataFrame:
     """``capture_id``, ``part``, ``response``, ``original``, ``requests`` and ``metadata``.
 
     ``records`` needs ``record_type``, ``record_id``, ``concurrent_to`` and ``refers_to``; all its
@@ -27,9 +27,10 @@ def assemble_captures(records: DataFrame, *, max_companions: int = 256) -> DataF
 
     A record linked to several responses goes to the smallest id. Records whose response is
     missing form a capture without one. Records with equal ids count once, one without an id is
-    named by its content, and those of other types belong to no capture. A capture with more than
-    ``max_companions`` requests and metadata records continues in further rows, numbered by
-    ``part``, of about that many each.
+    named by its content, and those of other types belong to no capture. No records give no rows.
+
+    A capture is one row, with ``part`` 0. Only if ``max_companions`` is given does one with more
+    requests and metadata records than that continue in further parts of about that many each.
     """
     ranks = F.create_map(*(F.lit(item) for pair in _RANKS.items() for item in pair))
     nodes = materialize(
@@ -62,7 +63,7 @@ def assemble_captures(records: DataFrame, *, max_companions: int = 256) -> DataF
     )
 
 
-def _placements(nodes: DataFrame, max_companions: int) -> DataFrame:
+def _placements(nodes: DataFrame, max_companions: int | None) -> DataFrame:
     """The ``capture_id`` and ``part`` for the ``id`` of each linked request or metadata record."""
     named = nodes.select("id", "rank", F.explode("record.concurrent_to").alias("other"))
     known = nodes.groupBy(F.col("id").alias("other")).agg(F.min("rank").alias("other_rank"))
@@ -86,6 +87,8 @@ def _placements(nodes: DataFrame, max_companions: int) -> DataFrame:
     owned = attach(parents, parents.toDF("parent", "grandparent"), "parent").select(
         "id", F.coalesce("grandparent", "parent").alias("capture_id")
     )
+    if max_companions is None:
+        return owned.withColumn("part", F.lit(0))
     crowded = owned.groupBy("capture_id").count().filter(F.col("count") > max_companions)
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / max_companions)).cast("int")
     return attach(owned, crowded, "capture_id").select("id", "capture_id", part.alias("part"))

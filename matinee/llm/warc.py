@@ -162,7 +162,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``record_type``, ``record_id``, ``concurrent_to`` (an array), ``refers_to``,
     ``target_uri``, ``date``, the whole WARC ``header``, the ``http_header`` if there is one, and
     the ``payload`` after it, as it was sent. Bytes that form no complete record become the
-    payload of a record of type ``unreadable``. Uncompressed files cost one shuffle.
+    payload of a record of type ``unreadable``, but a file whose gzip stream itself is cut off or
+    damaged fails the read. A folder without archives gives no rows. Uncompressed files cost one
+    shuffle.
     """
     packed = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     packed = packed.select("_metadata.file_path", F.col("value").cast("binary"))
