@@ -11,23 +11,27 @@ that are not letters as one space.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import clean_text, in_small_batches
+from matinee.operators.joins import matched
+from matinee.operators.running import look_back
 from matinee.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
 MAX_LANGUAGES = 1024
 
+# A text may need this many bits beyond its limit, so that one odd name does not sink a short one.
+SPARE_BITS = 64
+
 _BYTES_AT_ONCE = 1 << 20
 
 # A context and its byte, a gram, take up to 40 bits. The row's number is sorted along below them.
@@ -49,20 +53,44 @@ class ContextTree(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The longest context in bytes, and each language's tree."""
+    """The longest context in bytes, each language's tree, and the bits per byte it may need."""
 
     order: int
     trees: dict[str, ContextTree]
+    limits: Mapping[str, float] = {}
+
+
+def labelled_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """Distinct whole texts of each ``lang``, in hash order until it has its share of the bytes.
+
+    Rows without a language or a letter are left out. The languages share ``max_bytes`` equally, and
+    each may pass its share by one text.
+    """
+    texts = (
+        docs.filter(F.isnotnull("lang") & _has_letter("text"))
+        .select(F.col("lang").cast("string"), clean_text("text").alias("text"))
+        .withColumn("lot", F.xxhash64("text"))
+    )
+    lots = materialize(
+        texts.groupBy("lang", "lot").agg(F.max(F.octet_length("text")).alias("size"))
+    )
+    if (languages := lots.select("lang").distinct().count()) > MAX_LANGUAGES:
+        raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
+    queued = look_back(lots, "lang", "lot", sums={"ahead": F.col("size")})
+    drawn = materialize(queued.filter(F.col("ahead") * languages < max_bytes).select("lang", "lot"))
+    return in_small_batches(
+        matched(texts, drawn, ["lang", "lot"], unique=True).drop("lot").distinct()
+    )
 
 
 def train_language_model(
-    docs: DataFrame, *, order: int = MAX_ORDER, max_grams: int = 1 << 20
+    docs: DataFrame, *, order: int = MAX_ORDER, max_training_bytes: int = 1 << 24
 ) -> LanguageModel:
-    """Count every byte of each row's ``text`` in all its contexts, per ``lang``.
+    """Count every byte of each ``text`` in all its contexts, per ``lang``.
 
-    Rows without a language or a letter teach nothing; repeated rows count again. The counts are
-    exact. Each tree then keeps its most frequent contexts, within an equal share of
-    ``max_grams``, and always its root. That bounds what is collected and sent to the tasks.
+    The model is fitted on a ``labelled_sample`` of ``max_training_bytes``, which bounds what is
+    collected and sent to the tasks. Its counts are exact, and no context is dropped. Repeated
+    texts count once, and an empty table gives a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}, not {order}")
@@ -70,30 +98,45 @@ def train_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_gram_counts(batch, order) for batch in batches if batch.num_rows)
 
-    texts = in_small_batches(docs).filter(F.isnotnull("lang") & _has_letter("text"))
     suffixes = (
         F.col("gram").bitwiseAND(marker - 1).bitwiseOR(marker)
         for marker in (1 << 8 * size for size in range(1, order + 2))
     )
-    seen = F.sum("count").over(Window.partitionBy("lang", F.shiftright("gram", 8)))
-    counts = materialize(
-        texts.select(F.col("lang").cast("string"), clean_text("text").alias("text"))
+    counts = (
+        labelled_sample(docs, max_training_bytes)
         .mapInArrow(count, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("gram", F.explode(F.array(*suffixes)))
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("tier", F.floor(4 * F.log2(seen)))
+        .toArrow()
+        .sort_by("gram")
     )
-    kept = _pruned(counts, max_grams).select("lang", "gram", "count").toArrow().sort_by("gram")
     trees = {}
-    for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(pc.unique(counts["lang"]).to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang] = _freeze(own["gram"].to_numpy(), own["count"].to_numpy())
     return LanguageModel(order, trees)
 
 
+def calibrated(
+    model: LanguageModel, held_out: DataFrame, *, margin: float = 2.0, max_bytes: int = 1 << 21
+) -> LanguageModel:
+    """The model with ``limits``: ``margin`` above what each language needs for a typical text.
+
+    A text in an unknown language is still won by some known one, often with a score near 1. What
+    gives it away is how badly the winner compresses it. The typical rate is the median over a
+    ``labelled_sample`` of rows that the model has not seen; a language without any has no limit.
+    """
+    judged = labelled_sample(held_out, max_bytes).withColumn(
+        "found", identify_language("text", model)
+    )
+    own_rate = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.bits_per_byte"))
+    typical = judged.groupBy("lang").agg(F.median(own_rate)).collect()
+    return model._replace(limits={lang: rate + margin for lang, rate in typical if rate})
+
+
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of ``lang_pred``, its ``score`` and the ``bits_per_byte`` that it needs.
 
@@ -120,14 +163,18 @@ def filter_by_language(
     """The rows whose ``text`` is in one of ``languages``, by default in any that was learned.
 
     Null texts and those without a letter go, and so do those that no language clearly wins or
-    that the winner cannot compress, as in an unknown script. Each row is judged by itself.
+    that the winner cannot compress, as in an unknown script. Under a ``calibrated`` model that
+    includes unknown languages in a known script. Each row is judged by itself.
     """
     wanted = list(model.trees if languages is None else languages)
     verdict = identify_language("text", model)
+    limits = F.map_from_arrays(F.lit(list(model.limits)), F.lit(list(model.limits.values())))
+    own_limit = F.try_element_at(limits.cast("map<string, double>"), verdict.lang_pred)
+    spare = F.try_divide(F.lit(SPARE_BITS), F.octet_length("text"))
     return in_small_batches(docs).filter(
         verdict.lang_pred.isin(wanted)
         & (verdict.score >= min_score)
-        & (verdict.bits_per_byte < max_bits_per_byte)
+        & (verdict.bits_per_byte < F.least(own_limit + spare, F.lit(max_bits_per_byte)))
     )
 
 
@@ -177,25 +224,6 @@ def _gram_counts(batch: pa.RecordBatch, order: int) -> pa.RecordBatch:
     )
 
 
-def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The grams of the most frequent contexts. No context is more frequent than its suffix."""
-    tiers = counts.groupBy("lang", "tier").agg(F.count("*").alias("grams"))
-    by_language = tiers.groupBy("lang").agg(F.collect_list(F.struct("tier", "grams")))
-    languages = by_language.take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
-    lowest = Counter()
-    for lang, sizes in languages:
-        room = max_grams // len(languages)
-        for tier, grams in sorted(sizes, reverse=True):
-            if (room := room - grams) < 0:
-                lowest[lang] = tier + 1
-                break
-    floors = F.map_from_arrays(F.lit(list(lowest)), F.lit(list(lowest.values())))
-    floor = F.coalesce(floors.cast("map<string, int>")[F.col("lang")], F.lit(0))
-    return counts.filter((F.col("tier") >= floor) | (F.shiftright("gram", 8) == 1))
-
-
 def _suffix(keys: np.ndarray, markers: np.ndarray | int) -> np.ndarray:
     return keys & (markers - 1) | markers
 

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.captures import assemble_captures
+from matinee.llm.chat import format_conversations
 from matinee.llm.corpus import in_small_batches
-from matinee.llm.language import LanguageModel, identify_language, train_language_model
+from matinee.llm.language import LanguageModel, calibrated, identify_language, train_language_model
 from matinee.llm.lexical import rank_documents
 from matinee.llm.licenses import scan_licenses
 from matinee.llm.mixing import cycling_weights, plan_mix
 from matinee.llm.packing import pack_pieces
+from matinee.llm.phrases import fingerprint_documents
 from matinee.llm.quality import MIN_SCORE, QualityModel, quality_score, train_quality_model
 from matinee.llm.rules import judge_documents
 from matinee.llm.search import quantize, top_inner_products
@@ -64,6 +66,17 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's phrase fingerprint."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprint_documents(docs).select("doc_id", "fingerprint")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the loss on what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages, and list what reading the archives back yields for each.
 
@@ -104,6 +117,11 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return train_language_model(docs.filter(~_language_held_out()))
 
 
+def learn_language_limits(docs: DataFrame) -> LanguageModel:
+    """``learn_languages``, calibrated on the third that it holds out."""
+    return calibrated(learn_languages(docs), docs.filter(_language_held_out()))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out from training."""
     docs = read_table(spark, data_dir, "documents")
@@ -186,7 +204,9 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
 
     node = ["conv_id", "depth"]
     digests = walk_groups(trie.endings, node, "member", ["member"], digest, "ends_sha256 string")
-    return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+    return trie.nodes.join(digests, node, "left").fillna(
+        hashlib.sha256().hexdigest(), "ends_sha256"
+    )
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

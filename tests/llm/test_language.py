@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
 from matinee.llm.language import (
+    calibrated,
     code_lengths,
     filter_by_language,
     identify_language,
+    labelled_sample,
     train_language_model,
 )
 from matinee.llm.queries import language_predictions, learn_languages, read_table
@@ -28,12 +31,16 @@ def grams(text: str, order: int) -> list[bytes]:
     return [data[end - order : end + 1] for end in range(order, len(data))]
 
 
-def plain_code_length(lang: str, text: str, order: int, kept: set[int]) -> float:
-    tree = defaultdict(Counter)
-    for gram in (g for name, sample in TRAINING if name == lang for g in grams(sample, order)):
-        for start in range(order + 1):
-            if int.from_bytes(b"\1" + gram[start:-1]) in kept:
-                tree[gram[start:-1]][gram[-1]] += 1
+def plain_trees(labelled: list[tuple], order: int) -> dict[str, dict]:
+    trees = defaultdict(lambda: defaultdict(Counter))
+    for lang, text in set(labelled):
+        for gram, times in Counter(grams(text, order)).items():
+            for start in range(order + 1):
+                trees[lang][gram[start:-1]][gram[-1]] += times
+    return trees
+
+
+def plain_code_length(tree: dict, text: str, order: int) -> float:
     bits = 0.0
     for gram in grams(text, order):
         excluded = set()
@@ -54,16 +61,38 @@ def model(spark):
     return train_language_model(cluttered(table(spark, LABELLED, TRAINING + unusable)))
 
 
-@pytest.mark.parametrize("order, max_grams", [(4, 1 << 20), (3, 450), (0, 1)])
-def test_code_lengths_are_exact(spark, order, max_grams):
-    model = train_language_model(table(spark, LABELLED, TRAINING), order=order, max_grams=max_grams)
+@pytest.mark.parametrize("order", [4, 3, 0])
+def test_code_lengths_are_exact(spark, order):
+    model = train_language_model(table(spark, LABELLED, TRAINING + TRAINING[:2]), order=order)
+    trees = plain_trees(TRAINING, order)
     texts = [prose(9, 40, parts) for parts in SYLLABLES.values()] + ["x", "Quiz 12 😀 tari!"]
     bits, sizes = code_lengths(pa.array(texts), model)
     assert list(sizes) == [len(grams(text, order)) for text in texts]
-    for found, (lang, tree) in zip(bits, model.trees.items(), strict=True):
-        assert len(tree.grams) <= max(max_grams // 3, 30)
-        kept = set(tree.contexts.tolist())
-        assert list(found) == pytest.approx([plain_code_length(lang, t, order, kept) for t in texts])
+    for found, lang in zip(bits, sorted(trees), strict=True):
+        assert list(found) == pytest.approx(
+            [plain_code_length(trees[lang], t, order) for t in texts]
+        )
+
+
+def test_a_sample_gives_each_language_its_share_in_whole_texts(spark):
+    rows = [("aa", f"{prose(seed, 30):.100}") for seed in range(200)] + [("bb", "rare")] * 50
+    sample = labelled_sample(table(spark, LABELLED, rows), 1900).collect()
+    assert Counter(lang for lang, _ in sample) == {"aa": 10, "bb": 1} and set(sample) <= set(rows)
+
+
+def test_unknown_languages_in_a_known_script_are_dropped(spark, delivered_dir):
+    # Made-up sentences in Finnish, Indonesian and Italian.
+    foreign = [
+        "Kesällä käymme usein järven rannalla uimassa ja syömme yhdessä tuoretta kalaa illalla.",
+        "Setiap pagi kami pergi ke pasar untuk membeli sayur dan buah yang masih segar sekali.",
+        "Ogni mattina andiamo al mercato vicino alla piazza per comprare frutta e verdura fresca.",
+    ]
+    docs = read_table(spark, delivered_dir, "documents")
+    model = calibrated(
+        train_language_model(docs.filter("doc_id % 2 = 0")), docs.filter("doc_id % 2 = 1")
+    )
+    assert filter_by_language(table(spark, DOCUMENTS, enumerate(foreign)), model).isEmpty()
+    assert filter_by_language(docs, model).count() >= 0.99 * docs.count()
 
 
 def test_odd_rows(spark, model):
@@ -97,5 +126,9 @@ def test_held_out_documents_are_recognised_and_never_learned_from(spark, deliver
     held_out = docs.join(language_predictions(spark, delivered_dir), "doc_id").filter("held_out")
     rows = held_out.select("doc_id", "lang", "text", "lang_pred").collect()
     assert sum(row.lang == row.lang_pred for row in rows) >= 0.97 * len(rows) > 0
+    taught = [r for r in docs.collect() if zlib.crc32(str(r.doc_id).encode()) % 3 != 1]
+    trees = plain_trees([(row.lang, row.text) for row in taught], 4)
+    for row in sorted(rows, key=lambda row: len(row.text))[:15]:
+        assert row.lang_pred == min(trees, key=lambda n: plain_code_length(trees[n], row.text, 4))
     only_held_out = table(spark, f"doc_id long, {LABELLED}", [row[:3] for row in rows])
     assert not learn_languages(only_held_out).trees
