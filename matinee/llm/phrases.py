@@ -22,9 +22,6 @@ from matinee.llm.corpus import clean_text, in_small_batches
 
 SIGNATURE_SIZE = 128
 
-# As in a compressor, the dictionary starts afresh after this many characters to bound its memory.
-DICTIONARY_SPAN = 1 << 22
-
 
 class _Parse(NamedTuple):
     """A text read up to ``position``: its dictionary, unfinished phrase and smallest hashes."""
@@ -58,20 +55,18 @@ def _add_phrases(dictionary: dict[str, None], phrase: str, text: str) -> str:
 def _read_on(parse: _Parse, text: str, end: int, size: int) -> _Parse:
     """A new parse that has read the text up to ``end``. Only the new phrases are hashed."""
     position, dictionary, phrase, smallest = parse
-    while position < end:
-        used = position % DICTIONARY_SPAN
-        dictionary, phrase = (dictionary.copy(), phrase) if used else ({}, "")
-        known, stop = len(dictionary), min(end, position - used + DICTIONARY_SPAN)
-        phrase, position = _add_phrases(dictionary, phrase, text[position:stop]), stop
-        added = map(str.encode, islice(dictionary, known, None))
-        hashes = np.fromiter(map(zlib.crc32, added), np.uint32, len(dictionary) - known)
-        # A checksum is linear in its input. These steps make its order as good as random.
-        for multiplier in (0x85EBCA6B, 0xC2B2AE35):
-            hashes = (hashes ^ hashes >> 15) * np.uint32(multiplier)
-        hashes = np.concatenate([smallest, hashes])
-        hashes.sort()
-        smallest = hashes[_last_places(hashes, size)]
-    return _Parse(position, dictionary, phrase, smallest)
+    if position == end:
+        return parse
+    known, dictionary = len(dictionary), dictionary.copy()
+    phrase = _add_phrases(dictionary, phrase, text[position:end])
+    added = map(str.encode, islice(dictionary, known, None))
+    hashes = np.fromiter(map(zlib.crc32, added), np.uint32, len(dictionary) - known)
+    # A checksum is linear in its input. These steps make its order as good as random.
+    for multiplier in (0x85EBCA6B, 0xC2B2AE35):
+        hashes = (hashes ^ hashes >> 15) * np.uint32(multiplier)
+    hashes = np.concatenate([smallest, hashes])
+    hashes.sort()
+    return _Parse(end, dictionary, phrase, hashes[_last_places(hashes, size)])
 
 
 def _last_places(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -170,8 +165,9 @@ def fingerprint_documents(
 
     Each named text of ``others`` adds ``<name>_fingerprint`` and its ``likeness`` to the text,
     ``near_<name>``. Columns of those names are replaced. Rows are handled one by one, without a
-    shuffle, so repeated rows stay repeated. Null texts count as empty. A version of the text is
-    parsed only from its first changed character on.
+    shuffle, so repeated rows stay repeated and an empty table stays empty. Null texts count as
+    empty. A text of any length has one dictionary, and a version of it is parsed only from its
+    first changed character on.
     """
     others = others or {}
     compared = _compared(["text", *others.values()], size)

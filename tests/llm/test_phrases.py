@@ -3,18 +3,40 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
 from matinee.llm import phrases
 from matinee.llm.phrases import fingerprint_documents, likeness, parse_phrases, phrase_fingerprint
+from matinee.llm.queries import document_fingerprints, read_table
 from tests.llm.support import cluttered, prose, table
+from tests.support import assert_same_rows
 
 PAIRS = "text string, other string"
 
 
+def plain_phrases(text: str) -> set[str]:
+    found, start = set(), 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in found:
+            found.add(text[start:end])
+            start = end
+    return found
+
+
+def plain_fingerprint(text: str, size: int = 128) -> str:
+    def scrambled(value: int) -> int:
+        for multiplier in (0x85EBCA6B, 0xC2B2AE35):
+            value = (value ^ value >> 15) * multiplier % 2**32
+        return value
+
+    hashes = {scrambled(zlib.crc32(phrase.encode())) for phrase in plain_phrases(text)}
+    return "".join(f"{value:08x}" for value in sorted(hashes)[:size])
+
+
 def jaccard(one: str, other: str) -> float:
-    left, right = parse_phrases(one), parse_phrases(other)
+    left, right = plain_phrases(one), plain_phrases(other)
     return len(left & right) / len(left | right)
 
 
@@ -42,22 +64,18 @@ def test_stored_fingerprints_are_compared_by_their_smallest_hashes(spark):
     assert [near for (near,) in measured] == [*expected, 1, 0]
 
 
-@pytest.mark.parametrize("span", [1, 7, 1000])
-def test_versions_parsed_together_get_the_fingerprints_they_get_alone(monkeypatch, span):
-    monkeypatch.setattr(phrases, "DICTIONARY_SPAN", span)
-    luck = random.Random(span)
+def test_versions_parsed_together_get_the_fingerprints_they_get_alone():
+    luck = random.Random(0)
 
     def noise() -> str:
         return "".join(luck.choices("ab😀", k=luck.choice([0, 1, 7, 40])))
 
-    for _ in range(300):
+    for _ in range(900):
         text = noise()
         versions = [text, *(text[: luck.randint(0, len(text))] + noise() for _ in range(3))]
         for size in (4, 128):
-            alone = [phrases._signatures([version], size)[0] for version in versions]
+            alone = [plain_fingerprint(version, size) for version in versions]
             assert phrases._signatures(versions, size) == alone
-        spans = (parse_phrases(text[start : start + span]) for start in range(0, len(text), span))
-        assert len(alone[0]) == 8 * len(set().union(*spans))
 
 
 def test_a_text_has_one_fingerprint_in_whichever_column_it_stands(spark):
@@ -81,8 +99,13 @@ def test_odd_rows(spark):
     assert fingerprint_documents(table(spark, PAIRS, [])).isEmpty()
 
 
-def test_the_end_of_a_very_long_text_counts(spark):
-    start = "a" * phrases.DICTIONARY_SPAN
-    rows = [(start + prose(1, 300), start + prose(2, 300, "zu wy qo xi"))]
-    prints = table(spark, PAIRS, rows).select(*map(phrase_fingerprint, ("text", "other"))).first()
-    assert prints[0] != prints[1]
+def test_a_very_long_text_has_one_dictionary(spark):
+    text = prose(1, 20_000) * 45
+    found = table(spark, PAIRS, [(text, None)]).select(phrase_fingerprint("text")).first()[0]
+    assert len(text) > 5_000_000 and found == plain_fingerprint(text)
+
+
+def test_the_query_fingerprints_every_document(spark, delivered_dir):
+    texts = read_table(spark, delivered_dir, "documents").select("doc_id", "text").collect()
+    expected = [(doc_id, plain_fingerprint(text)) for doc_id, text in texts]
+    assert_same_rows(document_fingerprints(spark, delivered_dir), expected)
