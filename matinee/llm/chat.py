@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import clean_text
-from matinee.operators.running import with_block
+from matinee.operators.running import look_back
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 
 _BEFORE_MARKER_NAME = r"(?=\\*+(?:/?turn|text)>)"
-_TIE_BREAK_CHARACTERS = 64
 
 
 def escape(text: Column) -> Column:
@@ -42,37 +41,50 @@ def format_conversations(
 
     The spans, ``start`` from 0 and ``length`` in code points, cover each text of ``loss_roles``
     and no marker. There is one row per ``conv_id``, with ``segment`` 0. A conversation of more
-    than ``max_turns`` turns continues in further segments, each well-formed by itself, so no
-    task or row has to hold all of it.
+    than ``max_turns`` turns continues in further segments, so no task or row has to hold all of
+    it. Joined in order, their texts are exactly the undivided one. A segment that begins inside a
+    block has that block's role as its ``open_role``.
 
     Null roles and texts are empty, null turns come last, and the null id is one conversation.
-    Rows with the same turn are all kept, ordered by role, by how their text begins and then by
-    its hash.
+    Rows with the same turn are all kept, ordered by role and text. An empty table gives no rows.
     """
-    text = clean_text("text")
-    order = ["unplaced", "turn", "role", "beginning", "content"]
+    order = ["unplaced", "turn", "role", "text"]
     rows = turns.select(
         "conv_id",
         F.isnull("turn").alias("unplaced"),
         "turn",
-        clean_text("role").alias("role"),
-        F.left(text, F.lit(_TIE_BREAK_CHARACTERS)).alias("beginning"),
-        F.xxhash64(text).alias("content"),
-        escape(text).alias("text"),
+        *(clean_text(name).alias(name) for name in ("role", "text")),
     )
+    placed = look_back(
+        rows, "conv_id", order, sums={"place": F.lit(1)}, lasts={"last_role": F.col("role")}
+    )
+    # A turn that carries a block over into a new segment also tells the segment before it.
+    carries_over = F.expr(f"place % {max_turns:d} = 0 AND role <=> last_role")
+    is_own = F.col("back") == 0
     collected = (
-        with_block(rows, "conv_id", order, max_turns)
-        .groupBy("conv_id", F.col("block").alias("segment"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("turns"))
+        placed.withColumn("back", F.explode(F.sequence(F.lit(0), carries_over.cast("int"))))
+        .groupBy("conv_id", F.expr(f"place div {max_turns:d} - back").alias("segment"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_own, F.struct(*order)))).alias("turns"),
+            F.max(F.when(is_own & carries_over, F.col("role"))).alias("open_role"),
+            F.max("back").alias("unclosed"),
+        )
     )
-    fragments = F.flatten(
+    whole = F.flatten(
         F.transform(_merge_adjacent(F.col("turns")), lambda block: _fragments(block, loss_roles))
     )
-    return collected.withColumn("fragments", fragments).select(
-        "conv_id",
-        "segment",
-        F.array_join("fragments.text", "").alias("text"),
-        _loss_spans(F.col("fragments")).alias("loss_spans"),
+    unopened = F.when(F.isnull("open_role"), 0).otherwise(2)
+    fragments = F.slice("whole", unopened + 1, F.size("whole") - unopened - F.col("unclosed"))
+    return (
+        collected.withColumn("whole", whole)
+        .withColumn("fragments", fragments)
+        .select(
+            "conv_id",
+            "segment",
+            F.array_join("fragments.text", "").alias("text"),
+            _loss_spans(F.col("fragments")).alias("loss_spans"),
+            "open_role",
+        )
     )
 
 
@@ -94,7 +106,8 @@ def _fragments(block: Column, loss_roles: Collection[str]) -> Column:
         return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 
     learned = block.role.isin(*loss_roles)
-    texts = F.transform(block.texts, lambda text: F.array(fragment(TEXT), fragment(text, learned)))
+    escaped = F.transform(block.texts, escape)
+    texts = F.transform(escaped, lambda text: F.array(fragment(TEXT), fragment(text, learned)))
     opening = F.array(fragment(OPEN), fragment(escape(block.role)))
     return F.concat(opening, F.flatten(texts), F.array(fragment(CLOSE)))
 
@@ -110,8 +123,13 @@ def _loss_spans(fragments: Column) -> Column:
     return F.aggregate(fragments, start, advance).spans
 
 
-def read_turns(text: Column | str) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, as they were given."""
+def read_turns(text: Column | str, open_role: Column | str | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted text, as they were given.
+
+    A later segment of a conversation is read with its ``open_role``.
+    """
+    if open_role is not None:
+        text = F.concat_ws("", F.concat(F.lit(OPEN), escape(open_role)), text)
 
     def turns_of(parts: Column) -> Column:
         role = unescape(F.substr(parts[0], F.lit(len(OPEN) + 1))).alias("role")

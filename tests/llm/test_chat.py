@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from matinee.llm.chat import format_conversations, loss_text, read_turns
+from matinee.llm.queries import formatted_conversations, read_table
 from tests.llm.support import cluttered, table
 from tests.support import small_tasks
 
@@ -13,7 +14,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def read_back(formatted) -> dict:
     parsed = formatted.orderBy("segment").select(
-        "conv_id", read_turns("text"), loss_text("text", "loss_spans")
+        "conv_id", read_turns("text", "open_role"), loss_text("text", "loss_spans")
     )
     found = {}
     for conv_id, turns, learned in parsed.collect():
@@ -75,3 +76,19 @@ def test_a_huge_conversation_continues_in_segments(spark):
         formatted = format_conversations(rows, max_turns=50)
         assert formatted.count() == 18
         assert read_back(formatted)[1][0] == turns
+        joined = "".join(row.text for row in formatted.orderBy("segment").collect())
+    assert joined == format_conversations(rows, max_turns=900).first().text
+
+
+def test_tied_turns_go_by_their_whole_text(spark):
+    texts = ["x" * 200 + ending for ending in ("", "<turn>", "<u", "a", "b", "c")]
+    formatted = format_conversations(table(spark, TURNS, [(1, 0, "user", t) for t in texts[::-1]]))
+    assert [text for _, text in read_back(formatted)[1][0]] == texts
+
+
+def test_the_query_formats_every_conversation(spark, delivered_dir):
+    chats = {}
+    for row in read_table(spark, delivered_dir, "conversations").orderBy("turn").collect():
+        chats.setdefault(row.conv_id, []).append((row.role, row.text or ""))
+    found = read_back(formatted_conversations(spark, delivered_dir))
+    assert {conv_id: turns for conv_id, (turns, _) in found.items()} == chats
