@@ -37,7 +37,7 @@ class Sparse(NamedTuple):
 
 
 class Queries:
-    """A batch of queries, indexed by column, with the best ``scores`` and ``ids`` of each so far."""
+    """A batch of queries, indexed by column, with their best ``scores`` and ``ids`` so far."""
 
     def __init__(self, entries: Sparse, size: int, k: int) -> None:
         self.entries = entries.where(np.argsort(entries.column, kind="stable"))
@@ -102,7 +102,9 @@ class Ball:
             places = np.full(len(ids), -1)
             places[half] = np.arange(len(half))
             moved = entries._replace(row=places[entries.row])
-            self.children.append(Ball(moved.where(moved.row >= 0), ids[half], self.columns, leaf_rows))
+            self.children.append(
+                Ball(moved.where(moved.row >= 0), ids[half], self.columns, leaf_rows)
+            )
 
     def within(self, asked: Sparse) -> tuple[Sparse, np.ndarray]:
         """The entries of queries that lie in this node's columns, and the places of those."""

@@ -52,7 +52,9 @@ def grow_forest(keys: DataFrame, height: int, block_keys: int) -> DataFrame:
     many keys as that, so every pass at least halves them.
     """
     tasks, size = shuffle_partitions(keys.sparkSession), max(block_keys, 8 * (height + 1))
-    columns = ", ".join([f"{name} long" for name in _NUMBERS] + [f"{name} binary" for name in _BYTES])
+    columns = ", ".join(
+        [f"{name} long" for name in _NUMBERS] + [f"{name} binary" for name in _BYTES]
+    )
     sums = [F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in TOTALS)]
     finished, ranges, is_last = [], tasks, False
     while True:

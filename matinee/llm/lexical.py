@@ -200,7 +200,9 @@ def _portions(batches: Iterator[pa.RecordBatch], entries: int) -> Iterator[pa.Re
 def _impacts(rows: pa.RecordBatch, documents: int, length: int, scoring: Scoring) -> Sparse:
     k1, b = scoring
     # In a large corpus this product passes 64 bits before it is divided.
-    norms = np.array([100 - b + b * own * documents // length for own in rows["length"].to_pylist()])
+    norms = np.array(
+        [100 - b + b * own * documents // length for own in rows["length"].to_pylist()]
+    )
     row = np.repeat(np.arange(rows.num_rows), rows["terms"].value_lengths().to_numpy())
     terms, tfs = (rows[name].flatten().to_numpy().astype(np.int64) for name in ("terms", "tfs"))
     impacts = 10**9 * tfs // (1000 * tfs + k1 * norms[row])

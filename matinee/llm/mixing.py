@@ -37,6 +37,7 @@ def plan_mix(
     The result also has the document's ``key``, its ``size`` in words, the words ``taken``, and
     the ``source_size`` and ``target``. A null text has size 0, and null is a source like any
     other. Repeated rows give one row, whose ``occurrences`` all count and may each be repeated.
+    An empty table gives an empty plan.
     """
     alike = docs.groupBy(_key().alias("key"), _stratum(), word_count("text").alias("size"))
     units = materialize(alike.agg(F.count("*").alias("occurrences")))

@@ -39,7 +39,9 @@ SYMBOLS = "#*$%&|<>"
 _PLAIN = r"a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?")
 
-BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE_COLUMNS = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+]
 
 
 class Limits(NamedTuple):
@@ -86,7 +88,9 @@ def most_common_words(docs: DataFrame, count: int) -> dict[str, list[str]]:
     """The ``count`` words that occur in most texts of each ``lang``; ties go by code point."""
     spread = (
         docs.filter(F.isnotnull("lang"))
-        .select(F.col("lang").cast("string"), F.explode(F.array_distinct(_words(clean_text("text")))))
+        .select(
+            F.col("lang").cast("string"), F.explode(F.array_distinct(_words(clean_text("text"))))
+        )
         .toDF("lang", "word")
         .groupBy("lang", "word")
         .count()
@@ -123,7 +127,9 @@ def profile_documents(docs: DataFrame, vocabulary: dict[str, list[str]]) -> Data
                 "n_words": F.size("words").cast("long"),
                 "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
                 "known": F.sort_array(F.filter("words", lambda word: word.isin(common))),
-                "rare_counts": F.array(*(F.regexp_count("rare", F.lit(f"[{c}]")) for c in _RARER_CLASSES)),
+                "rare_counts": F.array(
+                    *(F.regexp_count("rare", F.lit(f"[{c}]")) for c in _RARER_CLASSES)
+                ),
             }
         )
     )
@@ -182,7 +188,9 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
 
     def has_equal_hashes(hashes: Column) -> Column:
-        windows = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, WINDOW_WORDS)))
+        windows = F.transform(
+            starts, lambda start: F.xxhash64(F.slice(hashes, start, WINDOW_WORDS))
+        )
         return F.size(F.array_distinct(windows)) <= F.size(words) - WINDOW_WORDS
 
     def window(start: Column) -> Column:
@@ -197,7 +205,9 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
     def covered(repeated: Column) -> Column:
         size = F.lit(WINDOW_WORDS)
-        return _total(F.transform(repeated, lambda at, n: F.least(F.get(repeated, n + 1) - at, size)))
+        return _total(
+            F.transform(repeated, lambda at, n: F.least(F.get(repeated, n + 1) - at, size))
+        )
 
     may_repeat = _once(F.transform(words, lambda word: F.xxhash64(word)), has_equal_hashes)
     repeats = _once(_once(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
@@ -228,7 +238,9 @@ def _word_shares(common: Column) -> Column:
         binned = F.concat(counts, F.array(F.col("n_words") - _total(counts)))
         return F.transform(binned, lambda count: F.try_divide(count, "n_words"))
 
-    return _once(F.transform(common, lambda word: or_zero(F.try_element_at("word_counts", word))), shares)
+    return _once(
+        F.transform(common, lambda word: or_zero(F.try_element_at("word_counts", word))), shares
+    )
 
 
 def _allowed(limit: float, bins: Column, observations: Column) -> Column:
@@ -264,7 +276,9 @@ def _compare(reference: Column, limits: Limits) -> Column:
 
 def _constant(references: list[Reference]) -> Column:
     kind = "lang: string, characters: array<double>, common: array<string>, words: array<double>"
-    return F.from_json(F.lit(json.dumps([r._asdict() for r in references])), f"array<struct<{kind}>>")
+    return F.from_json(
+        F.lit(json.dumps([r._asdict() for r in references])), f"array<struct<{kind}>>"
+    )
 
 
 def learn_references(
@@ -279,7 +293,9 @@ def learn_references(
     shares = F.concat(_character_shares(), _word_shares(F.try_element_at(common, "lang")))
 
     def means(rows: DataFrame) -> dict[str, Reference]:
-        bins = rows.select("lang", F.posexplode(shares).alias("bin", "share")).groupBy("lang", "bin")
+        bins = rows.select(
+            "lang", F.posexplode(shares).alias("bin", "share")
+        ).groupBy("lang", "bin")
         found = bins.agg(F.round(F.avg("share"), 9), F.count("*").alias("texts"))
         listed = defaultdict(list)
         for lang, _, share, _ in sorted(found.filter(F.col("texts") >= min_documents).collect()):

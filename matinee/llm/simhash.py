@@ -66,7 +66,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that a document can reach, its own included. Null and blank texts have the
     fingerprint 0 and are linked like any other. Repeated rows are repeated in the result. A row
-    without an id joins its group, whose id is null only if no member has one.
+    without an id joins its group, whose id is null only if no member has one. An empty table gives
+    no rows.
     """
     prints = _fingerprinted(docs, shingle_words)
     grouped = attach(prints, _first_documents(prints, max_distance), "fingerprint")

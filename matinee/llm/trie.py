@@ -58,7 +58,9 @@ def prefix_trie(
     )
     if deepest:
         lower = grow_forest(keys.filter("band > 0"), band_turns, block_keys)
-        keys = _with_totals_from_below(keys, lower.filter(F.isnull("parent")))
+        band_above = F.expr(f"depth div {band_turns:d} - 1")
+        roots = lower.filter(F.isnull("parent")).withColumn("band", band_above)
+        keys = _with_totals_from_below(keys, roots)
     found = grow_forest(keys, band_turns, block_keys)
 
     owners = found.select("node", "conv_id", "depth")
@@ -69,7 +71,13 @@ def prefix_trie(
     ends = last.select(F.col("conv_id").alias("member"), node_id("key").alias("node"))
     return PrefixTrie(
         nodes.selectExpr(
-            "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved AS saved_tokens"
+            "conv_id",
+            "depth",
+            "parent_conv_id",
+            "n_convs",
+            "n_children",
+            "n_leaves",
+            "saved AS saved_tokens",
         ),
         attach(ends, owners, "node", "inner").drop("node"),
     )
@@ -87,7 +95,9 @@ def _strands(
     The last band of a conversation is never full, and so may be empty.
     """
     role, text = clean_text("role"), clean_text("text")
-    digest = F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(2 * DIGEST_BYTES))
+    digest = F.left(
+        F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(2 * DIGEST_BYTES)
+    )
     measured = or_zero(F.length(text) if size is None else size.cast("int"))
     steps = materialize(
         turns.filter(F.isnotnull("conv_id")).select(
@@ -103,11 +113,12 @@ def _strands(
         listed = conversations.selectExpr("bigint(conv_id) AS conv_id", "0L AS block").dropna()
         banded = stack([banded, listed], fill=True)
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("step"), F.struct("turn", "step"))))
-    is_full = (F.size("steps") == band_turns).cast("int")
+    is_last = F.isnull(F.lead("block").over(Window.partitionBy("conv_id").orderBy("block")))
     bands = (
         banded.groupBy("conv_id", "block")
         .agg(in_order.step.alias("steps"))
-        .withColumn("added", F.explode(F.sequence(F.lit(0), is_full)))
+        .withColumn("ends_full", is_last & (F.size("steps") == band_turns))
+        .withColumn("added", F.explode(F.sequence(F.lit(0), F.col("ends_full").cast("int"))))
         .selectExpr("conv_id", "block + added AS band", "if(added = 0, steps, array()) AS steps")
     )
     above = Window.partitionBy("conv_id").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
@@ -124,7 +135,7 @@ def _strands(
 def _with_totals_from_below(keys: DataFrame, roots: DataFrame) -> DataFrame:
     """Let the smallest member of each lower tree carry its totals into all bands above it."""
     below = Window.partitionBy("conv_id").orderBy(F.desc("band"))
-    totals = roots.select("conv_id", "depth", "n_children", "n_leaves", "saved")
-    joined = keys.drop(*totals.columns[2:]).join(totals, ["conv_id", "depth"], "left")
+    totals = roots.select("conv_id", "band", "n_children", "n_leaves", "saved")
+    joined = keys.drop(*totals.columns[2:]).join(totals, ["conv_id", "band"], "left")
     carried = {name: or_zero(F.sum(name).over(below)) for name in ("n_leaves", "saved")}
     return joined.withColumns({**carried, "n_children": or_zero("n_children")})

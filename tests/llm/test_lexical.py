@@ -28,8 +28,12 @@ def plain_ranks(queries: list[tuple], docs: list[tuple], k: int) -> list[tuple]:
 
     def score(asked, counts):
         m = 75 + 25 * counts.total() * size // length
-        weights = (math.floor(1000 * math.log((2 * size + 2) / (2 * holders[t] + 1))) for t in asked)
-        return sum(w * (10**9 * counts[t] // (1000 * counts[t] + 12 * m)) for w, t in zip(weights, asked))
+        weights = (
+            math.floor(1000 * math.log((2 * size + 2) / (2 * holders[t] + 1))) for t in asked
+        )
+        return sum(
+            w * (10**9 * counts[t] // (1000 * counts[t] + 12 * m)) for w, t in zip(weights, asked)
+        )
 
     found = []
     for query_id, text in queries:
@@ -51,7 +55,9 @@ def topical(luck, rows: int, highest: int) -> np.ndarray:
 @pytest.mark.parametrize("highest", [2, 10**8])
 def test_no_bound_is_below_a_score_and_most_subtrees_are_pruned(highest):
     luck = np.random.default_rng(0)
-    docs, asked, ids = topical(luck, 1500, highest), topical(luck, 30, highest), luck.permutation(1500)
+    docs, asked, ids = topical(
+        luck, 1500, highest
+    ), topical(luck, 30, highest), luck.permutation(1500)
     docs[::3], docs[1] = docs[0], 0
     exact = asked @ docs[np.argsort(ids)].T
     tree, queries = Ball(sparse(docs), ids, np.arange(200), 8), Queries(sparse(asked), 30, 5)

@@ -22,7 +22,9 @@ def assert_matches_sql(spark, query, data_dir: str, *names: str) -> None:
             connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         expected = connection.sql(spec_sql(query)).to_arrow_table()
     actual = query(spark, data_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (actual.schema.names, actual.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_same_rows(actual, expected)
 
 
@@ -56,7 +58,9 @@ def test_every_stage_takes_effect(spark, delivered_dir):
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
     spoken, decent, distinct, mixed = ids.values()
     assert not {-1, -2} & set(spoken) and len(spoken) >= 200
-    assert sum((doc_id in decent) == label for doc_id, label in quality.items()) >= 0.95 * len(quality)
+    assert sum(
+        (doc_id in decent) == label for doc_id, label in quality.items()
+    ) >= 0.95 * len(quality)
     assert {9001, 9002} <= set(decent) - set(distinct) and set(distinct.values()) == {1}
     assert set(mixed) <= set(distinct) and set(mixed.values()) == {1, 2}
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, delivered_dir).collect()

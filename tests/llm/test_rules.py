@@ -38,7 +38,9 @@ def plain_counts(text: str | None) -> tuple:
     repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def plain_shares(text: str, common: list[str]) -> tuple[list[float], list[float]]:
@@ -53,7 +55,9 @@ def plain_shares(text: str, common: list[str]) -> tuple[list[float], list[float]
     ]
     classes = Counter(next((n for n, test in enumerate(tests) if test(c)), 7) for c in text)
     words = Counter(word if word in common else None for word in words_of(text))
-    return [classes[n] / len(text) for n in range(8)], [words[w] / words.total() for w in [*common, None]]
+    return [classes[n] / len(text) for n in range(8)], [
+        words[w] / words.total() for w in [*common, None]
+    ]
 
 
 def plain_distance(one: list[float], other: list[float]) -> float:
@@ -93,7 +97,9 @@ def test_references_and_distances_equal_plain_arithmetic(spark):
         assert learned == pytest.approx([sum(values) / 12 for values in zip(*of_each)], abs=1e-8)
     for row in apply_references(profiles, [reference], Limits()).collect():
         characters, words = shares[row.doc_id]
-        assert row.character_distance == pytest.approx(plain_distance(characters, reference.characters))
+        assert row.character_distance == pytest.approx(
+            plain_distance(characters, reference.characters)
+        )
         assert row.word_distance == pytest.approx(plain_distance(words, reference.words))
         assert row.kept == (row.doc_id < 12)
 
@@ -102,10 +108,14 @@ def test_junk_goes_but_short_and_mislabelled_texts_stay(spark):
     corpus = [(n, "xx", prose(n, 300)) for n in range(20)]
     corpus += [(n, "yy", prose(n, 300, OTHER_SYLLABLES)) for n in range(20, 40)]
     good = {"yy": prose(50, 300, OTHER_SYLLABLES), "xx": prose(51, 22)}
-    junk = [prose(52, 300).replace(" ", "### "), prose(53, 300).upper(), " ".join(map(str, range(99)))]
+    junk = [
+        prose(52, 300).replace(" ", "### "), prose(53, 300).upper(), " ".join(map(str, range(99)))
+    ]
     junk.append(prose(54, 900, "qx zk vb wj hh"))
     extra = [(100 + n, "xx", text) for n, text in enumerate([*good.values(), *junk])]
-    judged = {row.doc_id: row for row in judge_documents(table(spark, LABELLED, corpus + extra)).collect()}
+    judged = {
+        row.doc_id: row for row in judge_documents(table(spark, LABELLED, corpus + extra)).collect()
+    }
     assert {doc_id for doc_id, row in judged.items() if not row.kept} == {102, 103, 104, 105}
     assert not any(row.base_failed for row in judged.values())
     assert judged[100].nearest_lang == "yy"
@@ -113,7 +123,10 @@ def test_junk_goes_but_short_and_mislabelled_texts_stay(spark):
 
 def test_a_test_is_waived_below_its_minimum_length(spark):
     reference = Reference("xx", [0.8, 0.2, 0, 0, 0, 0, 0, 0], ["the"], [0.9, 0.1])
-    rows = [(n, "xx", " ".join("abcdefgh"[i // 8] + "abcdefgh"[i % 8] * 3 for i in range(n))) for n in (49, 50)]
+    rows = [
+        (n, "xx", " ".join("abcdefgh"[i // 8] + "abcdefgh"[i % 8] * 3 for i in range(n)))
+        for n in (49, 50)
+    ]
     profiles = profile_documents(table(spark, LABELLED, rows), {"xx": reference.common})
     verdicts = apply_references(profiles, [reference], Limits()).select("doc_id", "kept")
     assert_same_rows(verdicts, [(49, True), (50, False)])
@@ -122,7 +135,9 @@ def test_a_test_is_waived_below_its_minimum_length(spark):
 def test_without_references_only_the_base_rules_apply(spark):
     assert judge_documents(table(spark, LABELLED, [])).isEmpty()
     judged = judge_documents(table(spark, LABELLED, [(1, None, prose(1, 30)), (2, None, "few")]))
-    assert_same_rows(judged.select("doc_id", "kept", "nearest_lang"), [(1, True, None), (2, False, None)])
+    assert_same_rows(
+        judged.select("doc_id", "kept", "nearest_lang"), [(1, True, None), (2, False, None)]
+    )
 
 
 def test_the_query_agrees_with_the_labels_and_needs_no_python(spark, data_root):
@@ -134,7 +149,9 @@ def test_the_query_agrees_with_the_labels_and_needs_no_python(spark, data_root):
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in texts]
     assert_same_rows(verdicts.select("doc_id", *BASE_COLUMNS), expected)
-    labelled = verdicts.filter("NOT base_failed").join(read_table(spark, data_dir, "labels"), "doc_id")
+    labelled = verdicts.filter("NOT base_failed").join(
+        read_table(spark, data_dir, "labels"), "doc_id"
+    )
     outcomes = Counter((row.quality, row.kept) for row in labelled.collect())
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

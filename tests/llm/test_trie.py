@@ -28,7 +28,9 @@ def plain_trie(chats: dict[int, list[tuple]]) -> list[tuple]:
     for node in sorted(members, key=len, reverse=True):
         ids, below = members[node], children[node]
         leaves[node] = sum(leaves[child] for child in below) or 1
-        saved[node] = sum(saved[child] for child in below) + (len(ids) - 1) * len(node and node[-1][1])
+        saved[node] = sum(
+            saved[child] for child in below
+        ) + (len(ids) - 1) * len(node and node[-1][1])
         ends = ",".join(str(conv_id) for conv_id in ids if len(chats[conv_id]) == len(node))
         parent = members[node[:-1]][0] if node else None
         totals = len(ids), len(below), leaves[node], saved[node]
@@ -37,7 +39,9 @@ def plain_trie(chats: dict[int, list[tuple]]) -> list[tuple]:
 
 
 def as_rows(chats: dict[int, list[tuple]]) -> list[tuple]:
-    return [(n, 3 * at or None, *turn) for n, turns in chats.items() for at, turn in enumerate(turns)]
+    return [
+        (n, 3 * at or None, *turn) for n, turns in chats.items() for at, turn in enumerate(turns)
+    ]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"band_turns": 2, "block_keys": 1}])
