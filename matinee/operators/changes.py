@@ -99,7 +99,9 @@ def row_images(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
     the other has none.
     """
     sides = {side: rows for side, rows in ((BEFORE, before), (AFTER, after)) if rows is not None}
-    images = stack((rows.withColumn("side", F.lit(side)) for side, rows in sides.items()), fill=True)
+    images = stack(
+        (rows.withColumn("side", F.lit(side)) for side, rows in sides.items()), fill=True
+    )
     return images if all("seq" in rows.columns for rows in sides.values()) else images.drop("seq")
 
 

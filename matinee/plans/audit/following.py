@@ -33,6 +33,7 @@ from matinee.sources.scratch import materialize, materialize_measured
 from matinee.sources.warehouse import Release, Warehouse
 
 RATING = "rating"
+UNFINISHED = "a followed raise awaits its purge"
 REPORT = ["log_id", "cause", "film_id", "old_cost", "new_cost", "popularity"]
 
 
@@ -54,9 +55,9 @@ def audit_all_film_writes(
     ``cast_limit`` are raised, and old screenings are purged. Each is published together with its
     ratings and log rows, stamped ``run_at`` or else now.
 
-    A run that was stopped is finished by the next. The raise applies once per ``run_at``, or once
-    per calendar day if none is given. Returns the log with each row's ``cause`` and the tier that
-    the film had just after it.
+    The raise applies once per ``run_at``, or once per calendar day if none is given. A run that
+    finishes a stopped one never raises again, even on a later day. Returns the log with each row's
+    ``cause`` and the tier that the film had just after it.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     time = given_or_now(run_at)
@@ -66,26 +67,21 @@ def audit_all_film_writes(
         with warehouse.release(cause=FILM_FEED, time=time) as release:
             apply_in_order(release, warehouse.table("film_change"))
             follow_writes(release)
-        step = _stopped_raise(warehouse) or raise_step(
-            "followed raise", [cast_limit], percent, run_at or time.date()
-        )
-        if step not in warehouse.finished_steps:
+        step = raise_step("followed raise", [cast_limit], percent, run_at or time.date())
+        is_resumed = run_at is None and UNFINISHED in warehouse.finished_steps
+        if step not in warehouse.finished_steps and not is_resumed:
             with warehouse.release(step, cause=RAISE, time=time) as release:
                 raise_costs(release, [cast_limit], percent)
                 follow_writes(release)
-        with warehouse.release(f"purge after {step}", cause=PURGE, time=time) as release:
+                release.finished_steps.append(UNFINISHED)
+        with warehouse.release(step, cause=PURGE, time=time) as release:
             purge(release, purge_before)
             follow_writes(release)
+            earlier = warehouse.finished_steps
+            release.finished_steps = [done for done in earlier if done not in (step, UNFINISHED)]
     return warehouse.table("cost_log").select(*REPORT)
 
 
-def _stopped_raise(warehouse: Warehouse) -> str | None:
-    """The raise of a run that never got to its purge, which may have been on another day."""
-    steps = warehouse.finished_steps
-    raises = (step for step in steps if step.startswith("followed raise"))
-    return next((step for step in raises if f"purge after {step}" not in steps), None)
-
-
 def follow_writes(release: Release, *causes: str) -> None:
     """Rate and log for all writes that nobody has followed yet, those of this release included.
 
@@ -107,11 +103,18 @@ def follow_writes(release: Release, *causes: str) -> None:
     films = (
         events.filter(rates | deletes)
         .groupBy("film_id")
-        .agg(F.min(F.when(rates, place)).alias("rated_at"), F.max(F.when(deletes, place)).alias("gone_at"))
+        .agg(
+            F.min(F.when(rates, place)).alias("rated_at"),
+            F.max(F.when(deletes, place)).alias("gone_at"),
+        )
     )
     screening = release.table("screening")
-    shown = matched(screening, events.filter(rates), "film_id") if any_rating else screening.limit(0)
-    films = materialize(rated(films, screening_counts(shown)).withColumnRenamed("popularity", "tier"))
+    shown = matched(
+        screening, events.filter(rates), "film_id"
+    ) if any_rating else screening.limit(0)
+    films = materialize(
+        rated(films, screening_counts(shown)).withColumnRenamed("popularity", "tier")
+    )
 
     tier = F.when(place >= F.col("rated_at"), F.col("tier")).otherwise(F.col("popularity"))
     updates = attach(events.filter(~deletes), films, "film_id").withColumns(

@@ -22,7 +22,9 @@ def open_calls_by_day(warehouse: Warehouse) -> dict[dt.date, DataFrame]:
     """The distinct checkout calls without an outcome, oldest day first. The log is read once."""
     log = warehouse.table("routine_call").filter(F.col("call_type") == "checkout")
     day = F.unix_date(F.to_date("called_at")).alias("day")
-    calls = unhandled(log.select("call_id", day, *ARGUMENTS["checkout"]), warehouse, JOURNAL, "call_id")
+    calls = unhandled(
+        log.select("call_id", day, *ARGUMENTS["checkout"]), warehouse, JOURNAL, "call_id"
+    )
     staged = stage(calls.distinct(), F.col("day"))
     return {_EPOCH + dt.timedelta(days): rows for days, rows in staged.items()}
 
@@ -70,7 +72,9 @@ def checkout_in_daily_runs(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     require_one_way(warehouse, JOURNAL)
-    finished = {run for (run,) in warehouse.table("checkout_run").select("run_date").distinct().collect()}
+    finished = {
+        run for (run,) in warehouse.table("checkout_run").select("run_date").distinct().collect()
+    }
     with scratch_scope(spark):
         open_calls = open_calls_by_day(warehouse)
         if day in list(open_calls)[1:]:

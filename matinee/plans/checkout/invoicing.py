@@ -89,7 +89,11 @@ def decide(
             or_zero(F.try_sum(F.try_multiply("quantity", "price"))).alias("total"),
         )
         .selectExpr(
-            "call_id", "`order`.*", "portions", "total", "coalesce(`order`.refusal, verdict) outcome"
+            "call_id",
+            "`order`.*",
+            "portions",
+            "total",
+            "coalesce(`order`.refusal, verdict) outcome",
         )
     )
     invoiced = F.col("outcome") == "invoiced"

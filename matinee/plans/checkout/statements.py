@@ -37,7 +37,9 @@ def statement_lines(invoices: DataFrame) -> DataFrame:
     they are spread over tasks.
     """
     columns = ["invoice_id", "person_id", "invoice_date", "total"]
-    owned = invoices.dropna(subset="person_id").select(*columns, F.isnull("invoice_date").alias("undated"))
+    owned = invoices.dropna(subset="person_id").select(
+        *columns, F.isnull("invoice_date").alias("undated")
+    )
     return look_back(
         owned,
         "person_id",

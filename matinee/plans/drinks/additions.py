@@ -35,7 +35,9 @@ def add_drinks_to_menus(
 ) -> DataFrame:
     """Put drinks on menus, all or nothing per call: a refused call leaves no drink or menu."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    add_drinks(warehouse, calls_of(warehouse.table("routine_call"), "add_drink"), collation=collation)
+    add_drinks(
+        warehouse, calls_of(warehouse.table("routine_call"), "add_drink"), collation=collation
+    )
     return warehouse.table(JOURNAL).select(*REPORT)
 
 

@@ -57,7 +57,9 @@ def raise_prices(entries: DataFrame, calls: DataFrame, restaurant: DataFrame) ->
         F.when(F.bool_or(is_chain) & ~F.bool_and(is_chain), _name_set(is_chain)).alias("chain"),
     )
     leads = menus.groupBy("name_set").agg(F.min("menu_id").alias("lead"))
-    menus, sharing = materialize_measured(attach(menus, leads, "name_set").drop("name_set"), F.count("chain"))
+    menus, sharing = materialize_measured(
+        attach(menus, leads, "name_set").drop("name_set"), F.count("chain")
+    )
 
     pooled = attach(entries, menus.drop("chain"), "menu_id").withColumns(
         {"own_menu": F.col("menu_id"), "menu_id": F.coalesce("lead", "menu_id")}
@@ -70,7 +72,7 @@ def raise_prices(entries: DataFrame, calls: DataFrame, restaurant: DataFrame) ->
 
 
 def _called_names(calls: DataFrame, restaurant: DataFrame) -> DataFrame:
-    """Each ``restaurant_name`` that is called with each ``menu_id`` it reaches, and ``is_chain``."""
+    """Each called ``restaurant_name`` with each ``menu_id`` that it reaches, and ``is_chain``."""
     names = restaurant.select("restaurant_name", "menu_id").dropna().distinct()
     asked, reached = F.count("call_id"), F.count("menu_id")
     too_many = asked.cast("double") * reached > rows_per_task(calls.sparkSession)
@@ -101,7 +103,9 @@ def _share_chain_rises(
     A menu with more distinct prices than a task should hold is left to the others' way.
     """
     entries = entries.withColumn("start", F.struct("since", "price"))
-    chained = attach(entries.dropna(subset="price"), menus.dropna(subset="chain"), "menu_id", "inner")
+    chained = attach(
+        entries.dropna(subset="price"), menus.dropna(subset="chain"), "menu_id", "inner"
+    )
     starts = chained.select("chain", "menu_id", "start").distinct()
     sizes = starts.groupBy("chain", "menu_id").count()
     sharing = materialize(sizes.filter(F.col("count") <= rows_per_task(calls.sparkSession)))
@@ -111,7 +115,9 @@ def _share_chain_rises(
         _rises_of(calls, names.filter("is_chain").join(one_each, "menu_id"), "chain"),
         _rises_of(calls, matched(names.filter("NOT is_chain"), sharing, "menu_id", unique=True)),
     )
-    raised = attach(entries, finals, ["menu_id", "start"]).withColumn("price", F.coalesce("final", "price"))
+    raised = attach(entries, finals, ["menu_id", "start"]).withColumn(
+        "price", F.coalesce("final", "price")
+    )
     return raised.drop("start", "final"), unmatched(menus, sharing, "menu_id", unique=True)
 
 

@@ -58,7 +58,9 @@ class Runs:
             return self.limits[start : start + 1]
         if (start, length) not in self._composed:
             half = length // 2
-            self._composed[start, length] = compose(self._run(start, half), self._run(start + half, half))
+            self._composed[start, length] = compose(
+                self._run(start, half), self._run(start + half, half)
+            )
         return self._composed[start, length]
 
 

@@ -78,9 +78,13 @@ def serve_film_calls(
             release.append("film_cast", added)
             status = F.when(F.isnull("mean_cost"), NO_FILMS).otherwise(ANSWERED)
             means = _answers(own[AVG_COST], pairs.filter("studios = 1"), added, _PAIR)
-            roles = _answers(own[ACTOR_FILMS], _stored_roles(warehouse, own[ACTOR_FILMS]), added, _ROLE)
+            roles = _answers(
+                own[ACTOR_FILMS], _stored_roles(warehouse, own[ACTOR_FILMS]), added, _ROLE
+            )
             codes = judged.select("call_id", "call_type", "code")
-            release.append(JOURNAL, stack([codes, means.withColumn("code", status), roles], fill=True))
+            release.append(
+                JOURNAL, stack([codes, means.withColumn("code", status), roles], fill=True)
+            )
             follow_writes(release, REGISTRATION)
     return warehouse.table(JOURNAL)
 
@@ -103,11 +107,15 @@ def _named(warehouse: Warehouse, kind: str) -> DataFrame:
 
 
 def _totals() -> list[Column]:
-    return [F.count("*").alias("films"), F.sum(wide("cost")).alias("total"), F.count("cost").alias("costs")]
+    return [
+        F.count("*").alias("films"),
+        F.sum(wide("cost")).alias("total"),
+        F.count("cost").alias("costs"),
+    ]
 
 
 def _stored_pairs(warehouse: Warehouse) -> DataFrame:
-    """Per studio and genre name, the totals of their films, those ``dated``, and their ``studios``."""
+    """Per studio and genre name: the films' totals, those ``dated``, and their ``studios``."""
     pairs = (
         warehouse.table("film")
         .groupBy("studio_id", "genre_id")
@@ -124,7 +132,9 @@ def _stored_roles(warehouse: Warehouse, asked: DataFrame) -> DataFrame:
     actors = matched(_named(warehouse, "actor"), asked, "actor")
     roles = attach(warehouse.table("film_cast"), actors, "actor_id", "inner")
     films = attach(roles, warehouse.table("film"), "film_id", "inner")
-    return attach(films, _named(warehouse, "genre"), "genre_id", "inner").groupBy(*_ROLE).agg(*_totals())
+    return attach(
+        films, _named(warehouse, "genre"), "genre_id", "inner"
+    ).groupBy(*_ROLE).agg(*_totals())
 
 
 def _judge(warehouse: Warehouse, calls: DataFrame, pairs: DataFrame, quota: int) -> DataFrame:
@@ -132,7 +142,9 @@ def _judge(warehouse: Warehouse, calls: DataFrame, pairs: DataFrame, quota: int)
     for kind, also in {"studio": [], "genre": [], "actor": ["birth_date"]}.items():
         calls = resolve(calls, _named(warehouse, kind), [kind, *also], f"{kind}_id").drop("matches")
     titles = warehouse.table("film").withColumn("folded_title", folded("title"))
-    calls = flag_matches(attach(calls, pairs.select(*_PAIR, "dated"), _PAIR), titles, _TITLE, "taken")
+    calls = flag_matches(
+        attach(calls, pairs.select(*_PAIR, "dated"), _PAIR), titles, _TITLE, "taken"
+    )
     calls = materialize(calls)
 
     established = holds(F.col("dated") >= quota) | F.lit(quota <= 0)

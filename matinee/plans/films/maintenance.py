@@ -71,15 +71,21 @@ def apply_in_order(release: Release, feed: DataFrame) -> None:
     def stored(name: str) -> DataFrame:
         return narrowed(release.near(name, changes, "film_id"), changes, "film_id")
 
-    films = stored("film").select("film_id", F.struct(*CHANGED_COLUMNS, "popularity").alias("first"))
+    films = stored("film").select(
+        "film_id", F.struct(*CHANGED_COLUMNS, "popularity").alias("first")
+    )
     known = attach(attach(changes.distinct(), stored("film_version"), "film_id"), films, "film_id")
     known = materialize(delete_where(known, F.col("seq") <= F.col("last_seq")))
     versions = known.groupBy("film_id").agg(F.max("seq").alias("last_seq"))
     release.upsert("film_version", versions, ["film_id"])
 
     steps = materialize(_effective_steps(known))
-    before, after = (steps.dropna(subset=s).select("seq", "film_id", f"{s}.*") for s in ("old", "new"))
-    final = last_per_key(steps.drop("old"), "film_id", "seq").select("seq", "op", "film_id", "new.*")
+    before, after = (
+        steps.dropna(subset=s).select("seq", "film_id", f"{s}.*") for s in ("old", "new")
+    )
+    final = last_per_key(steps.drop("old"), "film_id", "seq").select(
+        "seq", "op", "film_id", "new.*"
+    )
     release.apply("film", materialize(final), "film_id", images=row_images(before, after))
 
 

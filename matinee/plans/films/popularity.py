@@ -161,7 +161,9 @@ def _refresh_tiers(release: Release) -> None:
         release.forget("rerated_film")
         return
     film = release.near("film", touched, "film_id")
-    release.replace("rerated_film", rerated(film.select("film_id"), touched, release.table("screening")))
+    release.replace(
+        "rerated_film", rerated(film.select("film_id"), touched, release.table("screening"))
+    )
     tiers = release.table("rerated_film")
     if release.added_count("rerated_film"):
         films = update_from(matched(film, tiers, "film_id", unique=True), tiers, "film_id")

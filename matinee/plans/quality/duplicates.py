@@ -87,7 +87,9 @@ def duplicate_groups(warehouse: Warehouse) -> DataFrame:
     group = ["kind", "name", "born"]
     named = stack(map(entries, REFERENCES))
     shared = named.groupBy(*group).agg(F.min("old_id").alias("kept_id"), F.count("*").alias("size"))
-    return attach(named, shared.filter("size > 1"), group, "inner").select("kind", "old_id", "kept_id")
+    return attach(named, shared.filter("size > 1"), group, "inner").select(
+        "kind", "old_id", "kept_id"
+    )
 
 
 def _of_kind(members: DataFrame, kind: str, id_column: str) -> DataFrame:
@@ -111,7 +113,9 @@ def _repoint_films(release: Release, removed: DataFrame) -> DataFrame:
     )
 
 
-def _repoint_links(release: Release, members: DataFrame, kind: str, partner: list[str]) -> DataFrame:
+def _repoint_links(
+    release: Release, members: DataFrame, kind: str, partner: list[str]
+) -> DataFrame:
     """Write the links of removed entries to a ``partner``; returns one row per link that moves."""
     table, column, condition = REFERENCES[kind]
     stored = release.table(table).filter(condition)
@@ -128,6 +132,8 @@ def _repoint_links(release: Release, members: DataFrame, kind: str, partner: lis
 
 def _written_references(release: Release) -> DataFrame:
     return stack(
-        release.table(table).filter(condition).selectExpr(f"'{kind}' AS kind", f"{column} AS old_id")
+        release.table(table).filter(condition).selectExpr(
+            f"'{kind}' AS kind", f"{column} AS old_id"
+        )
         for kind, (table, column, condition) in REFERENCES.items()
     )

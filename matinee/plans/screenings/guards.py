@@ -14,7 +14,7 @@ from matinee.operators.groups import last_per_key, top_per_key
 from matinee.operators.joins import attach, flag_matches, matched
 from matinee.plans.audit.cost_log import log_ratings
 from matinee.plans.audit.readers import RATER
-from matinee.plans.films.popularity import rerated
+from matinee.plans.films.popularity import rerated, screening_counts
 from matinee.plans.requests import unhandled
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse

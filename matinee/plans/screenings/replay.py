@@ -78,7 +78,9 @@ def _images(applied: DataFrame, screening: DataFrame) -> DataFrame:
     traced = look_back(applied, "screening_id", "seq", lasts={"left": left})
     old = F.when(F.isnull("left"), F.col("stored")).otherwise(F.col("left.row"))
     known = attach(traced, stored.select("screening_id", row.alias("stored")), "screening_id")
-    before = known.withColumn("old", old).dropna(subset="old").select("seq", "screening_id", "old.*")
+    before = known.withColumn("old", old).dropna(subset="old").select(
+        "seq", "screening_id", "old.*"
+    )
     return row_images(before, applied.filter(F.col("op") != DELETE).select(*before.columns))
 
 

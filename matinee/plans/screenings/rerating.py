@@ -51,7 +51,9 @@ def guarded_changes_rerate_audit(
             ratings = _ratings(gains, film, release.table("screening"))
             entries = log_ratings(release, ratings, [*ORDER, "film_id"])
             release.append(RERATINGS, entries)
-            release.upsert("film", materialize(last_per_key(entries, "film_id", "log_id")), ["film_id"])
+            release.upsert(
+                "film", materialize(last_per_key(entries, "film_id", "log_id")), ["film_id"]
+            )
     return warehouse.table(RERATINGS)
 
 

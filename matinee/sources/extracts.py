@@ -47,7 +47,9 @@ def _extract_of(table: str) -> str:
 
 def _delivery(spark: SparkSession, data_dir: str, table: str) -> tuple:
     path = extract_path(data_dir, _extract_of(table))
-    return spark.sparkContext.applicationId, files.qualified(spark, path), files.modified(spark, path)
+    return spark.sparkContext.applicationId, files.qualified(
+        spark, path
+    ), files.modified(spark, path)
 
 
 def opening_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,7 +58,9 @@ def opening_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     Its extract is verified first, once per application and delivery.
     """
     if table in LEDGERS:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in declared_schema(table))
+        nulls = (
+            f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in declared_schema(table)
+        )
         return spark.range(1).selectExpr(*nulls).limit(0)
     if table not in DELIVERED:
         raise KeyError(f"No table named {table} is declared or published")

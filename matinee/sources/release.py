@@ -87,7 +87,9 @@ class Release:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Its images are the rows that differ."""
         stored, old = self.warehouse.stored.get(name), self._state(name, rows)
-        self.load(name, rows, month_of=stored and stored.month_of, buckets=stored and stored.buckets)
+        self.load(
+            name, rows, month_of=stored and stored.month_of, buckets=stored and stored.buckets
+        )
         new = self._state(name)
 
         def difference() -> DataFrame:
@@ -215,7 +217,9 @@ class Release:
 
     def table(self, name: str) -> DataFrame:
         """A table as this release will publish it."""
-        return self._read(self._state(name)()) if name in self._writes else self.warehouse.table(name)
+        return self._read(
+            self._state(name)()
+        ) if name in self._writes else self.warehouse.table(name)
 
     def near(self, name: str, batch: DataFrame, key: str) -> DataFrame:
         """``Warehouse.near`` for a table as this release will publish it."""

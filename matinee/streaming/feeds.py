@@ -59,7 +59,9 @@ def follow(
         if prepare:
             _on_current_tables(warehouse, prepare)
         checkpoint = f"{warehouse.root}/streams/{name}/{generation:010d}"
-        _follow_until_reloaded(stream, warehouse, handle, poll_seconds, checkpoint, journal, generation)
+        _follow_until_reloaded(
+            stream, warehouse, handle, poll_seconds, checkpoint, journal, generation
+        )
         followed = generation
         warehouse.refresh()
 
@@ -138,7 +140,9 @@ def follow_in_order(
                 handle(warehouse, rows)
 
     sourced = stream.withColumn("_file", F.col("_metadata.file_path"))
-    follow(sourced, warehouse, name, handle_in_ranges, poll_seconds, journal=journal, prepare=prepare)
+    follow(
+        sourced, warehouse, name, handle_in_ranges, poll_seconds, journal=journal, prepare=prepare
+    )
 
 
 def _in_ranges(backlog: DataFrame, key: str, files_per_range: int | None) -> list[DataFrame]:

@@ -391,7 +391,9 @@ def serve_film_calls(tables):
         actors = people[fold(call.actor_name)]
         films = [film for studio in studios for genre in genres for film in by_pair[studio, genre]]
         if call.call_type == "register_film":
-            leads = [a.actor_id for a in actors if a.birth_date and str(a.birth_date) == call.birth_text]
+            leads = [
+                a.actor_id for a in actors if a.birth_date and str(a.birth_date) == call.birth_text
+            ]
             code = None
             if (fold(call.title), call.release_year) in titles:
                 code = 4
@@ -403,7 +405,9 @@ def serve_film_calls(tables):
             yield call.call_id, call.call_type, code, None, None
             continue
         if call.call_type == "actor_films":
-            films = [film for a in actors for genre in genres for film in by_role[a.actor_id, genre]]
+            films = [
+                film for a in actors for genre in genres for film in by_role[a.actor_id, genre]
+            ]
         elif len({film.studio_id for film in films}) > 1:
             films = []
         costs = [film.cost for film in films if film.cost is not None]

@@ -154,7 +154,7 @@ def rows_written(root: str, table: str, version: int | None = None) -> int:
 
 @contextmanager
 def written_plans(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
-    """Gather the physical plan, as ``text``, and the input ``files`` of every write in the block."""
+    """Gather the ``text`` of the physical plan and the input ``files`` of each write made."""
     plans = []
 
     def noting_writer(rows: DataFrame) -> DataFrameWriter:

@@ -98,7 +98,9 @@ def test_each_reader_sees_each_write_once_even_across_a_stop(spark, tmp_path, ro
         (replay_screening_changes, guarded_changes_rerate_audit),
     ],
 )
-def test_a_chain_does_the_same_whether_or_not_its_guard_ran_first(spark, odd_dir, tmp_path, guard, chain):
+def test_a_chain_does_the_same_whether_or_not_its_guard_ran_first(
+    spark, odd_dir, tmp_path, guard, chain
+):
     alone, after = str(tmp_path / "alone"), str(tmp_path / "after")
     chain(spark, odd_dir, alone, run_at=NOON)
     guard(spark, odd_dir, after)
@@ -155,7 +157,9 @@ def test_a_run_that_stops_is_finished_the_next_day(spark, odd_dir, root, clock,
     table, (log, films) = Warehouse(spark, odd_dir, root).table, audited_films(read_tables(odd_dir))
     columns = table("film").columns
     assert_same_rows(table("film"), [tuple(getattr(f, name) for name in columns) for f in films])
-    falls = [None not in (row.old_cost, row.new_cost) and row.old_cost > row.new_cost for row in log]
+    falls = [
+        None not in (row.old_cost, row.new_cost) and row.old_cost > row.new_cost for row in log
+    ]
     assert_same_rows(
         table("cost_log").selectExpr("title", "action = 'cost_decrease'", "changed_at"),
         [

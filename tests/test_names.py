@@ -1,4 +1,4 @@
-"""Names that are spelled in several ways: collations, merging namesakes and the mixed film calls."""
+"""Names in several spellings: collations, merging namesakes and the mixed film calls."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ BORN = dt.date(1990, 1, 1)
 @pytest.fixture(scope="module")
 def spellings(odd_dir, tmp_path_factory):
     """The odd tables twice: with one spelling of each name, and with many."""
-    luck, tables = random.Random(0), vars(read_tables(odd_dir))
+    luck, tables = random.Random(), vars(read_tables(odd_dir))
 
     def uniform(name):
         return name.rstrip(" ").title()
@@ -46,8 +46,12 @@ def spellings(odd_dir, tmp_path_factory):
         return luck.choice([str.lower, str.upper, str.title])(name) + " " * luck.randrange(3)
 
     def respelled(row, spell):
+        # A row that is delivered twice has to stay its own copy.
+        luck.seed(repr(row))
         is_name = {key for key in vars(row) if key == "title" or key.endswith("_name")}
-        return {key: spell(v) if key in is_name and v is not None else v for key, v in vars(row).items()}
+        return {
+            key: spell(v) if key in is_name and v is not None else v for key, v in vars(row).items()
+        }
 
     return [
         write_tables(
@@ -91,7 +95,9 @@ def test_lookups_answer_each_spelling_that_was_asked(spark, tmp_path):
     assert films_by_actor_genre(spark, data).isEmpty()
     found = films_by_actor_genre(spark, data, collation=IGNORE_CASE)
     assert_same_rows(found, [("éVA", genre, "Dawn", 10, 1) for genre in genres[:2]])
-    for collation, means in {IGNORE_CASE: [15, 15, None, None], "UNICODE_CI_AI": [None, 10, None, 10]}.items():
+    for collation, means in {
+        IGNORE_CASE: [15, 15, None, None], "UNICODE_CI_AI": [None, 10, None, 10]
+    }.items():
         answers = avg_cost_by_genre_studio(spark, data, collation=collation)
         assert answers.dtypes[:2] == [("genre_name", "string"), ("studio_name", "string")]
         assert_same_rows(answers.select("genre_name", "avg_cost"), zip(genres, means))
@@ -111,8 +117,12 @@ CATALOGUE = {
 
 
 def test_a_new_name_is_stored_as_its_first_call_spelled_it(spark, tmp_path, root):
-    calls = [registration(1, "One", "New Co"), registration(2, "TWO ", "NEW CO"), registration(3, "two")]
-    calls += [call(n, "add_drink", drink_name=name, menu_id=n) for n, name in [(5, "ale "), (4, "aLe")]]
+    calls = [
+        registration(1, "One", "New Co"), registration(2, "TWO ", "NEW CO"), registration(3, "two")
+    ]
+    calls += [
+        call(n, "add_drink", drink_name=name, menu_id=n) for n, name in [(5, "ale "), (4, "aLe")]
+    ]
     data = write_tables(tmp_path, routine_call=calls, **CATALOGUE)
     register_films_by_budget(spark, data, root, collation=IGNORE_CASE, rate_and_log=True)
     add_drinks_to_menus(spark, data, root, collation=IGNORE_CASE)
@@ -121,7 +131,9 @@ def test_a_new_name_is_stored_as_its_first_call_spelled_it(spark, tmp_path, root
     assert_same_rows(table("drink").select("drink_id", "drink_name"), [(1, "aLe")])
     new_films = table("film").filter("film_id > 1").select("title", "studio_id", "popularity")
     assert_same_rows(new_films, [("One", 2, 1), ("TWO ", 2, 1)])
-    assert_same_rows(table("cost_log").select("film_id", "cause"), [(n, "registration") for n in (2, 3)])
+    assert_same_rows(
+        table("cost_log").select("film_id", "cause"), [(n, "registration") for n in (2, 3)]
+    )
 
 
 def test_each_film_call_sees_the_registrations_before_it(spark, tmp_path, root):
@@ -132,9 +144,13 @@ def test_each_film_call_sees_the_registrations_before_it(spark, tmp_path, root):
     orphans = {"film_cast": [(1, 2)], "screening": [(1, 3, 1)]}
     for delivered in (4, 5, 5):
         open_calls = [row for row in calls if row["call_id"] <= delivered]
-        data = write_tables(tmp_path / str(delivered), routine_call=open_calls, **orphans, **CATALOGUE)
+        data = write_tables(
+            tmp_path / str(delivered), routine_call=open_calls, **orphans, **CATALOGUE
+        )
         answers = serve_film_calls(spark, data, root, quota=1, run_at=NOON).drop("call_type")
-    expected = [(1, 0, 1, 11), (2, 0, None, None), (3, 0, 2, 20), (4, 4, None, None), (5, None, 1, 30)]
+    expected = [
+        (1, 0, 1, 11), (2, 0, None, None), (3, 0, 2, 20), (4, 4, None, None), (5, None, 1, 30)
+    ]
     assert_same_rows(answers, expected)
     table = Warehouse(spark, data, root).table
     assert_same_rows(table("film"), [*CATALOGUE["film"], (4, "Dusk ", 30, 2018, 1, 1, 1)])
@@ -159,14 +175,18 @@ def namesakes(tmp_path):
 
 
 def test_merging_namesakes_repoints_their_references_once(spark, namesakes, root):
-    report = [("studio", 2, 1, 1, 0), ("drink", 2, 1, 1, 0), ("drink", 3, 1, 1, 1), ("actor", 2, 1, 4, 1)]
+    report = [
+        ("studio", 2, 1, 1, 0), ("drink", 2, 1, 1, 0), ("drink", 3, 1, 1, 1), ("actor", 2, 1, 4, 1)
+    ]
     for _ in range(2):
         assert_same_rows(merge_duplicate_names(spark, namesakes, root), report)
     table = Warehouse(spark, namesakes, root).table
     assert_same_rows(table("studio"), [(1, "Acme"), (3, " Acme")])
     assert_same_rows(table("drink"), [(1, "Tea", "kept", None)])
     assert_same_rows(table("actor").select("actor_id"), [(1,), (3,), (4,)])
-    assert_same_rows(table("film")["studio_id", "genre_id", "popularity"], [(1, 2, 9), (3, None, None)])
+    assert_same_rows(
+        table("film")["studio_id", "genre_id", "popularity"], [(1, 2, 9), (3, None, None)]
+    )
     assert_same_rows(table("film_cast"), [(1, 1), (1, 2), (1, 2), (1, None), (1, None)])
     assert_same_rows(table("menu_entry").drop("units"), [(7, "drink", 1, 20), (7, "dish", 2, 40)])
     assert_same_rows(table("dropped_menu_entry"), [(7, "drink", 3, 30, None, 1)])

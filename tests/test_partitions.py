@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from matinee.functions.ranges import range_number
 from matinee.plans.audit.cost_log import log_updates
@@ -103,7 +102,9 @@ def test_rerating_one_film_writes_one_partition_and_none_writes_nothing(spark, t
     )
     with small_partitions(spark, 100):
         load_film_catalog(spark, data, root)
-        assert_same_rows(popularity_on_insert(spark, data, root).filter("touched"), [(512, True, 1)])
+        assert_same_rows(
+            popularity_on_insert(spark, data, root).filter("touched"), [(512, True, 1)]
+        )
         assert popularity_on_delete(spark, data, root).filter("touched").isEmpty()
     assert 0 < rows_written(root, "film", 2) <= 120
     assert rows_written(root, "film", 3) == rows_written(root, "screening", 3) == 0
@@ -138,11 +139,15 @@ def test_bucketed_tables_are_counted_and_joined_by_film_without_a_shuffle(spark,
     load_film_catalog(spark, odd_dir, bucketed, buckets=3)
     for root in (plain, bucketed):
         popularity_on_delete(spark, odd_dir, root)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), written_plans(spark) as plans:
+    with configured(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": -1}
+    ), written_plans(spark) as plans:
         tiers = rate_popularity(spark, odd_dir, bucketed)
         table = Warehouse(spark, odd_dir, bucketed).table
         table("film_cast").join(table("film"), "film_id").write.format("noop").mode("append").save()
-    readers = [plan.text for plan in plans if "screening_id" in plan.text or "actor_id" in plan.text]
+    readers = [
+        plan.text for plan in plans if "screening_id" in plan.text or "actor_id" in plan.text
+    ]
     assert len(readers) == 2
     assert all("Bucketed: true" in text and "Exchange" not in text for text in readers)
     assert_same_rows(tiers, rate_popularity(spark, odd_dir, plain))

@@ -71,11 +71,17 @@ def test_overlapping_chains_and_late_entries_in_several_lanes(spark, tmp_path, w
         name = names[n % 3] if n % 4 else f"Branch {n % 11}"
         calls.append(call(2 * n, "raise_drinks", restaurant_name=name, price=n * 37 % 90))
         if n % 9 == 0:
-            calls.append(call(2 * n + 1, "add_drink", drink_name=f"Tea {n}", menu_id=n % 13, price=n % 7))
+            calls.append(
+                call(2 * n + 1, "add_drink", drink_name=f"Tea {n}", menu_id=n % 13, price=n % 7)
+            )
     data = write_tables(
         tmp_path,
-        lookup_entry=branches(menus) + [(100 + n, "restaurant", "Franchise", n) for n in menus[::2]],
-        menu_entry=[(n, "drink", d, d * 5 - n or None) for n in menus for d in range(4 if n else 30)],
+        lookup_entry=branches(menus) + [
+            (100 + n, "restaurant", "Franchise", n) for n in menus[::2]
+        ],
+        menu_entry=[
+            (n, "drink", d, d * 5 - n or None) for n in menus for d in range(4 if n else 30)
+        ],
         routine_call=calls,
     )
     with small_tasks(spark, 20):

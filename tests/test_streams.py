@@ -217,7 +217,13 @@ def test_the_ranges_of_a_backlog_read_each_row_once(spark, tmp_path, root, files
 
     feed, warehouse = read_feed(spark, str(tmp_path), "cart"), Warehouse(spark, tmp_path, root)
     follow_in_order(
-        feed, warehouse, "carts", handle, journal="seen", key="cart_id", files_per_batch=files_per_batch
+        feed,
+        warehouse,
+        "carts",
+        handle,
+        journal="seen",
+        key="cart_id",
+        files_per_batch=files_per_batch,
     )
     assert served == list(range(1600))
     assert sum(read) == 1600 or files_per_batch == 16

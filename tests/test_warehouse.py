@@ -101,7 +101,9 @@ def test_appending_copies_no_stored_rows_and_fills_defaults(spark, extracts, roo
     with warehouse.release() as release:
         release.append("film", frame(spark, "film_id BIGINT", [(2,)]))
     assert_same_rows(warehouse.table("film").select("film_id", "popularity"), [(1, 9), (2, 0)])
-    assert {name: rows_written(root, name) for name in warehouse.stored} == {"film": 1, "film_image": 1}
+    assert {name: rows_written(root, name) for name in warehouse.stored} == {
+        "film": 1, "film_image": 1
+    }
 
 
 def test_small_changes_apply_in_order_and_leave_one_folder(spark, extracts, root):
