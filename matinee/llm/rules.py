@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -166,7 +167,7 @@ def _places(values: Column | str) -> Column:
     return F.slice(F.sequence(F.lit(0), F.size(values)), 1, F.size(values))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed a single time even where a lambda refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -249,29 +250,44 @@ def _allowed(limit: float, bins: Column, observations: Column) -> Column:
     return F.sqrt(limit**2 + 2 * chance)
 
 
+def _pooled(shares: Column) -> Column:
+    """The share of all common words together, and that of the others."""
+    others = F.element_at(shares, -1)
+    return F.array(1 - others, others)
+
+
 def _compare(reference: Column, limits: Limits) -> Column:
-    """A row's two distances from a reference, after its ``strain``: above 1 it fails a test."""
-    distances = F.struct(
-        jensen_shannon(_character_shares(), reference.characters).alias("character_distance"),
-        jensen_shannon(_word_shares(reference.common), reference.words).alias("word_distance"),
-    )
-    tests = {
-        "character_distance": (reference.characters, _characters(), limits.min_characters),
-        "word_distance": (reference.words, F.col("n_words"), limits.min_words),
-    }
+    """A row's two distances from a reference, after its ``strain``: above 1 it fails a test.
+
+    A short text has too few words for so many bins to show anything. So its common words are also
+    tested as one bin. That distance is never the larger one, but chance adds far less to it.
+    """
+
+    def distances(words: Column) -> Column:
+        return F.struct(
+            jensen_shannon(_character_shares(), reference.characters).alias("characters"),
+            jensen_shannon(words, reference.words).alias("words"),
+            jensen_shannon(_pooled(words), _pooled(reference.words)).alias("pooled"),
+        )
 
     def judged(found: Column) -> Column:
-        strains = (
-            F.when(size >= least, found[name] / _allowed(getattr(limits, name), F.size(bins), size))
-            for name, (bins, size, least) in tests.items()
+        words = F.when(F.col("n_words") >= limits.min_words, F.col("n_words"))
+        characters = F.when(_characters() >= limits.min_characters, _characters())
+        classes = F.size(reference.characters)
+        strain = F.greatest(
+            found.characters / _allowed(limits.character_distance, classes, characters),
+            found.words / _allowed(limits.word_distance, F.size(reference.words), words),
+            found.pooled / _allowed(limits.word_distance, F.lit(2), words),
+            F.lit(0.0),
         )
         return F.struct(
-            F.greatest(*strains, F.lit(0.0)).alias("strain"),
-            *(found[name].alias(name) for name in reversed(tests)),
+            strain.alias("strain"),
+            found.words.alias("word_distance"),
+            found.characters.alias("character_distance"),
             reference.lang.alias("nearest_lang"),
         )
 
-    return _once(distances, judged)
+    return _once(_once(_word_shares(reference.common), distances), judged)
 
 
 def _constant(references: list[Reference]) -> Column:

@@ -53,9 +53,9 @@ def test_the_fit_lowers_the_textbook_risk_along_the_true_gradient():
         return np.mean(1 / (1 + np.exp(label * rows @ theta)))
 
     def risk(theta):
-        return 0.6 * loss(good, theta, 1) + max(
-            0, loss(mixed, theta, -1) - 0.6 * loss(good, theta, -1)
-        )
+        on_bad = max(0, loss(mixed, theta, -1) - 0.6 * loss(good, theta, -1))
+        decay = 0.1 / np.sqrt(len(good)) * np.sum((theta * good.std(axis=0)) ** 2) / 2
+        return 0.6 * loss(good, theta, 1) + on_bad + decay
 
     for label, theta in zip((1, -1), luck.normal(size=(2, 4))):
         steps = 1e-6 * np.eye(4)
