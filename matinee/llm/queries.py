@@ -179,7 +179,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts, its distance from the nearest language, and whether it is kept."""
+    """Every document's counts, its distances from its language, and whether it is kept."""
     return judge_documents(read_table(spark, data_dir, "documents"))
 
 

@@ -81,7 +81,7 @@ def judge_documents(
     references = learn_references(profiles, vocabulary, limits, min_reference_documents)
     judged = apply_references(profiles, references, limits)
     return judged.select(
-        "doc_id", *BASE_COLUMNS, "kept", "nearest_lang", "character_distance", "word_distance"
+        "doc_id", *BASE_COLUMNS, "kept", "reference_lang", "character_distance", "word_distance"
     )
 
 
@@ -120,7 +120,9 @@ def profile_documents(docs: DataFrame, vocabulary: dict[str, list[str]]) -> Data
             {
                 "words": _words(F.col("text")),
                 "lines": lines,
-                "rare": F.regexp_replace("text", f"[{_PLAIN}]+", ""),
+                "rare": F.regexp_replace(
+                    F.regexp_replace("text", "[a-z ]+", ""), f"[{_PLAIN}]+", ""
+                ),
             }
         )
         .withColumns(
@@ -156,7 +158,7 @@ def profile_documents(docs: DataFrame, vocabulary: dict[str, list[str]]) -> Data
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _total(values: Column | str) -> Column:
@@ -184,25 +186,28 @@ def _run_lengths(ordered: Column) -> Column:
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Hashes only rule repeats out; windows are compared by their words."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+    """Add ``n_repeat_words``.
 
-    def has_equal_hashes(hashes: Column) -> Column:
-        windows = F.transform(
-            starts, lambda start: F.xxhash64(F.slice(hashes, start, WINDOW_WORDS))
-        )
-        return F.size(F.array_distinct(windows)) <= F.size(words) - WINDOW_WORDS
+    A hash of three of its words sets most windows apart. The others are compared word for word.
+    Each step is a column of its own, since all that stands under a lambda is interpreted.
+    """
+    words, keys, ordered, placed = map(F.col, ("words", "keys", "ordered", "placed"))
+
+    def key(start: Column) -> Column:
+        return F.hash(words[start], words[start + 3], words[start + (WINDOW_WORDS - 1)])
+
+    def start_at(place: Column) -> Column:
+        return placed[place].bitwiseAND(0xFFFFFFFF).cast("int") + 1
 
     def window(start: Column) -> Column:
         text = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
         return F.struct(text.alias("text"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
+    def repeated_starts(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return one.text.isin(F.get(ordered, place - 1).text, F.get(ordered, place + 1).text)
+            return one.text.isin(F.get(windows, place - 1).text, F.get(windows, place + 1).text)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+        return F.sort_array(F.filter(windows, has_twin).start)
 
     def covered(repeated: Column) -> Column:
         size = F.lit(WINDOW_WORDS)
@@ -210,10 +215,21 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
             F.transform(repeated, lambda at, n: F.least(F.get(repeated, n + 1) - at, size))
         )
 
-    may_repeat = _once(F.transform(words, lambda word: F.xxhash64(word)), has_equal_hashes)
-    repeats = _once(_once(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    count = F.when(F.size(words) <= WINDOW_WORDS, 0).when(may_repeat, repeats).otherwise(0)
-    return rows.withColumn("n_repeat_words", count.cast("long"))
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    any_equal = F.size(F.array_distinct(keys)) < F.size(keys)
+    with_starts = F.transform(keys, lambda one, start: F.shiftleft(one.cast("long"), 32) + start)
+    ties = F.filter(
+        F.sequence(F.lit(1), F.size(ordered) - 1), lambda n: ordered[n] == ordered[n - 1]
+    )
+    suspects = F.flatten(F.transform(ties, lambda n: F.array(start_at(n - 1), start_at(n))))
+    windows = F.sort_array(F.transform(F.array_distinct(suspects), window))
+    repeats = F.when(ordered.isNotNull(), _once(_once(windows, repeated_starts), covered))
+    return (
+        rows.withColumn("keys", F.when(F.size(words) > WINDOW_WORDS, F.transform(starts, key)))
+        .withColumn("ordered", F.when(any_equal, F.sort_array(keys)))
+        .withColumn("placed", F.when(ordered.isNotNull(), F.sort_array(with_starts)))
+        .withColumn("n_repeat_words", or_zero(repeats).cast("long"))
+    )
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -284,7 +300,7 @@ def _compare(reference: Column, limits: Limits) -> Column:
             strain.alias("strain"),
             found.words.alias("word_distance"),
             found.characters.alias("character_distance"),
-            reference.lang.alias("nearest_lang"),
+            reference.lang.alias("reference_lang"),
         )
 
     return _once(_once(_word_shares(reference.common), distances), judged)
@@ -297,6 +313,11 @@ def _constant(references: list[Reference]) -> Column:
     )
 
 
+def _against_own(references: list[Reference], limits: Limits) -> Column:
+    own = F.filter(_constant(references), lambda reference: reference.lang == F.col("lang"))
+    return F.get(F.transform(own, lambda reference: _compare(reference, limits)), 0)
+
+
 def learn_references(
     profiles: DataFrame, vocabulary: dict[str, list[str]], limits: Limits, min_documents: int
 ) -> list[Reference]:
@@ -324,19 +345,20 @@ def learn_references(
 
     sound = profiles.filter(F.isnotnull("lang") & ~F.col("base_failed"))
     rough = means(sound)
-    own = F.filter(_constant(list(rough.values())), lambda other: other.lang == F.col("lang"))
-    typical = sound.filter(F.exists(own, lambda reference: _compare(reference, limits).strain <= 1))
+    typical = sound.filter(_against_own(list(rough.values()), limits).strain <= 1)
     return list((rough | means(typical)).values())
 
 
 def apply_references(profiles: DataFrame, references: list[Reference], limits: Limits) -> DataFrame:
-    """Add ``kept``, and the ``nearest_lang`` with its ``character_distance`` and ``word_distance``.
+    """Add ``kept``, the ``reference_lang``, and the ``character_distance`` and ``word_distance``.
 
-    A text is kept if it passes the base rules and is within the limits of some language, so a
-    wrong label does it no harm. Without references only the base rules apply. The other three
-    columns are then null, as they are for a text without words.
+    A text is kept if it passes the base rules and is within the limits of its own language or else
+    of the nearest, so a wrong label does it no harm. Without references only the base rules apply.
+    The other three columns are then null, as they are for a text without words.
     """
     nearest = F.array_min(F.transform(_constant(references), lambda one: _compare(one, limits)))
-    compared = profiles.withColumn("nearest", F.when(F.col("n_words") > 0, nearest))
+    own = _against_own(references, limits)
+    chosen = _once(own, lambda found: F.when(found.strain <= 1, found).otherwise(nearest))
+    compared = profiles.withColumn("nearest", F.when(F.col("n_words") > 0, chosen))
     kept = ~F.col("base_failed") & (or_zero("nearest.strain") <= 1)
     return compared.select(*profiles.columns, kept.alias("kept"), "nearest.*").drop("strain")

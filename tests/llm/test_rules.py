@@ -118,7 +118,7 @@ def test_junk_goes_but_short_and_mislabelled_texts_stay(spark):
     }
     assert {doc_id for doc_id, row in judged.items() if not row.kept} == {102, 103, 104, 105}
     assert not any(row.base_failed for row in judged.values())
-    assert judged[100].nearest_lang == "yy"
+    assert judged[100].reference_lang == "yy"
 
 
 def test_a_test_is_waived_below_its_minimum_length(spark):
@@ -136,7 +136,7 @@ def test_without_references_only_the_base_rules_apply(spark):
     assert judge_documents(table(spark, LABELLED, [])).isEmpty()
     judged = judge_documents(table(spark, LABELLED, [(1, None, prose(1, 30)), (2, None, "few")]))
     assert_same_rows(
-        judged.select("doc_id", "kept", "nearest_lang"), [(1, True, None), (2, False, None)]
+        judged.select("doc_id", "kept", "reference_lang"), [(1, True, None), (2, False, None)]
     )
 
 
