@@ -8,14 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many cuts are written out as nested comparisons, which Spark compiles.
+MAX_WRITTEN_CUTS = 63
+
 
 def range_number(value: Column, cuts: Sequence, kind: str = "bigint") -> Column:
     """How many of the ascending ``cuts``, of the SQL type ``kind``, the value has reached.
 
-    It is a binary search in one constant, so thousands of cuts make no larger plan than two.
+    It is a binary search. Many cuts are held in one constant, so the plan stays small.
     """
     if not cuts:
         return F.lit(0)
+    if kind == "bigint" and len(cuts) <= MAX_WRITTEN_CUTS:
+        return _written_out(value, cuts, 0)
     listed = F.from_json(F.lit(json.dumps(cuts)), f"array<{kind}>")
 
     def advance(passed: Column, step: Column) -> Column:
@@ -23,3 +28,13 @@ def range_number(value: Column, cuts: Sequence, kind: str = "bigint") -> Column:
 
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
     return F.aggregate(steps, F.lit(0), advance)
+
+
+def _written_out(value: Column, cuts: Sequence[int], passed: int) -> Column | int:
+    if not cuts:
+        return passed
+    middle = len(cuts) // 2
+    above = _written_out(value, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(value >= cuts[middle], above).otherwise(
+        _written_out(value, cuts[:middle], passed)
+    )

@@ -50,7 +50,7 @@ def raise_prices(entries: DataFrame, calls: DataFrame, restaurant: DataFrame) ->
     Where menus differ in other names than those of their chain, its calls are shared instead.
     """
     calls = materialize(calls.dropna().distinct())
-    names = _called_names(calls, restaurant)
+    names = materialize(_called_names(calls, restaurant))
     is_chain = F.col("is_chain")
     menus = names.groupBy("menu_id").agg(
         _name_set(F.lit(True)).alias("name_set"),
@@ -66,7 +66,7 @@ def raise_prices(entries: DataFrame, calls: DataFrame, restaurant: DataFrame) ->
     )
     leads = menus.filter("menu_id = lead")
     if sharing:
-        pooled, leads = _share_chain_rises(materialize(pooled), leads, calls, materialize(names))
+        pooled, leads = _share_chain_rises(materialize(pooled), leads, calls, names)
     risen = apply_rises(pooled, _rises_of(calls, matched(names, leads, "menu_id", unique=True)))
     return risen.withColumn("menu_id", F.col("own_menu")).drop("own_menu", "lead")
 

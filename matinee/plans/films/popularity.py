@@ -132,8 +132,10 @@ def popularity_on_insert(
         firsts = first_per_key(inserts, "screening_id", "seq")
         stored = warehouse.near("screening", inserts, "screening_id")
         taken = matched(stored, firsts, "screening_id", unique=True)
-        release.append("screening", materialize(unmatched(firsts, taken, "screening_id")))
-        _refresh_tiers(release)
+        added = materialize(unmatched(firsts, taken, "screening_id"))
+        release.append("screening", added)
+        release.skip_images("screening", RATER)
+        _refresh_tiers(release, added, warehouse.table("screening").unionByName(added.drop("seq")))
     return _refresh_report(warehouse)
 
 
@@ -149,20 +151,20 @@ def popularity_on_delete(
     deletes = changes_of(warehouse.table("screening_change"), DELETE).select("seq", "screening_id")
     with warehouse.release(cause="screening_delete") as release:
         deletes = take_requests(deletes, warehouse, release, "served_screening_delete", "seq")
-        release.delete("screening", materialize(deletes.select("screening_id").distinct()))
-        _refresh_tiers(release)
+        release.delete("screening", deletes.select("screening_id").distinct())
+        remaining = unmatched(warehouse.table("screening"), deletes, "screening_id")
+        _refresh_tiers(release, release.take_images("screening", RATER, release.cause), remaining)
     return _refresh_report(warehouse)
 
 
-def _refresh_tiers(release: Release) -> None:
-    """Rate the films in this release's screening images. No other film's partition is written."""
-    touched = release.take_images("screening", RATER, release.cause)
+def _refresh_tiers(release: Release, touched: DataFrame | None, screening: DataFrame) -> None:
+    """Rate the films of the ``touched`` screenings. No other film's partition is written."""
     if touched is None:
         release.forget("rerated_film")
         return
     film = release.near("film", touched, "film_id")
     release.replace(
-        "rerated_film", rerated(film.select("film_id"), touched, release.table("screening"))
+        "rerated_film", rerated(film.select("film_id"), touched, screening)
     )
     tiers = release.table("rerated_film")
     if release.added_count("rerated_film"):

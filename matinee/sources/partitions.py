@@ -27,6 +27,9 @@ MONTH, RANGE = "month", "range"
 UNDATED = "undated"
 LOWEST_KEY = -(1 << 63)
 
+# The cuts of an oversized partition come from about this many of its keys per piece.
+SAMPLES_PER_PIECE = 1024
+
 # Besides its ids, these columns of a folder have their lowest and highest value noted.
 BOUNDED_COLUMNS = {("seq", "bigint"), ("release", "bigint"), ("cause", "string")}
 
@@ -140,11 +143,12 @@ def _further_cuts(table: StoredTable, rows: DataFrame, cuts: list[Cut], largest:
         return []
     key, steps = RANGE_KEYS[table.name], 4 * math.ceil(largest / wanted)
     shares = F.from_json(F.lit(str([step / steps for step in range(steps)])), "array<double>")
+    drawn = min(wanted, SAMPLES_PER_PIECE)
     oversized = (
-        _placed(table, rows, cuts)
+        _placed(table, rows.select(placing_columns(table)).sample(drawn / wanted, seed=0), cuts)
         .groupBy(MONTH, RANGE)
         .agg(
-            F.ceil(F.count("*") / wanted).alias("pieces"),
+            F.ceil(F.count("*") / drawn).alias("pieces"),
             F.min(key),
             F.max(key),
             F.percentile_approx(key, shares, 4 * steps),

@@ -37,7 +37,7 @@ def paths(warehouse: Warehouse, name: str) -> set[str]:
     return {part.path for part in warehouse.stored[name].parts}
 
 
-@pytest.mark.parametrize("cuts", [[], [0], [-(2**62), -1, 3, 4, 2**62 + 1]])
+@pytest.mark.parametrize("cuts", [[], [0], [-(2**62), -1, 3, 4, 2**62 + 1], [*range(-90, 90, 2)]])
 def test_a_value_finds_its_range(spark, cuts):
     values = [-(2**63), -(2**62), -1, 0, 3, 5, 2**62, 2**63 - 1]
     rows = frame(spark, "value BIGINT", [(value,) for value in [*values, None]])
