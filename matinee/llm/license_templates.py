@@ -1,7 +1,12 @@
-"""Well-known licence notices, and the passages that tell the common licence texts apart."""
+"""The common licences: whole texts, standard headers, telling passages and short notices.
+
+The texts and headers are the published ones, kept as ``license_texts/<license>.<template>.txt``.
+They are data to search for, and say nothing about the terms of this library.
+"""
 
 from __future__ import annotations
 
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -13,7 +18,14 @@ class Template(NamedTuple):
     text: str
 
 
-COMMON_TEMPLATES = (
+def _published() -> tuple[Template, ...]:
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+    return tuple(Template(*file.name.rsplit(".", 2)[:2], file.read_text("utf-8")) for file in files)
+
+
+PUBLISHED_TEXTS = _published()
+
+NOTICES = (
     Template("AGPL-3.0", "name", "GNU Affero General Public License, version 3"),
     Template("AGPL-3.0", "tag", "SPDX-License-Identifier: AGPL-3.0"),
     Template("All-Rights-Reserved", "notice", "All rights reserved."),
@@ -88,3 +100,5 @@ COMMON_TEMPLATES = (
         "This is free and unencumbered software released into the public domain.",
     ),
 )
+
+COMMON_TEMPLATES = NOTICES + PUBLISHED_TEXTS

@@ -4,6 +4,13 @@ Templates are sorted into scales by length. Each scale cuts the documents into o
 just long enough to hold any of its templates, which puts a floor under the Jaccard similarity of
 a window and a template that it contains. The number of MinHash bands follows from that floor.
 The templates that a window's bands retrieve are then verified by exact shingle containment.
+
+The signature is Broder's (1997): the k smallest values of one hash, which cost one sort instead of
+k hashes per shingle. Each value is a band of one row. Two sets of similarity J collide unless none
+of the k smallest of their union is in both, which has a probability of at most (1 - J) ** k.
+Unrelated texts have next to no shingle in common, so wider bands would reject nothing more.
+
+Every window of every text is signed from its own shingles. Only verified matches are shuffled.
 """
 
 from __future__ import annotations
@@ -15,17 +22,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import document_key
 from matinee.llm.license_templates import COMMON_TEMPLATES, Template
-from matinee.operators.joins import attach
 from matinee.sources.scratch import materialize
 
 # These bound all that is broadcast: the templates' shingles and band keys.
 MAX_TEMPLATES = 10_000
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
-ROWS_PER_BAND = 2
-
 # A passage may be this much longer than its template, for names and years filled in.
 STRETCH = 1.25
 
@@ -47,7 +50,8 @@ def scan_licenses(
     The columns are ``doc_id``, ``license``, ``template``, the best window's ``containment``, and
     the words that match there, from ``start_word`` (counted from 0) up to ``end_word``. The
     earliest window wins a tie. Null and empty texts and templates match nothing. Rows with the
-    same ``doc_id``, null included, are scanned apart and reported together.
+    same ``doc_id``, null included, are scanned apart and reported together. An empty table gives
+    no rows, and other columns are ignored.
     """
     if len(templates) > MAX_TEMPLATES:
         raise ValueError(f"At most {MAX_TEMPLATES} templates can be scanned for at once")
@@ -57,15 +61,8 @@ def scan_licenses(
         raise ValueError("Expected shingles of a word or more, and shares between 0 and 1")
 
     index = _index(docs.sparkSession, templates, shingle_words, min_containment, miss_probability)
-    windows = materialize(_windows(docs, index))
-    matches = attach(windows, _verified(windows, index), ["scale", "shingles"], "inner")
-    places = F.filter("hits", lambda hit: F.array_contains("shared", hit.shingle)).position
-    finding = F.struct(
-        (-F.col("containment")).alias("weakness"),
-        F.array_min(places).alias("start_word"),
-        (F.array_max(places) + F.col("scale.width")).alias("end_word"),
-    )
-    best = matches.groupBy("key.doc_id", "license", "template").agg(F.min(finding).alias("best"))
+    matches = _verified(_candidates(_windows(docs, index), index))
+    best = matches.groupBy("doc_id", "license", "template").agg(F.min("finding").alias("best"))
     return best.select(
         "doc_id",
         "license",
@@ -76,8 +73,39 @@ def scan_licenses(
     )
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _word_hashes(text: str) -> Column:
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _shingled(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each row once per ``width``, with its hashed ``shingles`` and ``words`` count for its text.
+
+    A shingle's hash extends that of the shingle one word shorter, so all widths share the work.
+    """
+    kept = [name for name in texts.columns if name != "text"]
+    rows = texts.select(*kept, _word_hashes("text").alias("width1"))
+    count = F.size("width1")
+    for width in range(2, max(widths) + 1):
+        last_words = F.slice("width1", width, count)
+        longer = F.zip_with(f"width{width - 1}", last_words, lambda a, b: F.xxhash64(a, b))
+        rows = rows.withColumn(f"width{width}", longer)
+    by_width = (
+        F.struct(
+            F.lit(width).alias("width"),
+            count.alias("words"),
+            F.slice(f"width{width}", 1, F.greatest(count - width + 1, F.lit(0))).alias("shingles"),
+        )
+        for width in widths
+    )
+    return rows.select(*kept, F.inline(F.array(*by_width)))
+
+
+def _signature(shingles: Column) -> Column:
+    """The smallest distinct hashes, one per band. Short windows have no more, and need no sort."""
+    bands = F.col("scale.bands")
+    smallest = F.slice(F.array_distinct(F.sort_array(shingles)), 1, bands)
+    return F.when(F.col("scale.length") <= bands, shingles).otherwise(smallest)
 
 
 def _index(
@@ -91,99 +119,96 @@ def _index(
 
     A scale has the ``width`` of its shingles in words, the ``length`` and ``stride`` of its
     windows in shingles, its number of ``bands``, and the ``fewest`` shingles of any match.
+    Each template also has a ``number`` and a ``signature``.
     """
     listed = F.from_json(
         F.lit(json.dumps([template._asdict() for template in templates])),
         "array<struct<license: string, template: string, text: string>>",
     )
-    shingles = F.transform(
-        F.sequence(F.lit(1), F.size("words") - F.col("width") + 1),
-        lambda start: F.xxhash64(F.slice("words", start, F.col("width"))),
-    )
-    span = F.pow(F.lit(2), F.ceil(F.log2(F.floor(F.size(shingles) * STRETCH)))).cast("int")
+    span = F.pow(F.lit(2), F.ceil(F.log2(F.floor(F.size("shingles") * STRETCH)))).cast("int")
     needed = F.greatest(F.ceil(F.round(F.size("wanted") * min_containment, 9)), F.lit(1))
-    stride = F.ceil(F.col("span") / 2)
+    stride = F.ceil(F.col("span") / 2).cast("int")
     length = F.col("span") + stride - 1
     lowest_jaccard = needed / (length + F.size("wanted") - needed)
     bands = F.when(lowest_jaccard == 1, 1).otherwise(
-        F.ceil(math.log(miss_probability) / F.log1p(-(lowest_jaccard**ROWS_PER_BAND)))
+        F.ceil(math.log(miss_probability) / F.log1p(-lowest_jaccard))
     )
     peers = Window.partitionBy("width", "span")
     scale = F.struct(
         "width",
         length.alias("length"),
         stride.alias("stride"),
-        F.max(bands).over(peers).alias("bands"),
+        F.max(bands).over(peers).cast("int").alias("bands"),
         F.min(needed).over(peers).alias("fewest"),
     )
+    texts = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("number", "entry"))
     return materialize(
-        spark.range(1, numPartitions=1)
-        .select(F.inline(listed))
-        .withColumn("words", _words("text"))
-        .filter(F.size("words") > 0)
-        .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-        .withColumns({"span": span, "wanted": F.array_distinct(shingles)})
-        .select("license", "template", "wanted", needed.alias("needed"), scale.alias("scale"))
+        _shingled(texts.select("number", "entry.*"), range(1, shingle_words + 1))
+        .filter(F.col("words") > 0)
+        .filter(F.col("width") == F.least("words", F.lit(shingle_words)))
+        .withColumns({"span": span, "wanted": F.array_distinct("shingles")})
+        .withColumns({"needed": needed, "scale": scale})
+        .select("number", "license", "template", "wanted", "needed", "scale")
+        .withColumn("signature", _signature(F.col("wanted")))
     )
 
 
 def _windows(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """Windows of a ``scale``, with their ``hits`` by position and their distinct ``shingles``.
+    """The ``start`` of each window of each ``scale``, beside all ``shingles`` of its text.
 
-    A shingle that no template of the scale has adds to no containment, and leaving it out only
-    raises the window's similarity to each of them. So ordinary prose is never shuffled or banded.
+    Windows go on until one reaches the end. A text too short for any match at a scale has none.
     """
-    widths = [row.width for row in index.select("scale.width").distinct().collect()] or [1]
-    known = index.select("scale", F.explode("wanted").alias("shingle")).distinct()
-    shifted = (
-        F.slice("words", shift + 1, F.size("words")).alias(f"word{shift}")
-        for shift in range(max(widths))
-    )
-    hashes = (F.xxhash64(*(f"run.word{shift}" for shift in range(width))) for width in widths)
-    first = F.floor((F.col("position") - F.col("scale.length")) / F.col("scale.stride")) + 1
-    last = F.floor(F.col("position") / F.col("scale.stride"))
+    scales = index.select("scale", "scale.width").distinct()
+    widths = sorted({row.width for row in scales.collect()}) or [1]
+    stride = F.col("scale.stride")
+    last_start = F.greatest(F.size("shingles") - F.col("scale.length") + stride - 1, F.lit(0))
     return (
-        docs.select(document_key().alias("key"), _words("text").alias("words"))
-        .select("key", F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
-        .select("key", "position", F.explode(F.array(*hashes)).alias("shingle"))
-        .join(F.broadcast(known), "shingle")
-        .withColumn("window", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
-        .groupBy("key", "scale", "window")
-        .agg(F.collect_set(F.struct("position", "shingle")).alias("hits"))
-        .withColumn("shingles", F.sort_array(F.array_distinct("hits.shingle")))
+        _shingled(docs.select("doc_id", "text"), widths)
+        .join(F.broadcast(scales), "width")
         .filter(F.size("shingles") >= F.col("scale.fewest"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, stride)))
+        .select("doc_id", "shingles", "scale", "start")
     )
 
 
-def _band_keys(shingles: str) -> Column:
-    def key(band: Column) -> Column:
-        def min_hash(row: int) -> Column:
-            return F.array_min(F.transform(shingles, lambda s: F.xxhash64(band, F.lit(row), s)))
+def _window() -> Column:
+    return F.slice("shingles", F.col("start") + 1, F.col("scale.length"))
 
-        return F.xxhash64("scale", band, *map(min_hash, range(ROWS_PER_BAND)))
 
-    return F.explode(F.transform(F.sequence(F.lit(1), "scale.bands"), key)).alias("band")
+def _candidates(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window with the templates of its scale with which it collides in some band.
 
+    A pair is kept only under the lowest value that both signatures have, which spares the shuffle
+    that removing its repeats would take.
+    """
 
-def _verified(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The templates that each distinct window contains, with the shingles they have ``shared``.
+    def banded(rows: DataFrame, signature: Column) -> DataFrame:
+        valued = rows.withColumn("value", F.explode(signature))
+        return valued.withColumn("band", F.xxhash64("value", "scale.length"))
 
-    Notices are boilerplate, so a window that a million documents have is hashed only once.
-    """
-    names = ["scale", "license", "template"]
-    template_bands = index.select("license", "template", _band_keys("wanted"))
-    candidates = (
-        windows.select("scale", "shingles")
-        .distinct()
-        .select("*", _band_keys("shingles"))
+    template_bands = banded(index, F.col("signature")).select("band", "number")
+    lowest_shared = F.array_min(F.array_intersect(_signature(_window()), "signature"))
+    return (
+        banded(windows, _signature(_window()))
         .join(F.broadcast(template_bands), "band")
-        .select(*names, "shingles")
-        .distinct()
+        .join(F.broadcast(index.drop("scale")), "number")
+        .filter(F.col("value") <= lowest_shared)
     )
-    return (
-        candidates.join(F.broadcast(index), names)
-        .withColumn("shared", F.array_intersect("shingles", "wanted"))
-        .filter(F.size("shared") >= F.col("needed"))
-        .withColumn("containment", F.size("shared") / F.size("wanted"))
-        .drop("wanted", "needed")
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The candidates that truly contain their template, each as a ``finding``; lowest is best."""
+
+    def words_before_match(shingles: Column) -> Column:
+        return F.array_position(shingles, F.get(F.array_intersect(shingles, "wanted"), 0)) - 1
+
+    window_end = F.col("start") + F.size(_window()) + F.col("scale.width") - 1
+    shared = F.size(F.array_intersect(_window(), "wanted"))
+    finding = F.struct(
+        (-shared / F.size("wanted")).alias("weakness"),
+        (F.col("start") + words_before_match(_window())).cast("int").alias("start_word"),
+        (window_end - words_before_match(F.reverse(_window()))).cast("int").alias("end_word"),
+    )
+    return candidates.filter(shared >= F.col("needed")).select(
+        "doc_id", "license", "template", finding.alias("finding")
     )

@@ -5,16 +5,18 @@ from __future__ import annotations
 import math
 import random
 import re
+from functools import cache
 
 import pytest
 
-from matinee.llm.license_templates import COMMON_TEMPLATES, Template
+from matinee.llm.license_templates import COMMON_TEMPLATES, PUBLISHED_TEXTS, Template
 from matinee.llm.licenses import MAX_TEMPLATES, scan_licenses
 from matinee.llm.queries import license_matches, read_table
 from tests.llm.support import DOCUMENTS, cluttered, prose, table
 from tests.support import assert_same_rows
 
 
+@cache
 def shingles(text: str | None, width: int) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return list(zip(*(words[shift:] for shift in range(width))))
@@ -53,6 +55,38 @@ def test_exact_and_damaged_notices_are_found_as_by_brute_force(spark):
     assert_same_rows(scan_licenses(table(spark, DOCUMENTS, rows)), expected)
 
 
+def edited(text: str, share: float, luck: random.Random) -> str:
+    """A licence deliberately corrupted for these tests: words replaced, left out or added."""
+    words = text.split()
+    for place in luck.sample(range(len(words)), round(share * len(words))):
+        words[place] = luck.choice(["smudge", "", f"{words[place]} Example Corp"])
+    return " ".join(words)
+
+
+def test_edited_whole_licences_are_recalled_as_by_brute_force(spark):
+    luck, rows = random.Random(1), []
+    for template in PUBLISHED_TEXTS:
+        for share in (0.01, 0.035, 0.045, 0.2):
+            before = prose(len(rows), luck.randrange(700))
+            rows.append((len(rows), f"{before} {edited(template.text, share, luck)} {before}"))
+    expected = plain_scan(rows)
+    assert {row[1:3] for row in expected} >= {template[:2] for template in PUBLISHED_TEXTS}
+    assert sum(row[2] == "text" and row[3] < 0.85 for row in expected) >= 10
+    assert_same_rows(scan_licenses(table(spark, DOCUMENTS, rows)), expected)
+
+
+def test_the_bands_decide_what_is_verified(spark):
+    luck = random.Random(2)
+    templates = [Template(f"made-up-{n}", "text", prose(n, 200)) for n in range(100)]
+    rows = [
+        (n, f"{prose(1000 + n, 90)} {edited(template.text, 0.02, luck)} {prose(2000 + n, 80)}")
+        for n, template in enumerate(templates)
+    ]
+    docs = table(spark, DOCUMENTS, rows)
+    assert scan_licenses(docs, templates).count() == 100
+    assert 20 <= scan_licenses(docs, templates, miss_probability=0.8).count() < 80
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None),
