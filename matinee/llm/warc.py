@@ -18,18 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import in_small_batches, utf8
+from matinee.llm.members import Damage, inflate
 from matinee.operators.joins import attach
-from matinee.sources.files import change_suffix
+from matinee.sources.files import change_suffix, last_match
 from matinee.sources.scratch import materialize
 
 UNKNOWN_TIME = dt.datetime(1970, 1, 1)
 UNREADABLE = "unreadable"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Uncompressed files are cut at this byte, which every record has. Spark's text source can repeat or
-# lose a piece where a longer separator meets the end of a split.
-_PLAIN_CUT = b"W"
-
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_BYTES = 1 << 22
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
@@ -162,13 +159,19 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``record_type``, ``record_id``, ``concurrent_to`` (an array), ``refers_to``,
     ``target_uri``, ``date``, the whole WARC ``header``, the ``http_header`` if there is one, and
     the ``payload`` after it, as it was sent. Bytes that form no complete record become the
-    payload of a record of type ``unreadable``, but a file whose gzip stream itself is cut off or
-    damaged fails the read. A folder without archives gives no rows. Uncompressed files cost one
-    shuffle.
+    payload of a record of type ``unreadable``. A gzip stream that is cut off or damaged gives one
+    such record at each break, and all sound members before and after it are read.
+
+    Each file streams through one task, without a shuffle. A folder without archives gives no
+    rows, and one whose ``write_warc`` was stopped while naming its files raises ``ValueError``.
     """
-    packed = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    packed = packed.select("_metadata.file_path", F.col("value").cast("binary"))
-    pieces = in_small_batches(packed.union(_plain_pieces(spark, folder)))
+    if unnamed := last_match(spark, f"{folder}/part-*-c[0-9][0-9][0-9].txt"):
+        raise ValueError(f"Writing was stopped before {unnamed} was named as an archive")
+    pieces = in_small_batches(
+        _stored_pieces(spark, folder, ".warc.gz", b"\0\0").union(
+            _stored_pieces(spark, folder, ".warc", _BLANK_LINE)
+        )
+    )
     framed = pieces.mapInArrow(_frame, "header binary, http binary, payload binary")
     header = F.make_valid_utf8(F.col("header").cast("string"))
 
@@ -188,33 +191,61 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _plain_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The uncompressed files in pieces, with each file's together and in order.
+def _stored_pieces(spark: SparkSession, folder: str, suffix: str, cut: bytes) -> DataFrame:
+    """The stored bytes of the files with a suffix, in order, in pieces that end with ``cut``.
 
-    Spark reads such a file in splits, but only the lengths declared since its beginning tell a
-    record from a payload that imitates one.
+    Hadoop's pass-through codec keeps Spark from inflating a file, which would fail on damage, and
+    from splitting it: only the lengths declared since its beginning tell a record from a payload
+    that imitates one.
     """
-    pieces = spark.read.text(folder, lineSep=_PLAIN_CUT.decode(), pathGlobFilter="*.warc").select(
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": suffix,
+        # The shaded Hadoop client that Spark ships knows the same setting by this name.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+    }
+    reader = spark.read.options(**as_stored)
+    return reader.text(folder, lineSep=cut.decode(), pathGlobFilter=f"*{suffix}").select(
         "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").cast("binary"),
+        "_metadata.file_size",
+        F.concat(F.col("value").cast("binary"), F.lit(cut)).alias("piece"),
     )
-    return pieces.repartition("file_path").sortWithinPartitions("file_path", "place").drop("place")
 
 
-def _between_blank_lines(path: str, pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """A file, given in the pieces in which it was read, cut at its blank lines."""
-    if path.endswith(".gz"):
-        yield from chain.from_iterable(piece.split(_BLANK_LINE) for piece in pieces)
-        return
-    unfinished = []
+def _up_to(size: int, pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A file's pieces, less the last one's cut if the file does not end with it."""
     for piece in pieces:
-        *ends, rest = piece.split(_BLANK_LINE)
+        yield piece[:size]
+        size -= len(piece)
+
+
+def _between_blank_lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Content that arrives in any chunks, cut at its blank lines."""
+    unfinished, edge = [], b""
+    for chunk in chunks:
+        *ends, rest = (edge + chunk).split(_BLANK_LINE)
         for end in ends:
-            yield _PLAIN_CUT.join([*unfinished, end])
+            yield b"".join([*unfinished, end])
             unfinished = []
-        unfinished.append(rest)
-    yield _PLAIN_CUT.join(unfinished)
+        unfinished.append(rest[: 1 - len(_BLANK_LINE)])
+        edge = rest[1 - len(_BLANK_LINE) :]
+    yield b"".join([*unfinished, edge])
+
+
+def _file_records(path: str, stored: Iterator[bytes]) -> Iterator[tuple]:
+    """The records of a file. None spans a break in its gzip stream, and every break shows."""
+    content = inflate(stored) if path.endswith(".gz") else stored
+    reported = False
+    for damaged, run in groupby(content, key=lambda chunk: isinstance(chunk, Damage)):
+        if not damaged:
+            for record in _records(_between_blank_lines(run)):
+                reported = record[0] is None
+                yield record
+            continue
+        for damage in run:
+            if damage.content or not reported:
+                yield None, None, damage.content
+            reported = True
 
 
 def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +255,8 @@ def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     pending, size = [], 0
-    for path, file_rows in groupby(rows, key=lambda row: row[0]):
-        for record in _records(_between_blank_lines(path, (piece for _, piece in file_rows))):
+    for (path, file_size), file_rows in groupby(rows, key=lambda row: row[:2]):
+        for record in _file_records(path, _up_to(file_size, (row[2] for row in file_rows))):
             pending.append(record)
             size += sum(len(part) for part in record if part)
             if size >= _BATCH_BYTES:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import gzip
+import random
 import re
 import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from matinee.llm import members as gzip_members
 from matinee.llm.captures import assemble_captures
 from matinee.llm.warc import read_warc, write_warc
 from tests.llm.support import cluttered, table
@@ -91,6 +93,46 @@ def test_plain_and_damaged_archives_lose_no_bytes_silently(spark, tmp_path):
     ]
 
 
+def test_a_broken_gzip_stream_gives_its_sound_records_and_one_unreadable(spark, tmp_path):
+    # These archives are deliberately corrupted for this test.
+    blocks = {name: random.Random(name).randbytes(9000) for name in "abc"}
+    records = [record("resource", name, block) for name, block in blocks.items()]
+    a, b, c = (gzip.compress(data, mtime=0) for data in records)
+    archives = {
+        "cut_off": (a + b + c[:5000], "ab"),
+        "cut_in_a_header": (a + b + c[:2], "ab"),
+        "one_member_cut_off": (gzip.compress(b"".join(records), mtime=0)[:-5000], "ab"),
+        "flipped_bit": (a + b[:4000] + bytes([b[4000] ^ 1]) + b[4001:] + c, "ac"),
+        "lost_middle": (a + b[:4000] + c, "ac"),
+        "not_gzip": (b"plain text", ""),
+    }
+    for name, (stored, sound) in archives.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "crawl.warc.gz").write_bytes(stored)
+        rows = read_warc(spark, str(tmp_path / name)).collect()
+        assert {r.record_id: r.payload for r in rows if r.record_id} == {n: blocks[n] for n in sound}
+        assert [r.record_type for r in rows if not r.record_id] == ["unreadable"], name
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 7, 5000, 1 << 20])
+@pytest.mark.parametrize("held_bytes", [10, 1 << 22])
+def test_members_inflate_alike_in_any_chunks(monkeypatch, chunk_bytes, held_bytes):
+    monkeypatch.setattr(gzip_members, "HELD_BYTES", held_bytes)
+    contents = [b"", b"x" * 100_000, random.Random(0).randbytes(10_000), b"end"]
+    stored = b"\0\0\0\0".join(map(gzip.compress, contents)) + b"\0"
+    chunks = (stored[start : start + chunk_bytes] for start in range(0, len(stored), chunk_bytes))
+    assert b"".join(gzip_members.inflate(chunks)) == b"".join(contents)
+
+
+def test_reading_needs_no_shuffle_and_refuses_a_half_named_folder(spark, tmp_path, capsys):
+    (tmp_path / "one.warc").write_bytes(record("resource", "a", b"text"))
+    read_warc(spark, str(tmp_path)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    (tmp_path / "part-00001-0a1b-c000.txt").write_bytes(gzip.compress(record("resource", "b", b"")))
+    with pytest.raises(ValueError, match="stopped"):
+        read_warc(spark, str(tmp_path))
+
+
 def test_plain_archives_come_back_exactly_wherever_they_are_split(spark, tmp_path):
     blocks = [b"", FORGED.encode(), *(b"\xff" * size + b"\r\n" * (size % 3) for size in range(13))]
     archives = {"one": blocks, "two": blocks[:3], "empty": []}
