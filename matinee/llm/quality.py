@@ -4,6 +4,9 @@ Unlabelled text is a mixture of good and bad. Its loss for being called bad, les
 loss which its good part accounts for, is an unbiased estimate of the loss on bad text. Keeping
 the estimate from going below zero stops overfitting (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 The share of good text, the class prior, comes from best-bin estimation (Garg and others, 2021).
+
+A model learns to reject only such bad text as the mixture holds. So scrambled twins of some texts
+join the unlabelled rows, and the prior is lowered by their share.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import in_small_batches
-from matinee.llm.style import STYLE_DIMENSIONS, style_vector
-from matinee.sources.scratch import materialize
+from matinee.llm.style import style_vector
+from matinee.llm.wording import Wording
+from matinee.sources.scratch import materialize_measured
 
 MIN_SCORE = 0.7
 
@@ -42,43 +46,58 @@ def train_quality_model(examples: DataFrame, *, max_examples: int = 50_000) -> Q
     All rows together are the unlabelled mixture, and those whose ``trusted`` is true are the
     positives. The weights are fitted on a repeatable sample of at most ``max_examples`` of each;
     the prior is estimated over all rows. Rows without a vector are ignored and repeated rows
-    count again. Without a trusted row nothing tells against a text, and all get a high score.
+    count again. Without a trusted row, as in an empty table, nothing tells against a text, and
+    all get a high score. The vectors of a ``scrambled`` column, if there is one, join the mixture.
     """
-    rows = materialize(
+    twin = F.col("scrambled") if "scrambled" in examples.columns else F.lit(None)
+    rows, total, trusted, twins = materialize_measured(
         examples.filter(F.isnotnull("style")).select(
             F.xxhash64("doc_id", "style").alias("lot"),
             "style",
+            twin.cast("array<float>").alias("twin"),
             F.col("trusted").eqNullSafe(True).alias("trusted"),
-        )
+        ),
+        F.count("*"),
+        F.count_if("trusted"),
+        F.count("twin"),
     )
-    total, trusted = rows.agg(F.count("*"), F.count_if("trusted")).first()
     if not trusted:
-        return QualityModel((0.0,) * STYLE_DIMENSIONS, bias=3.0, prior=1.0)
+        return QualityModel((), bias=3.0, prior=1.0)
+    nonsense = rows.filter(F.isnotnull("twin")).select(F.xxhash64("lot"), "twin")
     positives = _sample(rows.filter("trusted"), trusted, max_examples)
-    unlabelled = _sample(rows, total, max_examples)
+    unlabelled = _sample(rows.select("lot", "style").union(nonsense), total + twins, max_examples)
 
     ranker = fit_non_negative_risk(positives, unlabelled, prior=0.5)
     place = F.floor(quality_score("style", ranker) * _SCORE_BINS).alias("bin")
     histogram = rows.groupBy(place).agg(F.count_if("trusted"), F.count("*")).collect()
     _, trusted_counts, all_counts = np.array(sorted(histogram, reverse=True)).T
-    return fit_non_negative_risk(positives, unlabelled, best_bin_prior(trusted_counts, all_counts))
+    prior = best_bin_prior(trusted_counts, all_counts)
+    model = fit_non_negative_risk(positives, unlabelled, prior * total / (total + twins))
+    return model._replace(prior=prior)
 
 
 def quality_score(style: Column | str, model: QualityModel) -> Column:
     """From 0 to 1, how surely a text of this ``style_vector`` is good; 0 without a vector."""
-    terms = F.zip_with(style, F.lit(list(model.weights)), lambda value, weight: value * weight)
+    weights = F.lit(list(model.weights)) if model.weights else F.array_repeat(F.lit(0), F.size(style))
+    terms = F.zip_with(style, weights, lambda value, weight: value * weight)
     margin = F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)
     return F.coalesce(1 / (1 + F.exp(-margin)), F.lit(0.0))
 
 
 def filter_by_quality(
-    docs: DataFrame, model: QualityModel, *, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: QualityModel,
+    wording: Wording | None = None,
+    *,
+    min_score: float = MIN_SCORE,
 ) -> DataFrame:
     """The rows whose ``text`` scores at least ``min_score``.
 
-    Each row is judged by itself. Null and blank texts score 0.
+    ``wording`` is that with which the model's examples were measured. Each row is judged by
+    itself. Null and blank texts score 0.
     """
-    return in_small_batches(docs).filter(quality_score(style_vector("text"), model) >= min_score)
+    score = quality_score(style_vector("text", wording), model)
+    return in_small_batches(docs).filter(score >= min_score)
 
 
 def _sample(rows: DataFrame, count: int, limit: int) -> np.ndarray:

@@ -25,10 +25,11 @@ from matinee.llm.quality import MIN_SCORE, QualityModel, quality_score, train_qu
 from matinee.llm.rules import judge_documents
 from matinee.llm.search import quantize, top_inner_products
 from matinee.llm.simhash import near_duplicate_groups
-from matinee.llm.style import style_vector
+from matinee.llm.style import style_and_twin
 from matinee.llm.tokens import token_pieces
 from matinee.llm.trie import PrefixTrie, prefix_trie
 from matinee.llm.warc import field_values, read_warc, write_warc
+from matinee.llm.wording import learn_wording
 from matinee.operators.folds import walk_groups
 from matinee.operators.joins import flag_matches
 from matinee.sources.extracts import extract_path
@@ -62,7 +63,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-known licence notices in each document, and where they stand."""
+    """The well-known licences and notices in each document, and where they stand."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
@@ -151,9 +152,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def document_styles(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with its ``style`` vector."""
-    return in_small_batches(docs).select("doc_id", style_vector("text").alias("style"))
+def document_styles(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Each ``doc_id`` with its ``style`` and ``scrambled`` vectors, measured once and written."""
+    vectors = style_and_twin("text", learn_wording(docs))
+    measured = in_small_batches(docs).select("doc_id", *carried, vectors.alias("vectors"))
+    return materialize(measured.select("*", "vectors.*").drop("vectors"))
 
 
 def learn_quality(styles: DataFrame, labels: DataFrame) -> QualityModel:
@@ -163,9 +166,16 @@ def learn_quality(styles: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(flag_matches(training, trusted, "doc_id", "trusted"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that a model learned from them and their labels finds good, with all columns."""
+    styles = document_styles(docs, F.struct("*").alias("document"))
+    score = quality_score("style", learn_quality(styles.drop("document"), labels))
+    return styles.filter(score >= MIN_SCORE).select("document.*")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether it was held out from training."""
-    styles = materialize(document_styles(read_table(spark, data_dir, "documents")))
+    styles = document_styles(read_table(spark, data_dir, "documents"))
     score = quality_score("style", learn_quality(styles, read_table(spark, data_dir, "labels")))
     scored = styles.select("doc_id", _quality_held_out(), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))

@@ -1,10 +1,11 @@
-"""A text's writing style as a short vector that depends on neither language nor length."""
+"""A text's writing style as a short vector: how it looks, and how usual its wording is."""
 
 from __future__ import annotations
 
 import io
 import operator
 import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import utf8, word_blocks
+from matinee.llm.wording import Wording, measure_wording, scramble
 
 # Bytes outside of ASCII count as small letters. What is listed nowhere is a kind of its own.
 _CHARACTER_KINDS = (
@@ -42,27 +44,54 @@ _PLAIN_PROSE = (
     b"A few words say little about a text, so it is taken to be ordinary until shown otherwise."
 )
 
-STYLE_DIMENSIONS = int(_KINDS + _LENGTH_CLASSES + 3)
+# One text in this many also gives a scrambled twin.
+SCRAMBLED_ONE_IN = 5
 
 
-def style_vector(text: Column | str) -> Column:
+def style_vector(text: Column | str, wording: Wording | None = None) -> Column:
     """Square roots of shares, over the whole text; null for a null or blank one.
 
     The shares are those of each kind of character, of bytes in repeated lines, of each class of
-    word length, and of words that repeat the word before them or another of their passage.
+    word length, and of words that repeat the word before them or another of their passage. Given
+    a corpus's ``wording``, the values of ``measure_wording`` follow.
     """
 
     @F.arrow_udf("array<float>")
     def vectors(texts: pa.Array) -> pa.Array:
-        return pa.array((measure_style(data.as_py()) for data in texts), pa.list_(pa.float32()))
+        styles = (measure_style(data.as_py(), wording) for data in texts)
+        return pa.array(styles, pa.list_(pa.float32()))
 
     return vectors(utf8(text))
 
 
-def measure_style(data: bytes) -> np.ndarray | None:
+def style_and_twin(text: Column | str, wording: Wording) -> Column:
+    """A text's ``style`` vector and, for one text in five, that of its ``scrambled`` twin.
+
+    Which texts have a twin, and how it is scrambled, depends on the text alone.
+    """
+
+    def measure(data: bytes) -> dict:
+        seed, lot = divmod(zlib.crc32(data), SCRAMBLED_ONE_IN)
+        twin = None if lot else measure_style(scramble(data, seed), wording)
+        return {"style": measure_style(data, wording), "scrambled": twin}
+
+    @F.arrow_udf("struct<style: array<float>, scrambled: array<float>>")
+    def vectors(texts: pa.Array) -> pa.Array:
+        pair = pa.struct(dict.fromkeys(("style", "scrambled"), pa.list_(pa.float32())))
+        return pa.array((measure(data.as_py()) for data in texts), pair)
+
+    return vectors(utf8(text))
+
+
+def measure_style(data: bytes, wording: Wording | None = None) -> np.ndarray | None:
     """The ``style_vector`` of one text in UTF-8."""
     if not data or data.isspace():
         return None
+    look = _measure_look(data)
+    return np.concatenate([look, measure_wording(data, wording)]) if wording else look
+
+
+def _measure_look(data: bytes) -> np.ndarray:
     per_byte, per_word = np.zeros(_KINDS + 1), np.zeros(_LENGTH_CLASSES + 2)
     data = b"%s\n%s\n" % (_PLAIN_PROSE, data)
     lines = set(io.BytesIO(data))

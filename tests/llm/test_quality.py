@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+import zlib
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +20,17 @@ from matinee.llm.quality import (
     fit_non_negative_risk,
     train_quality_model,
 )
-from matinee.llm.queries import document_styles, learn_quality, quality_scores, read_table
+from matinee.llm.queries import (
+    document_styles,
+    good_documents,
+    learn_quality,
+    quality_scores,
+    read_table,
+)
 from matinee.llm.style import _PLAIN_PROSE, measure_style, style_vector
+from matinee.llm.wording import learn_wording, measure_wording
 from tests.llm.support import DOCUMENTS, cluttered, prose, table
+from tests.support import assert_same_rows
 
 
 def spoiled(seed: int, words: int = 150) -> str:
@@ -113,3 +128,54 @@ def test_held_out_labels_do_not_shape_the_model(spark, delivered_dir):
     assert learn_quality(styles, labels) == learn_quality(
         styles, labels.withColumn("quality", flipped)
     )
+
+
+def plain_buckets(text: str | None) -> list[list[int]]:
+    data, golden = (text or "").encode(), 0x9E3779B1
+    trigrams = [int.from_bytes(data[i : i + 3], "little") for i in range(len(data) - 2)]
+    words = [zlib.crc32(word) for word in data.lower().split()]
+    pairs = [first * golden + second for first, second in pairwise(words)]
+    return [[code * golden % 2**32 >> 16 for code in codes] for codes in (trigrams, words, pairs)]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 37, 1 << 20])
+def test_wording_equals_plain_counting(spark, monkeypatch, block_bytes):
+    texts = [prose(seed, 200) for seed in range(30)] + [None, "", "é", prose(0, 200)]
+    docs = cluttered(table(spark, DOCUMENTS, enumerate(texts))).repartition(3)
+    wording = learn_wording(docs)
+    counts = [Counter(b for text in texts for b in plain_buckets(text)[kind]) for kind in range(3)]
+    monkeypatch.setattr(corpus, "BLOCK_BYTES", block_bytes)
+    for text in (prose(99, 80), "zzq Xkcd é. wvv Qq! pft Brr. Hm.\nok", "a", ""):
+        expected = []
+        for seen, buckets, usual in zip(counts, plain_buckets(text), (120, 20, 20)):
+            entropy = -sum(n / seen.total() * math.log(n / seen.total()) for n in seen.values())
+            excess = sum(-math.log(max(seen[b], 1) / seen.total()) - entropy for b in buckets)
+            expected.append(max(0, excess / (len(buckets) + usual) / 2))
+        patterns = (r"[.!?][ \n][A-Z]", r"[.!?][ \n][a-z]", r"[a-z][ \n][A-Z]")
+        proper, *broken = (len(re.findall(pattern, text)) for pattern in patterns)
+        expected += [max(0, pairs - 1) / (pairs + proper + 1) for pairs in broken]
+        assert list(measure_wording(text.encode(), wording)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_gibberish_and_shuffled_words_are_rejected(spark, data_root):
+    docs, labels = (read_table(spark, str(data_root / "sf0.01"), t) for t in ("documents", "labels"))
+    wording, model = learn_wording(docs), learn_quality(document_styles(docs), labels)
+    held_out = docs.join(labels, "doc_id").filter("quality = 1 AND crc32(string(doc_id)) % 4 = 2")
+    good, luck = sorted(row.text for row in held_out.collect()), random.Random(0)
+
+    # Good texts are deliberately corrupted for this test.
+    def relettered(letters: str) -> list[str]:
+        return [re.sub("[a-z]", lambda _: luck.choice(letters), text) for text in good]
+
+    shuffled = [" ".join(luck.sample(words, len(words))) for words in map(str.split, good)]
+    for texts in (relettered("bcdfghjklmnpqrstvwxz"), relettered("etaoinshrdlu"), shuffled):
+        kept = filter_by_quality(table(spark, DOCUMENTS, enumerate(texts)), model, wording)
+        assert kept.count() <= 0.05 * len(texts)
+
+
+def test_without_labels_all_but_blank_documents_stay(spark):
+    rows = [(1, None), (2, " "), (3, prose(3, 300_000)), (None, "Words."), (None, "Words.")]
+    docs = cluttered(table(spark, DOCUMENTS, rows)).withColumn("vectors", F.lit(1))
+    labels = table(spark, "doc_id long, quality int", [])
+    assert_same_rows(good_documents(docs, labels), docs.collect()[2:])
+    assert good_documents(docs.limit(0), labels).isEmpty()
