@@ -10,7 +10,7 @@ k hashes per shingle. Each value is a band of one row. Two sets of similarity J
 of the k smallest of their union is in both, which has a probability of at most (1 - J) ** k.
 Unrelated texts have next to no shingle in common, so wider bands would reject nothing more.
 
-Every window of every text is signed from its own shingles. Only verified matches are shuffled.
+A window's signature comes from all of its own shingles. Only verified matches are shuffled.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def scan_licenses(
         raise ValueError("Expected shingles of a word or more, and shares between 0 and 1")
 
     index = _index(docs.sparkSession, templates, shingle_words, min_containment, miss_probability)
-    matches = _verified(_candidates(_windows(docs, index), index))
+    matches = _verified(_candidates(docs, index))
     best = matches.groupBy("doc_id", "license", "template").agg(F.min("finding").alias("best"))
     return best.select(
         "doc_id",
@@ -118,8 +118,8 @@ def _index(
     """The templates with their ``wanted`` shingles, how many are ``needed``, and their ``scale``.
 
     A scale has the ``width`` of its shingles in words, the ``length`` and ``stride`` of its
-    windows in shingles, its number of ``bands``, and the ``fewest`` shingles of any match.
-    Each template also has a ``number`` and a ``signature``.
+    windows in shingles, and its number of ``bands``. Each template also has a ``number`` and a
+    ``signature``.
     """
     listed = F.from_json(
         F.lit(json.dumps([template._asdict() for template in templates])),
@@ -139,7 +139,6 @@ def _index(
         length.alias("length"),
         stride.alias("stride"),
         F.max(bands).over(peers).cast("int").alias("bands"),
-        F.min(needed).over(peers).alias("fewest"),
     )
     texts = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("number", "entry"))
     return materialize(
@@ -153,46 +152,33 @@ def _index(
     )
 
 
-def _windows(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``start`` of each window of each ``scale``, beside all ``shingles`` of its text.
-
-    Windows go on until one reaches the end. A text too short for any match at a scale has none.
-    """
-    scales = index.select("scale", "scale.width").distinct()
-    widths = sorted({row.width for row in scales.collect()}) or [1]
-    stride = F.col("scale.stride")
-    last_start = F.greatest(F.size("shingles") - F.col("scale.length") + stride - 1, F.lit(0))
-    return (
-        _shingled(docs.select("doc_id", "text"), widths)
-        .join(F.broadcast(scales), "width")
-        .filter(F.size("shingles") >= F.col("scale.fewest"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, stride)))
-        .select("doc_id", "shingles", "scale", "start")
-    )
-
-
 def _window() -> Column:
     return F.slice("shingles", F.col("start") + 1, F.col("scale.length"))
 
 
-def _candidates(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Each window with the templates of its scale with which it collides in some band.
+def _candidates(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window, as a ``start`` in its text's ``shingles``, with the templates it collides with.
 
-    A pair is kept only under the lowest value that both signatures have, which spares the shuffle
-    that removing its repeats would take.
+    A window can collide in a band only if it holds that band's value. So every hash is looked up
+    among the templates' bands, and only the windows around a hit are sorted for their signature.
+    That finds the same collisions as signing all windows. A pair is kept only at the first place
+    of its lowest hit, which spares the shuffle that removing its repeats would take.
     """
-
-    def banded(rows: DataFrame, signature: Column) -> DataFrame:
-        valued = rows.withColumn("value", F.explode(signature))
-        return valued.withColumn("band", F.xxhash64("value", "scale.length"))
-
-    template_bands = banded(index, F.col("signature")).select("band", "number")
-    lowest_shared = F.array_min(F.array_intersect(_signature(_window()), "signature"))
+    widths = sorted(row.width for row in index.select("scale.width").distinct().collect()) or [1]
+    template_bands = index.select("number", F.explode("signature").alias("band"))
+    place, stride = F.col("place"), F.col("scale.stride")
+    first = F.greatest(F.floor((place - F.col("scale.length")) / stride) + 1, F.lit(0))
+    starts = F.sequence((first * stride).cast("int"), place, stride)
     return (
-        banded(windows, _signature(_window()))
+        _shingled(docs.select("doc_id", "text"), widths)
+        .select("doc_id", "shingles", F.posexplode("shingles").alias("place", "band"))
         .join(F.broadcast(template_bands), "band")
-        .join(F.broadcast(index.drop("scale")), "number")
-        .filter(F.col("value") <= lowest_shared)
+        .join(F.broadcast(index), "number")
+        .filter(F.size("shingles") >= F.col("needed"))
+        .withColumn("start", F.explode(starts))
+        .filter(F.array_position(_window(), F.col("band")) == place - F.col("start") + 1)
+        .filter(F.array_min(F.array_intersect(_window(), "signature")) == F.col("band"))
+        .filter(F.array_contains(_signature(_window()), F.col("band")))
     )
 
 
