@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import clean_text, in_small_batches
-from matinee.operators.joins import matched
+from matinee.operators.joins import attach, matched
 from matinee.operators.running import look_back
 from matinee.sources.scratch import materialize
 
@@ -60,17 +60,18 @@ class LanguageModel(NamedTuple):
     limits: Mapping[str, float] = {}
 
 
+def _labelled_texts(docs: DataFrame) -> DataFrame:
+    usable = docs.filter(F.isnotnull("lang") & _has_letter("text"))
+    return usable.select(F.col("lang").cast("string"), clean_text("text").alias("text"))
+
+
 def labelled_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct whole texts of each ``lang``, in hash order until it has its share of the bytes.
 
     Rows without a language or a letter are left out. The languages share ``max_bytes`` equally, and
     each may pass its share by one text.
     """
-    texts = (
-        docs.filter(F.isnotnull("lang") & _has_letter("text"))
-        .select(F.col("lang").cast("string"), clean_text("text").alias("text"))
-        .withColumn("lot", F.xxhash64("text"))
-    )
+    texts = _labelled_texts(docs).withColumn("lot", F.xxhash64("text"))
     lots = materialize(
         texts.groupBy("lang", "lot").agg(F.max(F.octet_length("text")).alias("size"))
     )
@@ -120,20 +121,25 @@ def train_language_model(
     return LanguageModel(order, trees)
 
 
-def calibrated(
-    model: LanguageModel, held_out: DataFrame, *, margin: float = 2.0, max_bytes: int = 1 << 21
-) -> LanguageModel:
+def calibrated(model: LanguageModel, held_out: DataFrame, *, margin: float = 2.0) -> LanguageModel:
     """The model with ``limits``: ``margin`` above what each language needs for a typical text.
 
     A text in an unknown language is still won by some known one, often with a score near 1. What
-    gives it away is how badly the winner compresses it. The typical rate is the median over a
-    ``labelled_sample`` of rows that the model has not seen; a language without any has no limit.
+    gives it away is how badly the winner compresses it. The typical rate is the exact median over
+    all distinct ``held_out`` texts that their own language wins; a language without any has no
+    limit. The rates are ranked in slices, so no task holds all those of a large language.
     """
-    judged = labelled_sample(held_out, max_bytes).withColumn(
+    judged = in_small_batches(_labelled_texts(held_out)).withColumn(
         "found", identify_language("text", model)
     )
     own_rate = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.bits_per_byte"))
-    typical = judged.groupBy("lang").agg(F.median(own_rate)).collect()
+    texts = judged.groupBy("lang", F.unhex(F.sha2("text", 256)).alias("digest"))
+    rates = materialize(texts.agg(F.min(own_rate).alias("rate")).dropna(subset="rate"))
+    ranked = look_back(rates, "lang", ["rate", "digest"], sums={"below": F.lit(1)})
+    middle = attach(ranked, rates.groupBy("lang").count(), "lang").filter(
+        F.abs(2 * F.col("below") + 1 - F.col("count")) <= 1
+    )
+    typical = middle.groupBy("lang").agg(F.avg("rate")).collect()
     return model._replace(limits={lang: rate + margin for lang, rate in typical if rate})
 
 

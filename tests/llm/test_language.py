@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import statistics
 import zlib
 from collections import Counter, defaultdict
 
@@ -20,6 +21,7 @@ from matinee.llm.language import (
 )
 from matinee.llm.queries import language_predictions, learn_languages, read_table
 from tests.llm.support import DOCUMENTS, cluttered, prose, table
+from tests.support import small_tasks
 
 LABELLED = "lang string, text string"
 SYLLABLES = {"aa": "ta ri mo ne lu ka so", "bb": "sch ö ung ein ta ber", "cc": "жи на ко ло ta"}
@@ -95,6 +97,21 @@ def test_unknown_languages_in_a_known_script_are_dropped(spark, delivered_dir):
     assert filter_by_language(docs, model).count() >= 0.99 * docs.count()
 
 
+def test_limits_come_from_every_distinct_held_out_text(spark, model):
+    # Made-up prose, over 3 MB of it in the first language.
+    texts = {
+        "aa": [prose(seed, 40, SYLLABLES["aa"]).ljust(30_000) for seed in range(10, 120)],
+        "bb": [prose(seed, 40, SYLLABLES["bb"]) for seed in range(10, 15)],
+    }
+    rows = [(lang, text) for lang, own in texts.items() for text in own]
+    rows += [rows[-1]] * 9 + [("cc", texts["bb"][0]), ("aa", None), (None, "no language")]
+    with small_tasks(spark, 32):
+        limits = calibrated(model, table(spark, LABELLED, rows), margin=1.0).limits
+    coded = {lang: code_lengths(pa.array(own), model) for lang, own in texts.items()}
+    expected = {lang: statistics.median(bits.min(axis=0) / n) for lang, (bits, n) in coded.items()}
+    assert limits == pytest.approx({lang: rate + 1 for lang, rate in expected.items()}, rel=1e-9)
+
+
 def test_odd_rows(spark, model):
     mostly_bb = prose(1, 60_000, SYLLABLES["aa"]) + prose(2, 200_000, SYLLABLES["bb"])
     short = prose(3, 9, SYLLABLES["cc"])
