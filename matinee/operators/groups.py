@@ -7,8 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import Keys, attach, key_list
-from matinee.session import rows_per_task, shuffle_partitions
+from matinee.operators.joins import Keys, attach, fits_broadcast, key_list
+from matinee.session import hashed_rows_per_task, hashing_tasks, rows_per_task, shuffle_partitions
+from matinee.sources.scratch import materialize
+
+# Tasks are sized from about this many of the rows that each will get.
+PROBES_PER_TASK = 128
 
 
 def _pick(rows: DataFrame, keys: Keys, order: str, choose: Callable[..., Column]) -> DataFrame:
@@ -52,6 +56,42 @@ def top(rows: DataFrame, ascending: Sequence[Column], k: int) -> DataFrame:
     return places.select((F.col("index") + 1).alias("place"), "entry.row.*")
 
 
+def distinct_counts(
+    rows: DataFrame, batch: DataFrame, keys: Keys, value: str, name: str
+) -> DataFrame:
+    """The exact number of distinct ``value`` per key, as ``name``, for at least a batch's keys.
+
+    Null keys and those without rows are left out. A batch that can be broadcast picks its rows in
+    the scan; joining a larger one would cost more than counting all keys. The rows are shuffled
+    once, into more tasks the more there are, and a hot key is shared out by ``value``. The counts
+    are written, so that their hash tables never share a task with the caller's joins.
+    """
+    keys = key_list(keys)
+    pairs = rows.select(*keys, value).dropna(subset=keys)
+    if fits_broadcast(batch):
+        pairs = pairs.join(batch.select(*keys), keys, "left_semi")
+    tasks, hot = (0, []) if fits_broadcast(rows) else _tasks_and_hot_keys(pairs, keys)
+    count = F.countDistinct(value).alias(name)
+    if not (tasks and hot):
+        dealt = pairs.repartition(tasks, *keys) if tasks else pairs
+        return materialize(dealt.groupBy(*keys).agg(count))
+    lane = F.when(F.xxhash64(*keys).isin(hot), F.pmod(F.xxhash64(value), F.lit(tasks)))
+    dealt = pairs.withColumn("_lane", lane).repartition(tasks, *keys, "_lane")
+    shares = dealt.groupBy(*keys, "_lane").agg(count)
+    return materialize(shares.groupBy(*keys).agg(F.sum(name).alias(name)))
+
+
+def _tasks_and_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[int, list[int]]:
+    """The ``hashing_tasks`` for the rows, and the hashes of the keys that would fill half of one."""
+    size = hashed_rows_per_task(rows.sparkSession)
+    every = max(1, size // PROBES_PER_TASK)
+    probes = rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(every)) == 0)
+    groups = probes.groupBy(F.xxhash64(*keys).alias("key")).agg((F.count("*") * every).alias("n"))
+    hot_key = F.when(2 * F.col("n") > size, F.col("key"))
+    total, hot = groups.agg(F.sum("n"), F.collect_list(hot_key)).first()
+    return hashing_tasks(rows.sparkSession, total or 0), hot
+
+
 def largest_group(rows: DataFrame, keys: Keys) -> int:
     """The number of rows of the most frequent key; 0 without rows."""
     return rows.groupBy(*key_list(keys)).count().agg(F.max("count")).first()[0] or 0

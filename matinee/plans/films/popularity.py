@@ -9,7 +9,7 @@ from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import tier
 from matinee.operators.changes import DELETE, INSERT, changes_of, image_gain, update_from
 from matinee.operators.constraints import enforce
-from matinee.operators.groups import first_per_key
+from matinee.operators.groups import distinct_counts, first_per_key
 from matinee.operators.joins import flag_matches, matched, narrowed, unmatched
 from matinee.plans.audit.readers import COUNTER, RATER
 from matinee.plans.requests import take_requests
@@ -34,6 +34,11 @@ def screening_counts(screening: DataFrame) -> DataFrame:
     return shown.groupBy("film_id").agg(F.countDistinct("screening_id").alias("screenings"))
 
 
+def screening_counts_near(screening: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``screening_counts`` of at least the films that ``batch`` names."""
+    return distinct_counts(screening, batch, "film_id", "screening_id", "screenings")
+
+
 def rated(films: DataFrame, counts: DataFrame) -> DataFrame:
     """The films with their number of ``screenings``, 0 if none, and the tier that follows."""
     counted = films.join(counts, "film_id", "left").withColumn("screenings", or_zero("screenings"))

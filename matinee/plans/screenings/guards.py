@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero
 from matinee.functions.rules import first_match, holds
 from matinee.operators.changes import DELETE, INSERT, UPDATE, changes_of
-from matinee.operators.groups import last_per_key, top_per_key
+from matinee.operators.groups import distinct_counts, last_per_key, top_per_key
 from matinee.operators.joins import attach, flag_matches, matched
 from matinee.plans.audit.cost_log import log_ratings
 from matinee.plans.audit.readers import RATER
-from matinee.plans.films.popularity import rerated, screening_counts
+from matinee.plans.films.popularity import rated, screening_counts, screening_counts_near
 from matinee.plans.requests import unhandled
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
@@ -36,6 +36,11 @@ def day_counts(screening: DataFrame) -> DataFrame:
     return dated.groupBy(*CINEMA_DAY).agg(F.countDistinct("screening_id").alias("day_count"))
 
 
+def day_counts_near(screening: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``day_counts`` of at least the cinema days that ``batch`` names."""
+    return distinct_counts(screening, batch, CINEMA_DAY, "screening_id", "day_count")
+
+
 def judge_deletes(requests: DataFrame, screening: DataFrame, min_per_day: int) -> DataFrame:
     """The ``outcome`` of delete requests taken in ``seq`` order, with the stored ``film_id``.
 
@@ -49,7 +54,7 @@ def judge_deletes(requests: DataFrame, screening: DataFrame, min_per_day: int) -
     last_ones = top_per_key(dated, CINEMA_DAY, [F.desc("first_seq")], min_per_day)
     protected = (
         last_ones.join(days, CINEMA_DAY)
-        .join(day_counts(matched(screening, days, CINEMA_DAY, unique=True)), CINEMA_DAY)
+        .join(day_counts_near(screening, dated), CINEMA_DAY)
         .filter(F.col("day_count") - F.col("wanted") + F.col("place") <= min_per_day)
     )
     outcome = first_match(
@@ -175,7 +180,8 @@ def guarded_delete_rerate_audit(
             losses = screening_counts(images).withColumnRenamed("screenings", "removed")
             film = warehouse.near("film", images, "film_id")
             before = film.withColumn("old_popularity", F.col("popularity"))
-            films = rerated(before, images, release.table("screening")).join(losses, "film_id")
+            left = screening_counts_near(release.table("screening"), images)
+            films = rated(before.join(losses, "film_id"), left)
             entries = log_ratings(release, films, ["film_id"])
             release.upsert("film", entries, ["film_id"])
             release.append("rerating", entries)

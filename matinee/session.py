@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK_SETTING = "spark.matinee.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
+# A task that only counts or joins rows takes this many times as many as one that walks them.
+HASHED_ROWS_FACTOR = 4
+
 ROWS_PER_PARTITION_SETTING = "spark.matinee.rowsPerPartition"
 SMALLEST_PARTITION_ROWS = 60_000
 
@@ -45,6 +48,20 @@ def rows_per_task(spark: SparkSession) -> int:
     return rows
 
 
+def hashed_rows_per_task(spark: SparkSession) -> int:
+    """About how many rows one task should hold in a hash table."""
+    return HASHED_ROWS_FACTOR * rows_per_task(spark)
+
+
+def hashing_tasks(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that can hold these rows between them; 0 if one is enough.
+
+    Spark sizes tasks by compressed bytes, and narrow rows of ids take many times that in memory.
+    """
+    needed = math.ceil(rows / hashed_rows_per_task(spark))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 0
+
+
 def rows_per_partition(spark: SparkSession, table_rows: int) -> int:
     """The size of a stored table's key ranges, each of which is rewritten as a whole.
 
