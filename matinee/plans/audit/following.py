@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from matinee.functions.dates import given_or_now
 from matinee.functions.rules import holds
 from matinee.operators.changes import DELETE, INSERT, UPDATE, paired_images, stack
-from matinee.operators.joins import attach, matched, narrowed
+from matinee.operators.joins import attach, narrowed
 from matinee.plans.audit.cost_log import log_entries
 from matinee.plans.audit.readers import AUDITOR, RATER
 from matinee.plans.films.maintenance import FILM_FEED, apply_in_order
-from matinee.plans.films.popularity import rated, screening_counts
+from matinee.plans.films.popularity import rated, screening_counts, screening_counts_near
 from matinee.plans.films.raises import RAISE, RAISE_PERCENT, raise_costs, raise_step
 from matinee.plans.requests import unhandled
 from matinee.plans.screenings.maintenance import PURGE, PURGE_BEFORE, purge
@@ -109,12 +109,11 @@ def follow_writes(release: Release, *causes: str) -> None:
         )
     )
     screening = release.table("screening")
-    shown = matched(
-        screening, events.filter(rates), "film_id"
-    ) if any_rating else screening.limit(0)
-    films = materialize(
-        rated(films, screening_counts(shown)).withColumnRenamed("popularity", "tier")
-    )
+    if any_rating:
+        counts = screening_counts_near(screening, events.filter(rates))
+    else:
+        counts = screening_counts(screening.limit(0))
+    films = materialize(rated(films, counts).withColumnRenamed("popularity", "tier"))
 
     tier = F.when(place >= F.col("rated_at"), F.col("tier")).otherwise(F.col("popularity"))
     updates = attach(events.filter(~deletes), films, "film_id").withColumns(

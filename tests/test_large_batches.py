@@ -65,3 +65,7 @@ def test_more_screenings_get_more_tasks_and_a_hot_film_is_counted_exactly(spark,
 
 def test_guarded_deletes_count_screenings_in_tasks_of_their_own(spark, catalogue):
     assert counting_tasks(plans_of_right_run(spark, "guarded_delete_rerate_audit", catalogue))
+
+
+def test_followed_writes_count_screenings_in_tasks_of_their_own(spark, catalogue):
+    assert counting_tasks(plans_of_right_run(spark, "audit_all_film_writes", catalogue))
