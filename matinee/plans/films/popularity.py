@@ -48,8 +48,7 @@ def rated(films: DataFrame, counts: DataFrame) -> DataFrame:
 
 def rerated(film: DataFrame, touched: DataFrame, screening: DataFrame) -> DataFrame:
     """Just the films that ``touched`` names, rated by their screenings in ``screening``."""
-    counts = screening_counts(matched(screening, touched, "film_id"))
-    return rated(matched(film, touched, "film_id"), counts)
+    return rated(matched(film, touched, "film_id"), screening_counts_near(screening, touched))
 
 
 def stale_films(films: DataFrame, counts: DataFrame) -> DataFrame:
@@ -157,7 +156,7 @@ def popularity_on_delete(
     with warehouse.release(cause="screening_delete") as release:
         deletes = take_requests(deletes, warehouse, release, "served_screening_delete", "seq")
         release.delete("screening", deletes.select("screening_id").distinct())
-        remaining = unmatched(warehouse.table("screening"), deletes, "screening_id")
+        remaining = release.table("screening")
         _refresh_tiers(release, release.take_images("screening", RATER, release.cause), remaining)
     return _refresh_report(warehouse)
 

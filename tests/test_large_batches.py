@@ -69,3 +69,8 @@ def test_guarded_deletes_count_screenings_in_tasks_of_their_own(spark, catalogue
 
 def test_followed_writes_count_screenings_in_tasks_of_their_own(spark, catalogue):
     assert counting_tasks(plans_of_right_run(spark, "audit_all_film_writes", catalogue))
+
+
+@pytest.mark.parametrize("name", ["popularity_on_insert", "popularity_on_delete"])
+def test_refreshed_tiers_count_screenings_in_tasks_of_their_own(spark, catalogue, name):
+    assert counting_tasks(plans_of_right_run(spark, name, catalogue))
