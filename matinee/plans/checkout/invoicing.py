@@ -33,6 +33,7 @@ from matinee.operators.joins import attach, matched, narrowed, unmatched
 from matinee.operators.numbering import number_rows
 from matinee.plans.menus import DISH, DISH_ENTRY, ENTRY_KEY, as_menu_entries, entries_of
 from matinee.plans.requests import calls_of, unhandled
+from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize_counted
 from matinee.sources.warehouse import Release, Warehouse
 
@@ -40,17 +41,22 @@ from matinee.sources.warehouse import Release, Warehouse
 JOURNAL = "checkout_outcome"
 RETURNING_JOURNAL = "returning_checkout_outcome"
 
+# A large batch with a call for every this many carts is joined to whole tables by shuffling.
+BULK_CARTS_PER_CALL = 20
+
 # What a line claims that can never be served. No portion of it is left.
 _NO_DISH = -(1 << 63)
 
 
 class Checkout(NamedTuple):
-    """What was decided about a batch of calls. Every published table derives from these two."""
+    """What was decided about a batch of calls. Every published table derives from this."""
 
     # Each person's first call, with its outcome, cart, portions, total and invoice_id.
     decisions: DataFrame
     # For each call that found a cart and a menu: the summed quantity, price and units per dish.
     demand: DataFrame
+    # Whether the batch is too large to pass through the driver as a broadcast.
+    is_bulk: bool
 
 
 def decide(
@@ -68,9 +74,11 @@ def decide(
     """
     clients = warehouse.table("client") if clients is None else clients
     after = warehouse.highest_id("invoice_id", "invoice") if after is None else after
-    orders, people = materialize_counted(_orders(warehouse, calls, served, clients))
-    demand, dishes = materialize_counted(_demand(warehouse, orders.filter(F.isnull("refusal"))))
-    short = refused_requests(_claims(demand), at_most=dishes)
+    is_bulk = _is_bulk(warehouse, calls)
+    orders, people = materialize_counted(_orders(warehouse, calls, served, clients, is_bulk))
+    sound = orders.filter(F.isnull("refusal"))
+    demand, dishes = materialize_counted(_demand(warehouse, sound, is_bulk))
+    short = refused_requests(_claims(_shuffled(demand, is_bulk)), at_most=dishes)
     facts = [
         orders.selectExpr("call_id", "struct(* EXCEPT (call_id)) AS `order`"),
         demand.selectExpr("call_id", "quantity", "price", "invalid", "isnull(price) AS unpriced"),
@@ -100,7 +108,22 @@ def decide(
     numbered = number_rows(
         decisions, ["call_id"], "invoice_id", after=after, where=invoiced, at_most=people
     )
-    return Checkout(numbered, demand)
+    return Checkout(numbered, demand, is_bulk)
+
+
+def _is_bulk(warehouse: Warehouse, calls: DataFrame) -> bool:
+    """Whether the calls are more than a task's worth, and concern a fair share of all carts.
+
+    Their files are then still small enough for Spark to broadcast them, to one join after another,
+    although that spares little of the tables.
+    """
+    limit, carts = rows_per_task(warehouse.spark), warehouse.row_count("cart")
+    return carts > limit and calls.count() > max(limit, carts // BULK_CARTS_PER_CALL)
+
+
+def _shuffled(rows: DataFrame, is_bulk: bool) -> DataFrame:
+    """The rows; in a bulk batch, their next join broadcasts neither side."""
+    return rows.hint("shuffle_merge") if is_bulk else rows
 
 
 def _claims(demand: DataFrame) -> DataFrame:
@@ -122,7 +145,11 @@ def _claims(demand: DataFrame) -> DataFrame:
 
 
 def _orders(
-    warehouse: Warehouse, calls: DataFrame, served: DataFrame | None, clients: DataFrame
+    warehouse: Warehouse,
+    calls: DataFrame,
+    served: DataFrame | None,
+    clients: DataFrame,
+    is_bulk: bool,
 ) -> DataFrame:
     """Each person's first call with their cart and its menu, or else the ``refusal``.
 
@@ -132,7 +159,9 @@ def _orders(
     known = [warehouse.table("cart"), clients.selectExpr("person_id", "true AS is_client")]
     earlier = named.limit(0) if served is None else served
     known.append(earlier.selectExpr("person_id", "true AS served"))
-    facts = stack([named, *(narrowed(rows, named, "person_id") for rows in known)], fill=True)
+    if not is_bulk:
+        known = [narrowed(rows, named, "person_id") for rows in known]
+    facts = stack([named, *known], fill=True)
     refusal = first_match(
         {
             "duplicate_request": F.bool_or("served"),
@@ -157,23 +186,26 @@ def _orders(
     )
 
 
-def _demand(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def _demand(warehouse: Warehouse, orders: DataFrame, is_bulk: bool) -> DataFrame:
     quantity = wide("quantity")
-    lines = narrowed(warehouse.near("cart_item", orders, "cart_id"), orders, "cart_id")
+    lines = warehouse.near("cart_item", orders, "cart_id")
+    menus = entries_of(warehouse.near("menu_entry", orders, "menu_id"), DISH)
+    if not is_bulk:
+        lines, menus = narrowed(lines, orders, "cart_id"), narrowed(menus, orders, "menu_id")
+    carts = _shuffled(orders.select("cart_id", "call_id", "menu_id"), is_bulk)
     wanted = (
-        attach(lines, orders.select("cart_id", "call_id", "menu_id"), "cart_id", "inner")
+        attach(lines, carts, "cart_id", "inner")
         .groupBy("call_id", *DISH_ENTRY)
         .agg(F.sum(quantity).alias("quantity"), F.bool_or(~holds(quantity >= 0)).alias("invalid"))
     )
-    menus = entries_of(warehouse.near("menu_entry", orders, "menu_id"), DISH)
-    return attach(wanted, narrowed(menus, orders, "menu_id"), DISH_ENTRY)
+    return attach(wanted, _shuffled(menus, is_bulk), DISH_ENTRY)
 
 
 def stock_claims(warehouse: Warehouse, checkout: Checkout) -> DataFrame:
     """What the batch's sound carts wanted of each dish, with the ``invoice_id`` if they got it."""
     sound = checkout.decisions.filter("outcome IN ('invoiced', 'out_of_stock')")
     carts = sound.selectExpr("call_id", "total", "invoice_id", f"{warehouse.version + 1} AS batch")
-    return attach(checkout.demand, carts, "call_id", "inner")
+    return attach(checkout.demand, _shuffled(carts, checkout.is_bulk), "call_id", "inner")
 
 
 def book(release: Release, checkout: Checkout, headers: str, lines: str) -> None:
@@ -185,11 +217,12 @@ def book(release: Release, checkout: Checkout, headers: str, lines: str) -> None
     items = warehouse.near("cart_item", carts, "cart_id")
     release.append(lines, attach(items, carts, "cart_id", "inner"))
     if release.added_count(headers):
-        sold = matched(checkout.demand, invoices, "call_id", unique=True)
+        demand = _shuffled(checkout.demand, checkout.is_bulk)
+        sold = matched(demand, invoices, "call_id", unique=True)
         left = F.expr("units - sum(quantity) AS left")
         stock = sold.groupBy(*DISH_ENTRY, "price", "units").agg(left)
         stock = as_menu_entries(stock.withColumn("units", F.col("left")), DISH)
-        release.upsert("menu_entry", stock, ENTRY_KEY, not_empty=True)
+        release.upsert("menu_entry", _shuffled(stock, checkout.is_bulk), ENTRY_KEY, not_empty=True)
         for name in ("cart_item", "cart"):
             release.delete(name, carts.select("cart_id"), not_empty=True)
 
@@ -206,6 +239,7 @@ def require_headers(release: Release, headers: str, lines: str) -> None:
 def publish(release: Release, calls: DataFrame, checkout: Checkout) -> None:
     """Write everything that a decided batch of distinct calls changes into one release."""
     book(release, checkout, "invoice", "invoice_line")
+    calls = _shuffled(calls, checkout.is_bulk)
     registered = checkout.decisions.filter("outcome = 'registered'")
     release.append("client", matched(calls, registered, "call_id", unique=True))
     release.append(JOURNAL, _outcomes(calls, checkout.decisions))

@@ -12,6 +12,7 @@ from tests.support import (
     MONDAY,
     assert_right_result,
     assert_same_rows,
+    call,
     change,
     configured,
     small_tasks,
@@ -74,3 +75,21 @@ def test_followed_writes_count_screenings_in_tasks_of_their_own(spark, catalogue
 @pytest.mark.parametrize("name", ["popularity_on_insert", "popularity_on_delete"])
 def test_refreshed_tiers_count_screenings_in_tasks_of_their_own(spark, catalogue, name):
     assert counting_tasks(plans_of_right_run(spark, name, catalogue))
+
+
+def test_a_day_of_many_checkouts_broadcasts_neither_calls_nor_menus(spark, tmp_path):
+    people = {n: f"person {n}" for n in range(30)}
+    data = write_tables(
+        tmp_path,
+        person=[{"person_id": name, "is_client": n > 2} for n, name in people.items()],
+        cart=[(n, name, n % 10) for n, name in people.items()],
+        cart_item=[(n, 1, 2) for n in people],
+        lookup_entry=[(n, "restaurant", f"Inn {n}", n) for n in range(10)],
+        menu_entry=[(n, "dish", 1, 7, 5) for n in range(10)],
+        routine_call=[call(n, "checkout", person_id=name) for n, name in people.items()],
+    )
+    job = all_jobs()["checkout_in_daily_runs"]
+    with small_tasks(spark, 20), written_plans(spark) as plans:
+        assert_same_rows(job(spark, data), [(MONDAY, 3, 20, 280, 20, 10)])
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", "".join(p.text for p in plans))
+    assert set(broadcast_keys) <= {"cart_id", "restaurant_id"}
