@@ -12,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import Keys, attach, key_list
+from matinee.operators.joins import Keys, attach, fits_broadcast, key_list
+from matinee.session import shuffle_partitions
 
 
 class ConstraintError(ValueError):
@@ -80,6 +81,13 @@ def key_violations(rows: DataFrame, key: Keys) -> DataFrame:
 
 
 def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` without a parent, with the ``row_count`` of each."""
+    """The non-null values of ``key`` without a parent, with the ``row_count`` of each.
+
+    Many parents are spread over all shuffle partitions. Bare keys compress so well that Spark
+    would otherwise merge millions into one task, above all with several checks in one query.
+    """
     used = children.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parents.select(key), key, "left_anti")
+    known = parents.select(key).dropna()
+    if not fits_broadcast(parents):
+        known = known.repartition(shuffle_partitions(known.sparkSession), key).hint("shuffle_merge")
+    return used.join(known, key, "left_anti")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.cli import all_jobs
+from matinee.operators.constraints import orphan_keys
 from matinee.plans.films import popularity
 from tests.support import (
     MONDAY,
@@ -93,3 +95,13 @@ def test_a_day_of_many_checkouts_broadcasts_neither_calls_nor_menus(spark, tmp_p
         assert_same_rows(job(spark, data), [(MONDAY, 3, 20, 280, 20, 10)])
     broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", "".join(p.text for p in plans))
     assert set(broadcast_keys) <= {"cart_id", "restaurant_id"}
+
+
+def test_keys_are_looked_up_in_many_tasks(spark):
+    children = spark.range(8000).selectExpr("id div 2 AS key")
+    parents = spark.range(0, 4000, 2).toDF("key")
+    with configured(spark, NO_BROADCAST):
+        orphans = orphan_keys(children, parents, "key").withColumn("task", F.spark_partition_id())
+        orphans = orphans.toArrow()
+    assert_same_rows(orphans.drop_columns("task"), [(n, 2) for n in range(1, 4000, 2)])
+    assert max(orphans["task"].value_counts().field("counts").to_pylist()) < 400
