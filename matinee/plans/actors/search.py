@@ -21,7 +21,7 @@ from matinee.operators.changes import stack
 from matinee.operators.groups import lowest_with_ties
 from matinee.operators.joins import attach, flag_matches, matched, measured
 from matinee.plans.actors.workload import known_roles
-from matinee.plans.films.popularity import screening_counts
+from matinee.plans.films.popularity import screening_counts, screening_counts_near
 from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.warehouse import Warehouse
 
@@ -114,7 +114,7 @@ def actor_profiles(
     shared_genres = F.countDistinct(F.when(F.col("wanted"), F.col("genre_id")))
     careers = _with_other_film_means(credits, film, shared_genres.alias("shared_genres"))
     lowest = lowest_with_ties(credits, "actor_id", "cost")
-    counts = screening_counts(matched(warehouse.table("screening"), lowest, "film_id"))
+    counts = screening_counts_near(warehouse.table("screening"), credits)
     cheapest = (
         attach(lowest, counts, "film_id")
         .groupBy("actor_id")

@@ -105,3 +105,7 @@ def test_keys_are_looked_up_in_many_tasks(spark):
         orphans = orphans.toArrow()
     assert_same_rows(orphans.drop_columns("task"), [(n, 2) for n in range(1, 4000, 2)])
     assert max(orphans["task"].value_counts().field("counts").to_pylist()) < 400
+
+
+def test_the_actor_search_counts_screenings_in_tasks_of_their_own(spark, catalogue):
+    assert counting_tasks(plans_of_right_run(spark, "similar_actors", catalogue))
