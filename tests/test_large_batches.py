@@ -109,3 +109,7 @@ def test_keys_are_looked_up_in_many_tasks(spark):
 
 def test_the_actor_search_counts_screenings_in_tasks_of_their_own(spark, catalogue):
     assert counting_tasks(plans_of_right_run(spark, "similar_actors", catalogue))
+
+
+def test_the_strict_actor_search_counts_screenings_in_tasks_of_their_own(spark, catalogue):
+    assert counting_tasks(plans_of_right_run(spark, "similar_actors_all_genres", catalogue))
