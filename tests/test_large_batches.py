@@ -113,3 +113,7 @@ def test_the_actor_search_counts_screenings_in_tasks_of_their_own(spark, catalog
 
 def test_the_strict_actor_search_counts_screenings_in_tasks_of_their_own(spark, catalogue):
     assert counting_tasks(plans_of_right_run(spark, "similar_actors_all_genres", catalogue))
+
+
+def test_the_actor_funnel_counts_screenings_in_tasks_of_their_own(spark, catalogue):
+    assert counting_tasks(plans_of_right_run(spark, "similar_actors_funnel", catalogue))
