@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.dates import wall_clock_literal
 from matinee.functions.rules import first_match
 from matinee.operators.changes import DELETE, UPDATE, changes_of, update_where
-from matinee.operators.joins import attach, narrowed
+from matinee.operators.joins import attach, measured, narrowed
 from matinee.operators.numbering import number_rows
 from matinee.plans.audit.readers import AUDITOR
 from matinee.plans.requests import take_requests, unhandled
@@ -77,7 +77,7 @@ def log_feed(warehouse: Warehouse, release: Release, feed: DataFrame) -> None:
     def with_orphans(log: DataFrame, deletes: DataFrame) -> DataFrame:
         last = deletes.groupBy("film_id").agg(F.max("seq").alias("deleted_by"))
         orphaned = F.coalesce(F.col("seq") < F.col("deleted_by"), F.isnotnull("deleted_by"))
-        marked = attach(log, last, "film_id").withColumn("orphaned", orphaned)
+        marked = attach(log, measured(last), "film_id").withColumn("orphaned", orphaned)
         return update_where(marked, F.col("orphaned"), {"film_id": F.lit(None)})
 
     deletes = changes_of(feed, DELETE).select("seq", "film_id")

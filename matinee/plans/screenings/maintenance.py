@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import date_literal
 from matinee.operators.changes import DELETE, apply_changes, net_changes, row_images
+from matinee.operators.groups import repeat_rows
 from matinee.operators.joins import attach
+from matinee.session import hashing_tasks
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
 
@@ -29,23 +31,51 @@ def take_screening_changes(warehouse: Warehouse, release: Release, feed: DataFra
     return changes
 
 
+def marked_screenings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The distinct stored screenings that ``changes`` name, with their ``copies`` and last ``seq``.
+
+    A table that is not kept by month yet has to be written anew, so all its other screenings come
+    along, without a ``seq``. One shuffle by id finds both the copies and the changes.
+    """
+    stored = warehouse.table("screening")
+    last = changes.groupBy("screening_id").agg(F.max("seq").alias("seq"))
+    copies = F.count("*").alias("copies")
+    if warehouse.is_kept_by_month("screening"):
+        near = warehouse.near("screening", changes, "screening_id")
+        named = attach(near, last, "screening_id", "inner")
+        return materialize(named.groupBy(*named.columns).agg(copies))
+    if tasks := hashing_tasks(warehouse.spark, warehouse.row_count("screening")):
+        stored, last = (rows.repartition(tasks, "screening_id") for rows in (stored, last))
+    distinct = stored.groupBy(*stored.columns).agg(copies)
+    return materialize(distinct.join(last, "screening_id", "left"))
+
+
 def store_screening_changes(
-    warehouse: Warehouse, release: Release, changes: DataFrame, images: DataFrame | None = None
+    warehouse: Warehouse,
+    release: Release,
+    changes: DataFrame,
+    images: DataFrame | None = None,
+    marked: DataFrame | None = None,
 ) -> None:
     """Apply one change per screening, rewriting only the partitions that one enters or leaves.
 
     A table that is not kept by month yet is laid out that way, and loses its repeated rows.
-    ``images`` are those of the single steps, if a change stands for several.
+    ``images`` are those of the single steps, if a change stands for several. ``marked`` are the
+    ``marked_screenings`` of a batch that includes these changes, if the caller has them.
     """
     if warehouse.is_kept_by_month("screening"):
         release.apply("screening", changes, "screening_id", images=images)
         return
-    stored = warehouse.table("screening")
+    columns, is_named = warehouse.table("screening").columns, F.isnotnull("seq")
+    entering = changes.filter(F.col("op") != DELETE)
+    if marked is None:
+        marked, changed = marked_screenings(warehouse, changes), entering.select(columns)
+    else:
+        changed = apply_changes(marked.filter(is_named).select(columns), changes, "screening_id")
     if images is None:
-        leaving = attach(stored, changes.select("screening_id", "seq"), "screening_id", "inner")
-        images = row_images(leaving, changes.filter(F.col("op") != DELETE))
+        images = row_images(repeat_rows(marked.filter(is_named), "copies", "copy"), entering)
     release.record("screening", images)
-    merged = apply_changes(stored.distinct(), changes, "screening_id")
+    merged = marked.filter(~is_named).select(columns).unionByName(changed)
     release.load("screening", merged, month_of="screening_date")
 
 

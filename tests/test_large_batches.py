@@ -117,3 +117,12 @@ def test_the_strict_actor_search_counts_screenings_in_tasks_of_their_own(spark,
 
 def test_the_actor_funnel_counts_screenings_in_tasks_of_their_own(spark, catalogue):
     assert counting_tasks(plans_of_right_run(spark, "similar_actors_funnel", catalogue))
+
+
+def readers_of(plans: list, extract: str) -> int:
+    return sum(any(f"/{extract}.parquet" in name for name in plan.files) for plan in plans)
+
+
+def test_the_first_refresh_reads_the_delivered_screenings_once(spark, catalogue):
+    plans = plans_of_right_run(spark, "refresh_film_catalog", catalogue)
+    assert readers_of(plans, "screening") == 1
