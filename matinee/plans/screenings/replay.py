@@ -22,11 +22,11 @@ from matinee.operators.changes import DELETE, changes_of, row_images, stack
 from matinee.operators.folds import walk_groups
 from matinee.operators.graph import components
 from matinee.operators.groups import last_per_key
-from matinee.operators.joins import attach, matched
+from matinee.operators.joins import attach, matched, measured
 from matinee.operators.running import as_of_join, look_back, slices_needed, with_block
 from matinee.plans.requests import unhandled
-from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts
-from matinee.plans.screenings.maintenance import store_screening_changes
+from matinee.plans.screenings.guards import CINEMA_DAY, MAX_PER_DAY, MIN_PER_DAY, day_counts_near
+from matinee.plans.screenings.maintenance import marked_screenings, store_screening_changes
 from matinee.session import rows_per_task
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Release, Warehouse
@@ -61,23 +61,24 @@ def serve_changes(
     """Judge, record and apply the open screening changes, with the images of each applied one."""
     changes = changes_of(warehouse.table("screening_change")).drop("changed_at")
     changes = materialize(unhandled(changes, warehouse, JOURNAL, "seq").distinct())
-    release.append(JOURNAL, replay(changes, warehouse.table("screening"), min_per_day, max_per_day))
+    screening, marked = warehouse.table("screening"), marked_screenings(warehouse, changes)
+    stored = measured(marked.dropna(subset="seq").select(screening.columns))
+    release.append(JOURNAL, replay(changes, stored, screening, min_per_day, max_per_day))
     judged, applied = release.added(JOURNAL), F.col("outcome") == "applied"
     release.append("refused_screening_change", judged.filter(~applied))
     final = last_per_key(judged.filter(applied), "screening_id", "seq")
-    images = _images(judged.filter(applied), warehouse.near("screening", changes, "screening_id"))
-    store_screening_changes(warehouse, release, final, images)
+    images = _images(judged.filter(applied), stored)
+    store_screening_changes(warehouse, release, final, images, marked)
 
 
-def _images(applied: DataFrame, screening: DataFrame) -> DataFrame:
+def _images(applied: DataFrame, stored: DataFrame) -> DataFrame:
     """Each change's row as the one before it left it, or as it is stored, and as it leaves it."""
     row = F.struct("film_id", *CINEMA_DAY)
-    stored = matched(screening, applied, "screening_id").distinct()
     # As a struct, a change that left no row is still told from there being no earlier change.
     left = F.struct(F.when(F.col("op") != DELETE, row).alias("row"))
     traced = look_back(applied, "screening_id", "seq", lasts={"left": left})
     old = F.when(F.isnull("left"), F.col("stored")).otherwise(F.col("left.row"))
-    known = attach(traced, stored.select("screening_id", row.alias("stored")), "screening_id")
+    known = traced.join(stored.select("screening_id", row.alias("stored")), "screening_id", "left")
     before = known.withColumn("old", old).dropna(subset="old").select(
         "seq", "screening_id", "old.*"
     )
@@ -85,28 +86,29 @@ def _images(applied: DataFrame, screening: DataFrame) -> DataFrame:
 
 
 def replay(
-    changes: DataFrame, screening: DataFrame, min_per_day: int, max_per_day: int
+    changes: DataFrame, stored: DataFrame, screening: DataFrame, min_per_day: int, max_per_day: int
 ) -> DataFrame:
-    """The distinct ``changes`` with their ``outcome`` and ``day_count``."""
+    """The distinct ``changes`` with their ``outcome`` and ``day_count``.
+
+    ``stored`` are the distinct rows of ``screening`` that they name. All that is known of a
+    screening is gathered first, so the changes are shuffled only once for it.
+    """
     walk = partial(_walk_blocks, min_per_day=min_per_day, max_per_day=max_per_day)
-    stored = materialize(matched(screening, changes, "screening_id").drop("film_id").distinct())
-    stays = stored.union(changes.filter(F.col("op") != DELETE).select(*stored.columns)).dropna()
-    counts = day_counts(matched(screening, stays, CINEMA_DAY))
-    counts = materialize(counts.select(_day().alias("day"), "day_count"))
+    placements = changes.filter(F.col("op") != DELETE)
+    stays = stack(r.select("screening_id", *CINEMA_DAY) for r in (stored, placements)).dropna()
+    counts = day_counts_near(screening, stays).select(_day().alias("day"), "day_count")
     places = stored.select("screening_id", F.lit(True).alias("exists"), _day().alias("from_day"))
-    steps = attach(changes, _lanes(stays), "screening_id").select(
-        F.coalesce("lane", "screening_id").alias("lane"),
-        "seq",
-        "op",
-        "screening_id",
-        F.when(F.col("op") != DELETE, _day()).alias("day"),
-    )
-    steps = materialize(steps)
+    starts = attach(places, _from_counts(counts), "from_day")
+    starts = starts.join(_lanes(stays), "screening_id", "full")
+    day = F.when(F.col("op") != DELETE, _day()).alias("day")
+    steps = attach(changes.select("seq", "op", "screening_id", day), counts, "day")
+    steps = attach(steps, starts, "screening_id")
+    steps = materialize(steps.withColumn("lane", F.coalesce("lane", "screening_id")))
     if slices_needed(steps, "lane", "seq"):
         steps = with_block(steps, "lane", "seq", rows_per_task(steps.sparkSession))
-        judged = _settle(materialize(walk(steps, places, counts, attach)), places, counts, walk)
+        judged = _settle(materialize(walk(steps)), places, counts, walk)
     else:
-        judged = walk(steps.withColumn("block", F.lit(0)), places, counts, attach)
+        judged = walk(steps.withColumn("block", F.lit(0)))
     return changes.join(judged.select("seq", "outcome", "day_count"), "seq")
 
 
@@ -116,9 +118,17 @@ def _day() -> Column:
 
 
 def _lanes(stays: DataFrame) -> DataFrame:
-    """The ``lane`` of each screening that could share a day with another changed one."""
-    memberships = stays.select(F.col("screening_id").alias("member"), _day().alias("group"))
-    return components(memberships).toDF("screening_id", "lane")
+    """The ``lane`` of each screening that has a day.
+
+    The graph is one of days, in which only a screening that moves adds a link. Two days that
+    happen to get the same number merely share a lane that they would not have to.
+    """
+    number = F.shiftleft("cinema_id", 24).bitwiseXOR(F.unix_date("screening_date").cast("long"))
+    visits = stays.select(number.alias("member"), F.col("screening_id").alias("group"))
+    homes = visits.groupBy("group").agg(F.min("member").alias("member"))
+    return attach(homes, components(visits), "member").select(
+        F.col("group").alias("screening_id"), F.coalesce("component", "member").alias("lane")
+    )
 
 
 def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Callable) -> DataFrame:
@@ -132,26 +142,34 @@ def _settle(judged: DataFrame, places: DataFrame, counts: DataFrame, walk: Calla
         guess = marked.filter(is_open).drop("certain")
         if guess.isEmpty():
             return stack(settled)
-        places = last_per_key(_places_after(places, settled[-1]), "screening_id", "block")
+        open_lanes = materialize(guess.select("lane").distinct())
+        certain = matched(settled[-1], open_lanes, "lane", unique=True)
+        places = last_per_key(_places_after(places, certain), "screening_id", "block")
         places = materialize(matched(places, guess, "screening_id"))
         wanted_days = guess.select("day").union(places.select("from_day"))
-        counts = last_per_key(_counts_after(counts, settled[-1]), "day", "block")
+        counts = last_per_key(_counts_after(counts, certain), "day", "block")
         counts = materialize(matched(counts, wanted_days, "day"))
-        judged = materialize(
-            walk(
-                guess.drop("outcome", "day_count", "left_day"),
-                _places_after(places, guess),
-                materialize(_counts_after(counts, guess)),
-                _at_block_start,
-            )
+        steps = _with_block_starts(
+            guess.drop("outcome", "day_count", "left_day"),
+            _places_after(places, guess),
+            materialize(_counts_after(counts, guess)),
         )
+        judged = materialize(walk(steps))
         changed = judged.select(*decision).subtract(guess.select(*decision))
         firsts = changed.groupBy("lane").agg(F.min("block").alias("certain"))
         marked = materialize(attach(judged, firsts, "lane"))
 
 
-def _at_block_start(steps: DataFrame, versions: DataFrame, on: str) -> DataFrame:
-    return materialize(as_of_join(steps, versions, on, "block", "seq"))
+def _with_block_starts(steps: DataFrame, places: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give each step its screening's place and both days' counts, as at the start of its block."""
+    lookups = {"screening_id": places, "day": counts, "from_day": _from_counts(counts)}
+    for on, versions in lookups.items():
+        steps = materialize(as_of_join(steps, versions, on, "block", "seq"))
+    return steps
+
+
+def _from_counts(counts: DataFrame) -> DataFrame:
+    return counts.withColumnsRenamed({"day": "from_day", "day_count": "from_count"})
 
 
 def _effects(judged: DataFrame) -> DataFrame:
@@ -182,21 +200,11 @@ def _counts_after(counts: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def _walk_blocks(
-    steps: DataFrame,
-    places: DataFrame,
-    counts: DataFrame,
-    look_up: Callable[[DataFrame, DataFrame, str], DataFrame],
-    *,
-    min_per_day: int,
-    max_per_day: int,
-) -> DataFrame:
+def _walk_blocks(steps: DataFrame, *, min_per_day: int, max_per_day: int) -> DataFrame:
     """Decide every block on its own. Each step brings along the part of the schedule it needs."""
-    steps = look_up(look_up(steps, places, "screening_id"), counts, "day")
-    from_counts = counts.withColumnsRenamed({"day": "from_day", "day_count": "from_count"})
     change = ["seq", "op", "screening_id", "day"]
     return walk_groups(
-        look_up(steps, from_counts, "from_day"),
+        steps,
         ["lane", "block"],
         "seq",
         [*change, or_zero("day_count"), holds("exists"), "from_day", or_zero("from_count")],

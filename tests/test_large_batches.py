@@ -126,3 +126,8 @@ def readers_of(plans: list, extract: str) -> int:
 def test_the_first_refresh_reads_the_delivered_screenings_once(spark, catalogue):
     plans = plans_of_right_run(spark, "refresh_film_catalog", catalogue)
     assert readers_of(plans, "screening") == 1
+
+
+def test_the_first_replay_reads_the_delivered_screenings_by_id_and_by_day(spark, catalogue):
+    plans = plans_of_right_run(spark, "replay_screening_changes", catalogue)
+    assert readers_of(plans, "screening") == 2
