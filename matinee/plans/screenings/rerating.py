@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arithmetic import or_zero
-from matinee.operators.changes import image_gain
-from matinee.operators.groups import last_per_key
-from matinee.operators.joins import attach, matched
+from matinee.operators.changes import image_gain, row_images
+from matinee.operators.joins import attach
 from matinee.operators.running import look_back
 from matinee.plans.audit.cost_log import log_ratings
 from matinee.plans.audit.readers import RATER
-from matinee.plans.films.popularity import popularity_tier, screening_counts
+from matinee.plans.films.popularity import popularity_tier, screening_counts_near
 from matinee.plans.screenings.guards import MAX_PER_DAY, MIN_PER_DAY
 from matinee.plans.screenings.replay import GUARDED_CHANGE, serve_changes
 from matinee.sources.scratch import materialize
@@ -48,27 +47,40 @@ def guarded_changes_rerate_audit(
             gains = images.groupBy(*ORDER, "film_id").agg(F.sum(image_gain()).alias("gain"))
             gains = materialize(gains.dropna(subset="film_id"))
             film = warehouse.near("film", gains, "film_id")
-            ratings = _ratings(gains, film, release.table("screening"))
-            entries = log_ratings(release, ratings, [*ORDER, "film_id"])
+            films = materialize(_closing_films(gains, film, release.table("screening")))
+            entries = log_ratings(release, _ratings(gains, films), [*ORDER, "film_id"])
             release.append(RERATINGS, entries)
-            release.upsert(
-                "film", materialize(last_per_key(entries, "film_id", "log_id")), ["film_id"]
-            )
+            before = films.select(film.columns)
+            after = films.filter("is_first").withColumn("popularity", popularity_tier("closing"))
+            release.merge("film", after.select("film_id"), after, images=row_images(before, after))
     return warehouse.table(RERATINGS)
 
 
-def _ratings(gains: DataFrame, film: DataFrame, screening: DataFrame) -> DataFrame:
-    """Each gain of a known film as that film's row just after it. ``screening`` has them all."""
+def _closing_films(gains: DataFrame, film: DataFrame, screening: DataFrame) -> DataFrame:
+    """The films with gains, and their ``opening`` and ``closing`` numbers of screenings.
+
+    ``screening`` has all the gains. Of a film that is stored twice, one row ``is_first``.
+    """
     net = gains.groupBy("film_id").agg(F.sum("gain").alias("net"))
-    closing = screening_counts(matched(screening, net, "film_id", unique=True))
-    opening = net.join(closing, "film_id", "left").select(
-        "film_id", (or_zero("screenings") - F.col("net")).alias("opening")
+    counted = net.join(screening_counts_near(screening, gains), "film_id", "left")
+    place = F.row_number().over(Window.partitionBy("film_id").orderBy("film_id"))
+    return film.join(counted, "film_id").select(
+        *film.columns,
+        (or_zero("screenings") - F.col("net")).alias("opening"),
+        or_zero("screenings").alias("closing"),
+        (place == 1).alias("is_first"),
     )
+
+
+def _ratings(gains: DataFrame, films: DataFrame) -> DataFrame:
+    """Each gain of a known film, with no more of the film than its log row needs."""
     running = look_back(gains, "film_id", ORDER, sums={"gained": F.col("gain"), "rated": F.lit(1)})
-    previous = F.when(F.col("rated") > 0, popularity_tier("before")).otherwise(F.col("popularity"))
+    running = running.withColumn("rated", F.col("rated") > 0)
+    previous = F.when(F.col("rated"), popularity_tier("before")).otherwise(F.col("popularity"))
     return (
-        attach(running, film.join(opening, "film_id"), "film_id", "inner")
+        attach(running, films, "film_id", "inner")
         .withColumn("before", F.col("opening") + F.col("gained"))
         .withColumn("screenings", F.col("before") + F.col("gain"))
         .withColumns({"old_popularity": previous, "popularity": popularity_tier()})
+        .select(*ORDER, "film_id", "title", "cost", "screenings", "old_popularity", "popularity")
     )

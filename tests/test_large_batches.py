@@ -131,3 +131,8 @@ def test_the_first_refresh_reads_the_delivered_screenings_once(spark, catalogue)
 def test_the_first_replay_reads_the_delivered_screenings_by_id_and_by_day(spark, catalogue):
     plans = plans_of_right_run(spark, "replay_screening_changes", catalogue)
     assert readers_of(plans, "screening") == 2
+
+
+def test_rerating_after_each_change_reads_films_only_to_rate_and_to_store_them(spark, catalogue):
+    plans = plans_of_right_run(spark, "guarded_changes_rerate_audit", catalogue)
+    assert readers_of(plans, "film") == readers_of(plans, "screening") == 2
