@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import Keys, attach, fits_broadcast, key_list
+from matinee.operators.joins import ADAPTIVE, Keys, Spread, attach, fits_broadcast, key_list
 from matinee.session import hashed_rows_per_task, hashing_tasks, rows_per_task, shuffle_partitions
 from matinee.sources.scratch import materialize
 
@@ -31,11 +31,41 @@ def last_per_key(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
     return _pick(rows, keys, order, F.max_by)
 
 
-def lowest_with_ties(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
+def spread_by(rows: DataFrame, key: str, tasks: int) -> Spread:
+    """The ``Spread`` over that many tasks for these rows, or any part of them, by an integer key.
+
+    Rows are probed by their position, so that many copies of one row also make a hot key.
+    """
+    if not tasks:
+        return ADAPTIVE
+    ids = F.col(key).cast("long")
+    placed = rows.select(ids.alias(key), F.monotonically_increasing_id().alias("_position"))
+    _, hot = _tasks_and_hot_keys(placed, [key])
+    return Spread(tasks, F.xxhash64(ids).isin(hot) if hot else None)
+
+
+def aggregated(
+    rows: DataFrame, keys: Keys, *aggregates: Column, spread: Spread = ADAPTIVE
+) -> DataFrame:
+    """The ``aggregates`` per key.
+
+    If ``spread`` sets the tasks, the result is written, so that its hash tables never share a
+    task with the caller's joins.
+    """
+    keys = key_list(keys)
+    groups = spread.dealt(rows, keys).groupBy(*keys).agg(*aggregates)
+    if spread.hot is not None:
+        groups = groups.unionByName(rows.filter(spread.hot).groupBy(*keys).agg(*aggregates))
+    return materialize(groups) if spread.tasks else groups
+
+
+def lowest_with_ties(
+    rows: DataFrame, keys: Keys, value: str, *, spread: Spread = ADAPTIVE
+) -> DataFrame:
     """All rows that hold the lowest ``value`` of their key. A null never wins."""
     keys = key_list(keys)
-    lowest = rows.groupBy(*keys).agg(F.min(value).alias(value))
-    return attach(rows, lowest, [*keys, value], "inner")
+    lowest = aggregated(rows, keys, F.min(value).alias(value), spread=spread)
+    return attach(rows, lowest, [*keys, value], "inner", spread=spread)
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], k: int) -> DataFrame:

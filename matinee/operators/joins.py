@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from heapq import nlargest
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,38 @@ def _own_shuffle(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
-def attach(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+class Spread(NamedTuple):
+    """The number of ``tasks`` for a join or an aggregate of narrow rows; at 0 Spark chooses.
+
+    Spark cannot split a task that was asked for, so the rows whose key passes the test ``hot``
+    are left to it. That test looks only at the key, and is never null.
+    """
+
+    tasks: int = 0
+    hot: Column | None = None
+
+    def dealt(self, rows: DataFrame, on: Keys) -> DataFrame:
+        """The rows that are not ``hot``, dealt into the tasks by their key."""
+        usual = rows if self.hot is None else rows.filter(~self.hot)
+        return usual.repartition(self.tasks, *key_list(on)) if self.tasks else usual
+
+    def join_side(self, rows: DataFrame, on: Keys) -> DataFrame:
+        """``dealt``, and not broadcast: narrow rows take many times their file size in memory."""
+        return self.dealt(rows, on).hint("shuffle_merge") if self.tasks else rows
+
+
+ADAPTIVE = Spread()
+
+
+def attach(
+    rows: DataFrame, details: DataFrame, on: Keys, how: str = "left", *, spread: Spread = ADAPTIVE
+) -> DataFrame:
     """Join ``details``, such as a dimension or an aggregate, to rows whose keys may be skewed."""
+    if spread.tasks:
+        usual = spread.join_side(rows, on).join(spread.join_side(details, on), key_list(on), how)
+        if (hot := spread.hot) is None:
+            return usual
+        return usual.unionByName(attach(rows.filter(hot), details.filter(hot), on, how))
     if fits_broadcast(details):
         return rows.join(details, key_list(on), how)
     return _own_shuffle(_own_shuffle(rows).join(_own_shuffle(details), key_list(on), how))
@@ -57,12 +88,15 @@ def _keys_of(others: DataFrame, on: Keys, unique: bool) -> DataFrame:
     return keys if unique else keys.distinct()
 
 
-def matched(rows: DataFrame, others: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
+def matched(
+    rows: DataFrame, others: DataFrame, on: Keys, *, unique: bool = False, spread: Spread = ADAPTIVE
+) -> DataFrame:
     """The rows whose key occurs in ``others``. A null key matches nothing.
 
     Here and below, ``unique`` says that no key repeats in ``others``, which saves a shuffle.
     """
-    return attach(rows, _keys_of(others, on, unique), on, "left_semi").select(*rows.columns)
+    keys = _keys_of(others, on, unique)
+    return attach(rows, keys, on, "left_semi", spread=spread).select(*rows.columns)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from matinee.functions.arithmetic import or_zero, quotient, wide
 from matinee.functions.text import EXACT, collated
 from matinee.operators.changes import stack
-from matinee.operators.groups import lowest_with_ties
-from matinee.operators.joins import attach, flag_matches, matched, measured
+from matinee.operators.groups import aggregated, lowest_with_ties, spread_by
+from matinee.operators.joins import ADAPTIVE, Spread, attach, flag_matches, matched, measured
 from matinee.plans.actors.workload import known_roles
 from matinee.plans.films.popularity import screening_counts, screening_counts_near
+from matinee.session import hashing_tasks
 from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.warehouse import Warehouse
 
@@ -46,26 +47,32 @@ class SearchLimits(NamedTuple):
 SEARCH_LIMITS = (SearchLimits(2, 58_000, 1), SearchLimits(1, 68_000, 3))
 
 
-def _credits(film_cast: DataFrame, film: DataFrame) -> DataFrame:
+def _credits(film_cast: DataFrame, film: DataFrame, by_film: Spread = ADAPTIVE) -> DataFrame:
     """Each role with its number of ``copies`` and its film's columns, null for unknown films."""
-    counted = film_cast.dropna().groupBy("actor_id", "film_id").agg(F.count("*").alias("copies"))
-    return attach(counted, film, "film_id")
+    copies = F.count("*").alias("copies")
+    counted = aggregated(film_cast.dropna(), ["actor_id", "film_id"], copies, spread=by_film)
+    return attach(counted, film, "film_id", spread=by_film)
 
 
-def _with_other_film_means(credits: DataFrame, film: DataFrame, *more: Column) -> DataFrame:
+def _with_other_film_means(
+    credits: DataFrame, film: DataFrame, *more: Column, by_actor: Spread = ADAPTIVE
+) -> DataFrame:
     """Per actor: ``roles``, ``weighted_avg``, ``exclusive_avg`` and ``more`` aggregates.
 
     Pairing every role with every other film would be quadratic. The same means follow from the
     catalogue's total less the actor's own share.
     """
     costed_copies = F.when(F.col("cost").isNotNull(), F.col("copies"))
-    own = credits.groupBy("actor_id").agg(
+    own = aggregated(
+        credits,
+        "actor_id",
         F.sum("copies").alias("roles"),
         or_zero(F.sum(wide("cost") * F.col("copies"))).alias("role_total"),
         or_zero(F.sum(costed_copies)).alias("role_costs"),
         or_zero(F.sum(wide("cost"))).alias("film_total"),
         F.count("cost").alias("film_costs"),
         *more,
+        spread=by_actor,
     )
     catalogue = F.struct(F.sum(wide("cost")).alias("total"), wide(F.count("cost")).alias("costs"))
     total, costs, times = F.col("catalogue.total"), F.col("catalogue.costs"), F.col("roles")
@@ -91,38 +98,48 @@ def actor_profiles(
     """The actors who share a genre with the named one, with the figures that the tests look at.
 
     Counting studios is cheap and rules out the actors with the most roles, so the other figures
-    are worked out only below ``studio_limit`` and are null elsewhere.
+    are worked out only below ``studio_limit`` and are null elsewhere. Joins and aggregates get
+    more tasks the more rows there are, since Spark would merge millions of bare ids into one.
     """
-    actor, film_cast, film = (warehouse.table(name) for name in ("actor", "film_cast", "film"))
+    tables = ("actor", "film_cast", "film")
+    actor, film_cast, film = map(warehouse.table, tables)
+    tasks = hashing_tasks(warehouse.spark, max(map(warehouse.row_count, tables)))
+    cast = film_cast.dropna()
+    by_film, by_actor = (spread_by(cast, key, tasks) for key in ("film_id", "actor_id"))
+    one_per_actor = partial(Spread(tasks).join_side, on="actor_id")
+
     named = actor.filter(collated("actor_name", collation) == actor_name)
     wanted = _genres_of(named, film_cast, film)
     marked = flag_matches(film, wanted, "genre_id", "wanted", unique=True)
-    candidates = materialize(
-        attach(film_cast, marked, "film_id", "inner")
-        .groupBy("actor_id")
-        .agg(
-            F.bool_or("wanted").alias("shares_genre"),
-            F.countDistinct("studio_id").alias("studios"),
-        )
-        .filter("shares_genre")
-        .join(actor, "actor_id", "left_semi")
-    )
+    sharing = aggregated(
+        attach(cast, marked, "film_id", "inner", spread=by_film),
+        "actor_id",
+        F.bool_or("wanted").alias("shares_genre"),
+        F.countDistinct("studio_id").alias("studios"),
+        spread=by_actor,
+    ).filter("shares_genre")
+    known = one_per_actor(actor.select("actor_id"))
+    candidates = materialize(one_per_actor(sharing).join(known, "actor_id", "left_semi"))
 
     shortlist = candidates.filter(F.col("studios") < studio_limit)
-    roles = matched(film_cast, shortlist, "actor_id", unique=True)
-    credits = materialize(_credits(roles, marked.select("film_id", "cost", "genre_id", "wanted")))
-    shared_genres = F.countDistinct(F.when(F.col("wanted"), F.col("genre_id")))
-    careers = _with_other_film_means(credits, film, shared_genres.alias("shared_genres"))
-    lowest = lowest_with_ties(credits, "actor_id", "cost")
+    roles = matched(cast, shortlist, "actor_id", unique=True, spread=by_actor)
+    details = marked.select("film_id", "cost", "genre_id", "wanted")
+    credits = materialize(_credits(roles, details, by_film))
+    by_credited = spread_by(credits, "actor_id", tasks)
+    shared = F.countDistinct(F.when(F.col("wanted"), F.col("genre_id"))).alias("shared_genres")
+    careers = _with_other_film_means(credits, film, shared, by_actor=by_credited)
+    lowest = lowest_with_ties(credits, "actor_id", "cost", spread=by_credited)
     counts = screening_counts_near(warehouse.table("screening"), credits)
-    cheapest = (
-        attach(lowest, counts, "film_id")
-        .groupBy("actor_id")
-        .agg(or_zero(F.sum("screenings")).alias("cheapest_screenings"))
+    cheapest = aggregated(
+        attach(lowest, counts, "film_id", spread=by_film),
+        "actor_id",
+        or_zero(F.sum("screenings")).alias("cheapest_screenings"),
+        spread=by_credited,
     )
     return (
-        candidates.join(careers, "actor_id", "left")
-        .join(cheapest, "actor_id", "left")
+        one_per_actor(candidates)
+        .join(one_per_actor(careers), "actor_id", "left")
+        .join(one_per_actor(cheapest), "actor_id", "left")
         .withColumn("wanted_genres", wanted.agg(F.count("*")).scalar())
     )
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.cli import all_jobs
+from matinee.operators import groups
 from matinee.operators.constraints import orphan_keys
+from matinee.operators.joins import attach
 from matinee.plans.films import popularity
 from tests.support import (
     MONDAY,
@@ -119,6 +121,51 @@ def test_the_actor_funnel_counts_screenings_in_tasks_of_their_own(spark, catalog
     assert counting_tasks(plans_of_right_run(spark, "similar_actors_funnel", catalogue))
 
 
+def crowded_catalogue(folder, actors: int) -> str:
+    """Actors in three films each, a star in all films, a film with all actors, and odd roles."""
+    films = range(1, actors + 1)
+    roles = [(n, n + step) for n in range(2, actors) for step in range(3)]
+    crowds = [(1, n) for n in films] + [(n, 0) for n in range(actors)]
+    odd = [(0, 4), (0, 5), (None, 1), (3, None), (-1, 2)] + [(7, 8)] * 100
+    return write_tables(
+        folder,
+        film=[{"film_id": 0}]
+        + [(n, f"Part {n}", n % 7 * 9000 or None, 2000, n // 9 % 2 or None, n % 5) for n in films]
+        + [(actors + 1, "Last part", 500, 2000, 2, 0)],
+        actor=[(n, f"Extra {n}" if n else "Velmora Quindrax") for n in range(actors)],
+        film_cast=roles + roles[::11] + crowds + odd,
+        screening=[(n, n % actors // 2) for n in range(actors)],
+    )
+
+
+def assert_search_tasks_follow_the_rows(spark, name: str, folder, actors: int) -> None:
+    job, data = all_jobs()[name], crowded_catalogue(folder, actors)
+    with small_tasks(spark, 40), written_plans(spark) as plans:
+        result = job(spark, data).toArrow()
+    assert result.num_rows
+    assert_right_result(result, job, data)
+    for step in ("distinct studio_id", "LeftSemi", "sum(copies", "min(cost", "sum(screenings"):
+        texts = "".join(p.text for p in plans if step in p.text)
+        tasks = re.findall(r"\((?:actor|film)_id.*, (\d+)\), REPARTITION_BY_NUM", texts)
+        assert tasks and min(map(int, tasks)) >= 5 * actors / 160, step
+
+
+@pytest.mark.parametrize("actors", [300, 600])
+def test_the_strict_actor_search_gives_more_roles_more_tasks(spark, tmp_path, actors):
+    assert_search_tasks_follow_the_rows(spark, "similar_actors_all_genres", tmp_path, actors)
+
+
+def test_a_spread_join_keeps_the_copies_of_a_hot_row_in_several_tasks(spark):
+    key = "CASE id % 4 WHEN 0 THEN id + 1 WHEN 1 THEN NULL ELSE 0 END AS key"
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(key)
+    details = spark.range(0, 8000, 3).selectExpr("cast(id AS int) AS key", "-id AS detail")
+    with small_tasks(spark, 500):
+        joined = attach(rows, details, "key", spread=groups.spread_by(rows, "key", 8))
+        joined = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(joined.drop_columns("task"), rows.join(details, "key", "left"))
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) <= 2000
+
+
 def readers_of(plans: list, extract: str) -> int:
     return sum(any(f"/{extract}.parquet" in name for name in plan.files) for plan in plans)
 
