@@ -155,6 +155,11 @@ def test_the_strict_actor_search_gives_more_roles_more_tasks(spark, tmp_path, ac
     assert_search_tasks_follow_the_rows(spark, "similar_actors_all_genres", tmp_path, actors)
 
 
+@pytest.mark.parametrize("actors", [300, 600])
+def test_the_actor_funnel_gives_more_roles_more_tasks(spark, tmp_path, actors):
+    assert_search_tasks_follow_the_rows(spark, "similar_actors_funnel", tmp_path, actors)
+
+
 def test_a_spread_join_keeps_the_copies_of_a_hot_row_in_several_tasks(spark):
     key = "CASE id % 4 WHEN 0 THEN id + 1 WHEN 1 THEN NULL ELSE 0 END AS key"
     rows = spark.range(0, 8000, numPartitions=8).selectExpr(key)
