@@ -56,7 +56,7 @@ def aggregated(
     groups = spread.dealt(rows, keys).groupBy(*keys).agg(*aggregates)
     if spread.hot is not None:
         groups = groups.unionByName(rows.filter(spread.hot).groupBy(*keys).agg(*aggregates))
-    return materialize(groups) if spread.tasks else groups
+    return spread.written(groups) if spread.tasks else groups
 
 
 def lowest_with_ties(
@@ -104,11 +104,13 @@ def distinct_counts(
     count = F.countDistinct(value).alias(name)
     if not (tasks and hot):
         dealt = pairs.repartition(tasks, *keys) if tasks else pairs
-        return materialize(dealt.groupBy(*keys).agg(count))
+        return Spread(tasks).written(dealt.groupBy(*keys).agg(count))
     lane = F.when(F.xxhash64(*keys).isin(hot), F.pmod(F.xxhash64(value), F.lit(tasks)))
     dealt = pairs.withColumn("_lane", lane).repartition(tasks, *keys, "_lane")
-    shares = dealt.groupBy(*keys, "_lane").agg(count)
-    return materialize(shares.groupBy(*keys).agg(F.sum(name).alias(name)))
+    counts = Spread(tasks).written(dealt.groupBy(*keys, "_lane").agg(count))
+    whole = F.col("_lane").isNull()
+    added_up = materialize(counts.filter(~whole).groupBy(*keys).agg(F.sum(name).alias(name)))
+    return counts.filter(whole).drop("_lane").unionByName(added_up)
 
 
 def _tasks_and_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[int, list[int]]:

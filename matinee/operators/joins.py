@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import rows_per_task, shuffle_partitions
+from matinee.session import rows_per_task, short_scans, shuffle_partitions
 from matinee.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -65,6 +65,11 @@ class Spread(NamedTuple):
         """``dealt``, and not broadcast: narrow rows take many times their file size in memory."""
         return self.dealt(rows, on).hint("shuffle_merge") if self.tasks else rows
 
+    def written(self, rows: DataFrame) -> DataFrame:
+        """``materialize``, with more tasks to read the input the more there are to work on it."""
+        with short_scans(rows.sparkSession, self.tasks):
+            return materialize(rows)
+
 
 ADAPTIVE = Spread()
 

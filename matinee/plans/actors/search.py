@@ -92,6 +92,11 @@ def _genres_of(actors: DataFrame, film_cast: DataFrame, film: DataFrame) -> Data
     return materialize(their_films.select("genre_id").dropna().distinct())
 
 
+def _search_tasks(warehouse: Warehouse) -> int:
+    rows = max(map(warehouse.row_count, ("actor", "film_cast", "film")))
+    return hashing_tasks(warehouse.spark, rows)
+
+
 def actor_profiles(
     warehouse: Warehouse, actor_name: str, studio_limit: int, collation: str = EXACT
 ) -> DataFrame:
@@ -101,9 +106,8 @@ def actor_profiles(
     are worked out only below ``studio_limit`` and are null elsewhere. Joins and aggregates get
     more tasks the more rows there are, since Spark would merge millions of bare ids into one.
     """
-    tables = ("actor", "film_cast", "film")
-    actor, film_cast, film = map(warehouse.table, tables)
-    tasks = hashing_tasks(warehouse.spark, max(map(warehouse.row_count, tables)))
+    actor, film_cast, film = map(warehouse.table, ("actor", "film_cast", "film"))
+    tasks = _search_tasks(warehouse)
     cast = film_cast.dropna()
     by_film, by_actor = (spread_by(cast, key, tasks) for key in ("film_id", "actor_id"))
     one_per_actor = partial(Spread(tasks).join_side, on="actor_id")
@@ -119,12 +123,12 @@ def actor_profiles(
         spread=by_actor,
     ).filter("shares_genre")
     known = one_per_actor(actor.select("actor_id"))
-    candidates = materialize(one_per_actor(sharing).join(known, "actor_id", "left_semi"))
+    candidates = by_actor.written(one_per_actor(sharing).join(known, "actor_id", "left_semi"))
 
     shortlist = candidates.filter(F.col("studios") < studio_limit)
     roles = matched(cast, shortlist, "actor_id", unique=True, spread=by_actor)
     details = marked.select("film_id", "cost", "genre_id", "wanted")
-    credits = materialize(_credits(roles, details, by_film))
+    credits = by_film.written(_credits(roles, details, by_film))
     by_credited = spread_by(credits, "actor_id", tasks)
     shared = F.countDistinct(F.when(F.col("wanted"), F.col("genre_id"))).alias("shared_genres")
     careers = _with_other_film_means(credits, film, shared, by_actor=by_credited)
@@ -213,7 +217,8 @@ def search_stages(warehouse: Warehouse, actor_name: str, limits: SearchLimits) -
     """Offer the survivors of each test as the views ``STAGE_VIEWS`` while the block runs."""
     spark = warehouse.spark
     with scratch_scope(spark), ExitStack() as cleanup:
-        survivors = materialize(actor_profiles(warehouse, actor_name, limits.studios))
+        profiles = actor_profiles(warehouse, actor_name, limits.studios)
+        survivors = Spread(_search_tasks(warehouse)).written(profiles)
         for view, test in zip(STAGE_VIEWS, _tests(limits, strict=False)):
             survivors = survivors.filter(test)
             survivors.createTempView(view)

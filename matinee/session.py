@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,10 @@ DEFAULT_ROWS_PER_TASK = 100_000
 # A task that only counts or joins rows takes this many times as many as one that walks them.
 HASHED_ROWS_FACTOR = 4
 
+# A task that only reads rows and deals them out takes as many as this many hashing tasks.
+SCANNED_ROWS_FACTOR = 4
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 ROWS_PER_PARTITION_SETTING = "spark.matinee.rowsPerPartition"
 SMALLEST_PARTITION_ROWS = 60_000
 
@@ -62,6 +67,29 @@ def hashing_tasks(spark: SparkSession, rows: int) -> int:
     return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 0
 
 
+@contextmanager
+def short_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """While the block runs, cut the session's file scans to suit that many ``hashing_tasks``.
+
+    A scan that feeds a wide shuffle sorts its rows in memory, and one split of the usual size
+    holds tens of millions of narrow rows. Scans are only made shorter, down to one row group.
+    """
+    before = spark.conf.get(SCAN_TASKS_SETTING, None)
+    usual = before or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    needed = math.ceil(tasks / SCANNED_ROWS_FACTOR)
+    if needed <= int(usual or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(SCAN_TASKS_SETTING, str(needed))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SCAN_TASKS_SETTING)
+        else:
+            spark.conf.set(SCAN_TASKS_SETTING, before)
+
+
 def rows_per_partition(spark: SparkSession, table_rows: int) -> int:
     """The size of a stored table's key ranges, each of which is rewritten as a whole.
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from matinee.cli import all_jobs
 from matinee.operators import groups
 from matinee.operators.constraints import orphan_keys
-from matinee.operators.joins import attach
+from matinee.operators.joins import Spread, attach
 from matinee.plans.films import popularity
 from tests.support import (
     MONDAY,
@@ -25,6 +27,8 @@ from tests.support import (
 )
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+# Left to itself, Spark then reads a small file in one task, though it could cut it up.
+LONG_SCANS = {"spark.sql.leafNodeDefaultParallelism": 1, "spark.sql.files.openCostInBytes": 1}
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +164,57 @@ def test_the_actor_funnel_gives_more_roles_more_tasks(spark, tmp_path, actors):
     assert_search_tasks_follow_the_rows(spark, "similar_actors_funnel", tmp_path, actors)
 
 
+@pytest.mark.parametrize("size", [2000, 4000])
+def test_the_scans_of_the_actor_funnel_stay_short_as_the_tables_grow(
+    spark, tmp_path, monkeypatch, size
+):
+    films, actors = size // 4, size // 2
+    data = write_tables(
+        tmp_path,
+        film=[(n, f"Part {n}", n % 7 * 9000, 2000, n // 3 % 2, n % 5) for n in range(films)],
+        actor=[(n, f"Extra {n}" if n else "Velmora Quindrax") for n in range(actors)],
+        film_cast=[(n // 2, n % films) for n in range(size)],
+        screening=[(n, n % films if n % 3 else 0) for n in range(size)],
+    )
+    longest = {f"{data}/{table}.parquet": [] for table in ("film_cast", "screening")}
+    for path in longest:
+        pq.write_table(pq.read_table(path), path, row_group_size=100)
+
+    def noting_writer(rows: DataFrame) -> DataFrameWriter:
+        deals = "REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
+        for path, scans in longest.items():
+            if deals and any(name.endswith(path) for name in rows.inputFiles()):
+                read = spark.read.parquet(path).select(F.spark_partition_id().alias("task"))
+                scans.append(groups.largest_group(read, "task"))
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting_writer))
+    job = all_jobs()["similar_actors_funnel"]
+    with configured(spark, NO_BROADCAST | LONG_SCANS), small_tasks(spark, 25):
+        assert_right_result(job(spark, data), job, data)
+    assert max(map(max, longest.values())) <= 1000
+
+
+@pytest.mark.parametrize("chosen", [None, "2", "5000"])
+def test_a_failed_write_leaves_the_scan_setting_as_it_was(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if chosen:
+        session.conf.set(setting, chosen)
+    failing = session.range(1).select(F.raise_error("made-up failure").cast("int").alias("n"))
+    with pytest.raises(Exception, match="made-up failure"):
+        Spread(4000).written(failing)
+    assert session.conf.get(setting, None) == chosen
+
+
+def test_a_hot_film_does_not_send_the_counts_of_all_films_through_a_second_shuffle(spark):
+    shown = spark.range(2000).selectExpr("id AS screening_id", "if(id % 2 = 0, 0, id) AS film_id")
+    with configured(spark, NO_BROADCAST), small_tasks(spark, 50), written_plans(spark) as plans:
+        counts = popularity.screening_counts_near(shown, shown)
+    assert_same_rows(counts, popularity.screening_counts(shown))
+    assert [plan.text.count("Exchange") for plan in plans] == [1, 1]
+    assert "isnotnull(_lane" in plans[1].text
+
+
 def test_a_spread_join_keeps_the_copies_of_a_hot_row_in_several_tasks(spark):
     key = "CASE id % 4 WHEN 0 THEN id + 1 WHEN 1 THEN NULL ELSE 0 END AS key"
     rows = spark.range(0, 8000, numPartitions=8).selectExpr(key)
